@@ -1,0 +1,130 @@
+"""Growing and applying decision trees on the bounded set of binned rows that one task holds.
+
+All trees of a batch advance one level at a time, so NumPy does the work of many nodes in each call.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from tiercraft.schema import TIERS
+
+N_BINS = 128
+_N_TIERS = len(TIERS)
+_LEAF = -1
+
+
+class Trees(NamedTuple):
+    """The nodes of ``n_trees`` trees, level by level: roots first, then two children for each split in turn."""
+
+    n_trees: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    counts: np.ndarray
+
+
+class _Draws(NamedTuple):
+    """Bootstrap draws: the node each is in, where its row starts in the flat bins, its tier and multiplicity."""
+
+    node: np.ndarray
+    start: np.ndarray
+    actual: np.ndarray
+    weight: np.ndarray
+
+    def within(self, chosen: np.ndarray) -> "_Draws":
+        """The draws in the chosen nodes, with those nodes numbered anew."""
+        kept = np.flatnonzero(chosen[self.node])
+        return _Draws((chosen.cumsum() - 1)[self.node[kept]], self.start[kept], self.actual[kept], self.weight[kept])
+
+
+def grow_trees(
+    bins: np.ndarray,
+    actual: np.ndarray,
+    n_trees: int,
+    n_candidates: int,
+    min_leaf: int,
+    max_depth: float,
+    rng: np.random.Generator,
+) -> tuple[Trees, np.ndarray]:
+    """Grow each tree on its own bootstrap resample; also give its Gini decrease per feature."""
+    (n_rows, n_features), flat = bins.shape, bins.ravel()
+    multiplicity = np.stack([np.bincount(rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
+    tree, row = np.nonzero(multiplicity)
+    draws = _Draws(tree, row * n_features, actual[row].astype(np.intp), multiplicity[tree, row].astype(float))
+    owner, levels, gains = np.arange(n_trees), [], np.zeros((n_trees, n_features))
+
+    while len(owner):
+        counts = np.bincount(draws.actual * len(owner) + draws.node, draws.weight, _N_TIERS * len(owner))
+        counts = counts.reshape(_N_TIERS, -1)
+        feature, threshold = np.full(len(owner), _LEAF, np.int16), np.zeros(len(owner), np.uint8)
+        pending = ((counts > 0).sum(axis=0) > 1) & (counts.sum(axis=0) >= 2 * min_leaf) & (len(levels) < max_depth)
+        order = rng.permuted(np.tile(np.arange(n_features), (pending.sum(), 1)), axis=1)
+        # A node that none of its candidates can split tries the remaining features before it becomes a leaf.
+        for tried in (slice(n_candidates), slice(n_candidates, None)):
+            if order[:, tried].size:
+                nodes = np.flatnonzero(pending)
+                best, cut, gain = _best_splits(flat, draws.within(pending), counts[:, nodes], order[:, tried], min_leaf)
+                found = np.isfinite(gain)
+                feature[nodes[found]], threshold[nodes[found]], pending[nodes[found]] = best[found], cut[found], False
+                np.add.at(gains, (owner[nodes[found]], best[found]), gain[found].clip(0))
+                order = order[~found]
+        levels.append((feature, threshold, counts.T.astype(np.uint32)))
+
+        splits = feature != _LEAF
+        draws, owner = draws.within(splits), owner[splits].repeat(2)
+        goes_right = flat[draws.start + feature[splits][draws.node]] > threshold[splits][draws.node]
+        draws = draws._replace(node=2 * draws.node + goes_right)
+    return Trees(n_trees, *map(np.concatenate, zip(*levels))), gains
+
+
+def _best_splits(
+    flat: np.ndarray, draws: _Draws, counts: np.ndarray, candidates: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the best feature among its candidates, the threshold and the gain: -inf if none is allowed."""
+    n_nodes, n_tried = candidates.shape
+    # A lane is one candidate of one node, and a cell is one bin of a lane. Only occupied cells are kept.
+    lane = draws.node * n_tried + np.arange(n_tried)[:, None]
+    cell = lane * N_BINS + flat[draws.start + candidates.ravel()[lane]]
+    occupied, place = np.zeros(candidates.size * N_BINS, bool), np.empty(candidates.size * N_BINS, np.int32)
+    occupied[cell] = True
+    cells = np.flatnonzero(occupied)
+    place[cells] = np.arange(len(cells))
+    slots = (place[cell] + draws.actual * len(cells)).ravel()
+    histogram = np.bincount(slots, np.tile(draws.weight, n_tried), _N_TIERS * len(cells)).reshape(_N_TIERS, -1)
+
+    lanes, lane_totals = cells // N_BINS, counts.repeat(n_tried, axis=1)
+    right = lane_totals.cumsum(axis=1).take(lanes, axis=1) - histogram.cumsum(axis=1)
+    left = lane_totals.take(lanes, axis=1) - right
+    (left_purity, left_size), (right_purity, right_size) = _purity(left), _purity(right)
+    score = np.where(np.minimum(left_size, right_size) >= min_leaf, left_purity + right_purity, -np.inf)
+
+    starts = np.searchsorted(lanes, np.arange(n_nodes) * n_tried)
+    top = np.maximum.reduceat(score, starts)
+    peaks = np.flatnonzero(score == top.repeat(np.diff(starts, append=len(cells))))
+    best = peaks[np.searchsorted(peaks, starts)]
+    midway = (cells[best] + cells.take(best + 1, mode="clip")) // 2 % N_BINS
+    return candidates.ravel()[lanes[best]], midway, top - _purity(counts)[0]
+
+
+def _purity(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows times one minus their Gini impurity, and the rows."""
+    size = counts.sum(axis=0)
+    return np.einsum("tn,tn->n", counts, counts) / np.maximum(size, 1), size
+
+
+def vote(trees: Trees, bins: np.ndarray, depths: Sequence[float]) -> np.ndarray:
+    """``votes[depth, row, tier]``: leaf shares summed over the trees, each cut off at the ascending depths."""
+    (n_rows, n_features), flat = bins.shape, bins.ravel()
+    shares = trees.counts / trees.counts.sum(axis=1, keepdims=True)
+    left_child = trees.n_trees + 2 * ((trees.feature != _LEAF).cumsum() - 1)
+    node, start = np.arange(trees.n_trees).repeat(n_rows), np.tile(np.arange(n_rows) * n_features, trees.n_trees)
+    moving, reached, votes = np.arange(len(node)), 0, []
+    for depth in depths:
+        while reached < depth and len(moving):
+            moving = moving[trees.feature[node[moving]] != _LEAF]
+            at = node[moving]
+            node[moving] = left_child[at] + (flat[start[moving] + trees.feature[at]] > trees.threshold[at])
+            reached += 1
+        votes.append(shares.take(node, axis=0).reshape(trees.n_trees, n_rows, -1).sum(axis=0))
+    return np.stack(votes)
