@@ -57,7 +57,9 @@ def student_t_two_sided(t: float, freedom: int) -> float:
         return 1.0
     a, b = freedom / 2, 0.5
     x, rest = freedom / (freedom + t * t), t * t / (freedom + t * t)
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    # For many rows the two log-gammas cancel almost entirely, so their difference comes from its series.
+    log_ratio = math.lgamma(a + b) - math.lgamma(a) if a < 1e4 else math.log(a) / 2 - 1 / (8 * a)
+    log_beta = math.lgamma(b) - log_ratio
     front = math.exp(b * math.log(rest) - a * math.log1p(t * t / freedom) - log_beta)
     if x < (a + 1) / (a + b + 2):
         tail = front / (a * _beta_fraction(a, b, x))

@@ -10,22 +10,22 @@ The trees of a *grove* share those upper levels, its *trunk*, and so share one c
 
 import math
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tiercraft.functions.numeric import double_array, rounded
+from tiercraft.functions.numeric import rounded
 from tiercraft.functions.tiers import likeliest_tier
 from tiercraft.ml.base import with_probabilities
-from tiercraft.ml.trees import N_BINS, Trees, grow_trees, vote
+from tiercraft.ml.binning import BinEdges, bin_matrix
+from tiercraft.ml.trees import Trees, grow_trees, vote
 from tiercraft.ml.trunks import NODE, descend, grow_trunks, join_nodes, node_size
-from tiercraft.operators.partials import to_matrix
 from tiercraft.schema import ROW_ID, SEED, TIERS
 from tiercraft.session import small_frame
 from tiercraft.sources.storage import materialize, read_json, write_json
@@ -35,14 +35,16 @@ FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 # Rows times trees that a task grows at a time, which keeps its working arrays small.
 _BATCH_DRAWS = 60_000
 _VOTES = [f"votes_{tier}" for tier in TIERS]
-_CROWN_SCHEMA = "grove int, node bigint, path array<array<bigint>>, trees binary, gains array<double>"
+_NODE_SCHEMA = "grove int, node bigint, path array<array<bigint>>"
+_ROOT_SCHEMA = f"{_NODE_SCHEMA}, seed array<bigint>, n_candidates int, min_leaf int, max_depth double"
+_CROWN_SCHEMA = f"{_NODE_SCHEMA}, trees binary, gains array<double>"
 
 
 class Grove(NamedTuple):
-    """Trees ``first_tree`` onwards of one forest, fitted without the fold ``held_out`` if that is given."""
+    """Trees ``first_tree`` onwards of one forest. Cross-validation has one training set per fold."""
 
     forest_no: int
-    held_out: int | None
+    set_no: int
     first_tree: int
     n_trees: int
     n_candidates: int
@@ -74,8 +76,8 @@ class RandomForest:
 
     def fit(self, examples: DataFrame) -> "ForestModel":
         """Fit on all the examples."""
-        edges, binned = _bin_examples(examples.withColumn("fold_no", F.lit(0)))
-        return _grow(binned, edges, self._groves(len(edges)), self.task_rows)
+        edges, binned = _bin_examples(examples.selectExpr("*", "0 AS set_no", "true AS is_train"))
+        return _grow(binned, edges, self._groves(edges.n_features), self.task_rows)
 
     @staticmethod
     def predict_held_out(settings: Sequence["RandomForest"], folds: DataFrame, n_folds: int) -> DataFrame:
@@ -88,12 +90,13 @@ class RandomForest:
         deepest = max(settings, key=lambda setting: setting.depth_limit).max_depth
         fullest = [replace(setting, n_trees=max(sizes), max_depth=deepest) for setting in settings]
         forests = list(dict.fromkeys(fullest))
-        edges, binned = _bin_examples(folds)
+        sets = folds.withColumn("set_no", F.explode(F.lit(list(range(n_folds)))))
+        edges, binned = _bin_examples(sets.withColumn("is_train", F.col("fold_no") != F.col("set_no")), n_folds)
         groves = [
             grove
             for forest_no, forest in enumerate(forests)
             for fold in range(n_folds)
-            for grove in forest._groves(len(edges), forest_no, fold, sizes)
+            for grove in forest._groves(edges.n_features, forest_no, fold, sizes)
         ]
         model = _grow(binned, edges, groves, min(setting.task_rows for setting in settings))
 
@@ -104,23 +107,21 @@ class RandomForest:
             if forests[grove.forest_no] == fullest[setting_no] and grove.first_tree < setting.n_trees
         ]
         uses = small_frame(folds.sparkSession, uses, "grove int, depth_no int, setting_no int")
-        held_out = [[no for no, grove in enumerate(groves) if grove.held_out == fold] for fold in range(n_folds)]
+        held_out = binned.where("NOT is_train")
         return (
-            model.votes(_at_roots(binned, held_out), depths)
+            model.votes(held_out, depths)
             .join(F.broadcast(uses), ["grove", "depth_no"])
             .groupBy(ROW_ID, "setting_no")
             .agg(likeliest_tier([rounded(F.sum(votes), 9) for votes in _VOTES]).alias("predicted"))
-            .join(binned.select(ROW_ID, "fold_no", "actual"), ROW_ID)
+            .join(held_out.selectExpr(ROW_ID, "set_no AS fold_no", "actual"), ROW_ID)
         )
 
-    def _groves(
-        self, n_features: int, forest_no: int = 0, held_out: int | None = None, sizes: Sequence[int] = ()
-    ) -> list[Grove]:
+    def _groves(self, n_features: int, forest_no: int = 0, set_no: int = 0, sizes: Iterable[int] = ()) -> list[Grove]:
         """The forest in groves, none of which straddles one of the ``sizes``."""
         borders = sorted({*range(0, self.n_trees, self.grove_size), *sizes, self.n_trees})
         n_candidates = max(1, int(FEATURE_RULES[self.feature_rule](n_features)))
         return [
-            Grove(forest_no, held_out, first, end - first, n_candidates, self.min_leaf, self.depth_limit, self.seed)
+            Grove(forest_no, set_no, first, end - first, n_candidates, self.min_leaf, self.depth_limit, self.seed)
             for first, end in zip(borders, borders[1:])
         ]
 
@@ -129,7 +130,7 @@ class RandomForest:
 class ForestModel:
     """Bin edges per feature, the groves, a table of splits for each trunk level and a table of crowns."""
 
-    edges: list[list[float]]
+    edges: BinEdges
     groves: list[Grove]
     task_rows: int
     levels: list[DataFrame]
@@ -137,17 +138,16 @@ class ForestModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the mean of the trees' leaf shares and the likeliest tier. ``row_id`` must be unique."""
-        binned = materialize(rows.select(ROW_ID, F.lit(0).alias("fold_no"), _bins(self.edges)))
-        votes = self.votes(_at_roots(binned, [range(len(self.groves))]), [math.inf])
-        totals = votes.groupBy(ROW_ID).agg(F.array(*map(F.sum, _VOTES)).alias("_votes"))
+        binned = materialize(self.edges.transform(rows.selectExpr(ROW_ID, "0 AS set_no", "features")))
+        totals = self.votes(binned, [math.inf]).groupBy(ROW_ID).agg(F.array(*map(F.sum, _VOTES)).alias("_votes"))
         return with_probabilities(rows.join(totals, ROW_ID), F.col("_votes")).drop("_votes")
 
-    def votes(self, rows: DataFrame, depths: Sequence[float]) -> DataFrame:
-        """Per row at a grove's root and per ``depth_no``, the leaf shares summed over the grove's trees.
+    def votes(self, binned: DataFrame, depths: Sequence[float]) -> DataFrame:
+        """Per row, grove of its set and ``depth_no``, the leaf shares summed over the grove's trees.
 
         Rows to predict may crowd into one crown, so each crown is copied once for every ``task_rows`` of them.
         """
-        rows = descend(rows.select(*NODE, ROW_ID, "bins"), self.levels)
+        rows = descend(_at_roots(binned, self.groves).select(*NODE, ROW_ID, "bins"), self.levels)
         copies = materialize(rows.groupBy(*NODE).agg(F.ceil(F.count("*") / self.task_rows).alias("copies")))
         n_groups = copies.agg(F.sum("copies")).first()[0] or 1
         rows = join_nodes(rows, copies).withColumn("copy", F.pmod(F.xxhash64(ROW_ID), "copies"))
@@ -161,7 +161,7 @@ class ForestModel:
 
     def feature_importances(self) -> list[float]:
         """Each feature's share of a tree's row-weighted Gini decrease, averaged over the trees that split."""
-        gains = [np.zeros((grove.n_trees, len(self.edges))) for grove in self.groves]
+        gains = [np.zeros((grove.n_trees, self.edges.n_features)) for grove in self.groves]
         in_crowns = self.crowns.select("grove", F.posexplode("gains").alias("cell", "gain"))
         for grove, cell, gain in in_crowns.groupBy("grove", "cell").sum("gain").collect():
             gains[grove].flat[cell] += gain
@@ -169,49 +169,34 @@ class ForestModel:
             for grove, feature, gain in splits.groupBy("grove", "feature").sum("gain").collect():
                 gains[grove][:, feature] += gain
         splitting = [tree / tree.sum() for tree in np.vstack(gains) if tree.any()]
-        return np.mean(splitting or [np.zeros(len(self.edges))], axis=0).tolist()
+        return np.mean(splitting or [np.zeros(self.edges.n_features)], axis=0).tolist()
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest's tables and settings in a folder."""
         for name, table in {"crowns": self.crowns, **{f"level_{no}": t for no, t in enumerate(self.levels)}}.items():
             table.write.mode("overwrite").parquet(f"{path}/{name}")
-        write_json(spark, f"{path}/forest.json", [self.edges, self.groves, self.task_rows, len(self.levels)])
+        write_json(spark, f"{path}/forest.json", [self.edges.by_set, self.groves, self.task_rows, len(self.levels)])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ForestModel":
         """Read a model stored by ``save``."""
         edges, groves, task_rows, n_levels = read_json(spark, f"{path}/forest.json")
         levels = [spark.read.parquet(f"{path}/level_{no}") for no in range(n_levels)]
-        return cls(edges, [Grove(*grove) for grove in groves], task_rows, levels, spark.read.parquet(f"{path}/crowns"))
+        crowns = spark.read.parquet(f"{path}/crowns")
+        return cls(BinEdges(edges), [Grove(*grove) for grove in groves], task_rows, levels, crowns)
 
 
-def _bin_examples(examples: DataFrame) -> tuple[list[list[float]], DataFrame]:
-    """Quantile edges of each feature, and the examples stored with one byte per feature."""
-    levels = double_array(cut / N_BINS for cut in range(1, N_BINS))
-    values = examples.select(F.posexplode("features").alias("feature", "value"))
-    sketches = values.groupBy("feature").agg(F.percentile_approx("value", levels, 8 * N_BINS)).collect()
-    edges = [sorted(set(cuts)) for _, cuts in sorted(sketches)]
-    return edges, materialize(examples.select(ROW_ID, "actual", "fold_no", _bins(edges)))
+def _bin_examples(examples: DataFrame, n_sets: int = 1) -> tuple[BinEdges, DataFrame]:
+    edges = BinEdges.fit(examples.where("is_train"), n_sets)
+    return edges, materialize(edges.transform(examples.select(ROW_ID, "actual", "set_no", "is_train", "features")))
 
 
-def _bins(edges: list[list[float]]) -> Column:
-    @F.arrow_udf("binary")
-    def to_bins(features: pa.Array) -> pa.Array:
-        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, to_matrix(features).T)])
-        buffers = [None, pa.py_buffer(bins.astype(np.uint8).tobytes())]
-        return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), buffers).cast(pa.binary())
-
-    return to_bins("features").alias("bins")
-
-
-def _bin_matrix(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(rows.num_rows, -1)
-
-
-def _at_roots(binned: DataFrame, groves_by_fold: Sequence[Sequence[int]]) -> DataFrame:
-    """One copy of each row at the root of every grove that is listed for its fold."""
-    lists = ", ".join(f"array({', '.join(map(str, groves))})" for groves in groves_by_fold)
-    return binned.selectExpr(f"explode(array({lists})[fold_no]) AS grove", "1L AS node", "*").drop("fold_no")
+def _at_roots(binned: DataFrame, groves: Sequence[Grove]) -> DataFrame:
+    """One copy of each row at the root of every grove of its set."""
+    sets = range(1 + max(grove.set_no for grove in groves))
+    lists = [", ".join(str(no) for no, grove in enumerate(groves) if grove.set_no == set_no) for set_no in sets]
+    own = F.array(*[F.expr(f"array({numbers})") for numbers in lists])[F.col("set_no")]
+    return binned.select(F.explode(own).alias("grove"), F.expr("1L AS node"), "*").drop("set_no", "is_train")
 
 
 def _by_crown(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
@@ -223,17 +208,16 @@ def _by_crown(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
     return dealt.repartitionById(n_partitions, "turn").groupBy("turn", *NODE, *keys)
 
 
-def _grow(binned: DataFrame, edges: list[list[float]], groves: list[Grove], task_rows: int) -> ForestModel:
-    counts = {(fold, tier): n for fold, tier, n in binned.groupBy("fold_no", "actual").count().collect()}
-    folds = range(1 + max(fold for fold, _ in counts))
-    roots = [
-        (no, 1, [[sum(counts.get((fold, tier), 0) for fold in folds if fold != g.held_out) for tier in TIERS]])
-        + (g.seed, g.n_candidates, g.min_leaf, float(g.max_depth))
-        for no, g in enumerate(groves)
-    ]
-    schema = "grove int, node bigint, path array<array<bigint>>, seed bigint, n_candidates int, min_leaf int, max_depth double"
-    rows = _at_roots(binned, [[no for no, grove in enumerate(groves) if grove.held_out != fold] for fold in folds])
-    levels, tips = grow_trunks(rows, small_frame(binned.sparkSession, roots, schema), len(edges), task_rows)
+def _grow(binned: DataFrame, edges: BinEdges, groves: list[Grove], task_rows: int) -> ForestModel:
+    train = binned.where("is_train")
+    counts = {(set_no, tier): n for set_no, tier, n in train.groupBy("set_no", "actual").count().collect()}
+
+    def root(no: int, grove: Grove) -> tuple:
+        path = [[counts.get((grove.set_no, tier), 0) for tier in TIERS]]
+        return no, 1, path, [grove.seed, grove.first_tree], grove.n_candidates, grove.min_leaf, float(grove.max_depth)
+
+    rows, roots = _at_roots(train, groves), [root(no, grove) for no, grove in enumerate(groves)]
+    levels, tips = grow_trunks(rows, small_frame(train.sparkSession, roots, _ROOT_SCHEMA), edges.n_features, task_rows)
 
     # A tip that is still too large cannot be split at all. It is a leaf, and its rows need not travel.
     rows = join_nodes(descend(rows, levels), tips.where(node_size() > task_rows).select(*NODE), "left_anti")
@@ -248,10 +232,10 @@ def _grow_crown(groves: list[Grove], rows: pa.Table, tip: pa.Table) -> pa.Table:
     grove, batches, gains = groves[place["grove"]], [], []
     if rows.num_rows:
         rows = rows.sort_by(ROW_ID)
-        rng = np.random.default_rng([grove.seed, grove.first_tree, place["node"]])
-        grow = partial(grow_trees, _bin_matrix(rows), rows["actual"].to_numpy())
+        grow = partial(grow_trees, bin_matrix(rows), rows["actual"].to_numpy())
         depth_left, at_once = grove.max_depth - (len(place["path"]) - 1), max(1, _BATCH_DRAWS // rows.num_rows)
         for done in range(0, grove.n_trees, at_once):
+            rng = np.random.default_rng([grove.seed, grove.first_tree + done, place["node"]])
             trees, gain = grow(min(at_once, grove.n_trees - done), grove.n_candidates, grove.min_leaf, depth_left, rng)
             batches.append(tuple(trees))
             gains += gain.ravel().tolist()
@@ -264,7 +248,7 @@ def _vote_crown(groves: list[Grove], depths: Sequence[float], rows: pa.Table, cr
     path, batches = np.array(crown["path"]), pickle.loads(crown["trees"])
     votes = np.zeros((len(depths), rows.num_rows, len(TIERS)))
     if rows.num_rows:
-        bins = _bin_matrix(rows)
+        bins = bin_matrix(rows)
         votes += sum(vote(Trees(*trees), bins, [depth - (len(path) - 1) for depth in depths]) for trees in batches)
     for no, depth in enumerate(depths):
         if depth < len(path) - 1 or not batches:

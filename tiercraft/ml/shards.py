@@ -9,15 +9,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiercraft.functions.numeric import uniform
 from tiercraft.operators.partials import add, reduce_partitions, to_matrix
 from tiercraft.schema import ROW_ID
+from tiercraft.sources.storage import checkpoint
 
 # A shard is one task's share of a pass. Below the minimum, a task costs more to start than to run.
-FEWEST_SHARD_ROWS = 1_000
 MOST_SHARD_ROWS = 500_000
+FEWEST_PYTHON_ROWS = 1_000
+FEWEST_MLLIB_ROWS = 20_000
 
 
 class Block(NamedTuple):
@@ -28,20 +32,25 @@ class Block(NamedTuple):
     fold_no: np.ndarray
 
 
-def shard_count(examples: DataFrame) -> int:
-    """Enough shards to use the cores and to keep each of bounded size, and never a single one."""
+def deal(examples: DataFrame, fewest_rows: int) -> DataFrame:
+    """Deal rows into even shards of bounded size, in a random order that depends only on ``row_id``."""
     n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, n_rows // FEWEST_SHARD_ROWS), math.ceil(n_rows / MOST_SHARD_ROWS))
+    n_shards = max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / MOST_SHARD_ROWS))
+    return examples.repartition(n_shards, ROW_ID).sortWithinPartitions(uniform("shard order"))
 
 
-def spread(examples: DataFrame, n_shards: int) -> DataFrame:
-    """Deal rows evenly and in a random order that depends only on ``row_id``, so retries see the same shard."""
-    return examples.repartition(n_shards, ROW_ID).sortWithinPartitions(uniform("shard order"))
+def vector_shards(examples: DataFrame, *keep: str) -> DataFrame:
+    """Shards for MLlib: ``actual``, ``keep`` and the features as ``vector``.
+
+    Every iteration ships the lineage of its input to every task, so cutting it halves the time of a small fit.
+    """
+    rows = deal(examples.select(ROW_ID, "actual", *keep, "features"), FEWEST_MLLIB_ROWS)
+    return checkpoint(rows.select("actual", *keep, array_to_vector(F.col("features")).alias("vector")))
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Cached blocks of examples. A lost executor's blocks are rebuilt from the shuffle or the stored input."""
+    """Cached blocks of examples. A lost executor's blocks are read again from their checkpoint."""
 
     blocks: DataFrame
     n_shards: int
@@ -65,10 +74,10 @@ def sharded(examples: DataFrame) -> Iterator[Shards]:
             yield pa.record_batch({"block": [pickle.dumps(arrays)]})
 
     fold = "fold_no" if "fold_no" in examples.columns else "0 AS fold_no"
-    n_shards = shard_count(examples)
-    rows = spread(examples.selectExpr(ROW_ID, "features", "actual", fold), n_shards)
-    blocks = rows.mapInArrow(pack, "block binary").persist()
+    rows = deal(examples.selectExpr(ROW_ID, "features", "actual", fold), FEWEST_PYTHON_ROWS)
+    blocks = checkpoint(rows.mapInArrow(pack, "block binary"))
+    n_shards = blocks.rdd.getNumPartitions()
     try:
-        yield Shards(blocks, n_shards)
+        yield Shards(blocks.persist(), n_shards)
     finally:
         blocks.unpersist()

@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tiercraft.ml.binning import N_BINS
 from tiercraft.schema import TIERS
 
-N_BINS = 128
 _N_TIERS = len(TIERS)
 _LEAF = -1
 

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tiercraft.functions.numeric import is_finite
 from tiercraft.schema import ROW_ID
 
 
@@ -27,10 +28,17 @@ def complete_cases(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return finite_only(rows).dropna(subset=list(columns))
 
 
-def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
+def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Long form of numeric columns: ``keep``, ``column_name`` and a double ``value``, null unless finite.
 
     Statistics of any number of columns then take one small, code-generated aggregation.
     """
-    cells = ", ".join(f"'{name}', double(`{name}`)" for name in columns)
-    return finite_only(rows.select(*keep, F.expr(f"stack({len(columns)}, {cells}) AS (column_name, value)")))
+    cells = rows.select(*keep, F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value"))
+    name = F.get(F.lit(list(columns)), "column_no").alias("column_name")
+    return cells.select(*keep, name, F.when(is_finite("value"), F.col("value")).alias("value"))
+
+
+def use_all_cores(rows: DataFrame, key: str = ROW_ID) -> DataFrame:
+    """Spread a table that lies in fewer files than there are cores, before work that is heavy per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows

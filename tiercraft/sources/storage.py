@@ -64,6 +64,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tiercraft/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint, which keeps each partition and its order as they are."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch Parquet table and continue from there.
 
