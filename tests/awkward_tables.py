@@ -7,7 +7,8 @@ import random
 from tests.support import write_tables
 from tiercraft.schema import PROFILE_COLUMNS, TABLE_TYPES
 
-TEXTS = ["", " ", "0", "nan", "a", "A", " a", "a,b", "a,,a", ",", 'say "hi"', "x\ny", "x\r\ny", "x\ry", "\\", "é", "𝒳", "\t", "#"]
+TEXTS = ["", " ", "0", "nan", "a", "A", " a", "a,b", "a,,a", ","]
+TEXTS += ['say "hi"', "x\ny", "x\r\ny", "x\ry", "\\", "é", "𝒳", "\t", "#"]
 MOMENTS = [
     dt.datetime(1970, 1, 1),
     dt.datetime(2024, 12, 31, 23, 59, 59, 999999),
@@ -69,7 +70,9 @@ def write_awkward_tables(folder, seed=7):
             has_blog=one_of(1),
         ),
         external_users=rows("external_users", 150, login=one_of(*TEXTS)),
-        model_outputs=with_copies([r for m in models for r in rows("model_outputs", 251, model_name=one_of(m), **calls)]),
+        model_outputs=with_copies(
+            [call for name in models for call in rows("model_outputs", 251, model_name=one_of(name), **calls)]
+        ),
         model_history=rows("model_history", 40, model_name=one_of(*TEXTS)),
         signal_catalog=rows(
             "signal_catalog",

@@ -24,7 +24,7 @@ CURVED = {
     "calibrated": CalibratedSvm(),
     "forest": RandomForest(n_trees=30),
     "forest_with_trunks": RandomForest(n_trees=30, grove_size=10, task_rows=400),
-    "boosting": GradientBoosting(n_trees=8),
+    "boosting": GradientBoosting(n_stages=8),
     "network": NeuralNetwork(max_epochs=25, learning_rate=0.01),
 }
 ESTIMATORS = CURVED | {"logistic": Logistic()}
@@ -94,7 +94,8 @@ def test_a_trunk_takes_the_best_split_and_bounds_every_task(spark):
     rows = examples(spark, np.column_stack([np.zeros(1000), values, np.zeros(1000)]), actual)
     model = RandomForest(n_trees=6, grove_size=2, task_rows=250).fit(rows)
 
-    assert [row.gain for row in model.levels[0].collect()] == [pytest.approx(best_gini_gain(values[:, None], actual))] * 3
+    best_gain = best_gini_gain(values[:, None], actual)
+    assert [root.gain for root in model.levels[0].collect()] == pytest.approx([best_gain] * 3)
     assert all(sum(crown.path[-1]) <= 250 for crown in model.crowns.collect() if crown.gains)
     crowded = model.transform(rows).where("features[1] = 20").select(*PROBABILITIES)
     assert crowded.count() == (values == 20).sum()
@@ -126,7 +127,8 @@ def test_the_earliest_of_equal_settings_wins(spark):
 
 
 def test_the_network_keeps_its_best_epoch_and_repeats_exactly(spark):
-    train, validation = rings(spark, 60, 0), rings(spark, 90, 1).selectExpr("row_id", "features", "actual % 2 AS actual")
+    train = rings(spark, 60, 0)
+    validation = rings(spark, 90, 1).selectExpr("row_id", "features", "actual % 2 AS actual")
     network = replace(CURVED["network"], patience=3, balance_tiers=False)
     model = network.fit(train, validation)
     assert len(model.history) == model.best_epoch + 3
@@ -146,7 +148,7 @@ def test_scaling_ignores_the_test_rows(spark):
 def test_each_variant_permutes_exactly_one_feature(spark):
     original = np.arange(120).reshape(40, 3)
     variants = importance.shuffled_variants(examples(spark, original, [0] * 40), 3, 2).toPandas()
-    assert variants.row_id.is_unique and len(variants) == 40 * (3 * 2 + 1)
+    assert len(variants) == 40 * (3 * 2 + 1)
     for (feature_no, _), variant in variants.groupby(["feature_no", "repeat_no"]):
         values = np.stack(variant.features)
         assert (np.sort(values, axis=0) == original).all()

@@ -66,7 +66,7 @@ def test_ranks_average_ties_and_keep_order(spark, table, ranker, error):
 
 
 def test_a_column_without_values_has_null_ranks(spark):
-    rows = small_frame(spark, [(no, v, None) for no, v in enumerate([1, 2, 2, 3, 100])], "row_id long, a long, b double")
+    rows = small_frame(spark, zip(range(5), [1, 2, 2, 3, 100], [None] * 5), "row_id long, a long, b double")
     found = records(percentile_ranks(rows, ["a", "b"]), "row_id")
     assert [(row["rank_a"], row["rank_b"]) for row in found] == [(rank, None) for rank in (0.2, 0.5, 0.5, 0.8, 1)]
 

@@ -122,4 +122,4 @@ def test_a_constant_column_gets_a_unit_range(spark):
 def test_macro_f1_is_a_plain_mean_over_the_tiers_that_occur(spark):
     rows = [("three", int(a), int(p)) for a, p in zip("0000111222", "0001112221")] + [("two", 0, 0), ("two", 0, 1)]
     found = evaluation.macro_metrics(small_frame(spark, rows, "model_name string, actual int, predicted int"))
-    assert [(row["f1_macro"], row["accuracy"]) for row in records(found, "model_name")] == [(0.6984, 0.7), (0.3333, 0.5)]
+    assert found.orderBy("model_name").select("f1_macro", "accuracy").collect() == [(0.6984, 0.7), (0.3333, 0.5)]

@@ -20,6 +20,7 @@ FIXED_SIZES = {
     "describe_columns": 26,
     "entropy_score_fit": 1,
     "explore_profiles": 1,
+    "feature_summary": 16,
     "growth_quadrants": 12,
     "iqr_outliers": 4,
     "log_effect_report": 5,

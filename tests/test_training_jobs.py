@@ -69,7 +69,7 @@ def test_grid_searches_refit_their_best_setting(spark, medium_dir, job, size):
 
 def test_the_language_code_is_unimportant(spark, medium_dir):
     by_trees = selection.tree_importance(spark, medium_dir).toPandas().set_index("feature_name")
-    assert (by_trees.importance.sum(), by_trees.in_top_ten.sum(), by_trees.above_median.sum()) == pytest.approx((1, 10, 14))
+    assert by_trees[["importance", "in_top_ten", "above_median"]].sum().tolist() == pytest.approx([1, 10, 14])
     assert not by_trees.in_top_ten["primary_language_encoded"]
     by_shuffles = selection.permutation_importance(spark, medium_dir).toPandas().set_index("feature_name")
     assert by_shuffles.base_f1.min() >= GOOD_F1 and by_shuffles.is_engineered.sum() == 15

@@ -57,7 +57,8 @@ def stored(data_dir, name):
 
 def test_random_lines_are_cut_like_the_brute_force(spark):
     rng = random.Random(1)
-    lines = small_frame(spark, [("".join(rng.choices('a,,"" \r', k=rng.randint(1, 9))),) for _ in range(4000)], "s string")
+    texts = ["".join(rng.choices('a,,"" \r', k=rng.randint(1, 9))) for _ in range(4000)]
+    lines = small_frame(spark, zip(texts), "s string")
     for line, well_formed, fields in lines.select("s", is_well_formed(lines.s), split_fields(lines.s)).collect():
         assert (fields if well_formed else None) == cut_line(line), line
 
@@ -68,7 +69,8 @@ def test_numbers_are_read_strictly(spark, kind):
     texts = ["".join(rng.choices("0019..e+- ", k=rng.randint(1, 6))) for _ in range(4000)]
     texts += ["2147483647", "2147483648", "-2147483648", "9223372036854775807.0", "9223372036854775808", "1e400"]
     texts += ["9007199254740993", "1e-400", "0e999", "1." + "0" * 60, "1." + "0" * 60 + "1", "1" + "0" * 50 + "e-50"]
-    texts += ["0" * 50 + "7", "0." + "0" * 50 + "1e51", "1f", "1d", "0x10", "1_0", "NaN", "Infinity", "\t1", "1\n", "１２"]
+    texts += ["0" * 50 + "7", "0." + "0" * 50 + "1e51"]
+    texts += ["1f", "1d", "0x10", "1_0", "NaN", "Infinity", "\t1", "1\n", "１２"]
     found = small_frame(spark, [(text,) for text in texts], "s string").select("s", parse_as(F.col("s"), kind))
     assert dict(found.collect()) == {text: read_value(text, kind) for text in texts}
 
@@ -109,7 +111,7 @@ def test_merge_keeps_the_first_row_of_each_developer(spark, medium_dir):
     first = {row["developer_id"]: row for row in reversed(candidates) if row["developer_id"] is not None}
     expected = [
         dict.fromkeys(("row_id", "file_id", "record_no"))
-        | {name: None if isinstance(value, float) and not math.isfinite(value) else value for name, value in row.items()}
+        | {name: None if isinstance(v, float) and not math.isfinite(v) else v for name, v in row.items()}
         for row in first.values()
     ]
     assert_same_rows(records(ingest.merge_profile_files(spark, medium_dir)), expected)

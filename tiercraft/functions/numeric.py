@@ -22,7 +22,7 @@ def rounded(value: Column, places: int) -> Column:
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range. Unlike ``least`` and ``greatest``, this keeps a null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def is_finite(value: Column | str) -> Column:
@@ -30,6 +30,12 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def finite_or(name: str, default: float | None = None) -> Column:
+    """The named column as a double, with ``default`` in place of null, NaN and the infinities."""
+    value = f"double(`{name.replace('`', '``')}`)"
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, {'NULL' if default is None else default})")
+
+
 def total(terms: Iterable[Column]) -> Column:
     """Sum from left to right, so that floating-point results never depend on the plan."""
     return reduce(operator.add, terms)

@@ -18,7 +18,7 @@ _PLACES = 10
 
 
 class Model(Protocol):
-    """Anything whose ``transform`` adds ``predicted`` to rows with ``row_id`` and ``features``."""
+    """Anything whose ``transform`` adds ``predicted`` to rows with ``features``."""
 
     def transform(self, rows: DataFrame) -> DataFrame: ...
 
@@ -35,6 +35,12 @@ def with_probabilities(rows: DataFrame, weights: Column) -> DataFrame:
     )
 
 
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    """Log probabilities from a matrix with one row of scores per example."""
+    scores = scores - scores.max(axis=1, keepdims=True)
+    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+
 def map_features(function: Callable[..., np.ndarray], *others: str) -> Column:
     """An array column from a function of the feature matrix, and of ``others`` as vectors, per Arrow batch."""
 

@@ -20,11 +20,11 @@ class BinEdges:
     by_set: list[list[list[float]]]
 
     @classmethod
-    def fit(cls, examples: DataFrame, n_sets: int) -> "BinEdges":
+    def fit(cls, examples: DataFrame, n_sets: int, n_bins: int = N_BINS) -> "BinEdges":
         """Sketch the quantiles of every feature, separately for each ``set_no``."""
-        levels = double_array(cut / N_BINS for cut in range(1, N_BINS))
+        levels = double_array(cut / n_bins for cut in range(1, n_bins))
         n_features = len(examples.select("features").first().features)
-        sketches = [F.percentile_approx(F.expr(f"features[{no}]"), levels, 8 * N_BINS) for no in range(n_features)]
+        sketches = [F.percentile_approx(F.expr(f"features[{no}]"), levels, 8 * n_bins) for no in range(n_features)]
         found = dict(examples.groupBy("set_no").agg(F.array(*sketches)).collect())
         return cls([[sorted(set(cuts)) for cuts in found.get(no, [[]] * n_features)] for no in range(n_sets)])
 
@@ -34,19 +34,24 @@ class BinEdges:
         return len(self.by_set[0])
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by the binary ``bins``, using the edges of the row's ``set_no``."""
+        """Add the binary ``bins`` of ``features``, using the edges of the row's ``set_no``."""
         by_set = self.by_set
 
         @F.arrow_udf("binary")
-        def to_bins(features: pa.Array, set_nos: pa.Array) -> pa.Array:
+        def to_bytes(features: pa.Array, set_nos: pa.Array) -> pa.Array:
             values = to_matrix(features)
             bins = np.zeros(values.shape, np.uint8)
             for set_no, edges in enumerate(by_set):
                 own = set_nos.to_numpy() == set_no
-                bins[own] = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, values[own].T)])
+                bins[own] = to_bins(edges, values[own])
             return pa.Array.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)]).cast("binary")
 
-        return rows.withColumn("bins", to_bins("features", "set_no")).drop("features")
+        return rows.withColumn("bins", to_bytes("features", "set_no"))
+
+
+def to_bins(edges: list[list[float]], features: np.ndarray) -> np.ndarray:
+    """The bin of every value of a feature matrix."""
+    return np.column_stack([np.searchsorted(*pair) for pair in zip(edges, features.T)]).astype(np.uint8, order="C")
 
 
 def bin_matrix(rows: pa.Table) -> np.ndarray:

@@ -137,10 +137,12 @@ class ForestModel:
     crowns: DataFrame
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the mean of the trees' leaf shares and the likeliest tier. ``row_id`` must be unique."""
-        binned = materialize(self.edges.transform(rows.selectExpr(ROW_ID, "0 AS set_no", "features")))
-        totals = self.votes(binned, [math.inf]).groupBy(ROW_ID).agg(F.array(*map(F.sum, _VOTES)).alias("_votes"))
-        return with_probabilities(rows.join(totals, ROW_ID), F.col("_votes")).drop("_votes")
+        """Add the mean of the trees' leaf shares and the likeliest tier."""
+        keyed = rows.withColumns({"_key": F.monotonically_increasing_id(), "set_no": F.lit(0)})
+        keyed = materialize(self.edges.transform(keyed))
+        votes = self.votes(keyed.selectExpr(f"_key AS {ROW_ID}", "set_no", "bins"), [math.inf])
+        totals = votes.groupBy(F.col(ROW_ID).alias("_key")).agg(F.array(*map(F.sum, _VOTES)).alias("_votes"))
+        return with_probabilities(keyed.join(totals, "_key"), F.col("_votes")).drop("_key", "set_no", "bins", "_votes")
 
     def votes(self, binned: DataFrame, depths: Sequence[float]) -> DataFrame:
         """Per row, grove of its set and ``depth_no``, the leaf shares summed over the grove's trees.
@@ -188,7 +190,7 @@ class ForestModel:
 
 def _bin_examples(examples: DataFrame, n_sets: int = 1) -> tuple[BinEdges, DataFrame]:
     edges = BinEdges.fit(examples.where("is_train"), n_sets)
-    return edges, materialize(edges.transform(examples.select(ROW_ID, "actual", "set_no", "is_train", "features")))
+    return edges, materialize(edges.transform(examples).select(ROW_ID, "actual", "set_no", "is_train", "bins"))
 
 
 def _at_roots(binned: DataFrame, groves: Sequence[Grove]) -> DataFrame:

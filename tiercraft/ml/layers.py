@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tiercraft.ml.base import log_softmax
+
 _NORM_EPSILON = 1e-5
 _NORM_MOMENTUM = 0.1
 _ADAM_DECAYS = (0.9, 0.999)
@@ -38,7 +40,7 @@ class Layers(NamedTuple):
             features = np.maximum(features @ inner + offset, 0)
             if self.batch_norm:
                 features = (features - mean) / np.sqrt(variance + _NORM_EPSILON) * gain + shift
-        return _log_softmax(features @ matrix + bias)
+        return log_softmax(features @ matrix + bias)
 
     def gradient(
         self, state: dict, features: np.ndarray, actual: np.ndarray, shares: np.ndarray, rng: np.random.Generator
@@ -59,7 +61,7 @@ class Layers(NamedTuple):
             kept = (rng.random(output.shape, np.float32) >= rate) / output.dtype.type(1 - rate) if rate else 1
             tape.append((features, active, normal, spread, kept))
             features = output * kept
-        log_p = _log_softmax(features @ matrix + bias)
+        log_p = log_softmax(features @ matrix + bias)
 
         gradient = np.zeros_like(state["weights"])
         *slots, (d_matrix, d_bias, _, _) = self._unpack(gradient)
@@ -95,8 +97,3 @@ def adam_step(state: dict, gradient: np.ndarray, learning_rate: float) -> None:
     warm_first, warm_second = (1 - decay ** float(state["steps"][0]) for decay in _ADAM_DECAYS)
     scale = np.sqrt(state["second"] / warm_second) + _ADAM_EPSILON
     state["weights"] -= learning_rate / warm_first * state["first"] / scale
-
-
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))

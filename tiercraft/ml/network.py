@@ -14,18 +14,15 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiercraft.ml.base import map_features, with_probabilities
 from tiercraft.ml.layers import Layers, adam_step
-from tiercraft.ml.shards import Block, Shards, sharded
+from tiercraft.ml.shards import VALIDATION_FOLD, Block, Shards, sharded, tier_census, with_validation
 from tiercraft.operators.sampling import stratified_folds
 from tiercraft.schema import SEED, TIERS
 from tiercraft.session import small_frame
 from tiercraft.sources.storage import read_json, write_json
 
-# The rows of this fold validate and all others train.
-_VALIDATION_FOLD = 0
 # A validation loss must fall by this share to end a plateau.
 _PLATEAU_MARGIN = 1e-4
 
@@ -99,13 +96,12 @@ class NeuralNetwork:
         if validation is None:
             rows = stratified_folds(examples, 10, "actual", self.seed)
         else:
-            held_out = validation.withColumn("fold_no", F.lit(_VALIDATION_FOLD))
-            rows = examples.withColumn("fold_no", F.lit(_VALIDATION_FOLD + 1)).unionByName(held_out)
+            rows = with_validation(examples, validation)
         with sharded(rows) as shards:
             return self._train(shards)
 
     def _train(self, shards: Shards) -> NetworkModel:
-        counts, feature_sums = shards.sum(lambda blocks: map(_census, blocks))
+        counts, feature_sums = shards.sum(lambda blocks: ((tier_census(b), b.features.sum(axis=0)) for b in blocks))
         if not counts.any():
             raise ValueError("Cannot train: no rows are left beside the validation rows")
         tier_weights = counts.sum() / np.maximum(counts, 1) if self.balance_tiers else np.ones(len(TIERS))
@@ -193,14 +189,15 @@ class _Trainer(NamedTuple):
         rng = np.random.default_rng([self.seed, epoch_no, TaskContext.get().partitionId()])
         state = {name: values.astype(np.float32) for name, values in start.items()}
         train, validation = np.zeros(4), np.zeros(4)
-        for features, actual, fold_no in blocks:
-            held = fold_no == _VALIDATION_FOLD
+        for features, actual, fold_no, _ in blocks:
+            held = fold_no == VALIDATION_FOLD
             validation += self._tally(self.layers.log_probabilities(start, features[held]), actual[held])
             order, features = rng.permutation(np.flatnonzero(~held)), features.astype(np.float32)
             n_batches = math.ceil(len(order) / self.batch_size)
             for batch in (order[no::n_batches] for no in range(n_batches)):
                 weights = self.tier_weights[actual[batch]]
-                log_p, gradient = self.layers.gradient(state, features[batch], actual[batch], weights / weights.sum(), rng)
+                shares = weights / weights.sum()
+                log_p, gradient = self.layers.gradient(state, features[batch], actual[batch], shares, rng)
                 adam_step(state, gradient, learning_rate)
                 train += self._tally(log_p, actual[batch])
         yield {name: values * train[-1] for name, values in state.items()}, train, validation
@@ -212,11 +209,6 @@ class _Trainer(NamedTuple):
         return [loss, weights.sum(), (log_p.argmax(axis=1) == actual).sum(), len(actual)]
 
 
-def _census(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    trained = block.actual[block.fold_no != _VALIDATION_FOLD]
-    return np.bincount(trained, minlength=len(TIERS)), block.features.sum(axis=0)
-
-
 def _means(tally: np.ndarray) -> tuple[float, float] | None:
     loss, weight, right, rows = tally.tolist()
     return (loss / weight, right / rows) if rows else None

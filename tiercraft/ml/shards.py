@@ -4,80 +4,99 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercraft.functions.numeric import uniform
 from tiercraft.operators.partials import add, reduce_partitions, to_matrix
-from tiercraft.schema import ROW_ID
+from tiercraft.schema import ROW_ID, TIERS
 from tiercraft.sources.storage import checkpoint
 
-# A shard is one task's share of a pass. Below the minimum, a task costs more to start than to run.
+# A shard is one task's share of a pass.
 MOST_SHARD_ROWS = 500_000
-FEWEST_PYTHON_ROWS = 1_000
-FEWEST_MLLIB_ROWS = 20_000
+# For algorithms that stop early, the rows of this fold validate and all others train.
+VALIDATION_FOLD = 0
 
 
 class Block(NamedTuple):
-    """One Arrow batch of a shard, as arrays."""
+    """One Arrow batch of a shard, as arrays. ``scores`` is for an algorithm's own running state per row."""
 
     features: np.ndarray
     actual: np.ndarray
     fold_no: np.ndarray
+    scores: np.ndarray | None = None
 
 
-def deal(examples: DataFrame, fewest_rows: int) -> DataFrame:
-    """Deal rows into even shards of bounded size, in a random order that depends only on ``row_id``."""
-    n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / MOST_SHARD_ROWS))
-    return examples.repartition(n_shards, ROW_ID).sortWithinPartitions(uniform("shard order"))
-
-
-def vector_shards(examples: DataFrame, *keep: str) -> DataFrame:
-    """Shards for MLlib: ``actual``, ``keep`` and the features as ``vector``.
-
-    Every iteration ships the lineage of its input to every task, so cutting it halves the time of a small fit.
-    """
-    rows = deal(examples.select(ROW_ID, "actual", *keep, "features"), FEWEST_MLLIB_ROWS)
-    return checkpoint(rows.select("actual", *keep, array_to_vector(F.col("features")).alias("vector")))
-
-
-@dataclass(frozen=True)
 class Shards:
     """Cached blocks of examples. A lost executor's blocks are read again from their checkpoint."""
 
-    blocks: DataFrame
-    n_shards: int
+    def __init__(self, blocks: DataFrame):
+        self._blocks = checkpoint(blocks)
+        self._n_shards = self._blocks.rdd.getNumPartitions()
+        self._blocks.persist()
 
     def sum(self, summarise: Callable[[Iterator[Block]], Iterator]):
         """One pass: add up the arrays, or nests of arrays, that ``summarise`` yields for each shard."""
+        return reduce_partitions(self._blocks, lambda batches: summarise(_unpack(batches)), add, self._n_shards)
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block by a changed one."""
+        changed = self._blocks.mapInArrow(lambda batches: map(_pack, map(change, _unpack(batches))), "block binary")
+        changed = checkpoint(changed)
+        self.release()
+        self._blocks = changed.persist()
+
+    def release(self) -> None:
+        """Free the cache."""
+        self._blocks.unpersist()
+
 
-        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator:
-            return summarise(Block(*pickle.loads(cell.as_buffer())) for batch in batches for cell in batch["block"])
+def deal(examples: DataFrame, fewest_rows: int) -> DataFrame:
+    """Deal rows into even shards of bounded size, in a random order that depends only on ``row_id``.
 
-        return reduce_partitions(self.blocks, unpacked, add, self.n_shards)
+    Cores stay idle rather than get fewer than ``fewest_rows``, for which a task costs more to start than to run.
+    """
+    n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+    if not n_rows:
+        raise ValueError("Cannot train without examples")
+    n_shards = max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / MOST_SHARD_ROWS))
+    return examples.repartition(n_shards, ROW_ID).sortWithinPartitions(uniform("shard order"))
 
 
 @contextmanager
-def sharded(examples: DataFrame) -> Iterator[Shards]:
-    """Hold examples as ``Shards`` for the length of a fit. Without a ``fold_no``, every row is in fold 0."""
+def sharded(examples: DataFrame, fewest_rows: int = 1_000) -> Iterator[Shards]:
+    """Hold examples that have a ``fold_no`` as ``Shards`` for the length of a fit."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = to_matrix(batch["features"]), batch["actual"].to_numpy(), batch["fold_no"].to_numpy()
-            yield pa.record_batch({"block": [pickle.dumps(arrays)]})
+            yield _pack(Block(to_matrix(batch["features"]), batch["actual"].to_numpy(), batch["fold_no"].to_numpy()))
 
-    fold = "fold_no" if "fold_no" in examples.columns else "0 AS fold_no"
-    rows = deal(examples.selectExpr(ROW_ID, "features", "actual", fold), FEWEST_PYTHON_ROWS)
-    blocks = checkpoint(rows.mapInArrow(pack, "block binary"))
-    n_shards = blocks.rdd.getNumPartitions()
+    rows = deal(examples.select(ROW_ID, "features", "actual", "fold_no"), fewest_rows)
+    shards = Shards(rows.mapInArrow(pack, "block binary"))
     try:
-        yield Shards(blocks.persist(), n_shards)
+        yield shards
     finally:
-        blocks.unpersist()
+        shards.release()
+
+
+def with_validation(examples: DataFrame, validation: DataFrame | None) -> DataFrame:
+    """Both sets of rows as one table, told apart by ``fold_no``."""
+    rows = examples.withColumn("fold_no", F.lit(VALIDATION_FOLD + 1))
+    return rows if validation is None else rows.unionByName(validation.withColumn("fold_no", F.lit(VALIDATION_FOLD)))
+
+
+def tier_census(block: Block) -> np.ndarray:
+    """Rows per tier, leaving out those that validate."""
+    return np.bincount(block.actual[block.fold_no != VALIDATION_FOLD], minlength=len(TIERS))
+
+
+def _pack(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (Block(*pickle.loads(cell.as_buffer())) for batch in batches for cell in batch["block"])

@@ -94,7 +94,8 @@ class KernelSvm:
 
     def fit(self, examples: DataFrame) -> SvmModel:
         """Fit on all the examples."""
-        return SvmModel(fit_machines(examples, [self], [NO_FOLD])[NO_FOLD][0])
+        (machine,) = fit_machines(examples.withColumn("fold_no", F.lit(0)), [self], [NO_FOLD])[NO_FOLD]
+        return SvmModel(machine)
 
     @staticmethod
     def predict_held_out(settings: Sequence["KernelSvm"], folds: DataFrame, n_folds: int) -> DataFrame:
@@ -160,8 +161,7 @@ def _spaces(
     if len({(setting.n_landmarks, setting.seed) for setting in settings}) > 1:
         raise ValueError("Settings that are fitted together may differ only in c and gamma")
     n_landmarks = settings[0].n_landmarks
-    fold_no = "fold_no" if "fold_no" in examples.columns else "0 AS fold_no"
-    drawn = seeded_sample(examples, 3 * n_landmarks, settings[0].seed).selectExpr("features", fold_no).collect()
+    drawn = seeded_sample(examples, 3 * n_landmarks, settings[0].seed).select("features", "fold_no").collect()
 
     spaces = []
     for fold, (count, summed, squared) in zip(held_out, shards.sum(power_sums)):

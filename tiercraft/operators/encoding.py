@@ -10,8 +10,9 @@ from tiercraft.operators.ordering import number_rows
 from tiercraft.session import small_frame
 
 LANGUAGE_CODE = "primary_language_encoded"
-# The column is free text, so its vocabulary is only held in memory and broadcast up to this size.
+# The column is free text, so its vocabulary is only held in memory and broadcast within these limits.
 BROADCAST_LIMIT = 50_000
+LONGEST_BROADCAST_NAME = 200
 _SALTS = 64
 _SCHEMA = "language string, code int"
 
@@ -26,16 +27,17 @@ class LanguageCodes:
 
     table: DataFrame
     size: int
+    is_small: bool
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> "LanguageCodes":
         """Number the distinct values of ``primary_language`` from 0, reading null as ``nan``."""
         languages = profiles.select(_language().alias("language")).distinct()
-        first = [row.language for row in languages.orderBy("language").take(BROADCAST_LIMIT + 1)]
-        if len(first) <= BROADCAST_LIMIT:
-            return cls(small_frame(profiles.sparkSession, zip(first, range(len(first))), _SCHEMA), len(first))
+        names = _all_if_small(languages)
+        if names is not None:
+            return cls(small_frame(profiles.sparkSession, zip(names, range(len(names))), _SCHEMA), len(names), True)
         table = number_rows(languages, ["language"], "place").selectExpr("language", "int(place - 1) AS code")
-        return cls(table, table.count())
+        return cls(table, table.count(), False)
 
     def transform(self, profiles: DataFrame) -> DataFrame:
         """Add the language code unless it is there already. Unseen languages share the code ``size``."""
@@ -43,7 +45,7 @@ class LanguageCodes:
             return profiles
         keys = {"_language": _language()}
         codes = self.table.toDF("_language", LANGUAGE_CODE)
-        if self.size <= BROADCAST_LIMIT:
+        if self.is_small:
             codes = F.broadcast(codes)
         else:
             # A few languages hold most rows; a salt spreads each over many tasks.
@@ -60,4 +62,11 @@ class LanguageCodes:
     def load(cls, spark: SparkSession, path: str) -> "LanguageCodes":
         """Read codes stored by ``save``."""
         table = spark.read.schema(_SCHEMA).parquet(path)
-        return cls(table, table.count())
+        return cls(table, table.count(), _all_if_small(table) is not None)
+
+
+def _all_if_small(languages: DataFrame) -> list[str] | None:
+    """The languages in order, or None if they are too many or too long to broadcast."""
+    short = languages.select(F.when(F.length("language") <= LONGEST_BROADCAST_NAME, F.col("language")).alias("name"))
+    names = [name for (name,) in short.orderBy("name").take(BROADCAST_LIMIT + 1)]
+    return names if len(names) <= BROADCAST_LIMIT and None not in names else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tiercraft.functions import features as formula
 from tiercraft.functions.languages import language_count
-from tiercraft.functions.numeric import rounded, total
+from tiercraft.functions.numeric import finite_or, rounded, total
 from tiercraft.operators.cleaning import Cleaning
 from tiercraft.operators.encoding import LANGUAGE_CODE, LanguageCodes
 from tiercraft.operators.reshape import finite_only, numeric_columns
@@ -122,9 +122,9 @@ def feature_matrix(rows: DataFrame, features: Sequence[str], keys: Sequence[str]
     A feature that is absent, null or not finite is 0.
     """
     numeric = numeric_columns(rows, without=keys)
-    casts = [f"double(`{name}`) AS `{name}`" if name in numeric else f"0D AS `{name}`" for name in features]
+    values = {name: finite_or(name, 0.0) if name in numeric else F.lit(0.0) for name in features}
     label = [LABEL] if LABEL in rows.columns else []
-    return finite_only(rows.selectExpr(*keys, *casts, *label)).fillna(0.0, list(features))
+    return rows.withColumns(values).select(*keys, *features, *label)
 
 
 def base_matrix(cleaned: DataFrame) -> DataFrame:

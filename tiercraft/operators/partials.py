@@ -8,13 +8,15 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Partial = TypeVar("Partial")
 
 # The most partial results that any one process merges.
 FAN_IN = 32
-_SCHEMA = "part bigint, partial binary"
+_SCHEMA = StructType().add("part", "long").add("partial", "binary")
 
 
 def reduce_partitions(
@@ -32,7 +34,8 @@ def reduce_partitions(
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = summarise(batches)
         for first in summaries:
-            yield pa.record_batch({"partial": [pickle.dumps(reduce(merge, summaries, first))]})
+            merged = pickle.dumps(reduce(merge, summaries, first))
+            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "partial": [merged]})
 
     def merge_table(partials: pa.Table) -> Partial:
         return reduce(merge, map(pickle.loads, partials.sort_by("part")["partial"].to_pylist()))
@@ -40,8 +43,7 @@ def reduce_partitions(
     def merge_group(partials: pa.Table) -> pa.Table:
         return pa.table({"part": partials["parent"][:1], "partial": [pickle.dumps(merge_table(partials))]})
 
-    partials = rows.mapInArrow(summarise_partition, "partial binary")
-    partials = partials.selectExpr("spark_partition_id() AS part", "partial")
+    partials = rows.mapInArrow(summarise_partition, _SCHEMA)
     width = n_partitions or rows.rdd.getNumPartitions()
     while width > fan_in:
         siblings = partials.selectExpr("*", f"part DIV {fan_in} AS parent").groupBy("parent")

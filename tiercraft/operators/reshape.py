@@ -1,20 +1,22 @@
 """Projections that many operators start from."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tiercraft.functions.numeric import is_finite
+from tiercraft.functions.numeric import finite_or
 from tiercraft.schema import ROW_ID
+from tiercraft.sources.storage import file_size
+
+# A file below this size is usually one row group, which only one task can read.
+_SPLIT_BYTES = 128 * 2**20
 
 
 def finite_only(rows: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null, in every floating-point column."""
-    floating = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.replace([math.nan, math.inf, -math.inf], None, floating) if floating else rows
+    return rows.withColumns({name: finite_or(name) for name, kind in rows.dtypes if kind in ("double", "float")})
 
 
 def numeric_columns(rows: DataFrame, without: Iterable[str] = (ROW_ID,)) -> list[str]:
@@ -35,10 +37,12 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
     """
     cells = rows.select(*keep, F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value"))
     name = F.get(F.lit(list(columns)), "column_no").alias("column_name")
-    return cells.select(*keep, name, F.when(is_finite("value"), F.col("value")).alias("value"))
+    return cells.select(*keep, name, finite_or("value").alias("value"))
 
 
 def use_all_cores(rows: DataFrame, key: str = ROW_ID) -> DataFrame:
-    """Spread a table that lies in fewer files than there are cores, before work that is heavy per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    """Before work that is heavy per row, spread a table whose few small files would leave most cores idle."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_narrow = 0 < len(files) < cores / 2 and all(file_size(spark, file) < _SPLIT_BYTES for file in files)
+    return rows.repartition(cores, key) if is_narrow else rows

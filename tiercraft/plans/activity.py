@@ -5,7 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercraft.operators import activity, scoring
+from tiercraft.operators.features import extended_matrix
+from tiercraft.plans.classifiers import saved_classifier
+from tiercraft.schema import ROW_ID
 from tiercraft.sources.outputs import OutputFolder
+from tiercraft.sources.storage import materialize
 from tiercraft.sources.tables import read_table
 
 # Signals describe the time before this day begins, unless a job is given another ``as_of``.
@@ -66,3 +70,23 @@ def profiles_from_activity(
 def activity_tier_summary(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """From raw activity, count the developers in each rule tier, with their mean score and quality."""
     return scoring.rule_tier_summary(scoring.rule_scores(_profiles(spark, data_dir, as_of), key="account_id"))
+
+
+def score_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Give every account a tier, a confidence and the 0-100 score, straight from its raw activity.
+
+    ``model_dir`` names a classifier on the extended features, such as that of ``train_and_score``. Without it,
+    the logistic baseline is first trained on the labelled profiles and saved as ``classifier``. Writes ``scores``.
+    """
+    out = OutputFolder.open(spark, out_dir, "score_accounts")
+    classifier = saved_classifier(spark, data_dir, out, model_dir)
+    regularity = commit_consistency(spark, data_dir, as_of).select("account_id", "consistency_score")
+    profiles = _profiles(spark, data_dir, as_of).join(regularity, "account_id").withColumnRenamed("account_id", ROW_ID)
+    batch = materialize(classifier.predict(extended_matrix(profiles, classifier.codes)))
+    return out.csv("scores", scoring.blended_scores(batch).withColumnRenamed(ROW_ID, "account_id"))

@@ -3,8 +3,6 @@
 All use the same stratified 70/15/15 split of the labelled profiles, and none is fitted on its test rows.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercraft.ml.base import Model
@@ -31,7 +29,7 @@ from tiercraft.sources.outputs import OutputFolder
 from tiercraft.sources.storage import materialize
 from tiercraft.sources.tables import read_profiles, read_table
 
-ENSEMBLE_BOOSTING = replace(GradientBoosting(), n_trees=300, min_leaf=1)
+ENSEMBLE_BOOSTING = GradientBoosting(n_stages=300, min_leaf=1)
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> tuple[Dataset, LanguageCodes]:
@@ -80,6 +78,15 @@ def gradient_boosting_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tiers(data, GradientBoosting().fit(data.split("train"), data.split("validation")))
 
 
+def saved_classifier(spark: SparkSession, data_dir: str, out: OutputFolder, model_dir: str | None) -> TierClassifier:
+    """Load the classifier in ``model_dir``; without one, first train the logistic baseline into ``classifier``."""
+    if model_dir is None:
+        model_dir = out.path("classifier")
+        data, codes = _dataset(spark, data_dir)
+        TierClassifier(Logistic().fit(data.split("train")), data.scaler, codes).save(spark, model_dir)
+    return TierClassifier.load(spark, model_dir)
+
+
 def batch_predict(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -88,11 +95,7 @@ def batch_predict(
     ``model_dir`` names a classifier on the extended features, such as that of ``train_and_score``. Without it,
     the logistic baseline is first trained and saved as ``classifier``.
     """
-    if model_dir is None:
-        model_dir = OutputFolder.open(spark, out_dir, "batch_predict").path("classifier")
-        data, codes = _dataset(spark, data_dir)
-        TierClassifier(Logistic().fit(data.split("train")), data.scaler, codes).save(spark, model_dir)
-    classifier = TierClassifier.load(spark, model_dir)
+    classifier = saved_classifier(spark, data_dir, OutputFolder.open(spark, out_dir, "batch_predict"), model_dir)
     profiles = uploads.loaded_profiles(uploads.parse_records(read_table(spark, data_dir, "profile_files")))
     scored = classifier.predict(extended_matrix(profiles, classifier.codes, uploads.RECORD_KEY))
     return scored.selectExpr(*uploads.RECORD_KEY, f"{LABEL} AS actual", *PROBABILITIES, "predicted")

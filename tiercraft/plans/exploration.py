@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tiercraft.functions.tiers import is_labelled
 from tiercraft.operators import correlation, distributions, features, profiling, tier_reports
-from tiercraft.operators.cleaning import Cleaning
 from tiercraft.operators.pca import PrincipalComponents
-from tiercraft.operators.reshape import complete_cases
+from tiercraft.operators.reshape import complete_cases, use_all_cores
 from tiercraft.operators.scaling import z_scores
 from tiercraft.schema import ACTIVITY_COUNTS, LABEL, NUMERIC_COLUMNS, RATING, ROW_ID, SIGNAL_COLUMNS
 from tiercraft.sources.outputs import OutputFolder
@@ -60,7 +59,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct values per column, overall and per tier, without shuffling any value."""
-    return profiling.approx_distinct_counts(read_profiles(spark, data_dir))
+    return profiling.approx_distinct_counts(use_all_cores(read_profiles(spark, data_dir)))
 
 
 def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,22 +75,17 @@ def top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation, range and exact quartiles of every numeric column."""
-    return distributions.describe(read_profiles(spark, data_dir), NUMERIC_COLUMNS)
+    return distributions.describe(use_all_cores(read_profiles(spark, data_dir)), NUMERIC_COLUMNS)
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and the 99th percentile of every numeric column in one scan."""
-    return distributions.approx_quantiles(read_profiles(spark, data_dir), NUMERIC_COLUMNS)
+    return distributions.approx_quantiles(use_all_cores(read_profiles(spark, data_dir)), NUMERIC_COLUMNS)
 
 
 def skewness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the heavy-tailed columns that need a log transform before modelling."""
-    return distributions.skewness_report(read_profiles(spark, data_dir), NUMERIC_COLUMNS)
-
-
-def log_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much skew the log transform takes out of the cleaned count columns."""
-    return distributions.log_effect(Cleaning.of(read_profiles(spark, data_dir)).rows(), features.LOGGED_COUNTS)
+    return distributions.skewness_report(use_all_cores(read_profiles(spark, data_dir)), NUMERIC_COLUMNS)
 
 
 def tier_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +118,6 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.graded_correlations(read_profiles(spark, data_dir), SIGNAL_COLUMNS)
 
 
-def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List engineered features of the training set that nearly duplicate each other."""
-    matrix = features.training_matrix(read_profiles(spark, data_dir))
-    return correlation.redundant_pairs(matrix, features.DERIVED_COLUMNS)
-
-
 def entropy_score_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test how strongly language entropy predicts the assessed rating."""
     return correlation.linear_fit(read_profiles(spark, data_dir), "language_entropy", RATING)

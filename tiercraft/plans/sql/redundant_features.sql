@@ -1,9 +1,5 @@
-WITH cells AS (
-    SELECT row_id, feature, v FROM {{build_feature_set}} UNPIVOT (v FOR feature IN (
-        COLUMNS('^log_'), commit_velocity, recency_score, repos_per_year, pr_merge_rate, execution_quality,
-        impact_weight, growth_momentum, consistency_index, language_count, profile_completeness,
-        primary_language_encoded))
-), pairs AS (
+WITH cells AS {{engineered_cells}},
+pairs AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, nullif(corr(a.v, b.v), 'NaN') AS pearson_r
     FROM cells AS a JOIN cells AS b ON a.row_id = b.row_id AND a.feature < b.feature
     GROUP BY ALL

@@ -160,4 +160,4 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
 
 def ddl(types: Mapping[str, str]) -> str:
     """Schema string for a mapping of column names to type names."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """Bytes in a file, given as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
