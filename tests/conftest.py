@@ -1,16 +1,42 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tiercraft.session import build_session
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "side_by_side: run the cases of a parametrised test at the same time")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Small Spark jobs mostly wait for planning, so the cases of a marked test share the session's cores.
+
+    They also share their fixtures. The first case runs them all, and each then reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **arguments | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)

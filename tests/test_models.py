@@ -44,6 +44,7 @@ def rings(spark, size, seed):
     return examples(spark, np.column_stack(columns), actual)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", CURVED)
 def test_rings_are_told_apart_before_and_after_saving(spark, tmp_path, name):
     model, unseen = CURVED[name].fit(rings(spark, 900, 0)), rings(spark, 300, 1)
@@ -53,11 +54,12 @@ def test_rings_are_told_apart_before_and_after_saving(spark, tmp_path, name):
         probabilities = scored[list(PROBABILITIES)].to_numpy()
         assert probabilities.min() >= 0 and np.allclose(probabilities.sum(axis=1), 1, atol=1e-9)
         assert (probabilities.argmax(axis=1) == scored.predicted).all()
-    model.save(spark, str(tmp_path / "model"))
-    loaded = type(model).load(spark, str(tmp_path / "model"))
+    model.save(spark, str(tmp_path / name))
+    loaded = type(model).load(spark, str(tmp_path / name))
     assert_same_rows(records(loaded.transform(unseen.repartition(3))), records(model.transform(unseen)))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tiers", [(0, 1), (0, 2), (1, 1)], ids=str)
 @pytest.mark.parametrize("name", [name for name in ESTIMATORS if name != "forest_with_trunks"])
 def test_a_tier_that_training_lacks_is_never_predicted(spark, name, tiers):
@@ -103,6 +105,7 @@ def test_a_trunk_takes_the_best_split_and_bounds_every_task(spark):
     assert model.feature_importances() == [0, 1, 0]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "settings, tolerance",
     [

@@ -38,6 +38,7 @@ def finite_values(table):
     return table.set_index("row_id").replace([math.inf, -math.inf], math.nan)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tally_limit", [10_000, 20], ids=["tallied", "searched"])
 def test_quantiles_are_exact(spark, table, tally_limit):
     expected = finite_values(table)
@@ -55,6 +56,7 @@ def test_quantiles_of_short_columns(spark, values):
     assert [found["low"], found["high"]] == pytest.approx(np.quantile(values, [0.25, 0.99]), abs=1e-9)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("ranker, error", [(percentile_ranks, 1e-15), (approx_percentile_ranks, 0.005)])
 def test_ranks_average_ties_and_keep_order(spark, table, ranker, error):
     values = finite_values(table)

@@ -35,12 +35,14 @@ def plan_of(rows):
     return text.getvalue()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ROW_LEVEL)
 def test_rows_stay_distributed_and_in_the_jvm(spark, small_dir, name):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|EvalPython|InArrow", plan)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "name", ["rule_score", "engineer_features", "adapt_external_users", "stratified_split", "profile_zscores"]
 )

@@ -7,7 +7,9 @@ from tiercraft.cli import find_jobs
 from tiercraft.plain_sql import plain_sql
 
 JOBS = find_jobs()
-TRAINING = ("classifiers", "selection", "neural", "stages")
+TRAINING_MODULES = ("classifiers", "selection", "neural", "stages")
+TRAINING_JOBS = {name for name, job in JOBS.items() if job.__module__.endswith(TRAINING_MODULES)}
+TRAINING_JOBS |= {"score_accounts", "stream_external_scoring"}
 FIXED_SIZES = {
     "activity_tier_summary": 3,
     "approx_distinct_counts": 120,
@@ -42,10 +44,8 @@ def lone_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("lone"), dev_profiles=lone, model_outputs=[call])
 
 
-@pytest.mark.parametrize(
-    "name",
-    [name for name, job in JOBS.items() if not job.__module__.endswith(TRAINING) and name != "stream_external_scoring"],
-)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - TRAINING_JOBS))
 def test_empty_tables(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
 
@@ -55,6 +55,7 @@ def test_training_without_labels_says_so(spark, empty_dir):
         JOBS["logistic_tiers"](spark, empty_dir)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "name",
     [

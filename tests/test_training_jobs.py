@@ -14,6 +14,7 @@ from tiercraft.sources.csv_files import read_csv
 GOOD_F1 = 0.7
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "job",
     [
@@ -35,9 +36,10 @@ def test_classifiers_are_accurate_and_calibrated(spark, medium_dir, job):
         assert -np.log(probabilities[range(len(test)), test.actual].clip(1e-6)).mean() < 0.8
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "awkward_dir"])
-def test_the_logistic_model_is_the_exact_minimiser(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["small", "medium", "awkward"])
+def test_the_logistic_model_is_the_exact_minimiser(spark, small_dir, medium_dir, awkward_dir, tables):
+    data_dir = {"small": small_dir, "medium": medium_dir, "awkward": awkward_dir}[tables]
     scored = classifiers.logistic_tiers(spark, data_dir).join(preparation.extended_features(spark, data_dir), "row_id")
     scored = scored.toPandas()
     values, train = scored[list(EXTENDED_FEATURES)].to_numpy(), scored.split_name == "train"
@@ -59,6 +61,7 @@ def test_cross_validation_covers_the_train_rows(spark, medium_dir):
     assert set(folds.cv_f1) == {round(folds.f1_macro.mean(), 4)} and folds.cv_f1[0] >= GOOD_F1
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job, size", [(selection.svm_grid_search, 16), (selection.forest_grid_search, 54)])
 def test_grid_searches_refit_their_best_setting(spark, medium_dir, job, size):
     trials = job(spark, medium_dir).toPandas()

@@ -1,8 +1,10 @@
 """Starting a stream, and keeping its result in a stored table."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiercraft.sources.keyed_table import KeyedTable
@@ -16,19 +18,27 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks. A stream copies them when it starts."""
+    with _SETTINGS_LOCK:
+        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 def catch_up(writer: DataStreamWriter, out: OutputFolder) -> None:
     """Process all input that arrived since the last run with this output folder, then stop."""
-    conf = out.spark.conf
-    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, _STATE_SETTINGS[name])
-    try:
+    with _state_settings(out.spark):
         query = writer.option("checkpointLocation", out.path("checkpoint")).trigger(availableNow=True).start()
-    finally:
-        for name in unset:
-            conf.unset(name)
     try:
         query.awaitTermination()
     finally:
