@@ -29,6 +29,7 @@ def table():
             "hot": np.where(rng.random(n) < 0.4, 0.0, rng.normal(size=n).round(3)),
             "narrow": 1e9 + rng.random(n) * 1e-3,
             "gappy": rng.choice([math.nan, math.inf, -math.inf, -0.0, 0.0, 1.0, math.nextafter(1, 2)], n),
+            "vast": rng.choice([-1, 1], n) * 10 ** rng.uniform(-320, 300, n),
             "constant": np.full(n, 0.1),
         }
     )
@@ -39,11 +40,11 @@ def finite_values(table):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("tally_limit", [10_000, 20], ids=["tallied", "searched"])
-def test_quantiles_are_exact(spark, table, tally_limit):
+@pytest.mark.parametrize("fine_cells", [2048, 16])
+def test_quantiles_are_exact(spark, table, fine_cells):
     expected = finite_values(table)
     values = melt(spark.createDataFrame(table).repartition(7), list(expected))
-    found = values_at(values, lambda _, n: [level * (n - 1) for level in LEVELS], tally_limit)
+    found = values_at(values, lambda n: [level * (n - 1) for level in LEVELS], fine_cells)
     for name in expected:
         np.testing.assert_allclose(found[(name,)], expected[name].quantile(LEVELS), rtol=1e-15, atol=1e-15)
 

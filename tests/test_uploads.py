@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import cut_line, read_upload, read_value
-from tests.support import assert_same_rows, frame, profiles, records
+from tests.support import assert_same_rows, frame, profile_rows, records, write_tables
 from tiercraft.functions.parsing import is_well_formed, parse_as, split_fields
 from tiercraft.plans import ingest
 from tiercraft.schema import PROFILE_COLUMNS, MissingColumnsError
@@ -117,10 +117,11 @@ def test_merge_keeps_the_first_row_of_each_developer(spark, medium_dir):
     assert_same_rows(records(ingest.merge_profile_files(spark, medium_dir)), expected)
 
 
-def test_merging_in_batches_or_twice_changes_nothing(spark):
-    known = profiles(spark, {"developer_id": "b"}, {"developer_id": None})
-    loaded = spark.createDataFrame(
-        uploads.loaded_profiles(uploads.parse_records(frame(spark, "profile_files", UPLOADS))).toArrow()
-    )
-    stepwise = uploads.merge_uploads(uploads.merge_uploads(known, loaded.where("file_id <= 6")), loaded)
-    assert_same_rows(records(stepwise), records(uploads.merge_uploads(known, loaded)))
+def test_merging_in_batches_or_twice_changes_nothing(spark, tmp_path):
+    def merge(files, out):
+        known = profile_rows({"developer_id": "b"}, {"developer_id": None})
+        data_dir = write_tables(tmp_path / f"input_{len(files)}", dev_profiles=known, profile_files=files)
+        return records(ingest.merge_profile_files(spark, data_dir, tmp_path / out))
+
+    merge(UPLOADS[:8], "stepwise")
+    assert_same_rows(merge(UPLOADS[7:], "stepwise"), merge(UPLOADS, "at_once"))

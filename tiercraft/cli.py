@@ -50,7 +50,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
-        command.add_argument("--result", help="write the returned rows to this folder as CSV instead of showing them")
+        command.add_argument("--result", help="new folder to write the returned rows to as CSV (default: show them)")
         for option in inspect.signature(job).parameters:
             if option in _OPTIONS:
                 kind, text = _OPTIONS[option]

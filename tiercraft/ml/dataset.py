@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tiercraft.operators.sampling import stratified_folds, stratified_split
 from tiercraft.operators.scaling import Scaler
 from tiercraft.schema import LABEL, ROW_ID, SEED
-from tiercraft.sources.storage import materialize
+from tiercraft.storage import materialize
 
 
 @dataclass(frozen=True)

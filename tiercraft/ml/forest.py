@@ -9,7 +9,6 @@ The trees of a *grove* share those upper levels, its *trunk*, and so share one c
 """
 
 import math
-import pickle
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tiercraft.functions.numeric import rounded
 from tiercraft.functions.tiers import likeliest_tier
@@ -28,7 +29,7 @@ from tiercraft.ml.trees import Trees, grow_trees, vote
 from tiercraft.ml.trunks import NODE, descend, grow_trunks, join_nodes, node_size
 from tiercraft.schema import ROW_ID, SEED, TIERS
 from tiercraft.session import small_frame
-from tiercraft.sources.storage import materialize, read_json, write_json
+from tiercraft.storage import materialize, read_json, write_json
 
 # Features tried per split, as a function of their number.
 FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
@@ -37,7 +38,8 @@ _BATCH_DRAWS = 60_000
 _VOTES = [f"votes_{tier}" for tier in TIERS]
 _NODE_SCHEMA = "grove int, node bigint, path array<array<bigint>>"
 _ROOT_SCHEMA = f"{_NODE_SCHEMA}, seed array<bigint>, n_candidates int, min_leaf int, max_depth double"
-_CROWN_SCHEMA = f"{_NODE_SCHEMA}, trees binary, gains array<double>"
+_TREES_TYPE = "struct<n_trees: int, feature: binary, threshold: binary, counts: binary>"
+_CROWN_SCHEMA = f"{_NODE_SCHEMA}, trees array<{_TREES_TYPE}>, gains array<double>"
 
 
 class Grove(NamedTuple):
@@ -225,11 +227,12 @@ def _grow(binned: DataFrame, edges: BinEdges, groves: list[Grove], task_rows: in
     rows = join_nodes(descend(rows, levels), tips.where(node_size() > task_rows).select(*NODE), "left_anti")
     n_tips = tips.count()
     groups = _by_crown(rows, n_tips).cogroup(_by_crown(tips.select(*NODE, "path"), n_tips))
-    crowns = groups.applyInArrow(partial(_grow_crown, groves), _CROWN_SCHEMA)
+    schema = StructType.fromDDL(_CROWN_SCHEMA)
+    crowns = groups.applyInArrow(partial(_grow_crown, groves, to_arrow_schema(schema)), schema)
     return ForestModel(edges, groves, task_rows, levels, materialize(crowns))
 
 
-def _grow_crown(groves: list[Grove], rows: pa.Table, tip: pa.Table) -> pa.Table:
+def _grow_crown(groves: list[Grove], schema: pa.Schema, rows: pa.Table, tip: pa.Table) -> pa.Table:
     (place,) = tip.to_pylist()
     grove, batches, gains = groves[place["grove"]], [], []
     if rows.num_rows:
@@ -239,19 +242,18 @@ def _grow_crown(groves: list[Grove], rows: pa.Table, tip: pa.Table) -> pa.Table:
         for done in range(0, grove.n_trees, at_once):
             rng = np.random.default_rng([grove.seed, grove.first_tree + done, place["node"]])
             trees, gain = grow(min(at_once, grove.n_trees - done), grove.n_candidates, grove.min_leaf, depth_left, rng)
-            batches.append(tuple(trees))
+            batches.append(trees.to_record())
             gains += gain.ravel().tolist()
-    crown = tip.select([*NODE, "path"]).append_column("trees", pa.array([pickle.dumps(batches)]))
-    return crown.append_column("gains", pa.array([gains], pa.list_(pa.float64())))
+    return pa.Table.from_pylist([place | {"trees": batches, "gains": gains}], schema)
 
 
 def _vote_crown(groves: list[Grove], depths: Sequence[float], rows: pa.Table, crowns: pa.Table) -> pa.Table:
     (crown,) = crowns.to_pylist()
-    path, batches = np.array(crown["path"]), pickle.loads(crown["trees"])
+    path, batches = np.array(crown["path"]), [Trees.from_record(record) for record in crown["trees"]]
     votes = np.zeros((len(depths), rows.num_rows, len(TIERS)))
     if rows.num_rows:
         bins = bin_matrix(rows)
-        votes += sum(vote(Trees(*trees), bins, [depth - (len(path) - 1) for depth in depths]) for trees in batches)
+        votes += sum(vote(trees, bins, [depth - (len(path) - 1) for depth in depths]) for trees in batches)
     for no, depth in enumerate(depths):
         if depth < len(path) - 1 or not batches:
             counts = path[int(min(depth, len(path) - 1))]

@@ -21,7 +21,7 @@ from tiercraft.ml.shards import VALIDATION_FOLD, Block, Shards, sharded, tier_ce
 from tiercraft.operators.sampling import stratified_folds
 from tiercraft.schema import SEED, TIERS
 from tiercraft.session import small_frame
-from tiercraft.sources.storage import read_json, write_json
+from tiercraft.storage import read_json, write_json
 
 # A validation loss must fall by this share to end a plateau.
 _PLATEAU_MARGIN = 1e-4

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tiercraft.functions.numeric import uniform
 from tiercraft.operators.partials import add, reduce_partitions, to_matrix
 from tiercraft.schema import ROW_ID, TIERS
-from tiercraft.sources.storage import checkpoint
+from tiercraft.storage import checkpoint
 
 # A shard is one task's share of a pass.
 MOST_SHARD_ROWS = 500_000

@@ -21,7 +21,7 @@ from tiercraft.ml.optimize import minimise
 from tiercraft.ml.shards import Block, Shards, sharded
 from tiercraft.operators.sampling import seeded_sample
 from tiercraft.schema import SEED, TIERS
-from tiercraft.sources.storage import read_json, write_json
+from tiercraft.storage import read_json, write_json
 
 # A fold number that no row has, for fitting on every row.
 NO_FOLD = -1

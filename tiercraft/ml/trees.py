@@ -13,6 +13,7 @@ from tiercraft.schema import TIERS
 
 _N_TIERS = len(TIERS)
 _LEAF = -1
+_STORED_TYPES = {"feature": "<i2", "threshold": "u1", "counts": "<u4"}
 
 
 class Trees(NamedTuple):
@@ -23,6 +24,17 @@ class Trees(NamedTuple):
     threshold: np.ndarray
     counts: np.ndarray
 
+    def to_record(self) -> dict:
+        """The trees as one value of a table, with each array as bytes."""
+        arrays = {name: getattr(self, name).astype(kind).tobytes() for name, kind in _STORED_TYPES.items()}
+        return {"n_trees": self.n_trees, **arrays}
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Trees":
+        """Inverse of ``to_record``."""
+        feature, threshold, counts = (np.frombuffer(record[name], kind) for name, kind in _STORED_TYPES.items())
+        return cls(record["n_trees"], feature, threshold, counts.reshape(-1, _N_TIERS))
+
 
 class _Draws(NamedTuple):
     """Bootstrap draws: the node each is in, where its row starts in the flat bins, its tier and multiplicity."""

@@ -12,7 +12,7 @@ from tiercraft.operators.quantiles import values_at
 from tiercraft.operators.reshape import finite_only, melt
 from tiercraft.schema import ACTIVITY_COUNTS, DEVELOPER_ID, ROW_ID
 from tiercraft.session import run_together, small_frame
-from tiercraft.sources.storage import materialize
+from tiercraft.storage import materialize
 
 CAP_QUANTILE = 0.99
 
@@ -36,7 +36,7 @@ def upper_caps(
     rows: DataFrame, columns: Sequence[str] = ACTIVITY_COUNTS, quantile: float = CAP_QUANTILE
 ) -> dict[str, float | None]:
     """Each column's exact quantile; None for a column without values."""
-    found = values_at(melt(rows, columns), lambda _, n: [quantile * (n - 1)])
+    found = values_at(melt(rows, columns), lambda n: [quantile * (n - 1)])
     return {name: found.get((name,), [None])[0] for name in columns}
 
 

@@ -54,14 +54,14 @@ class LanguageCodes:
         coded = profiles.withColumns(keys).join(codes, list(keys), "left").drop(*keys)
         return coded.fillna(self.size, [LANGUAGE_CODE])
 
-    def save(self, path: str) -> None:
-        """Store the codes as a Parquet table."""
-        self.table.write.mode("overwrite").parquet(path)
+    def save(self, folder: str) -> None:
+        """Store the codes in a folder, as the Parquet table ``language_codes``."""
+        self.table.write.mode("overwrite").parquet(f"{folder}/language_codes")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LanguageCodes":
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageCodes":
         """Read codes stored by ``save``."""
-        table = spark.read.schema(_SCHEMA).parquet(path)
+        table = spark.read.schema(_SCHEMA).parquet(f"{folder}/language_codes")
         return cls(table, table.count(), _all_if_small(table) is not None)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercraft.sources.storage import materialize
+from tiercraft.storage import materialize
 
 # ``monotonically_increasing_id`` keeps the partition number above this many bits of row counter.
 _COUNTER_BITS = 33

@@ -1,9 +1,9 @@
 """Exact quantiles of columns of any size.
 
-Spark's exact ``percentile`` gathers every distinct value of a group in one task. Here a sketch first brackets
-each wanted position, and a second scan counts what lies below the bracket and tallies what lies in it. If a
-bracket is still too full to tally, its contents, about a 300th of the group, are searched in the same way.
-Only partial aggregates are shuffled, and a value shared by many rows is a single count.
+Spark's exact ``percentile`` gathers every distinct value of a group in one task. Here a histogram shows which of
+its cells holds a wanted rank, a finer histogram of that cell narrows it further, and so on until the rank falls on
+a cell's least or greatest value. Two histograms usually do, and no more than three scan the whole input. Only
+partial counts are shuffled, and a value shared by many rows is a single count.
 """
 
 import math
@@ -11,27 +11,25 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercraft.functions.numeric import double_array
 from tiercraft.session import small_frame
-from tiercraft.sources.storage import materialize
+from tiercraft.storage import materialize
 
-_STEPS = 1000
-_SKETCH_ACCURACY = 4 * _STEPS
-# The most values that one bracket may send back for the final count.
-TALLY_LIMIT = 10_000
+# The first histogram has this many cells per doubling of magnitude, so it suits any range without knowing it.
+_CELLS_PER_OCTAVE = 16
+# Every later one cuts a cell into this many of equal width.
+FINE_CELLS = 2048
 
-Positions = Callable[[tuple, int], Sequence[float]]
+Positions = Callable[[int], Sequence[float]]
 
 
-class _Bracket(NamedTuple):
+class _Cell(NamedTuple):
     group: tuple
-    position: float
     low: float
     high: float
-    tallied: bool
+    size: int
 
 
 def quantiles(values: DataFrame, **levels: float) -> DataFrame:
@@ -39,79 +37,73 @@ def quantiles(values: DataFrame, **levels: float) -> DataFrame:
 
     ``values`` is as for ``values_at``. The result has one row per group and is safe to broadcast.
     """
-    found = values_at(values, lambda _, n: [level * (n - 1) for level in levels.values()])
+    found = values_at(values, lambda n: [level * (n - 1) for level in levels.values()])
     schema = ", ".join([*_key_fields(values), *[f"{name} double" for name in levels]])
     return small_frame(values.sparkSession, [(*group, *row) for group, row in found.items()], schema)
 
 
-def values_at(values: DataFrame, positions: Positions, tally_limit: int = TALLY_LIMIT) -> dict[tuple, list[float]]:
-    """For each group, its sorted values at the zero-based ``positions(group, n)``, linearly interpolated.
+def values_at(values: DataFrame, positions: Positions, fine_cells: int = FINE_CELLS) -> dict[tuple, list[float]]:
+    """For each group, its ``n`` sorted values at the zero-based ``positions(n)``, linearly interpolated.
 
     ``values`` has a finite or null double ``value``. Its other columns name a small, fixed set of non-null
     groups, such as column names or tiers. Nulls are ignored.
     """
     keys = [name for name in values.columns if name != "value"]
-    brackets = _bracket(values, keys, positions, tally_limit)
-    schema = ", ".join([*_key_fields(values), "_no int, _low double, _high double, _tallied boolean"])
-    bounds = [(*b.group, no, b.low, b.high, b.tallied) for no, b in enumerate(brackets)]
-    bracketed = values.join(F.broadcast(small_frame(values.sparkSession, bounds, schema)), keys)
-
-    tallies = _tally(bracketed)
-    ends, deeper = {}, defaultdict(dict)
-    for no, bracket in enumerate(brackets):
-        for rank in {math.floor(bracket.position), math.ceil(bracket.position)}:
-            value, rank_inside = _look_up(tallies[no], bracket, rank)
-            if value is None:
-                deeper[no][rank] = rank_inside
-            else:
-                ends[no, rank] = value
-
-    if deeper:
-        inside = bracketed.where(F.col("_no").isin(*deeper)).where("_low < value AND value < _high")
-        inside = materialize(inside.select(F.col("_no").alias("bracket"), "value"))
-        found = values_at(inside, lambda group, _: list(deeper[group[0]].values()), tally_limit)
-        ends |= {(no, rank): value for no in deeper for rank, value in zip(deeper[no], found[(no,)])}
-
-    result = defaultdict(list)
-    for no, bracket in enumerate(brackets):
-        before, after = ends[no, math.floor(bracket.position)], ends[no, math.ceil(bracket.position)]
-        result[bracket.group].append(before + (after - before) * (bracket.position % 1))
-    return dict(result)
+    magnitude = F.floor(F.log2(F.abs("value")) * _CELLS_PER_OCTAVE)
+    coarse = _histograms(values.where(F.isnotnull("value")), keys, magnitude, F.col("value") > 0)
+    wanted = {group: positions(sum(cell.size for cell in cells)) for group, cells in coarse.items()}
+    places = {
+        (group, rank): _locate(coarse[group], rank)
+        for group in wanted
+        for position in wanted[group]
+        for rank in (math.floor(position), math.ceil(position))
+    }
+
+    n_narrowings = 0
+    while open_cells := {cell for cell, _ in places.values() if cell.low < cell.high}:
+        n_narrowings += 1
+        if n_narrowings == 2:
+            values = materialize(_within(values, keys, open_cells).select(*values.columns))
+        step = F.floor((F.col("value") - F.col("_low")) / (F.col("_high") - F.col("_low")) * fine_cells)
+        fine_cell = F.when(F.col("_size") > fine_cells, step).otherwise(F.col("value"))
+        fine = _histograms(_within(values, keys, open_cells), keys, F.col("_low"), fine_cell)
+        for key, (cell, rank) in places.items():
+            if cell in open_cells:
+                places[key] = _locate([part for part in fine[cell.group] if cell.low <= part.low <= cell.high], rank)
+
+    def interpolate(group: tuple, position: float) -> float:
+        before, after = (places[group, rank][0].low for rank in (math.floor(position), math.ceil(position)))
+        return before + (after - before) * (position % 1)
+
+    return {group: [interpolate(group, position) for position in wanted[group]] for group in wanted}
 
 
 def _key_fields(values: DataFrame) -> list[str]:
     return [f"{name} {kind}" for name, kind in values.dtypes if name != "value"]
 
 
-def _bracket(values: DataFrame, keys: list[str], positions: Positions, tally_limit: int) -> list[_Bracket]:
-    """Enclose each position between two values of its group, one sketch step wider than needed."""
-    grid = double_array(step / _STEPS for step in range(_STEPS + 1))
-    sketches = values.groupBy(*keys).agg(F.count("value"), F.percentile_approx("value", grid, _SKETCH_ACCURACY))
-    brackets = []
-    for *group, n, marks in sketches.collect():
-        for position in positions(tuple(group), n) if n else ():
-            first = max(0, math.floor(_STEPS * (position - 1) / n) - 1)
-            last = min(_STEPS, math.ceil(_STEPS * (position + 2) / n) + 1)
-            most_inside = (last - first + 1) * n / _STEPS
-            brackets.append(_Bracket(tuple(group), position, marks[first], marks[last], most_inside <= tally_limit))
-    return brackets
-
-
-def _tally(bracketed: DataFrame) -> dict[int, dict]:
-    """Count each bracket's values. All below it count as -inf, and all inside an untallied one as None."""
-    cell = F.expr(
-        "CASE WHEN value < _low THEN double('-inf') WHEN _tallied OR value IN (_low, _high) THEN value END"
-    )
-    tallies = defaultdict(dict)
-    for no, value, count in bracketed.where("value <= _high").groupBy("_no", cell).count().collect():
-        tallies[no][value] = count
-    return tallies
-
-
-def _look_up(tally: dict, bracket: _Bracket, rank: int) -> tuple[float | None, int]:
-    """The tally's cell that holds a rank, and the rank within that cell."""
-    for cell in sorted(tally, key=lambda value: (bracket.low, 1) if value is None else (value, 0)):
-        if 0 <= rank < tally[cell] and cell != -math.inf:
-            return cell, rank
-        rank -= tally[cell]
-    raise RuntimeError(f"The values of {bracket.group} changed between two scans")
+def _histograms(values: DataFrame, keys: list[str], *cell: Column) -> dict[tuple, list[_Cell]]:
+    """The occupied cells of each group."""
+    counted = values.groupBy(*keys, *cell).agg(F.min("value"), F.max("value"), F.count("*"))
+    histograms = defaultdict(list)
+    for row in counted.collect():
+        group = row[: len(keys)]
+        histograms[group].append(_Cell(group, *row[-3:]))
+    return histograms
+
+
+def _within(values: DataFrame, keys: list[str], cells: set[_Cell]) -> DataFrame:
+    """The values that lie in one of the cells, each with its cell. There are at most two per wanted position."""
+    schema = ", ".join([*_key_fields(values), "_low double, _high double, _size bigint"])
+    bounds = small_frame(values.sparkSession, [(*group, *extent) for group, *extent in cells], schema)
+    return values.join(F.broadcast(bounds), keys).where("value BETWEEN _low AND _high")
+
+
+def _locate(cells: list[_Cell], rank: int) -> tuple[_Cell, int]:
+    """The cell that holds a rank, and the rank within it. At either end, the cell shrinks to that one value."""
+    for cell in sorted(cells):
+        if rank < cell.size:
+            low, high = cell.high if rank == cell.size - 1 else cell.low, cell.low if rank == 0 else cell.high
+            return cell._replace(low=low, high=high), rank
+        rank -= cell.size
+    raise RuntimeError("The values changed between two scans")

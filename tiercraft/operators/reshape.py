@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from tiercraft.functions.numeric import finite_or
 from tiercraft.schema import ROW_ID
-from tiercraft.sources.storage import file_size
+from tiercraft.storage import file_size
 
 # A file below this size is usually one row group, which only one task can read.
 _SPLIT_BYTES = 128 * 2**20

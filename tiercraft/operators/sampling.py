@@ -64,7 +64,7 @@ def rebalance_tiers(rows: DataFrame, slack: int = 133, label: str = LABEL, seed:
     labelled = rows.where(is_labelled(label))
     quota = min(tier_counts(labelled, label).values(), default=0) + slack
     draw = uniform("rebalance", seed)
-    (last_kept,) = _cut_points(labelled, label, draw, lambda _, n: [min(n, quota) - 1], 1)
+    (last_kept,) = _cut_points(labelled, label, draw, lambda n: [min(n, quota) - 1], 1)
     return labelled.where(draw <= last_kept)
 
 
@@ -95,7 +95,7 @@ def _deal(rows: DataFrame, label: str, draw: Column, schemes: Sequence[Sequence[
         (no, reached, sum(shares)) for no, shares in enumerate(schemes) for reached in accumulate(shares[:-1])
     ]
     cuts = _cut_points(
-        rows, label, draw, lambda _, n: [(n * reached - 1) // whole for _, reached, whole in borders], len(borders)
+        rows, label, draw, lambda n: [(n * reached - 1) // whole for _, reached, whole in borders], len(borders)
     )
     passed = [(no, (draw > cut).cast("int")) for (no, _, _), cut in zip(borders, cuts)]
     return [total(flag for no, flag in passed if no == scheme) for scheme in range(len(schemes))]

@@ -1,5 +1,7 @@
 """Standardising columns by statistics that take one scan to learn."""
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -10,7 +12,9 @@ from tiercraft.functions.numeric import rounded, z_score
 from tiercraft.functions.statistics import mean, population_deviation, sample_deviation
 from tiercraft.operators.reshape import finite_only, melt
 from tiercraft.schema import ROW_ID
-from tiercraft.sources.storage import read_json, write_json
+from tiercraft.storage import read_json, write_json
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -27,9 +31,13 @@ class Scaler:
         """Learn from the training rows. A constant feature gets the deviation 1."""
         summary = melt(rows, features).groupBy("column_name")
         summary = summary.agg(mean("value"), population_deviation("value"), F.count("*"))
-        found = {name: statistics for name, *statistics in summary.collect()}
-        means, deviations, counts = zip(*(found.get(name, (None, None, 0)) for name in features))
-        return cls(list(features), [m or 0.0 for m in means], [d or 1.0 for d in deviations], counts[0])
+        means, deviations, n_rows = dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0), 0
+        for name, centre, deviation, n_rows in summary.collect():
+            means[name], deviations[name] = centre or 0.0, deviation or 1.0
+            if not math.isfinite(means[name] + deviations[name]):
+                log.warning("The variance of %s overflows; scaling it to 0", name)
+                means[name], deviations[name] = 0.0, math.inf
+        return cls(list(features), list(means.values()), list(deviations.values()), n_rows)
 
     def columns(self) -> dict[str, Column]:
         """The standardised value of each feature."""

@@ -41,6 +41,7 @@ DIMENSION_FEATURES = {
     "thinking_dim": ("impact_weight", "profile_completeness", "collab_index"),
     "growth_dim": ("growth_momentum", "consistency_index", "recent_activity_ratio"),
 }
+RANKED_FEATURES = tuple(name for names in DIMENSION_FEATURES.values() for name in names)
 # Lowest and highest tier of the cohorts that sit on a boundary.
 COHORT_TIER_RANGES = {"boundary_0_1": (0, 1), "boundary_1_2": (1, 2)}
 # The blended score pulls a row's standing towards the midpoint of its tier, with these weights.
@@ -134,9 +135,8 @@ def percentile_dimensions(
     matrix: DataFrame, ranker: Callable[[DataFrame, Sequence[str]], DataFrame] = percentile_ranks
 ) -> DataFrame:
     """Each row's five dimensions, as mean ranks among these rows, and their weighted ``raw_score``."""
-    features = [name for names in DIMENSION_FEATURES.values() for name in names]
     # Rounding makes values tie that differ only by floating-point noise.
-    ranks = ranker(matrix.withColumns({name: rounded(F.col(name), 9) for name in features}), features)
+    ranks = ranker(matrix.withColumns({name: rounded(F.col(name), 9) for name in RANKED_FEATURES}), RANKED_FEATURES)
     dimensions = {
         dimension: total(F.col(f"rank_{name}") for name in names) / len(names)
         for dimension, names in DIMENSION_FEATURES.items()
@@ -145,7 +145,7 @@ def percentile_dimensions(
 
 
 def blended_scores(batch: DataFrame) -> DataFrame:
-    """``row_id``, the 0 to 100 ``score`` and the verdict, for rows with extended features and probabilities.
+    """``row_id``, the 0 to 100 ``score`` and the verdict, for rows with ``RANKED_FEATURES`` and probabilities.
 
     The batch is scanned several times, so it should be a stored table.
     """

@@ -9,8 +9,8 @@ from tiercraft.operators.features import extended_matrix
 from tiercraft.plans.classifiers import saved_classifier
 from tiercraft.schema import ROW_ID
 from tiercraft.sources.outputs import OutputFolder
-from tiercraft.sources.storage import materialize
 from tiercraft.sources.tables import read_table
+from tiercraft.storage import materialize
 
 # Signals describe the time before this day begins, unless a job is given another ``as_of``.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)

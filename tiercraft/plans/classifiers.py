@@ -26,8 +26,8 @@ from tiercraft.schema import LABEL, PROBABILITIES, ROW_ID
 from tiercraft.session import run_together
 from tiercraft.sources import uploads
 from tiercraft.sources.outputs import OutputFolder
-from tiercraft.sources.storage import materialize
 from tiercraft.sources.tables import read_profiles, read_table
+from tiercraft.storage import materialize
 
 ENSEMBLE_BOOSTING = GradientBoosting(n_stages=300, min_leaf=1)
 

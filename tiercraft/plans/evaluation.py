@@ -9,8 +9,8 @@ from tiercraft.operators.reshape import finite_only
 from tiercraft.schema import COHORT, DEVELOPER_ID, LABEL, ROW_ID
 from tiercraft.sources.csv_files import read_csv, write_csv
 from tiercraft.sources.outputs import OutputFolder
-from tiercraft.sources.storage import matching_paths
 from tiercraft.sources.tables import read_profiles, read_table
+from tiercraft.storage import matching_paths
 
 LOGGED_MODELS = ("gbm", "mlp", "svm", "logistic", "forest")
 LINEAR_BASELINE = "logistic"

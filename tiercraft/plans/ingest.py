@@ -1,12 +1,15 @@
 """Checking, loading and merging uploaded profile files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tiercraft.schema import DEVELOPER_ID, ROW_ID
 from tiercraft.sources import uploads
 from tiercraft.sources.keyed_table import KeyedTable
 from tiercraft.sources.outputs import OutputFolder
-from tiercraft.sources.storage import materialize
 from tiercraft.sources.tables import read_profiles, read_table
+from tiercraft.storage import materialize
 
 
 def validate_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +37,12 @@ def load_profile_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_profile_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add uploaded developers to the stored ones; an upload never changes a developer who is already known.
 
-    Writes a new version of ``merged_profiles``. Until that is complete, readers see the previous one.
+    Writes a new version of ``merged_profiles``, which keeps the uploads of earlier runs. Until it is complete,
+    readers see the previous version.
     """
     out = OutputFolder.open(spark, out_dir, "merge_profile_files")
     uploaded = uploads.loaded_profiles(uploads.parse_records(read_table(spark, data_dir, "profile_files")))
-    merged = uploads.merge_uploads(read_profiles(spark, data_dir), uploaded)
-    table = KeyedTable(spark, out.path("merged_profiles"), merged.schema, ["developer_id"])
-    table.replace(merged)
+    table = KeyedTable(spark, out.path("merged_profiles"), StructType.fromDDL(uploads.MERGED_SCHEMA), [DEVELOPER_ID])
+    earlier = table.read().where(F.isnull(ROW_ID)).drop(ROW_ID)
+    table.replace(uploads.merge_uploads(read_profiles(spark, data_dir), earlier.unionByName(uploaded)))
     return table.read()

@@ -7,8 +7,8 @@ from tiercraft.operators import ranks, scoring
 from tiercraft.operators.features import extended_matrix
 from tiercraft.schema import ROW_ID
 from tiercraft.sources.outputs import OutputFolder
-from tiercraft.sources.storage import materialize
 from tiercraft.sources.tables import read_profiles, read_table
+from tiercraft.storage import materialize
 
 RANKED_SIGNALS = (
     "total_commits",
@@ -41,19 +41,24 @@ def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.percentile_ranks(read_profiles(spark, data_dir), RANKED_SIGNALS)
 
 
+def _ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The language code is not ranked, and leaving it out saves the scan that learns the codes.
+    profiles = read_profiles(spark, data_dir).drop("primary_language")
+    return extended_matrix(profiles).select(ROW_ID, *scoring.RANKED_FEATURES)
+
+
 def percentile_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every profile on five dimensions relative to the whole table, and weight them into a raw score."""
-    return scoring.percentile_dimensions(extended_matrix(read_profiles(spark, data_dir)))
+    return scoring.percentile_dimensions(_ranked_features(spark, data_dir))
 
 
 def approx_percentile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ``percentile_dimensions`` to within 0.005 by scans alone, for tables too large to shuffle."""
-    matrix = extended_matrix(read_profiles(spark, data_dir))
-    return scoring.percentile_dimensions(matrix, ranks.approx_percentile_ranks)
+    return scoring.percentile_dimensions(_ranked_features(spark, data_dir), ranks.approx_percentile_ranks)
 
 
 def _voted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    batch = extended_matrix(read_profiles(spark, data_dir)).join(soft_vote(spark, data_dir), ROW_ID)
+    batch = _ranked_features(spark, data_dir).join(soft_vote(spark, data_dir), ROW_ID)
     return scoring.blended_scores(materialize(batch))
 
 

@@ -23,7 +23,7 @@ def _nested_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if not isinstance(field.dataType, AtomicType)]
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files with headers. Arrays, maps and structs are stored as JSON."""
     as_json = {field.name: F.to_json(field.name) for field in _nested_fields(rows.schema)}
     rows.withColumns(as_json).write.options(**_DIALECT).mode(mode).csv(path)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tiercraft.operators.ordering import first_per_key
 from tiercraft.session import small_frame
-from tiercraft.sources.storage import matching_paths, write_json
+from tiercraft.storage import matching_paths, write_json
 
 _MARKER = "_COMMITTED"
 _VERSION = "table_version"

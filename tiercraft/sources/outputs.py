@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercraft.session import run_together
 from tiercraft.sources.csv_files import read_csv, write_csv
-from tiercraft.sources.storage import new_folder
+from tiercraft.storage import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ class OutputFolder:
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows as CSV and return them as stored, so that using them does not compute them again."""
-        write_csv(rows, self.path(name))
+        write_csv(rows, self.path(name), "overwrite")
         return read_csv(self.spark, self.path(name), rows.schema)
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiercraft.operators.ordering import number_rows
 from tiercraft.schema import PROFILE_TYPES, REQUIRED_COLUMNS, ROW_ID, TABLE_TYPES, ddl, require_columns
 from tiercraft.sources.csv_files import read_typed_csv
-from tiercraft.sources.storage import exists
+from tiercraft.storage import exists
 
 log = logging.getLogger(__name__)
 

@@ -33,26 +33,36 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def write_json(spark: SparkSession, path: str, document: object) -> None:
-    """Write a small document, such as fitted parameters, as a single JSON file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as a single file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, ensure_ascii=False).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str):
-    """Read a document written by ``write_json``."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a file written by ``write_text``."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: object) -> None:
+    """Write a small document, such as fitted parameters, as a single JSON file."""
+    write_text(spark, path, json.dumps(document, ensure_ascii=False))
+
+
+def read_json(spark: SparkSession, path: str):
+    """Read a document written by ``write_json``."""
+    return json.loads(read_text(spark, path))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
