@@ -2,8 +2,8 @@
 
 Spark's exact ``percentile`` gathers every distinct value of a group in one task. Here a histogram shows which of
 its cells holds a wanted rank, a finer histogram of that cell narrows it further, and so on until the rank falls on
-a cell's least or greatest value. Two histograms usually do, and no more than three scan the whole input. Only
-partial counts are shuffled, and a value shared by many rows is a single count.
+a cell's least or greatest value. A large input is scanned twice, only partial counts are shuffled, and a value
+shared by many rows is a single count.
 """
 
 import math
@@ -18,7 +18,7 @@ from tiercraft.session import small_frame
 from tiercraft.storage import materialize
 
 # The first histogram has this many cells per doubling of magnitude, so it suits any range without knowing it.
-_CELLS_PER_OCTAVE = 16
+_CELLS_PER_OCTAVE = 64
 # Every later one cuts a cell into this many of equal width.
 FINE_CELLS = 2048
 
@@ -49,8 +49,7 @@ def values_at(values: DataFrame, positions: Positions, fine_cells: int = FINE_CE
     groups, such as column names or tiers. Nulls are ignored.
     """
     keys = [name for name in values.columns if name != "value"]
-    magnitude = F.floor(F.log2(F.abs("value")) * _CELLS_PER_OCTAVE)
-    coarse = _histograms(values.where(F.isnotnull("value")), keys, magnitude, F.col("value") > 0)
+    coarse = _histograms(values.where(F.isnotnull("value")), keys, _magnitude("value"), F.col("value") > 0)
     wanted = {group: positions(sum(cell.size for cell in cells)) for group, cells in coarse.items()}
     places = {
         (group, rank): _locate(coarse[group], rank)
@@ -59,10 +58,9 @@ def values_at(values: DataFrame, positions: Positions, fine_cells: int = FINE_CE
         for rank in (math.floor(position), math.ceil(position))
     }
 
-    n_narrowings = 0
     while open_cells := {cell for cell, _ in places.values() if cell.low < cell.high}:
-        n_narrowings += 1
-        if n_narrowings == 2:
+        # Cells this full need several more histograms, which should not each scan everything.
+        if any(cell.size > 16 * fine_cells for cell in open_cells):
             values = materialize(_within(values, keys, open_cells).select(*values.columns))
         step = F.floor((F.col("value") - F.col("_low")) / (F.col("_high") - F.col("_low")) * fine_cells)
         fine_cell = F.when(F.col("_size") > fine_cells, step).otherwise(F.col("value"))
@@ -82,6 +80,10 @@ def _key_fields(values: DataFrame) -> list[str]:
     return [f"{name} {kind}" for name, kind in values.dtypes if name != "value"]
 
 
+def _magnitude(name: str) -> Column:
+    return F.floor(F.log2(F.abs(name)) * _CELLS_PER_OCTAVE)
+
+
 def _histograms(values: DataFrame, keys: list[str], *cell: Column) -> dict[tuple, list[_Cell]]:
     """The occupied cells of each group."""
     counted = values.groupBy(*keys, *cell).agg(F.min("value"), F.max("value"), F.count("*"))
@@ -96,7 +98,9 @@ def _within(values: DataFrame, keys: list[str], cells: set[_Cell]) -> DataFrame:
     """The values that lie in one of the cells, each with its cell. There are at most two per wanted position."""
     schema = ", ".join([*_key_fields(values), "_low double, _high double, _size bigint"])
     bounds = small_frame(values.sparkSession, [(*group, *extent) for group, *extent in cells], schema)
-    return values.join(F.broadcast(bounds), keys).where("value BETWEEN _low AND _high")
+    bounds = F.broadcast(bounds.withColumn("_magnitude", _magnitude("_low")))
+    nearby = values.withColumn("_magnitude", _magnitude("value")).join(bounds, [*keys, "_magnitude"])
+    return nearby.where("value BETWEEN _low AND _high")
 
 
 def _locate(cells: list[_Cell], rank: int) -> tuple[_Cell, int]:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiercraft.functions.tiers import has_probabilities
 from tiercraft.operators import ranks, scoring
 from tiercraft.operators.features import extended_matrix
+from tiercraft.operators.reshape import use_all_cores
 from tiercraft.schema import ROW_ID
 from tiercraft.sources.outputs import OutputFolder
 from tiercraft.sources.tables import read_profiles, read_table
@@ -38,12 +39,12 @@ def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every developer among all others on six raw signals, by exact rank with ties averaged."""
-    return ranks.percentile_ranks(read_profiles(spark, data_dir), RANKED_SIGNALS)
+    return ranks.percentile_ranks(use_all_cores(read_profiles(spark, data_dir)), RANKED_SIGNALS)
 
 
 def _ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     # The language code is not ranked, and leaving it out saves the scan that learns the codes.
-    profiles = read_profiles(spark, data_dir).drop("primary_language")
+    profiles = use_all_cores(read_profiles(spark, data_dir)).drop("primary_language")
     return extended_matrix(profiles).select(ROW_ID, *scoring.RANKED_FEATURES)
 
 
