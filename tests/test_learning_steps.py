@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tests.brute_force import best_gini_gain
+from tiercraft.ml.forest.trees import grow_trees, vote
 from tiercraft.ml.layers import Layers, adam_step
 from tiercraft.ml.network import Epoch, Schedule
 from tiercraft.ml.optimize import minimise
-from tiercraft.ml.trees import grow_trees, vote
 
 
 @pytest.mark.parametrize("batch_norm", [True, False])

@@ -4,16 +4,20 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import CrossValidator
 
 from tests.brute_force import best_gini_gain
 from tests.support import assert_same_rows, macro_f1, records
-from tiercraft.ml import importance, tuning
+from tiercraft.ml import boosting, importance, tuning
 from tiercraft.ml.boosting import GradientBoosting
 from tiercraft.ml.calibration import CalibratedSvm
 from tiercraft.ml.dataset import Dataset
 from tiercraft.ml.forest import RandomForest
 from tiercraft.ml.logistic import Logistic
 from tiercraft.ml.network import NeuralNetwork
+from tiercraft.ml.shards import Shards
 from tiercraft.ml.svm import KernelSvm
 from tiercraft.operators.sampling import SPLIT_80_20, stratified_folds
 from tiercraft.schema import PROBABILITIES
@@ -129,6 +133,38 @@ def test_the_earliest_of_equal_settings_wins(spark):
     assert search.best is search.trials[1] and search.best.mean_f1 == 1
 
 
+def test_mllib_can_tune_by_macro_f1_on_the_same_folds(spark):
+    folds = stratified_folds(examples(spark, [[0], [0], [0], [1], [2]] * 10, [0, 0, 0, 1, 2] * 10), 2, "actual")
+    tree = DecisionTreeClassifier(labelCol="actual")
+    search = CrossValidator(
+        estimator=tree,
+        estimatorParamMaps=[{tree.maxDepth: 0}, {tree.maxDepth: 2}],
+        evaluator=tuning.MacroF1Evaluator(),
+        numFolds=2,
+        foldCol="fold_no",
+    )
+    assert search.fit(folds.withColumn("features", array_to_vector(folds.features))).avgMetrics == [0.25, 1]
+
+
+def test_boosting_is_unchanged_by_losing_the_cache_and_storing_scores(spark, monkeypatch):
+    booster, train = GradientBoosting(n_stages=5, max_depth=2), rings(spark, 300, 0)
+    expected, summed = booster.fit(train), Shards.sum
+
+    def lose_cache_and_sum(shards, summarise):
+        spark.catalog.clearCache()
+        return summed(shards, summarise)
+
+    monkeypatch.setattr(Shards, "sum", lose_cache_and_sum)
+    monkeypatch.setattr(boosting, "_STAGES_PER_UPDATE", 2)
+    assert_same_rows(records(booster.fit(train).transform(train)), records(expected.transform(train)), tolerance=1e-6)
+
+
+def test_a_boosted_stump_takes_a_damped_newton_step(spark):
+    rows = examples(spark, [[0]] * 10 + [[1]] * 20, [0] * 10 + [1] * 10 + [2] * 10)
+    (stage,) = GradientBoosting(n_stages=1, max_depth=1, subsample=1.0, learning_rate=0.1).fit(rows).stages
+    assert stage.leaf_values == pytest.approx([0.2, -0.1, -0.1, 0.05, -0.1, 0.05])
+
+
 def test_the_network_keeps_its_best_epoch_and_repeats_exactly(spark):
     train = rings(spark, 60, 0)
     validation = rings(spark, 90, 1).selectExpr("row_id", "features", "actual % 2 AS actual")

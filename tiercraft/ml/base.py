@@ -23,6 +23,14 @@ class Model(Protocol):
     def transform(self, rows: DataFrame) -> DataFrame: ...
 
 
+def feature_count(examples: DataFrame) -> int:
+    """Length of the ``features`` array."""
+    first = examples.select(F.size("features")).first()
+    if first is None:
+        raise ValueError("Cannot train without examples")
+    return first[0]
+
+
 def with_probabilities(rows: DataFrame, weights: Column) -> DataFrame:
     """Add ``p0``, ``p1``, ``p2`` and ``predicted`` from an array of one non-negative weight per tier."""
     parts = [F.expr(f"_weights[{tier}]") for tier in TIERS]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercraft.functions.numeric import double_array
+from tiercraft.ml.base import feature_count
 from tiercraft.operators.partials import to_matrix
 
 N_BINS = 128
@@ -23,7 +24,7 @@ class BinEdges:
     def fit(cls, examples: DataFrame, n_sets: int, n_bins: int = N_BINS) -> "BinEdges":
         """Sketch the quantiles of every feature, separately for each ``set_no``."""
         levels = double_array(cut / n_bins for cut in range(1, n_bins))
-        n_features = len(examples.select("features").first().features)
+        n_features = feature_count(examples)
         sketches = [F.percentile_approx(F.expr(f"features[{no}]"), levels, 8 * n_bins) for no in range(n_features)]
         found = dict(examples.groupBy("set_no").agg(F.array(*sketches)).collect())
         return cls([[sorted(set(cuts)) for cuts in found.get(no, [[]] * n_features)] for no in range(n_sets)])

@@ -15,10 +15,11 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tiercraft.ml.base import map_features, with_probabilities
+from tiercraft.ml.base import feature_count, map_features, with_probabilities
 from tiercraft.ml.layers import Layers, adam_step
-from tiercraft.ml.shards import VALIDATION_FOLD, Block, Shards, sharded, tier_census, with_validation
-from tiercraft.operators.sampling import stratified_folds
+from tiercraft.ml.shards import VALIDATION_FOLD, Block, Shards, sharded, with_validation
+from tiercraft.operators.partials import add
+from tiercraft.operators.sampling import stratified_split
 from tiercraft.schema import SEED, TIERS
 from tiercraft.session import small_frame
 from tiercraft.storage import read_json, write_json
@@ -76,7 +77,7 @@ class NeuralNetwork:
     """Settings of a network; the defaults are those of the regularised classifier.
 
     The learning rate halves after ``plateau_epochs`` without a clearly lower validation loss. Training stops
-    after ``patience`` epochs without a new best, judged by ``stop_on``: validation ``loss`` or ``accuracy``.
+    after ``patience`` epochs without a new best, going by ``stop_on``: validation ``loss`` or ``accuracy``.
     """
 
     hidden: tuple[int, ...] = (128, 64)
@@ -91,30 +92,31 @@ class NeuralNetwork:
     stop_on: str = "loss"
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if len(self.dropout) != len(self.hidden):
+            raise ValueError("dropout needs one rate for each hidden layer")
+
     def fit(self, examples: DataFrame, validation: DataFrame | None = None) -> NetworkModel:
         """Fit on the examples. Without ``validation``, a stratified tenth of them is held out for it."""
         if validation is None:
-            rows = stratified_folds(examples, 10, "actual", self.seed)
-        else:
-            rows = with_validation(examples, validation)
-        with sharded(rows) as shards:
-            return self._train(shards)
-
-    def _train(self, shards: Shards) -> NetworkModel:
-        counts, feature_sums = shards.sum(lambda blocks: ((tier_census(b), b.features.sum(axis=0)) for b in blocks))
-        if not counts.any():
-            raise ValueError("Cannot train: no rows are left beside the validation rows")
+            parts = stratified_split(examples, {"part": {"fit": 90, "held_out": 10}}, "actual", self.seed)
+            examples, validation = parts.where("part = 'fit'"), parts.where("part = 'held_out'")
+        layers = Layers((feature_count(examples), *self.hidden, len(TIERS)), self.batch_norm, self.dropout)
+        with sharded(with_validation(examples, validation)) as shards:
+            return self._train(shards, layers)
+
+    def _train(self, shards: Shards, layers: Layers) -> NetworkModel:
+        counts = shards.tier_counts()
         tier_weights = counts.sum() / np.maximum(counts, 1) if self.balance_tiers else np.ones(len(TIERS))
-        layers = Layers((len(feature_sums), *self.hidden, len(TIERS)), self.batch_norm, self.dropout)
         trainer = _Trainer(layers, tier_weights.astype(np.float32), self.batch_size, self.seed)
         schedule = Schedule(self.learning_rate, self.plateau_epochs, self.stop_on)
 
         start = layers.initial_state(np.random.default_rng(self.seed))
-        current = best = trainer.run(shards, start, 1, schedule.learning_rate)
+        current = best = _run_epoch(shards, trainer, start, 1, schedule.learning_rate)
         for epoch_no in range(1, self.max_epochs + 1):
             # Train ahead at the present rate while validating; on the rare change of rate that pass is redone.
             rate = schedule.learning_rate
-            ahead = trainer.run(shards, current.state, epoch_no + 1, rate)
+            ahead = _run_epoch(shards, trainer, current.state, epoch_no + 1, rate)
             (loss, accuracy), (val_loss, val_accuracy) = current.train, ahead.validation or current.train
             schedule.record(Epoch(epoch_no, loss, val_loss, accuracy, val_accuracy, rate))
             if schedule.best_epoch == epoch_no:
@@ -122,7 +124,7 @@ class NeuralNetwork:
             elif epoch_no - schedule.best_epoch >= self.patience:
                 break
             if schedule.learning_rate != rate:
-                ahead = trainer.run(shards, current.state, epoch_no + 1, schedule.learning_rate)
+                ahead = _run_epoch(shards, trainer, current.state, epoch_no + 1, schedule.learning_rate)
             current = ahead
         kept = {name: best.state[name] for name in ("weights", "norms")}
         return NetworkModel(layers, kept, schedule.history, schedule.best_epoch)
@@ -176,39 +178,48 @@ class _Pass(NamedTuple):
 
 
 class _Trainer(NamedTuple):
+    """What every shard needs to know to run an epoch."""
+
     layers: Layers
     tier_weights: np.ndarray
     batch_size: int
     seed: int
 
-    def run(self, shards: "Shards", start: dict, epoch_no: int, learning_rate: float) -> _Pass:
-        states, train, validation = shards.sum(partial(self._train_shard, start, epoch_no, learning_rate))
-        return _Pass({name: total / train[-1] for name, total in states.items()}, _means(train), _means(validation))
-
-    def _train_shard(self, start: dict, epoch_no: int, learning_rate: float, blocks: Iterator[Block]) -> Iterator:
+    def train_shard(self, start: dict, epoch_no: int, learning_rate: float, blocks: Iterator[Block]) -> Iterator:
+        """Yield the shard's new state times its train rows, and the tallies of training and of validation."""
         rng = np.random.default_rng([self.seed, epoch_no, TaskContext.get().partitionId()])
         state = {name: values.astype(np.float32) for name, values in start.items()}
-        train, validation = np.zeros(4), np.zeros(4)
-        for features, actual, fold_no, _ in blocks:
-            held = fold_no == VALIDATION_FOLD
-            validation += self._tally(self.layers.log_probabilities(start, features[held]), actual[held])
-            order, features = rng.permutation(np.flatnonzero(~held)), features.astype(np.float32)
-            n_batches = math.ceil(len(order) / self.batch_size)
-            for batch in (order[no::n_batches] for no in range(n_batches)):
-                weights = self.tier_weights[actual[batch]]
-                shares = weights / weights.sum()
-                log_p, gradient = self.layers.gradient(state, features[batch], actual[batch], shares, rng)
+        train = validation = {"loss": 0.0, "weight": 0.0, "right": 0, "rows": 0}
+        for block in blocks:
+            held = block.fold_no == VALIDATION_FOLD
+            log_p = self.layers.log_probabilities(start, block.features[held])
+            validation = add(validation, self._tally(log_p, block.actual[held]))
+            for batch in self._batches(rng.permutation(np.flatnonzero(~held))):
+                features, actual = block.features[batch].astype(np.float32), block.actual[batch]
+                weights = self.tier_weights[actual]
+                log_p, gradient = self.layers.gradient(state, features, actual, weights / weights.sum(), rng)
                 adam_step(state, gradient, learning_rate)
-                train += self._tally(log_p, actual[batch])
-        yield {name: values * train[-1] for name, values in state.items()}, train, validation
+                train = add(train, self._tally(log_p, actual))
+        yield {name: values.astype(float) * train["rows"] for name, values in state.items()}, train, validation
 
-    def _tally(self, log_p: np.ndarray, actual: np.ndarray) -> list[float]:
-        """Weighted loss, weight, rows predicted right and rows."""
+    def _batches(self, rows: np.ndarray) -> list[np.ndarray]:
+        """Batches of nearly equal size, since a tiny last one would upset batch normalisation."""
+        return np.array_split(rows, math.ceil(len(rows) / self.batch_size)) if len(rows) else []
+
+    def _tally(self, log_p: np.ndarray, actual: np.ndarray) -> dict:
         weights = self.tier_weights[actual]
-        loss = -log_p[np.arange(len(actual)), actual] @ weights
-        return [loss, weights.sum(), (log_p.argmax(axis=1) == actual).sum(), len(actual)]
+        return {
+            "loss": float(-log_p[np.arange(len(actual)), actual] @ weights),
+            "weight": float(weights.sum()),
+            "right": int((log_p.argmax(axis=1) == actual).sum()),
+            "rows": len(actual),
+        }
+
+
+def _run_epoch(shards: Shards, trainer: _Trainer, start: dict, epoch_no: int, learning_rate: float) -> _Pass:
+    states, train, validation = shards.sum(partial(trainer.train_shard, start, epoch_no, learning_rate))
+    return _Pass({name: total / train["rows"] for name, total in states.items()}, _means(train), _means(validation))
 
 
-def _means(tally: np.ndarray) -> tuple[float, float] | None:
-    loss, weight, right, rows = tally.tolist()
-    return (loss / weight, right / rows) if rows else None
+def _means(tally: dict) -> tuple[float, float] | None:
+    return (tally["loss"] / tally["weight"], tally["right"] / tally["rows"]) if tally["rows"] else None

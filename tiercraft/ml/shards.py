@@ -43,6 +43,10 @@ class Shards:
         """One pass: add up the arrays, or nests of arrays, that ``summarise`` yields for each shard."""
         return reduce_partitions(self._blocks, lambda batches: summarise(_unpack(batches)), add, self._n_shards)
 
+    def tier_counts(self) -> np.ndarray:
+        """Rows per tier, leaving out those that validate."""
+        return self.sum(lambda blocks: map(_count_tiers, blocks))
+
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by a changed one."""
         changed = self._blocks.mapInArrow(lambda batches: map(_pack, map(change, _unpack(batches))), "block binary")
@@ -89,8 +93,7 @@ def with_validation(examples: DataFrame, validation: DataFrame | None) -> DataFr
     return rows if validation is None else rows.unionByName(validation.withColumn("fold_no", F.lit(VALIDATION_FOLD)))
 
 
-def tier_census(block: Block) -> np.ndarray:
-    """Rows per tier, leaving out those that validate."""
+def _count_tiers(block: Block) -> np.ndarray:
     return np.bincount(block.actual[block.fold_no != VALIDATION_FOLD], minlength=len(TIERS))
 
 
