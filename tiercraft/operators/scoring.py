@@ -131,12 +131,16 @@ def soft_vote(outputs: DataFrame, weights: Mapping[str, float] = VOTE_WEIGHTS) -
     return members.groupBy(ROW_ID).agg(*votes).dropna().withColumn("predicted", likeliest_tier())
 
 
+def _without_noise(value: Column) -> Column:
+    """Nine decimals, so that values tie which differ only by rounding. Huge ones have none and would overflow."""
+    return F.when(F.abs(value) < 1e15, rounded(value, 9)).otherwise(value)
+
+
 def percentile_dimensions(
     matrix: DataFrame, ranker: Callable[[DataFrame, Sequence[str]], DataFrame] = percentile_ranks
 ) -> DataFrame:
     """Each row's five dimensions, as mean ranks among these rows, and their weighted ``raw_score``."""
-    # Rounding makes values tie that differ only by floating-point noise.
-    ranks = ranker(matrix.withColumns({name: rounded(F.col(name), 9) for name in RANKED_FEATURES}), RANKED_FEATURES)
+    ranks = ranker(matrix.withColumns({name: _without_noise(F.col(name)) for name in RANKED_FEATURES}), RANKED_FEATURES)
     dimensions = {
         dimension: total(F.col(f"rank_{name}") for name in names) / len(names)
         for dimension, names in DIMENSION_FEATURES.items()

@@ -4,6 +4,7 @@ All use the same stratified 70/15/15 split of the labelled profiles, and none is
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiercraft.ml.base import Model
 from tiercraft.ml.boosting import GradientBoosting
@@ -16,12 +17,13 @@ from tiercraft.ml.importance import importance_report
 from tiercraft.ml.logistic import Logistic
 from tiercraft.ml.network import PLAIN_NETWORK
 from tiercraft.ml.svm import KernelSvm
+from tiercraft.ml.tuning import predict_with_each
 from tiercraft.operators import evaluation
 from tiercraft.operators.distributions import histograms
 from tiercraft.operators.encoding import LanguageCodes
-from tiercraft.operators.features import extended_matrix
+from tiercraft.operators.features import BASE_FEATURES, extended_matrix
 from tiercraft.operators.sampling import SPLIT_70_15_15
-from tiercraft.operators.scoring import blended_scores
+from tiercraft.operators.scoring import blended_scores, score_summary
 from tiercraft.schema import LABEL, PROBABILITIES, ROW_ID
 from tiercraft.session import run_together
 from tiercraft.sources import uploads
@@ -104,47 +106,54 @@ def batch_predict(
 def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train six classifiers, and give each test profile the ensemble's tier and confidence and a 0-100 score.
 
-    Returns every labelled profile with its split; only test rows are scored. Writes ``scores``, ``metrics``,
-    ``confusion_matrices``, ``tier_report``, ``score_histogram``, ``confidence_histogram``, ``top_features`` and
-    the ensemble as ``classifier``.
+    Returns every labelled profile with its split; only test rows are scored. Writes ``scores``, ``score_summary``,
+    ``score_histogram``, ``confidence_histogram``, ``test_predictions``, ``metrics``, ``confusion_matrices``,
+    ``tier_report``, ``gain_over_svm``, ``top_features`` and the ensemble as ``classifier``.
     """
     out = OutputFolder.open(spark, out_dir, "train_and_score")
     data, codes = _dataset(spark, data_dir)
-    train, validation, test = map(data.split, SPLIT_70_15_15)
-    models = run_together(
+    models, test = _fit_all(data), data.split("test")
+    ensemble = models["ensemble"]
+    written = run_together(
         spark,
         {
-            "logistic": lambda: Logistic().fit(train),
-            "svm": lambda: KernelSvm().fit(train),
-            "forest": lambda: RandomForest().fit(train),
-            "mlp": lambda: PLAIN_NETWORK.fit(train),
-            "gbm": lambda: GradientBoosting().fit(train, validation),
-            "voting_gbm": lambda: ENSEMBLE_BOOSTING.fit(train, validation),
-            "voting_svm": lambda: CalibratedSvm().fit(train),
-        },
-    )
-    ensemble = VotingEnsemble(models.pop("voting_gbm"), models["mlp"], models.pop("voting_svm"))
-
-    batch = materialize(ensemble.transform(test).drop("features"))
-    scored = {name: model.transform(test) for name, model in models.items()} | {"ensemble": batch}
-    stored = run_together(
-        spark,
-        {
-            "scores": lambda: out.csv("scores", blended_scores(batch)),
-            "predictions": lambda: materialize(evaluation.stack_predictions(scored)),
+            "scores": lambda: out.csv("scores", blended_scores(materialize(ensemble.transform(test).drop("features")))),
+            "predictions": lambda: out.csv("test_predictions", predict_with_each(models, test)),
             "classifier": lambda: TierClassifier(ensemble, data.scaler, codes).save(spark, out.path("classifier")),
         },
     )
-    scores, predictions = stored["scores"], stored["predictions"]
+    scores, predictions = written["scores"], written["predictions"]
     importances = importance_report(spark, data.features, models["gbm"].feature_importances())
+    importances = importances.withColumn("is_extended", ~F.col("feature_name").isin(*BASE_FEATURES))
     out.reports(
         {
+            "score_summary": lambda: score_summary(scores),
+            "score_histogram": lambda: histograms(scores, {"score": 25}, ["tier"]),
+            "confidence_histogram": lambda: histograms(scores, {"confidence": 30}),
             "metrics": lambda: evaluation.macro_metrics(predictions),
             "confusion_matrices": lambda: evaluation.confusion_matrix(predictions),
             "tier_report": lambda: evaluation.classification_report(predictions),
-            "score_histogram": lambda: histograms(scores, {"score": 25}, ["tier"]),
-            "confidence_histogram": lambda: histograms(scores, {"confidence": 30}),
+            "gain_over_svm": lambda: evaluation.per_class_comparison(predictions, "svm"),
             "top_features": lambda: importances.where("importance_rank <= 20"),
         }
     )
     return data.rows.select(ROW_ID, "actual", "split_name").join(scores, ROW_ID, "left")
+
+
+def _fit_all(data: Dataset) -> dict[str, Model]:
+    """The five single models and the ensemble, fitted side by side."""
+    train, validation = data.split("train"), data.split("validation")
+    models = run_together(
+        train.sparkSession,
+        {
+            "logistic": lambda: Logistic().fit(train),
+            "svm": lambda: KernelSvm().fit(train),
+            "forest": lambda: RandomForest().fit(train),
+            "mlp": lambda: PLAIN_NETWORK.fit(train),
+            "gbm": lambda: GradientBoosting().fit(train, validation),
+            "voting_gbm": lambda: ENSEMBLE_BOOSTING.fit(train, validation),
+            "voting_svm": lambda: CalibratedSvm().fit(train),
+        },
+    )
+    models["ensemble"] = VotingEnsemble(models.pop("voting_gbm"), models["mlp"], models.pop("voting_svm"))
+    return models

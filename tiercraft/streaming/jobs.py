@@ -22,7 +22,7 @@ from tiercraft.sources import uploads
 from tiercraft.sources.keyed_table import KeyedTable
 from tiercraft.sources.outputs import OutputFolder
 from tiercraft.sources.tables import read_profiles, read_stream
-from tiercraft.streaming.runner import catch_up, maintain
+from tiercraft.streaming.runner import catch_up, drop_copies, maintain
 
 
 def stream_activity_totals(
@@ -31,8 +31,7 @@ def stream_activity_totals(
     """Keep each account's work totals current in ``totals``, counting a redelivered event once."""
     events = read_stream(spark, data_dir, "dev_activity", files_per_batch).where(F.isnotnull(ACCOUNT))
     totals = (
-        events.select("event_id", ACCOUNT, "event_kind", "recorded_at")
-        .dropDuplicates(["event_id"])
+        drop_copies(events.select("event_id", ACCOUNT, "event_kind", "recorded_at"), ["event_id"])
         .groupBy(ACCOUNT)
         .agg(
             F.count("*").alias("n_events"),
@@ -49,13 +48,9 @@ def stream_monthly_commits(
     """Keep commits per account and month current in ``months``; a late commit corrects the month it belongs to."""
     events = read_stream(spark, data_dir, "dev_activity", files_per_batch).dropna(subset=[ACCOUNT, "occurred_at"])
     keys = [ACCOUNT, "month_start"]
-    months = (
-        events.where("event_kind = 'commit'")
-        .select("event_id", ACCOUNT, F.trunc("occurred_at", "month").alias("month_start"))
-        .dropDuplicates(["event_id"])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_commits"))
-    )
+    commits = events.where("event_kind = 'commit'").withColumn("month_start", F.trunc("occurred_at", "month"))
+    commits = drop_copies(commits.select("event_id", *keys), ["event_id"])
+    months = commits.groupBy(*keys).agg(F.count("*").alias("n_commits"))
     return maintain(months, keys, OutputFolder.open(spark, out_dir, "stream_monthly_commits"), "months")
 
 
@@ -66,8 +61,8 @@ def stream_model_quality(
     calls = read_stream(spark, data_dir, "model_outputs", files_per_batch)
     scores = metrics.tier_scores(metrics.confusion_counts())
     quality = (
-        calls.select(ROW_ID, MODEL, F.when(has_probabilities(), likeliest_tier()).alias("predicted"))
-        .dropDuplicates([ROW_ID, MODEL])
+        drop_copies(calls, [ROW_ID, MODEL])
+        .withColumn("predicted", F.when(has_probabilities(), likeliest_tier()))
         .join(labels(read_profiles(spark, data_dir)), ROW_ID, "left")
         .groupBy(MODEL)
         .agg(

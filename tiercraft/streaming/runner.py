@@ -1,9 +1,10 @@
-"""Starting a stream, and keeping its result in a stored table."""
+"""Deduplicating and starting a stream, and keeping its result in a stored table."""
 
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -36,6 +37,20 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+def drop_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Pass each key of a stream once, where rows that share a key are copies.
+
+    Streaming deduplication has no partial step, so a storm of retries would all land on one task. Copies within
+    an Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+
+
 def catch_up(writer: DataStreamWriter, out: OutputFolder) -> None:
     """Process all input that arrived since the last run with this output folder, then stop."""
     with _state_settings(out.spark):
