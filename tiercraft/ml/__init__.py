@@ -1,6 +1,6 @@
 """Tier classifiers, their tuning and their explanation.
 
 An estimator is a frozen dataclass of settings. Its ``fit`` takes rows with ``row_id``, the label ``actual``
-and a ``features`` array. A fitted model's ``transform`` adds ``predicted`` and, where the model has them,
-the tier probabilities ``p0``, ``p1`` and ``p2``.
+and a ``features`` array of standardised values. A fitted model's ``transform`` adds ``predicted`` and, where the
+model has them, the tier probabilities ``p0``, ``p1`` and ``p2``.
 """
