@@ -68,6 +68,12 @@ def test_ranks_average_ties_and_keep_order(spark, table, ranker, error):
         assert (by_value.nunique() == 1).all() and by_value.first().is_monotonic_increasing
 
 
+def test_estimated_ranks_keep_their_bound_when_the_first_cuts_are_poor(spark, table, monkeypatch):
+    monkeypatch.setattr("tiercraft.operators.ranks._DRAWS_PER_CUT", 1)
+    found = approx_percentile_ranks(spark.createDataFrame(table), ["smooth"]).toPandas().sort_values("row_id")
+    np.testing.assert_allclose(found.rank_smooth, table.smooth.rank(pct=True), rtol=0, atol=0.005)
+
+
 def test_a_column_without_values_has_null_ranks(spark):
     rows = small_frame(spark, zip(range(5), [1, 2, 2, 3, 100], [None] * 5), "row_id long, a long, b double")
     found = records(percentile_ranks(rows, ["a", "b"]), "row_id")

@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercraft.functions.numeric import double_array
+from tiercraft.functions.numeric import double_array, uniform
 from tiercraft.ml.base import feature_count
 from tiercraft.operators.partials import to_matrix
 
 N_BINS = 128
+# Edges only need to be roughly even, so they are learnt from about this many rows. Every row is then binned.
+_EDGE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,8 @@ class BinEdges:
         levels = double_array(cut / n_bins for cut in range(1, n_bins))
         n_features = feature_count(examples)
         sketches = [F.percentile_approx(F.expr(f"features[{no}]"), levels, 8 * n_bins) for no in range(n_features)]
-        found = dict(examples.groupBy("set_no").agg(F.array(*sketches)).collect())
+        drawn = examples.where(uniform("bin edges") * examples.count() < _EDGE_ROWS * n_sets)
+        found = dict(drawn.groupBy("set_no").agg(F.array(*sketches)).collect())
         return cls([[sorted(set(cuts)) for cuts in found.get(no, [[]] * n_features)] for no in range(n_sets)])
 
     @property

@@ -67,6 +67,6 @@ class LanguageCodes:
 
 def _all_if_small(languages: DataFrame) -> list[str] | None:
     """The languages in order, or None if they are too many or too long to broadcast."""
-    short = languages.select(F.when(F.length("language") <= LONGEST_BROADCAST_NAME, F.col("language")).alias("name"))
-    names = [name for (name,) in short.orderBy("name").take(BROADCAST_LIMIT + 1)]
-    return names if len(names) <= BROADCAST_LIMIT and None not in names else None
+    short = languages.select(F.when(F.length("language") <= LONGEST_BROADCAST_NAME, F.col("language")))
+    names = [name for (name,) in short.take(BROADCAST_LIMIT + 1)]
+    return sorted(names) if len(names) <= BROADCAST_LIMIT and None not in names else None
