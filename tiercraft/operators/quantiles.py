@@ -58,10 +58,12 @@ def values_at(values: DataFrame, positions: Positions, fine_cells: int = FINE_CE
         for rank in (math.floor(position), math.ceil(position))
     }
 
+    n_scanned = sum(cell.size for cells in coarse.values() for cell in cells)
     while open_cells := {cell for cell, _ in places.values() if cell.low < cell.high}:
-        # Cells this full need several more histograms, which should not each scan everything.
-        if any(cell.size > 16 * fine_cells for cell in open_cells):
+        # Full cells may need several more histograms, which should not each scan a large input.
+        if n_scanned > fine_cells**2 and any(cell.size > fine_cells for cell in open_cells):
             values = materialize(_within(values, keys, open_cells).select(*values.columns))
+            n_scanned = sum(cell.size for cell in open_cells)
         step = F.floor((F.col("value") - F.col("_low")) / (F.col("_high") - F.col("_low")) * fine_cells)
         fine_cell = F.when(F.col("_size") > fine_cells, step).otherwise(F.col("value"))
         fine = _histograms(_within(values, keys, open_cells), keys, F.col("_low"), fine_cell)
@@ -98,8 +100,9 @@ def _within(values: DataFrame, keys: list[str], cells: set[_Cell]) -> DataFrame:
     """The values that lie in one of the cells, each with its cell. There are at most two per wanted position."""
     schema = ", ".join([*_key_fields(values), "_low double, _high double, _size bigint"])
     bounds = small_frame(values.sparkSession, [(*group, *extent) for group, *extent in cells], schema)
-    bounds = F.broadcast(bounds.withColumn("_magnitude", _magnitude("_low")))
-    nearby = values.withColumn("_magnitude", _magnitude("value")).join(bounds, [*keys, "_magnitude"])
+    # Nearly every value misses, and a single integer key is by far the fastest to look up.
+    bounds = bounds.withColumn("_coarse", F.xxhash64(*keys, _magnitude("_low"))).drop(*keys)
+    nearby = values.withColumn("_coarse", F.xxhash64(*keys, _magnitude("value"))).join(F.broadcast(bounds), "_coarse")
     return nearby.where("value BETWEEN _low AND _high")
 
 
