@@ -7,6 +7,7 @@ is then arithmetic on that single row. A ratio of 0 to 0 counts as 0.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tiercraft.functions.numeric import count_sum
 from tiercraft.schema import TIERS
 
 
@@ -17,11 +18,6 @@ def confusion_counts(actual: str = "actual", predicted: str = "predicted") -> Co
     )
 
 
-def count_sum(counts: Column) -> Column:
-    """Sum of an array of counts."""
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda running, count: running + count)
-
-
 def tier_scores(matrix: Column) -> Column:
     """Per tier: its right, actual and predicted rows, with precision, recall and F1."""
 

@@ -1,4 +1,4 @@
-"""Rounding, clamping and repeatable randomness."""
+"""Rounding, clamping, sums and repeatable randomness."""
 
 import math
 import operator
@@ -41,6 +41,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def count_sum(counts: Column) -> Column:
+    """Sum of an array of counts."""
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda running, count: running + count)
+
+
 def z_score(value: Column, mean: Column, deviation: Column) -> Column:
     """Distance from the mean in standard deviations; 0 throughout a constant column."""
     return (value - mean) / (deviation + EPSILON)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercraft.functions.languages import NO_LANGUAGE, entropy_of_counts
-from tiercraft.functions.metrics import count_sum
+from tiercraft.functions.numeric import count_sum
 from tiercraft.schema import PROFILE_COLUMNS
 
 ACCOUNT = "account_id"

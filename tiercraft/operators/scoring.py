@@ -21,9 +21,8 @@ from tiercraft.functions.tiers import (
     tier_name,
     weighted_mean,
 )
-from tiercraft.operators.profiling import with_every_group
 from tiercraft.operators.ranks import percentile_ranks
-from tiercraft.operators.reshape import finite_only
+from tiercraft.operators.reshape import finite_only, with_every_group
 from tiercraft.schema import COHORT, PROBABILITIES, PROFILE_FLAGS, PROFILE_TYPES, ROW_ID, TIER_NAMES, TIERS
 
 DIMENSION_WEIGHTS = {

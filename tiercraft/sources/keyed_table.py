@@ -41,10 +41,13 @@ class KeyedTable:
         return (self._winners(rows) if len(folders) > 1 else rows).drop(_VERSION)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Apply changes, at most one per key. Repeating a committed version has no effect."""
+        """Apply changes, at most one per key. Repeating the last committed version has no effect."""
         folders = self._live_folders()
         changes = changes.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        if version < _next_version(folders):
+        last = _last_version(folders)
+        if version < last:
+            raise ValueError(f"{self.path} is already past version {version}; was its checkpoint lost?")
+        if version == last:
             # A replayed micro-batch must still be computed, or its streaming state would not be saved.
             changes.write.format("noop").mode("append").save()
         elif len(folders) < self.snapshot_every:
@@ -54,7 +57,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version = _next_version(self._live_folders())
+        version = _last_version(self._live_folders()) + 1
         self._commit(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version, "snapshot")
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
@@ -74,5 +77,5 @@ class KeyedTable:
         return first_per_key(rows, self.keys, [*self.precedence, F.desc(_VERSION)])
 
 
-def _next_version(folders: list[str]) -> int:
-    return int(folders[-1].rpartition("/")[2].partition("-")[0]) + 1 if folders else 0
+def _last_version(folders: list[str]) -> int:
+    return int(folders[-1].rpartition("/")[2].partition("-")[0]) if folders else -1
