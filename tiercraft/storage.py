@@ -1,13 +1,15 @@
 """Small files and scratch space on the cluster's shared file system."""
 
 import json
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -64,13 +66,13 @@ def read_json(spark: SparkSession, path: str):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The shared folder named by ``spark.checkpoint.dir``, or else a folder in the session's warehouse."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+        if root.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tiercraft-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -87,15 +89,56 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch Parquet table and continue from there.
+class Scratch:
+    """Intermediate Parquet tables of one job, in the shared folder.
 
-    The table outlives lost executors, later scans read only the columns they need, and its size guides join
-    planning. It is removed when the application ends.
+    A table outlives lost executors, later scans read only the columns they need, and its size guides join planning.
+    Tables are removed when the ``with`` block ends, or at the latest when the application does.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and continue from the stored copy."""
+        spark = rows.sparkSession
+        path = new_folder(spark, "scratch")
+        rows.write.parquet(path)
+        file_system, location = _locate(spark, path)
+        file_system.deleteOnExit(location)
+        table = spark.read.schema(rows.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Frames that ``store`` did not return are left alone."""
+        unwanted = {id(table) for table in tables}
+        for table, path in self._tables:
+            if id(table) in unwanted:
+                file_system, location = _locate(table.sparkSession, path)
+                file_system.delete(location, True)
+                file_system.cancelDeleteOnExit(location)
+        self._tables = [(table, path) for table, path in self._tables if id(table) not in unwanted]
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table that lasts until the application ends."""
+    return Scratch().store(rows)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
