@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The most rows of a few short columns that are ever broadcast.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 _HOT_KEYS = 2_000
 
 
@@ -33,9 +33,14 @@ def corpus(docs: DataFrame, *more: str | Column) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text(), *more))
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Count a stored table of short rows to see whether it may be broadcast."""
+    return stored.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of short rows, and mark it for broadcast or else for a shuffled join."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
+    """Mark a stored table for broadcast if it is small, and else for a shuffled join."""
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
 
 
 def keep_documents(docs: DataFrame, stored_ids: DataFrame) -> DataFrame:
@@ -47,12 +52,21 @@ def keep_documents(docs: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
     """Join rows to a stored table with one row per key, whose ``weight`` column counts the rows of each key.
 
-    The 2,000 heaviest keys are looked up by broadcast, so no shuffled key holds over a 2,000th of the rows.
+    Of a table too large to broadcast, the 2,000 heaviest keys still are, so no shuffled key holds over a 2,000th of
+    the rows.
     """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key)
     heaviest = F.broadcast(table.orderBy(F.desc(weight), key).limit(_HOT_KEYS))
     return rows.join(heaviest, key).unionByName(rows.join(heaviest, key, "left_anti").join(table, key))
 
 
+def bounded_sample(stored: DataFrame, size: int, key: str, seed: int) -> DataFrame:
+    """The ``size`` rows with the smallest seeded hash of a unique key. Only about that many are ever sorted."""
+    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2.0**53
+    return stored.where(draw < (1.1 * size + 500) / max(stored.count(), 1)).orderBy(draw, key).limit(size)
+
+
 def id_remainder(modulus: int) -> Column:
     """The CRC-32 of ``doc_id`` as text, modulo a number: a fold that any other system can reproduce."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus

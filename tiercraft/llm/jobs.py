@@ -6,13 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercraft.llm.exact_dedup import find_copies
+from tiercraft.llm.frames import id_remainder
+from tiercraft.llm.language_model import score_documents
 from tiercraft.llm.mixing import plan_mix
+from tiercraft.llm.multi_index import MultiIndex
+from tiercraft.llm.near_dedup import find_near_copies
+from tiercraft.llm.piece_codec import encode_pieces
 from tiercraft.llm.pii import SEED_KINDS, find_personal_data
 from tiercraft.llm.substring_dedup import remove_repeats
 from tiercraft.llm.token_counts import count_tokens
+from tiercraft.llm.toxicity import THRESHOLD, ToxicityModel
 
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (1, 2, 3)
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +33,21 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """Learn from the folder's ``labels``, apart from the third of the ids that is held out for evaluation."""
+    return ToxicityModel.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_toxicity_held_out()))
+
+
+def _toxicity_held_out() -> Column:
+    return id_remainder(3) == 1
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100, with the measured recall."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return MultiIndex.build(embeddings).search_to_recall(embeddings.where("vec_id % 100 = 0"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its e-mail addresses, IP addresses, cards and phones, a digest of those spans, and all spans."""
 
@@ -42,9 +65,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether that reaches 0.7."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    scores = fit_toxicity(docs, data_dir).score(docs)
+    return scores.select("doc_id", _toxicity_held_out().alias("held_out"), "score", predicted)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it overflows a context of 2,048 tokens."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -59,7 +90,22 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, checked against the sentencepiece library and by decoding them."""
+    return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts linked by 75% similarity of five-word shingles, and whether it leads the group."""
+    return find_near_copies(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a 20-word passage seen earlier, and a digest of the other words."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a recurrent and a unigram model of six sevenths of the corpus."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=id_remainder(7) == 2)

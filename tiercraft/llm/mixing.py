@@ -41,7 +41,8 @@ def plan_mix(
     """
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
     # An array of one name is an ordinary join key even where the name is null.
-    sizes = materialize(corpus(docs, "source").select("doc_id", F.array(F.col("source").cast("string")).alias("key"), size))
+    key = F.array(F.col("source").cast("string")).alias("key")
+    sizes = materialize(corpus(docs, "source").select("doc_id", key, size))
     sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = _with_targets(_with_weights(sources, weights), share, most_repeats)
     sources = broadcast_if_small(materialize(_with_blocks(sources, block_words)))

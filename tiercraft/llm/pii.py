@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercraft.llm.frames import BROADCAST_ROWS, broadcast_if_small, corpus, look_up
+from tiercraft.llm.frames import broadcast_if_small, corpus, is_small, look_up
 from tiercraft.storage import Scratch, materialize
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -69,7 +69,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Fi
         mentions = scratch.store(_mentions(texts))
         graph = scratch.store(_pattern_graph(texts, mentions, settings.min_support, scratch))
         patterns = _trusted_patterns(graph, settings, scratch)
-        found = mentions.join(broadcast_if_small(scratch.store(_credibility(graph, patterns, settings))), "instance", "left")
+        credible = scratch.store(_credibility(graph, patterns, settings))
+        found = mentions.join(broadcast_if_small(credible), "instance", "left")
         found = found.withColumn("confidence", F.when(F.col("seed"), 1.0).otherwise(F.col("credibility")))
         spans = F.sort_array(F.collect_list(F.struct("start", "kind_no", "end", "confidence"))).alias("spans")
         per_document = materialize(found.where("confidence IS NOT NULL").groupBy("doc_id").agg(spans))
@@ -148,10 +149,10 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, min_support: int, scra
     words = texts.select(_context_words(F.col("text")).alias("last"))
     pairs = words.select(F.inline(F.arrays_zip(F.array_prepend("last", F.lit(None)).alias("second_last"), "last")))
     everywhere = pairs.select(F.explode(_patterns(F.col("second_last"), F.col("last"))).alias("pattern"))
-    if candidates.count() > BROADCAST_ROWS:
-        counts = everywhere.groupBy("pattern").count().join(candidates, "pattern")
-    else:
+    if is_small(candidates):
         counts = everywhere.join(F.broadcast(candidates), "pattern").groupBy("pattern", "uses").count()
+    else:
+        counts = everywhere.groupBy("pattern").count().join(candidates, "pattern")
     occurrences = scratch.store(counts.select("pattern", F.greatest("count", "uses").alias("occurrences")))
     weighed = look_up(edges, occurrences, "pattern", "occurrences")
     return weighed.select("pattern", "instance", "seed", (F.col("n") / (F.col("occurrences") + 1)).alias("share"))
