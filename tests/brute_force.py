@@ -94,3 +94,25 @@ def best_gini_gain(bins, actual, min_leaf=1):
     sides = [column <= threshold for column in bins.T for threshold in np.unique(column)]
     allowed = [left for left in sides if min(left.sum(), (~left).sum()) >= min_leaf]
     return max(impurity(actual) - impurity(actual[left]) - impurity(actual[~left]) for left in allowed)
+
+
+def boosted_probabilities(values, actual, samples, depth, min_leaf, rate):
+    """Gradient boosting with one tree after another, each grown by recursion; a stage per mask in ``samples``."""
+
+    def tree(residual, rows, drawn, levels):
+        fitted, best, best_left = rows & drawn, 1e-9, None
+        for left in (column <= cut for column in values.T for cut in np.unique(column) if levels):
+            sides = [residual[fitted & left], residual[fitted & ~left]]
+            if min(map(len, sides)) >= min_leaf:
+                gain = sum(side.sum() ** 2 / len(side) for side in sides) - residual[fitted].sum() ** 2 / fitted.sum()
+                best, best_left = (gain, left) if gain > best + 1e-9 else (best, best_left)
+        if best_left is not None:
+            return sum(tree(residual, rows & side, drawn, levels - 1) for side in (best_left, ~best_left))
+        size = np.abs(residual[fitted])
+        return rows * rate * 2 / 3 * residual[fitted].sum() / (size * (1 - size)).sum()
+
+    scores = np.tile(np.log(np.bincount(actual) / len(actual)), (len(actual), 1))
+    for drawn in samples:
+        residuals = np.eye(3)[actual] - np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        scores += np.column_stack([tree(each, np.ones(len(actual), bool), drawn, depth) for each in residuals.T])
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)

@@ -6,7 +6,11 @@ import numpy as np
 import pytest
 
 from tests.brute_force import best_gini_gain
-from tiercraft.ml.forest.trees import grow_trees, vote
+from tiercraft.ml.forest import splits
+from tiercraft.ml.forest.crowns import TaskRows
+from tiercraft.ml.forest.splits import Draws
+from tiercraft.ml.forest.trees import Cut, Nodes, Rule, grow
+from tiercraft.ml.forest.trunks import root_keys
 from tiercraft.ml.layers import Layers, adam_step
 from tiercraft.ml.network import Epoch, Schedule
 from tiercraft.ml.optimize import minimise
@@ -56,27 +60,46 @@ def test_many_problems_are_minimised_at_once():
     np.testing.assert_allclose(minimise(evaluate, centres.shape, 1e-14, 200), centres, atol=1e-5)
 
 
+def grow_trees(bins, actual, n_trees, n_candidates, min_leaf, max_depth):
+    tree_nos, counts = np.arange(n_trees), np.zeros((n_trees, 3))
+    draws = Draws.at_roots(bins, actual, np.arange(len(bins)), root_keys(tree_nos, 0))
+    np.add.at(counts, (draws.node, actual[draws.row]), draws.weight)
+    roots = Nodes(tree_nos, np.zeros_like(tree_nos), root_keys(tree_nos, 0), counts)
+    return grow(roots, Rule(bins.shape[1], n_candidates, min_leaf, max_depth), TaskRows(draws))[0], draws
+
+
+def test_bootstrap_weights_are_poisson_and_differ_between_trees():
+    draws = Draws.at_roots(None, None, np.arange(100_000), root_keys(np.arange(2), 0))
+    weights = np.zeros((2, 100_000))
+    weights[draws.node, draws.row] = draws.weight
+    assert (weights.mean(), weights.var(), np.mean(weights == 0)) == pytest.approx((1, 1, 1 / math.e), abs=0.01)
+    assert abs(np.corrcoef(weights)[0, 1]) < 0.01
+
+
 @pytest.mark.parametrize("min_leaf", [1, 25])
 @pytest.mark.parametrize("seed", range(5))
 def test_a_stump_takes_the_best_split_of_its_bootstrap(seed, min_leaf):
     rng = np.random.default_rng(seed)
     bins, actual = rng.integers(128, size=(80, 5), dtype=np.uint8), rng.integers(3, size=80)
-    _, gains = grow_trees(bins, actual, 1, 5, min_leaf, 1, np.random.default_rng(9))
-    drawn = np.random.default_rng(9).integers(80, size=80)
-    assert gains.sum() == pytest.approx(best_gini_gain(bins[drawn], actual[drawn], min_leaf))
+    trees, draws = grow_trees(bins, actual, 1, 5, min_leaf, 1)
+    drawn = draws.row.repeat(draws.weight)
+    assert trees.gains(1, 5).sum() == pytest.approx(best_gini_gain(bins[drawn], actual[drawn], min_leaf))
 
 
 def test_trees_grow_to_purity_even_if_most_features_are_constant():
     bins = np.zeros((120, 9), np.uint8)
     bins[:, 4] = np.arange(120)
-    trees, gains = grow_trees(bins, np.arange(120) // 10 % 3, 7, 1, 1, math.inf, np.random.default_rng(0))
+    trees, _ = grow_trees(bins, np.arange(120) // 10 % 3, 7, 1, 1, math.inf)
     assert ((trees.counts[trees.feature < 0] > 0).sum(axis=1) == 1).all()
-    assert np.flatnonzero(gains.sum(axis=0)).tolist() == [4]
+    assert np.flatnonzero(trees.gains(7, 9).sum(axis=0)).tolist() == [4]
 
 
-def test_cutting_trees_off_equals_growing_them_shallow():
+def test_cutting_a_forest_equals_growing_it_small(monkeypatch):
     rng = np.random.default_rng(0)
     bins, actual = rng.integers(128, size=(300, 6), dtype=np.uint8), rng.integers(3, size=300)
-    deep, shallow = (grow_trees(bins, actual, 5, 2, 4, depth, np.random.default_rng(1))[0] for depth in (math.inf, 3))
-    np.testing.assert_allclose(vote(deep, bins, [3, math.inf])[0], vote(shallow, bins, [math.inf])[0])
-    assert deep.counts.sum(axis=1).min() >= 4
+    large, _ = grow_trees(bins, actual, 5, 2, 4, math.inf)
+    monkeypatch.setattr(splits, "_MOST_MARKED_CELLS", 0)
+    small, _ = grow_trees(bins, actual, 2, 2, 4, 3)
+    cut = large.vote(*np.indices((5, 300)).reshape(2, -1), bins, [Cut(2, 3), Cut(5, math.inf)])[0]
+    assert (cut[:, :3] == small.vote(*np.indices((2, 300)).reshape(2, -1), bins, [Cut(2, math.inf)])[0]).all()
+    assert large.counts.sum(axis=1).min() >= 4

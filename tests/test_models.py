@@ -1,33 +1,42 @@
 """The classifiers on small made-up problems whose answers are known."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator
 
-from tests.brute_force import best_gini_gain
+from tests.brute_force import best_gini_gain, boosted_probabilities
 from tests.support import assert_same_rows, macro_f1, records
 from tiercraft.ml import boosting, importance, tuning
+from tiercraft.ml.binning import learn_edges
 from tiercraft.ml.boosting import GradientBoosting
 from tiercraft.ml.calibration import CalibratedSvm
 from tiercraft.ml.dataset import Dataset
 from tiercraft.ml.forest import RandomForest
+from tiercraft.ml.forest import model as forest_model
+from tiercraft.ml.forest.splits import Draws
+from tiercraft.ml.forest.trees import TIP, Trees
+from tiercraft.ml.forest.trunks import root_keys
 from tiercraft.ml.logistic import Logistic
 from tiercraft.ml.network import NeuralNetwork
-from tiercraft.ml.shards import Shards
+from tiercraft.ml.optimize import ConvergenceWarning
+from tiercraft.ml.shards import Sharding, Shards, sharded
 from tiercraft.ml.svm import KernelSvm
 from tiercraft.operators.sampling import SPLIT_80_20, stratified_folds
 from tiercraft.schema import PROBABILITIES
 from tiercraft.session import small_frame
+from tiercraft.storage import scratch_scope, shared_root
 
 CURVED = {
     "svm": KernelSvm(),
     "calibrated": CalibratedSvm(),
     "forest": RandomForest(n_trees=30),
-    "forest_with_trunks": RandomForest(n_trees=30, grove_size=10, task_rows=400),
+    "forest_with_trunks": RandomForest(n_trees=30, task_rows=400),
     "boosting": GradientBoosting(n_stages=8),
     "network": NeuralNetwork(max_epochs=25, learning_rate=0.01),
 }
@@ -93,27 +102,88 @@ def test_the_kernel_machine_reaches_the_exact_optimum(spark):
     np.testing.assert_allclose(found, kernel @ (duals * sides) + shift / 0.03, atol=0.05)
 
 
-def test_a_trunk_takes_the_best_split_and_bounds_every_task(spark):
+def trunks_of(model):
+    return Trees.from_bytes(model.parts.where(f"bundle = {forest_model.TRUNKS}").first().trees)
+
+
+def test_each_root_takes_the_best_split_of_its_own_bootstrap_and_tips_are_bounded(spark):
     rng = np.random.default_rng(0)
     values = np.concatenate([rng.integers(40, size=600), np.full(400, 20)])
     actual = (values // 14 + (rng.random(1000) < 0.2)) % 3
     rows = examples(spark, np.column_stack([np.zeros(1000), values, np.zeros(1000)]), actual)
-    model = RandomForest(n_trees=6, grove_size=2, task_rows=250).fit(rows)
-
-    best_gain = best_gini_gain(values[:, None], actual)
-    assert [root.gain for root in model.levels[0].collect()] == pytest.approx([best_gain] * 3)
-    assert all(sum(crown.path[-1]) <= 250 for crown in model.crowns.collect() if crown.gains)
-    crowded = model.transform(rows).where("features[1] = 20").select(*PROBABILITIES)
-    assert crowded.count() == (values == 20).sum()
-    assert crowded.distinct().collect() == [pytest.approx(np.bincount(actual[values == 20]) / crowded.count())]
+    forest = RandomForest(n_trees=6, task_rows=250)
+
+    draws = Draws.at_roots(None, None, np.arange(1000), root_keys(np.arange(6), forest.seed))
+    resamples = [draws.row.repeat(draws.weight * (draws.node == tree)) for tree in range(6)]
+    best_gains = [best_gini_gain(values[drawn, None], actual[drawn]) for drawn in resamples]
+    assert trunks_of(replace(forest, max_depth=1).fit(rows)).gains(6, 3)[:, 1] == pytest.approx(best_gains)
+    assert len(set(best_gains)) == 6
+
+    model = forest.fit(rows)
+    trunks = trunks_of(model)
+    assert trunks.counts[trunks.feature == TIP].sum(axis=1).max() <= 250
+    crowded = [np.bincount(actual[drawn[values[drawn] == 20]], minlength=3) for drawn in resamples]
+    found = model.transform(rows).where("features[1] = 20").select(*PROBABILITIES).distinct().collect()
+    assert found == [pytest.approx(np.mean([counts / counts.sum() for counts in crowded], axis=0))]
     assert model.feature_importances() == [0, 1, 0]
 
 
+def test_the_forest_is_the_same_however_the_work_is_divided(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    features = rng.normal(size=(2_000, 9))
+    rows = examples(spark, features, np.digitize(features[:, :4].sum(axis=1) + rng.normal(size=2_000), [-1, 1]))
+    whole = RandomForest(n_trees=8).fit(rows)
+    divided = RandomForest(n_trees=8, task_rows=500, batch_draws=10_000).fit(rows.repartition(5))
+    expected = records(whole.transform(rows), "row_id")
+    assert len(trunks_of(whole).feature) == 3 * 8 < len(trunks_of(divided).feature)
+    assert records(divided.transform(rows), "row_id") == expected
+    assert divided.feature_importances() == pytest.approx(whole.feature_importances(), rel=1e-12)
+    monkeypatch.setattr(forest_model, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(forest_model, "_WALKS_AT_ONCE", 1_500)
+    assert records(divided.transform(rows), "row_id") == expected
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_rows", [99_000, 101_000])
+def test_stumps_stay_varied_on_both_sides_of_the_task_limit(spark, n_rows):
+    noisy = "transform(sequence(1, 16), no -> id % 3 + hash(id, no) / 1e9) AS features"
+    rows = spark.range(0, n_rows, 1, 2).selectExpr("id AS row_id", noisy, "int(id % 3) AS actual")
+    assert np.count_nonzero(RandomForest(n_trees=30, max_depth=1).fit(rows).feature_importances()) >= 8
+
+
+def test_bin_edges_see_every_row_and_ignore_partitioning(spark):
+    columns = "array(double(id = 123456), id + IF(id = 7, 1e18, 0)) AS features"
+    one, other = (learn_edges(spark.range(0, 256_000, 1, n).selectExpr("id AS row_id", columns)) for n in (1, 7))
+    assert one == other and one[0] == [0.0]
+    assert one[1] == pytest.approx(range(2_000, 256_000, 2_000), abs=500)
+
+
+def test_a_solver_that_runs_out_of_passes_says_so(spark):
+    with pytest.warns(ConvergenceWarning, match="after 2 passes"):
+        KernelSvm(max_passes=2).fit(rings(spark, 90, 0))
+
+
+def test_sums_over_many_shards_are_merged_in_a_tree(spark):
+    with sharded(rings(spark, 120, 0).selectExpr("*", "1 AS fold_no"), Sharding(most_rows=3)) as shards:
+        assert shards.tier_counts().tolist() == [40, 40, 40]
+
+
+def test_repeated_fits_leave_no_files_or_caches_behind(spark):
+    def leftovers():
+        return set(Path(shared_root(spark), "tiercraft").glob("*")), len(spark._jsc.getPersistentRDDs())
+
+    before, train = leftovers(), rings(spark, 90, 0)
+    for estimator in (RandomForest(n_trees=2), GradientBoosting(n_stages=5, max_depth=1), Logistic()):
+        with scratch_scope(spark):
+            assert estimator.fit(train).transform(train).count() == 90
+    assert leftovers() == before
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "settings, tolerance",
     [
-        (tuning.grid(RandomForest(grove_size=4), n_trees=(4, 8), max_depth=(2, None)), 1e-12),
+        (tuning.grid(RandomForest(), n_trees=(4, 8), max_depth=(2, None)), 1e-12),
         (tuning.grid(RandomForest(n_trees=4, task_rows=60), max_depth=(1, 3)), 1e-12),
         (tuning.grid(KernelSvm(n_landmarks=100), c=(0.1, 10.0), gamma=("scale", 1.0)), 0.02),
     ],
@@ -146,16 +216,29 @@ def test_mllib_can_tune_by_macro_f1_on_the_same_folds(spark):
     assert search.fit(folds.withColumn("features", array_to_vector(folds.features))).avgMetrics == [0.25, 1]
 
 
+def test_boosting_equals_growing_one_tree_after_another(spark):
+    rng = np.random.default_rng(0)
+    values = rng.integers(100, size=(600, 3))
+    actual = np.digitize(values[:, 0] * values[:, 1] + rng.normal(0, 900, 600), [1_200, 3_500])
+    booster, rows = GradientBoosting(n_stages=6, max_depth=3, learning_rate=0.3), examples(spark, values, actual)
+    samples = [boosting.in_subsample(np.arange(600), stage, 0.85, booster.seed) for stage in range(6)]
+    assert np.mean(samples) == pytest.approx(0.85, abs=0.02) and np.mean(np.all(samples, axis=0)) < 0.5
+    found = booster.fit(rows).transform(rows).orderBy("row_id").toPandas()[list(PROBABILITIES)]
+    np.testing.assert_allclose(found, boosted_probabilities(values, actual, samples, 3, 4, 0.3), atol=1e-6)
+
+
 def test_boosting_is_unchanged_by_losing_the_cache_and_storing_scores(spark, monkeypatch):
     booster, train = GradientBoosting(n_stages=5, max_depth=2), rings(spark, 300, 0)
     expected, summed = booster.fit(train), Shards.sum
 
     def lose_cache_and_sum(shards, summarise):
-        spark.catalog.clearCache()
+        for cached in spark._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
         return summed(shards, summarise)
 
     monkeypatch.setattr(Shards, "sum", lose_cache_and_sum)
-    monkeypatch.setattr(boosting, "_STAGES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "_STAGES_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "_UPDATES_PER_RESTART", 3)
     assert_same_rows(records(booster.fit(train).transform(train)), records(expected.transform(train)), tolerance=1e-6)
 
 
@@ -177,6 +260,15 @@ def test_the_network_keeps_its_best_epoch_and_repeats_exactly(spark):
     assert network.fit(train.repartition(5), validation).history == model.history
 
 
+@pytest.mark.parametrize("estimator", [NeuralNetwork(max_epochs=2), GradientBoosting(n_stages=2, max_depth=2)])
+def test_a_seed_gives_one_model_on_any_number_of_cores(spark, monkeypatch, estimator):
+    train, unseen, scored = rings(spark, 33_000, 0), rings(spark, 60, 1), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scored.append(records(estimator.fit(train.repartition(cores)).transform(unseen), "row_id"))
+    assert scored[0] == scored[1]
+
+
 def test_scaling_ignores_the_test_rows(spark):
     matrix = spark.range(200).selectExpr("id AS row_id", "double(id * id) AS x", "int(id % 4) AS developer_tier")
     data = Dataset.prepare(matrix, SPLIT_80_20)

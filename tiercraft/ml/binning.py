@@ -1,63 +1,73 @@
 """Features as one byte each, by quantile, which is all that a tree needs and an eighth of the size to shuffle."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercraft.functions.numeric import double_array, uniform
-from tiercraft.ml.base import feature_count
-from tiercraft.operators.partials import to_matrix
+from tiercraft.operators.partials import reduce_partitions, to_matrix
+from tiercraft.operators.sampling import seeded_sample
 
 N_BINS = 128
-# Edges only need to be roughly even, so they are learnt from about this many rows. Every row is then binned.
-_EDGE_ROWS = 200_000
+# Per feature, the upper edges of all bins but the last.
+Edges = list[list[float]]
 
+# A cell of the sketch spans the doubles that agree in sign, exponent and the first 9 bits of the mantissa.
+_DROPPED_BITS = 43
 
-@dataclass(frozen=True)
-class BinEdges:
-    """``by_set[set_no][feature]`` lists the upper edges of the bins, as learnt from one training set."""
 
-    by_set: list[list[list[float]]]
+def learn_edges(examples: DataFrame, n_bins: int = N_BINS) -> Edges:
+    """Cut each feature near the quantiles of all rows. A feature with few enough values gets a bin for each.
 
-    @classmethod
-    def fit(cls, examples: DataFrame, n_sets: int, n_bins: int = N_BINS) -> "BinEdges":
-        """Sketch the quantiles of every feature, separately for each ``set_no``."""
-        levels = double_array(cut / n_bins for cut in range(1, n_bins))
-        n_features = feature_count(examples)
-        sketches = [F.percentile_approx(F.expr(f"features[{no}]"), levels, 8 * n_bins) for no in range(n_features)]
-        drawn = examples.where(uniform("bin edges") * examples.count() < _EDGE_ROWS * n_sets)
-        found = dict(drawn.groupBy("set_no").agg(F.array(*sketches)).collect())
-        return cls([[sorted(set(cuts)) for cuts in found.get(no, [[]] * n_features)] for no in range(n_sets)])
+    Rows are counted in a fixed grid that grows finer towards a typical value. Unlike a rank sketch, such counts add
+    up to the same in any order, so the edges do not depend on how the rows are partitioned.
+    """
+    typical = [row.features for row in seeded_sample(examples, 9).select("features").collect()]
+    if not typical:
+        raise ValueError("Cannot train without examples")
+    centres = np.median(typical, axis=0)
 
-    @property
-    def n_features(self) -> int:
-        """Length of the feature vector."""
-        return len(self.by_set[0])
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            columns = zip(to_matrix(batch["features"]).T, centres)
+            yield [_condense(np.stack([values, np.ones(len(values))]), centre) for values, centre in columns]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the binary ``bins`` of ``features``, using the edges of the row's ``set_no``."""
-        by_set = self.by_set
+    def merge(left: list, right: list) -> list:
+        return [_condense(np.hstack(cells), centre) for *cells, centre in zip(left, right, centres)]
 
-        @F.arrow_udf("binary")
-        def to_bytes(features: pa.Array, set_nos: pa.Array) -> pa.Array:
-            values = to_matrix(features)
-            bins = np.zeros(values.shape, np.uint8)
-            for set_no, edges in enumerate(by_set):
-                own = set_nos.to_numpy() == set_no
-                bins[own] = to_bins(edges, values[own])
-            return pa.Array.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)]).cast("binary")
+    edges = []
+    for tops, counts in reduce_partitions(examples.select("features"), sketch, merge):
+        cuts = np.unique(np.searchsorted(counts.cumsum(), np.arange(1, n_bins) / n_bins * counts.sum()))
+        edges.append((tops[:-1] if len(tops) <= n_bins else tops[cuts]).tolist())
+    return edges
 
-        return rows.withColumn("bins", to_bytes("features", "set_no"))
 
+def _condense(cells: np.ndarray, centre: float) -> np.ndarray:
+    """From values and their counts, the greatest value and the total count of each occupied cell of the grid."""
+    values, counts = cells[:, np.argsort(cells[0])]
+    grid = (values - centre + 0.0).view(np.int64) >> _DROPPED_BITS
+    last = np.append(np.flatnonzero(np.diff(grid)), len(grid) - 1)
+    return np.stack([values[last], np.diff(counts.cumsum()[last], prepend=0)])
 
-def to_bins(edges: list[list[float]], features: np.ndarray) -> np.ndarray:
+
+def to_bins(edges: Edges, features: np.ndarray) -> np.ndarray:
     """The bin of every value of a feature matrix."""
     return np.column_stack([np.searchsorted(*pair) for pair in zip(edges, features.T)]).astype(np.uint8, order="C")
 
 
-def bin_matrix(rows: pa.Table) -> np.ndarray:
-    """The ``bins`` of a task's rows as a matrix."""
-    return np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(rows.num_rows, -1)
+def binned_features(edges: Edges) -> Column:
+    """The bins of ``features`` as one binary value."""
+
+    @F.arrow_udf("binary")
+    def to_bytes(features: pa.Array) -> pa.Array:
+        bins = to_bins(edges, to_matrix(features))
+        return pa.Array.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins)]).cast("binary")
+
+    return to_bytes("features")
+
+
+def join_bytes(values: pa.ChunkedArray, dtype: type = np.uint8) -> np.ndarray:
+    """The contents of a binary column end to end."""
+    return np.frombuffer(b"".join(values.to_numpy()), dtype)

@@ -1,11 +1,12 @@
-"""A random forest whose trees live in tables.
+"""A random forest whose trees live in a table.
 
-Full-depth trees grow with the data, and MLlib keeps them all in one process. Here Spark grows the upper levels
-by aggregation until each node fits a task, shuffles the rows by node, and lets tasks finish the trees below (Panda
-et al., 2009). Prediction shuffles rows to the same nodes, so the forest is never collected.
+Full-depth trees grow with the data, and MLlib keeps them all in one process. Here the upper levels of each tree, its
+*trunk*, grow from histograms that Spark sums over all rows. The root always does. Once a node fits a task it is a
+*tip*: its rows are shuffled to a task, which grows the *crown* below it (Panda et al., 2009).
 
-The trees of a *grove* share those upper levels, its *trunk*, and so share one copy of the rows in the shuffle
-(Gieseke and Igel, 2018). What they grow below one *tip* of the trunk, each on its own bootstrap, is a *crown*.
+A tree's bootstrap weights are hashed from the seed, the tree and the row, and a node's features from the seed, the
+tree and the path to the node. Trunks and crowns choose splits with the same code on the same integer counts. So the
+forest is the same wherever the trunks end, and under any partitioning or batching.
 """
 
 from tiercraft.ml.forest.estimator import RandomForest

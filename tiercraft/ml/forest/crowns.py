@@ -1,104 +1,95 @@
-"""The lower levels of trees: each crown is grown, and later applied, by a task that holds the rows of one tip."""
+"""The lower levels of trees. Consecutive tips form a *bundle* of bounded size, whose crowns one task grows."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from tiercraft.ml.binning import bin_matrix
-from tiercraft.ml.forest.trees import Trees, grow_trees, vote
-from tiercraft.ml.forest.trunks import NODE, NODE_SCHEMA, Grove, join_nodes, node_size
-from tiercraft.schema import ROW_ID, TIERS
-from tiercraft.storage import materialize
-
-VOTES = [f"votes_{tier}" for tier in TIERS]
-# Rows times trees that a task grows at a time, which keeps its working arrays small.
-_BATCH_DRAWS = 60_000
-_CROWNS_PER_TASK = 32
-_TREES_TYPE = "struct<n_trees: int, feature: binary, threshold: binary, counts: binary>"
-_CROWN_SCHEMA = f"{NODE_SCHEMA}, trees array<{_TREES_TYPE}>, gains array<double>"
-_VOTE_SCHEMA = f"{ROW_ID} bigint, grove int, depth_no int, " + ", ".join(f"{name} double" for name in VOTES)
-
-
-def grow_crowns(rows: DataFrame, tips: DataFrame, groves: Sequence[Grove], task_rows: int) -> DataFrame:
-    """One row per tip, with its ``trees`` in batches and their Gini ``gains`` by tree and feature.
-
-    A tip of more than ``task_rows`` rows is one that could not be split. It is a leaf, and its rows stay put.
-    """
-    rows = join_nodes(rows, tips.where(node_size() > task_rows).select(*NODE), "left_anti")
-    n_tips, schema = tips.count(), StructType.fromDDL(_CROWN_SCHEMA)
-    groups = _by_crown(rows, n_tips).cogroup(_by_crown(tips.select(*NODE, "path"), n_tips))
-    return groups.applyInArrow(partial(_grow_crown, groves, to_arrow_schema(schema)), schema)
-
-
-def vote_in_crowns(
-    rows: DataFrame, crowns: DataFrame, groves: Sequence[Grove], depths: Sequence[float], task_rows: int
-) -> DataFrame:
-    """Per row at a tip and per ``depth_no``, the leaf shares summed over the trees when cut off at that depth.
-
-    Any number of rows may crowd into one tip, so its crown is copied once for every ``task_rows`` of them.
-    """
-    copies = materialize(rows.groupBy(*NODE).agg(F.ceil(F.count("*") / task_rows).alias("copies")))
-    n_groups = copies.agg(F.sum("copies")).first()[0] or 1
-    rows = join_nodes(rows, copies).withColumn("copy", F.pmod(F.xxhash64(ROW_ID), "copies"))
-    crowns = join_nodes(crowns, copies).withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
-    return (
-        _by_crown(rows.select(*NODE, "copy", ROW_ID, "bins"), n_groups, "copy")
-        .cogroup(_by_crown(crowns.select(*NODE, "copy", "path", "trees"), n_groups, "copy"))
-        .applyInArrow(partial(_vote_in_crown, groves, depths), _VOTE_SCHEMA)
-    )
-
-
-def _by_crown(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
-    """Group by node, dealing the groves to the partitions in turn.
-
-    Crowns are small but slow: adaptive execution would merge their partitions, and hashing would pile some up.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(min(n_groups, 4 * cores), n_groups // _CROWNS_PER_TASK)
-    dealt = rows.withColumn("turn", F.pmod(F.hash("node", *keys), F.lit(n_partitions)) + F.col("grove"))
-    return dealt.repartitionById(n_partitions, "turn").groupBy("turn", *NODE, *keys)
-
-
-def _grow_crown(groves: Sequence[Grove], schema: pa.Schema, rows: pa.Table, tips: pa.Table) -> pa.Table:
-    (tip,) = tips.to_pylist()
-    grove, crown = groves[tip["grove"]], tip | {"trees": [], "gains": []}
-    if rows.num_rows:
-        rows = rows.sort_by(ROW_ID)
-        bins, actual = bin_matrix(rows), rows["actual"].to_numpy()
-        depth_left = grove.max_depth - (len(tip["path"]) - 1)
-        batch_size = max(1, _BATCH_DRAWS // rows.num_rows)
-        for done in range(0, grove.n_trees, batch_size):
-            n_trees = min(batch_size, grove.n_trees - done)
-            rng = np.random.default_rng([grove.seed, grove.first_tree + done, tip["node"]])
-            trees, gains = grow_trees(bins, actual, n_trees, grove.n_candidates, grove.min_leaf, depth_left, rng)
-            crown["trees"].append(trees.to_record())
-            crown["gains"].extend(gains.flat)
-    return pa.Table.from_pylist([crown], schema)
-
-
-def _vote_in_crown(groves: Sequence[Grove], depths: Sequence[float], rows: pa.Table, crowns: pa.Table) -> pa.Table:
-    (crown,) = crowns.to_pylist()
-    tip_depth, votes = len(crown["path"]) - 1, np.zeros((len(depths), rows.num_rows, len(TIERS)))
-    if rows.num_rows:
-        bins = bin_matrix(rows)
-        for record in crown["trees"]:
-            votes += vote(Trees.from_record(record), bins, [depth - tip_depth for depth in depths])
-    for no, depth in enumerate(depths):
-        if depth < tip_depth or not crown["trees"]:
-            # The trees end within the trunk, so they all give the shares of the same node on the path.
-            counts = np.array(crown["path"][int(min(depth, tip_depth))])
-            votes[no] = groves[crown["grove"]].n_trees * counts / max(counts.sum(), 1)
-    return pa.table(
-        {
-            ROW_ID: np.tile(rows[ROW_ID].to_numpy(), len(depths)),
-            "grove": np.full(len(depths) * rows.num_rows, crown["grove"], np.int32),
-            "depth_no": np.arange(len(depths), dtype=np.int32).repeat(rows.num_rows),
-            **dict(zip(VOTES, votes.reshape(-1, len(TIERS)).T)),
-        }
-    )
+from pyspark.sql import DataFrame
+
+from tiercraft.ml.binning import join_bytes
+from tiercraft.ml.forest.splits import Draws, Splits, best_splits
+from tiercraft.ml.forest.trees import TIP, Nodes, Rule, Trees, grow
+from tiercraft.ml.forest.trunks import resample, root_keys
+from tiercraft.session import share
+
+# A bundle is closed once its tips have this many draws.
+_BUNDLE_DRAWS = 80_000
+_BUNDLES_PER_TASK = 8
+
+
+@dataclass(frozen=True)
+class Bundles:
+    """For each node of some trunks its number as a tip, or -1; and the first tip of each bundle, then the last + 1."""
+
+    tip_of_node: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, trunks: Trees) -> "Bundles":
+        """Bundle the tips by their training rows."""
+        is_tip = trunks.feature == TIP
+        sizes = trunks.counts[is_tip].sum(axis=1, dtype=np.int64)
+        firsts = np.unique((sizes.cumsum() - sizes) // _BUNDLE_DRAWS, return_index=True)[1]
+        return cls(np.where(is_tip, is_tip.cumsum() - 1, -1), np.append(firsts, len(sizes)))
+
+    def locate(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bundle of each node, or -1 if it is no tip, and which of that bundle's roots it is."""
+        tips = self.tip_of_node[nodes]
+        bundles = np.searchsorted(self.firsts, tips, "right") - 1
+        return bundles, (tips - self.firsts[bundles]).astype(np.int32)
+
+    def sort(self, nodes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Of walks that ended in some nodes, those that reached each bundle, and at which of its roots."""
+        bundles, roots = self.locate(nodes)
+        order = np.argsort(bundles, kind="stable")
+        for walks in np.split(order, np.flatnonzero(np.diff(bundles[order], prepend=-1)))[1:]:
+            yield int(bundles[walks[0]]), walks, roots[walks]
+
+
+def grow_crowns(binned: DataFrame, trunks: Trees, tips: Nodes, rule: Rule, seed: int) -> DataFrame:
+    """One row per ``bundle`` with its crowns as ``trees``. A row is sent once for each tree that drew it."""
+    bundles, keys = Bundles.of(trunks), root_keys(trunks.tree_no, seed)
+    shared = share(binned.sparkSession, (trunks, tips, bundles))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        upper, _, bundled = shared.value
+        for draws in resample(batches, keys):
+            records = np.column_stack([draws.bins, draws.actual.astype(np.uint8)])
+            parcels = [
+                (bundle, roots.tobytes(), draws.weight[walks].tobytes(), records.take(draws.row[walks], 0).tobytes())
+                for bundle, walks, roots in bundled.sort(upper.walk(draws.node, draws.row, draws.bins))
+            ]
+            if parcels:
+                yield pa.record_batch(list(map(list, zip(*parcels))), ["bundle", "roots", "weights", "records"])
+
+    def grow_bundle(parcels: pa.Table) -> pa.Table:
+        _, all_tips, bundled = shared.value
+        bundle, records = parcels["bundle"][0].as_py(), join_bytes(parcels["records"]).reshape(-1, rule.n_features + 1)
+        node = join_bytes(parcels["roots"], np.int32).astype(np.intp)
+        draws = Draws(records, records[:, -1].copy(), node, np.arange(len(node)), join_bytes(parcels["weights"]))
+        crowns, _ = grow(all_tips.take(slice(*bundled.firsts[bundle : bundle + 2])), rule, TaskRows(draws))
+        return pa.table({"bundle": [bundle], "trees": [crowns.to_bytes()]})
+
+    # Bundles are small but slow: adaptive execution would merge their partitions, and hashing would pile some up.
+    n_bundles, cores = len(bundles.firsts) - 1, binned.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_bundles, cores), n_bundles // _BUNDLES_PER_TASK // cores * cores, 1)
+    parcels = binned.mapInArrow(send, "bundle long, roots binary, weights binary, records binary")
+    dealt = parcels.withColumn("task", parcels.bundle.cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task").applyInArrow(grow_bundle, "bundle long, trees binary")
+
+
+@dataclass
+class TaskRows:
+    """Rows that are all in this task, so that every node can be split."""
+
+    draws: Draws
+
+    def can_split(self, nodes: Nodes) -> bool:
+        return True
+
+    def best_splits(self, chosen: np.ndarray, candidates: np.ndarray, min_leaf: int) -> Splits:
+        return best_splits(*self.draws.within(chosen).histogram(candidates), candidates, min_leaf)
+
+    def descend(self, feature: np.ndarray, threshold: np.ndarray) -> None:
+        self.draws = self.draws.descend(feature, threshold)

@@ -1,79 +1,146 @@
 """A grown forest."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercraft.ml.base import with_probabilities
-from tiercraft.ml.binning import BinEdges
-from tiercraft.ml.forest.crowns import VOTES, grow_crowns, vote_in_crowns
-from tiercraft.ml.forest.trunks import Grove, at_roots, descend, grow_trunks
-from tiercraft.schema import ROW_ID
-from tiercraft.storage import materialize, read_json, write_json
+from tiercraft.ml.base import map_features, with_probabilities
+from tiercraft.ml.binning import Edges, binned_features, join_bytes, to_bins
+from tiercraft.ml.forest.crowns import Bundles
+from tiercraft.ml.forest.trees import Cut, Trees
+from tiercraft.operators.partials import add, reduce_partitions
+from tiercraft.schema import TIERS
+from tiercraft.session import share
+from tiercraft.storage import Scratch, materialize, read_json, write_json
+
+# The bundle number under which the trunks of a batch are stored.
+TRUNKS = -1
+# A forest up to this size is sent to the rows. A larger one has the rows sent to it, with the same result.
+BROADCAST_BYTES = 128 << 20
+_WALKS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The bin edges, the groves, a table of splits for each level of their trunks, and a table of crowns."""
-
-    edges: BinEdges
-    groves: list[Grove]
-    task_rows: int
-    levels: list[DataFrame]
-    crowns: DataFrame
+    """The bin edges and a stored table of ``trees``: per ``batch`` of trees, its trunks and each ``bundle``."""
 
-    @classmethod
-    def grow(cls, binned: DataFrame, edges: BinEdges, groves: list[Grove], task_rows: int) -> "ForestModel":
-        """Grow each grove on the stored rows of its ``set_no``, which hold ``row_id``, ``actual`` and ``bins``."""
-        levels, tips = grow_trunks(binned, groves, edges.n_features, task_rows)
-        crowns = grow_crowns(descend(at_roots(binned, groves), levels), tips, groves, task_rows)
-        return cls(edges, groves, task_rows, levels, materialize(crowns))
+    edges: Edges
+    n_trees: int
+    parts: DataFrame
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the mean of the trees' leaf shares and the likeliest tier."""
-        keyed = rows.withColumns({"_key": F.monotonically_increasing_id(), "set_no": F.lit(0)})
-        keyed = materialize(self.edges.transform(keyed))
-        votes = self.votes(keyed.selectExpr(f"_key AS {ROW_ID}", "set_no", "bins"), [math.inf])
-        totals = votes.groupBy(F.col(ROW_ID).alias("_key")).agg(F.array(*map(F.sum, VOTES)).alias("_votes"))
-        return with_probabilities(keyed.join(totals, "_key"), F.col("_votes")).drop("_key", "set_no", "bins", "_votes")
+        return with_probabilities(self.with_votes(rows, [Cut(self.n_trees, math.inf)]), F.col("_votes")).drop("_votes")
 
-    def votes(self, binned: DataFrame, depths: Sequence[float]) -> DataFrame:
-        """The ``VOTES`` for each row, each grove of its set and each of the ascending depths, by ``depth_no``."""
-        at_tips = descend(at_roots(binned, self.groves), self.levels)
-        return vote_in_crowns(at_tips, self.crowns, self.groves, depths, self.task_rows)
+    def with_votes(self, rows: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+        """Add the array ``_votes``: the summed leaf shares of each cut of the forest, tier by tier."""
+        if self.parts.agg(F.sum("n_bytes")).first()[0] <= BROADCAST_BYTES:
+            return self._vote_by_broadcast(rows, cuts)
+        keyed = materialize(rows.withColumn("_key", F.monotonically_increasing_id()))
+        names = [f"vote_{no}" for no in range(len(cuts) * len(TIERS))]
+        with Scratch() as scratch:
+            binned, totals = scratch.store(keyed.select("_key", binned_features(self.edges).alias("bins"))), []
+            for stored in self.parts.where(F.col("bundle") == TRUNKS).toLocalIterator():
+                crowns = self.parts.where((F.col("batch") == stored.batch) & (F.col("bundle") != TRUNKS))
+                votes = _vote_by_shuffle(binned, Trees.from_bytes(stored.trees), crowns, cuts, names)
+                summed = reduce(DataFrame.union, totals, votes).groupBy("_key").sum(*names).toDF("_key", *names)
+                earlier, totals = totals, [scratch.store(summed)]
+                scratch.release(*earlier)
+            votes = materialize(totals[0].select("_key", F.array(*names).alias("_votes")))
+        return keyed.join(votes, "_key").drop("_key")
 
     def feature_importances(self) -> list[float]:
         """Each feature's share of a tree's row-weighted Gini decrease, averaged over the trees that split."""
-        gains = [np.zeros((grove.n_trees, self.edges.n_features)) for grove in self.groves]
-        in_crowns = self.crowns.select("grove", F.posexplode("gains").alias("cell", "gain"))
-        for grove, cell, gain in in_crowns.groupBy("grove", "cell").sum("gain").collect():
-            gains[grove].flat[cell] += gain
-        for splits in self.levels:
-            for grove, feature, gain in splits.groupBy("grove", "feature").sum("gain").collect():
-                gains[grove][:, feature] += gain
-        splitting = [tree / tree.sum() for tree in np.vstack(gains) if tree.any()]
-        return np.mean(splitting or [np.zeros(self.edges.n_features)], axis=0).tolist()
+        shape = self.n_trees, len(self.edges)
+
+        def sum_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (Trees.from_bytes(stored.as_py()).gains(*shape) for batch in batches for stored in batch["trees"])
+
+        splitting = [tree / tree.sum() for tree in reduce_partitions(self.parts, sum_gains, add) if tree.any()]
+        return np.mean(splitting or [np.zeros(len(self.edges))], axis=0).tolist()
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the forest's tables and settings in a folder."""
-        self.crowns.write.mode("overwrite").parquet(f"{path}/crowns")
-        for no, splits in enumerate(self.levels):
-            splits.write.mode("overwrite").parquet(f"{path}/level_{no}")
-        settings = {"edges": self.edges.by_set, "groves": self.groves, "task_rows": self.task_rows}
-        write_json(spark, f"{path}/forest.json", settings | {"n_levels": len(self.levels)})
+        """Store the forest's table and settings in a folder."""
+        self.parts.write.mode("overwrite").parquet(f"{path}/parts")
+        write_json(spark, f"{path}/forest.json", {"edges": self.edges, "n_trees": self.n_trees})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ForestModel":
         """Read a model stored by ``save``."""
-        stored = read_json(spark, f"{path}/forest.json")
-        return cls(
-            BinEdges(stored["edges"]),
-            [Grove(*grove) for grove in stored["groves"]],
-            stored["task_rows"],
-            [spark.read.parquet(f"{path}/level_{no}") for no in range(stored["n_levels"])],
-            spark.read.parquet(f"{path}/crowns"),
-        )
+        return cls(**read_json(spark, f"{path}/forest.json"), parts=spark.read.parquet(f"{path}/parts"))
+
+    def _vote_by_broadcast(self, rows: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+        stored = {(row["batch"], row["bundle"]): row["trees"] for row in self.parts.toArrow().to_pylist()}
+        shared = share(rows.sparkSession, {key: Trees.from_bytes(each) for key, each in stored.items()})
+        edges, n_trees = self.edges, self.n_trees
+
+        def vote(bins: np.ndarray) -> np.ndarray:
+            parts, votes = shared.value, 0
+            for batch, trunks in ((batch, trees) for (batch, bundle), trees in parts.items() if bundle == TRUNKS):
+                in_trunks, row, ends = _vote_in_trunks(trunks, bins, cuts)
+                arrivals = Bundles.of(trunks).sort(ends)
+                in_crowns = (parts[batch, no].vote(roots, row[walks], bins, cuts)[0] for no, walks, roots in arrivals)
+                votes = votes + sum(in_crowns, in_trunks)
+            return votes
+
+        def vote_in_portions(features: np.ndarray) -> np.ndarray:
+            return np.concatenate([vote(to_bins(edges, features[rows])) for rows in _portions(len(features), n_trees)])
+
+        return rows.withColumn("_votes", map_features(vote_in_portions))
+
+
+def _portions(n_rows: int, n_trees: int) -> Iterator[slice]:
+    step = max(_WALKS_AT_ONCE // n_trees, 1)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def _vote_in_trunks(trunks: Trees, bins: np.ndarray, cuts: Sequence[Cut]) -> tuple[np.ndarray, ...]:
+    """Walk every row down every trunk. Gives the votes, and the row and last node of each walk."""
+    root, row = np.indices((len(trunks.tree_no), len(bins))).reshape(2, -1)
+    votes, ends = trunks.vote(root, row, bins, cuts)
+    return votes, row, ends
+
+
+def _vote_by_shuffle(
+    binned: DataFrame, trunks: Trees, crowns: DataFrame, cuts: Sequence[Cut], names: list[str]
+) -> DataFrame:
+    """Partial votes of one batch of trees. A bundle is copied as often as the rows that crowd into it require."""
+    shared, n_trees = share(binned.sparkSession, (trunks, Bundles.of(trunks))), len(trunks.tree_no)
+    schema = ", ".join(["_key long", *(f"{name} double" for name in names)])
+
+    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for rows in (batch[portion] for portion in _portions(len(batch), n_trees)):
+                bins = join_bytes(pa.chunked_array([rows["bins"]])).reshape(len(rows), -1)
+                yield rows, *_vote_in_trunks(shared.value[0], bins, cuts)
+
+    def in_trunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch([rows["_key"], *votes.T], ["_key", *names]) for rows, votes, _, _ in walked(batches))
+
+    def at_tips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, row, ends in walked(batches):
+            bundle, root = shared.value[1].locate(ends)
+            placed = rows.take(row).append_column("bundle", pa.array(bundle)).append_column("root", pa.array(root))
+            yield placed.filter(bundle >= 0)
+
+    def in_crowns(rows: pa.Table, stored: pa.Table) -> pa.Table:
+        trees, bins = Trees.from_bytes(stored["trees"][0].as_py()), join_bytes(rows["bins"]).reshape(len(rows), -1)
+        votes, _ = trees.vote(rows["root"].to_numpy(), np.arange(len(rows)), bins, cuts)
+        return pa.table([rows["_key"], *votes.T], ["_key", *names])
+
+    arrivals = binned.mapInArrow(at_tips, "_key long, bins binary, bundle long, root int")
+    copies = arrivals.groupBy("bundle").agg(F.ceil(F.count("*") / _WALKS_AT_ONCE).alias("copies")).toArrow()
+
+    def with_copies(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(binned.sparkSession.createDataFrame(copies)), "bundle")
+
+    asking = with_copies(arrivals).withColumn("copy", F.pmod(F.xxhash64("_key"), "copies"))
+    offered = with_copies(crowns).withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
+    paired = asking.groupBy("bundle", "copy").cogroup(offered.groupBy("bundle", "copy"))
+    return paired.applyInArrow(in_crowns, schema).union(binned.mapInArrow(in_trunks, schema))

@@ -1,142 +1,147 @@
-"""Growing and applying decision trees on the bounded set of binned rows that one task holds.
-
-All trees of a batch advance one level at a time, so NumPy does the work of many nodes in each call.
-"""
+"""Growing and applying decision trees. Many trees advance one level at a time, so each step serves many nodes."""
 
+import io
 from collections.abc import Sequence
-from typing import NamedTuple
+from itertools import count
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from tiercraft.ml.binning import N_BINS
+from tiercraft.functions.hashing import hash_of
+from tiercraft.ml.forest.splits import LEAF, Splits, purity
 from tiercraft.schema import TIERS
 
-_N_TIERS = len(TIERS)
-_LEAF = -1
-_STORED_TYPES = {"feature": "<i2", "threshold": "u1", "counts": "<u4"}
+# Stands for the feature of a node that is grown further elsewhere.
+TIP = -2
+# Leaf shares are whole multiples of this, so that their sum is exact in any order.
+_SHARE_UNIT = 2.0**-36
 
 
-class Trees(NamedTuple):
-    """The nodes of ``n_trees`` trees, level by level: roots first, then two children for each split in turn."""
+class Rule(NamedTuple):
+    """How nodes are split."""
+
+    n_features: int
+    n_candidates: int
+    min_leaf: int
+    max_depth: float
+
+
+class Cut(NamedTuple):
+    """A smaller forest within a forest: its first trees, down to a depth."""
 
     n_trees: int
+    depth: float
+
+
+class Nodes(NamedTuple):
+    """Nodes yet to be grown. ``key`` hashes the seed, the tree and the path; ``counts`` has a column per tier."""
+
+    tree_no: np.ndarray
+    depth: np.ndarray
+    key: np.ndarray
+    counts: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> "Nodes":
+        """Some of the nodes."""
+        return Nodes(*(values[chosen] for values in self))
+
+    def children(self, left: np.ndarray) -> "Nodes":
+        """Both children of each node, given the rows per tier that go left."""
+        counts = np.stack([left, self.counts - left], axis=1).reshape(-1, len(TIERS))
+        keys = hash_of(self.key[:, None], np.array([-2, -3])).ravel()
+        return Nodes(self.tree_no.repeat(2), self.depth.repeat(2) + 1, keys, counts)
+
+    def feature_orders(self, n_features: int) -> np.ndarray:
+        """The order in which each node tries the features."""
+        return hash_of(self.key[:, None], np.arange(n_features)).argsort(axis=1)
+
+
+class Rows(Protocol):
+    """The training rows in the nodes of the current level, whether in one task or all over the cluster."""
+
+    def can_split(self, nodes: Nodes) -> np.ndarray | bool: ...
+
+    def best_splits(self, chosen: np.ndarray, candidates: np.ndarray, min_leaf: int) -> Splits: ...
+
+    def descend(self, feature: np.ndarray, threshold: np.ndarray) -> None: ...
+
+
+class Trees(NamedTuple):
+    """The tree and depth of each root, then all nodes by level: the roots, then two children for each split."""
+
+    tree_no: np.ndarray
+    depth: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     counts: np.ndarray
 
-    def to_record(self) -> dict:
-        """The trees as one value of a table, with each array as bytes."""
-        arrays = {name: getattr(self, name).astype(kind).tobytes() for name, kind in _STORED_TYPES.items()}
-        return {"n_trees": self.n_trees, **arrays}
+    def to_bytes(self) -> bytes:
+        """The trees as one value of a table."""
+        np.savez(buffer := io.BytesIO(), **self._asdict())
+        return buffer.getvalue()
 
     @classmethod
-    def from_record(cls, record: dict) -> "Trees":
-        """Inverse of ``to_record``."""
-        feature, threshold, counts = (np.frombuffer(record[name], kind) for name, kind in _STORED_TYPES.items())
-        return cls(record["n_trees"], feature, threshold, counts.reshape(-1, _N_TIERS))
-
-
-class _Draws(NamedTuple):
-    """Bootstrap draws: the node each is in, where its row starts in the flat bins, its tier and multiplicity."""
-
-    node: np.ndarray
-    start: np.ndarray
-    actual: np.ndarray
-    weight: np.ndarray
-
-    def within(self, chosen: np.ndarray) -> "_Draws":
-        """The draws in the chosen nodes, with those nodes numbered anew."""
-        kept = np.flatnonzero(chosen[self.node])
-        return _Draws((chosen.cumsum() - 1)[self.node[kept]], self.start[kept], self.actual[kept], self.weight[kept])
-
-
-def grow_trees(
-    bins: np.ndarray,
-    actual: np.ndarray,
-    n_trees: int,
-    n_candidates: int,
-    min_leaf: int,
-    max_depth: float,
-    rng: np.random.Generator,
-) -> tuple[Trees, np.ndarray]:
-    """Grow each tree on its own bootstrap resample; also give its Gini decrease per feature."""
-    (n_rows, n_features), flat = bins.shape, bins.ravel()
-    multiplicity = np.stack([np.bincount(rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
-    tree, row = np.nonzero(multiplicity)
-    draws = _Draws(tree, row * n_features, actual[row].astype(np.intp), multiplicity[tree, row].astype(float))
-    owner, levels, gains = np.arange(n_trees), [], np.zeros((n_trees, n_features))
-
-    while len(owner):
-        counts = np.bincount(draws.actual * len(owner) + draws.node, draws.weight, _N_TIERS * len(owner))
-        counts = counts.reshape(_N_TIERS, -1)
-        feature, threshold = np.full(len(owner), _LEAF, np.int16), np.zeros(len(owner), np.uint8)
-        pending = ((counts > 0).sum(axis=0) > 1) & (counts.sum(axis=0) >= 2 * min_leaf) & (len(levels) < max_depth)
-        order = rng.permuted(np.tile(np.arange(n_features), (pending.sum(), 1)), axis=1)
-        # A node that none of its candidates can split tries the remaining features before it becomes a leaf.
-        for tried in (slice(n_candidates), slice(n_candidates, None)):
-            if order[:, tried].size:
-                nodes = np.flatnonzero(pending)
-                best, cut, gain = _best_splits(flat, draws.within(pending), counts[:, nodes], order[:, tried], min_leaf)
-                found = np.isfinite(gain)
-                feature[nodes[found]], threshold[nodes[found]], pending[nodes[found]] = best[found], cut[found], False
-                np.add.at(gains, (owner[nodes[found]], best[found]), gain[found].clip(0))
-                order = order[~found]
-        levels.append((feature, threshold, counts.T.astype(np.uint32)))
-
-        splits = feature != _LEAF
-        draws, owner = draws.within(splits), owner[splits].repeat(2)
-        goes_right = flat[draws.start + feature[splits][draws.node]] > threshold[splits][draws.node]
-        draws = draws._replace(node=2 * draws.node + goes_right)
-    return Trees(n_trees, *map(np.concatenate, zip(*levels))), gains
-
-
-def _best_splits(
-    flat: np.ndarray, draws: _Draws, counts: np.ndarray, candidates: np.ndarray, min_leaf: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the best feature among its candidates, the threshold and the gain: -inf if none is allowed."""
-    n_nodes, n_tried = candidates.shape
-    # A lane is one candidate of one node, and a cell is one bin of a lane. Only occupied cells are kept.
-    lane = draws.node * n_tried + np.arange(n_tried)[:, None]
-    cell = lane * N_BINS + flat[draws.start + candidates.ravel()[lane]]
-    occupied, place = np.zeros(candidates.size * N_BINS, bool), np.empty(candidates.size * N_BINS, np.int32)
-    occupied[cell] = True
-    cells = np.flatnonzero(occupied)
-    place[cells] = np.arange(len(cells))
-    slots = (place[cell] + draws.actual * len(cells)).ravel()
-    histogram = np.bincount(slots, np.tile(draws.weight, n_tried), _N_TIERS * len(cells)).reshape(_N_TIERS, -1)
-
-    lanes, lane_totals = cells // N_BINS, counts.repeat(n_tried, axis=1)
-    right = lane_totals.cumsum(axis=1).take(lanes, axis=1) - histogram.cumsum(axis=1)
-    left = lane_totals.take(lanes, axis=1) - right
-    (left_purity, left_size), (right_purity, right_size) = _purity(left), _purity(right)
-    score = np.where(np.minimum(left_size, right_size) >= min_leaf, left_purity + right_purity, -np.inf)
-
-    starts = np.searchsorted(lanes, np.arange(n_nodes) * n_tried)
-    top = np.maximum.reduceat(score, starts)
-    peaks = np.flatnonzero(score == top.repeat(np.diff(starts, append=len(cells))))
-    best = peaks[np.searchsorted(peaks, starts)]
-    midway = (cells[best] + cells.take(best + 1, mode="clip")) // 2 % N_BINS
-    return candidates.ravel()[lanes[best]], midway, top - _purity(counts)[0]
-
-
-def _purity(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows times one minus their Gini impurity, and the rows."""
-    size = counts.sum(axis=0)
-    return np.einsum("tn,tn->n", counts, counts) / np.maximum(size, 1), size
-
-
-def vote(trees: Trees, bins: np.ndarray, depths: Sequence[float]) -> np.ndarray:
-    """``votes[depth, row, tier]``: leaf shares summed over the trees, each cut off at the ascending depths."""
-    (n_rows, n_features), flat = bins.shape, bins.ravel()
-    shares = trees.counts / trees.counts.sum(axis=1, keepdims=True)
-    left_child = trees.n_trees + 2 * ((trees.feature != _LEAF).cumsum() - 1)
-    node, start = np.arange(trees.n_trees).repeat(n_rows), np.tile(np.arange(n_rows) * n_features, trees.n_trees)
-    moving, reached, votes = np.arange(len(node)), 0, []
-    for depth in depths:
-        while reached < depth and len(moving):
-            moving = moving[trees.feature[node[moving]] != _LEAF]
+    def from_bytes(cls, stored: bytes) -> "Trees":
+        """Inverse of ``to_bytes``."""
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def walk(self, node: np.ndarray, row: np.ndarray, bins: np.ndarray, steps: np.ndarray | None = None) -> np.ndarray:
+        """Where rows arrive from some nodes, going down to a leaf or tip but no more than their ``steps``."""
+        first_child = len(self.depth) + 2 * ((self.feature >= 0).cumsum() - 1)
+        node, start, steps = node.astype(np.intp), row * bins.shape[1], np.inf if steps is None else steps
+        moving, steps = np.arange(len(node)), np.broadcast_to(steps, len(node))
+        for taken in count():
+            moving = moving[(self.feature[node[moving]] >= 0) & (steps[moving] > taken)]
+            if not len(moving):
+                return node
             at = node[moving]
-            node[moving] = left_child[at] + (flat[start[moving] + trees.feature[at]] > trees.threshold[at])
-            reached += 1
-        votes.append(shares.take(node, axis=0).reshape(trees.n_trees, n_rows, -1).sum(axis=0))
-    return np.stack(votes)
+            node[moving] = first_child[at] + (bins.take(start[moving] + self.feature[at]) > self.threshold[at])
+
+    def vote(self, root: np.ndarray, row: np.ndarray, bins: np.ndarray, cuts: Sequence[Cut]) -> tuple[np.ndarray, ...]:
+        """Walk rows down from roots. Gives each row's summed leaf shares by cut and tier, and each walk's last node."""
+        node, depth, votes = root, self.depth[root], np.zeros((len(bins), len(cuts), len(TIERS)))
+        for limit in sorted({cut.depth for cut in cuts}):
+            node, depth = self.walk(node, row, bins, limit - depth), np.maximum(depth, limit)
+            ended = np.flatnonzero((self.feature[node] != TIP) & (depth <= limit))
+            counts = self.counts[node[ended]].T
+            shares = np.rint(counts / np.maximum(counts.sum(axis=0), 1) / _SHARE_UNIT) * _SHARE_UNIT
+            for no in (no for no, cut in enumerate(cuts) if cut.depth == limit):
+                counted = shares * (self.tree_no[root[ended]] < cuts[no].n_trees)
+                votes[:, no] = np.column_stack([np.bincount(row[ended], tier, len(bins)) for tier in counted])
+        return votes.reshape(len(bins), -1), node
+
+    def gains(self, n_trees: int, n_features: int) -> np.ndarray:
+        """The row-weighted Gini decrease by tree and feature."""
+        splitting, owners, done = self.feature >= 0, [self.tree_no], 0
+        while len(level := owners[-1]):
+            owners.append(level[splitting[done : done + len(level)]].repeat(2))
+            done += len(level)
+        pure = purity(self.counts.T.astype(float))
+        gains = (pure[len(self.depth) :].reshape(-1, 2).sum(axis=1) - pure[splitting]).clip(0)
+        cells = np.concatenate(owners)[splitting] * n_features + self.feature[splitting]
+        return np.bincount(cells, gains, n_trees * n_features).reshape(n_trees, n_features)
+
+
+def grow(roots: Nodes, rule: Rule, rows: Rows) -> tuple[Trees, Nodes]:
+    """Grow trees as far as the rows can be split where they are. Also gives the tips that are left, in node order."""
+    nodes, levels, tips = roots, [], []
+    while len(nodes.key):
+        is_mixed, size = (nodes.counts > 0).sum(axis=1) > 1, nodes.counts.sum(axis=1)
+        unfinished = is_mixed & (size >= 2 * rule.min_leaf) & (nodes.depth < rule.max_depth)
+        pending = unfinished & rows.can_split(nodes)
+        feature = np.where(unfinished & ~pending, TIP, LEAF).astype(np.int16)
+        threshold, left = np.zeros(len(feature), np.uint8), np.zeros_like(nodes.counts)
+        # A node that none of its candidates can split tries the remaining features before it becomes a leaf.
+        for tried in (slice(rule.n_candidates), slice(rule.n_candidates, None)):
+            candidates = nodes.take(pending).feature_orders(rule.n_features)[:, tried]
+            if candidates.size:
+                found = rows.best_splits(pending, candidates, rule.min_leaf)
+                feature[pending], threshold[pending], left[pending] = found
+                pending = pending & (feature == LEAF)
+        levels.append((feature, threshold, nodes.counts))
+        tips.append(nodes.take(feature == TIP))
+        rows.descend(feature, threshold)
+        nodes = nodes.take(feature >= 0).children(left[feature >= 0])
+    feature, threshold, counts = map(np.concatenate, zip(*levels))
+    trees = Trees(roots.tree_no, roots.depth, feature, threshold, counts.astype(np.min_scalar_type(int(counts.max()))))
+    return trees, Nodes(*map(np.concatenate, zip(*tips)))

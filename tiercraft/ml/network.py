@@ -12,12 +12,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercraft.ml.base import feature_count, map_features, with_probabilities
 from tiercraft.ml.layers import Layers, adam_step
-from tiercraft.ml.shards import VALIDATION_FOLD, Block, Shards, sharded, with_validation
+from tiercraft.ml.shards import VALIDATION_FOLD, Block, Sharding, Shards, sharded, with_validation
 from tiercraft.operators.partials import add
 from tiercraft.operators.sampling import stratified_split
 from tiercraft.schema import SEED, TIERS
@@ -78,6 +77,7 @@ class NeuralNetwork:
 
     The learning rate halves after ``plateau_epochs`` without a clearly lower validation loss. Training stops
     after ``patience`` epochs without a new best, going by ``stop_on``: validation ``loss`` or ``accuracy``.
+    ``sharding`` sets how many copies train side by side, and is as much part of the model as the seed is.
     """
 
     hidden: tuple[int, ...] = (128, 64)
@@ -90,6 +90,7 @@ class NeuralNetwork:
     plateau_epochs: int | None = 8
     patience: int = 15
     stop_on: str = "loss"
+    sharding: Sharding = Sharding(usual=4, fewest_rows=1)
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -102,7 +103,7 @@ class NeuralNetwork:
             parts = stratified_split(examples, {"part": {"fit": 90, "held_out": 10}}, "actual", self.seed)
             examples, validation = parts.where("part = 'fit'"), parts.where("part = 'held_out'")
         layers = Layers((feature_count(examples), *self.hidden, len(TIERS)), self.batch_norm, self.dropout)
-        with sharded(with_validation(examples, validation)) as shards:
+        with sharded(with_validation(examples, validation), self.sharding) as shards:
             return self._train(shards, layers)
 
     def _train(self, shards: Shards, layers: Layers) -> NetworkModel:
@@ -187,10 +188,10 @@ class _Trainer(NamedTuple):
 
     def train_shard(self, start: dict, epoch_no: int, learning_rate: float, blocks: Iterator[Block]) -> Iterator:
         """Yield the shard's new state times its train rows, and the tallies of training and of validation."""
-        rng = np.random.default_rng([self.seed, epoch_no, TaskContext.get().partitionId()])
         state = {name: values.astype(np.float32) for name, values in start.items()}
         train = validation = {"loss": 0.0, "weight": 0.0, "right": 0, "rows": 0}
-        for block in blocks:
+        for block_no, block in enumerate(blocks):
+            rng = np.random.default_rng([self.seed, epoch_no, block.shard_no, block_no])
             held = block.fold_no == VALIDATION_FOLD
             log_p = self.layers.log_probabilities(start, block.features[held])
             validation = add(validation, self._tally(log_p, block.actual[held]))

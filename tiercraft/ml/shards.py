@@ -1,86 +1,109 @@
-"""Training rows spread over the cluster for algorithms that pass over them many times."""
+"""Training rows spread over the cluster for algorithms that pass over them many times.
+
+This is the one place that uses an RDD: a booster makes well over a thousand passes, and planning a query for each
+would take longer than the passes themselves.
+"""
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercraft.functions.numeric import uniform
-from tiercraft.operators.partials import add, reduce_partitions, to_matrix
+from tiercraft.operators.partials import FAN_IN, add, to_matrix
 from tiercraft.schema import ROW_ID, TIERS
-from tiercraft.storage import checkpoint
 
-# A shard is one task's share of a pass.
-MOST_SHARD_ROWS = 500_000
 # For algorithms that stop early, the rows of this fold validate and all others train.
 VALIDATION_FOLD = 0
+_BLOCK_ROWS = 10_000
+
+
+class Sharding(NamedTuple):
+    """How many shards some rows are dealt into. It never depends on the cluster, so neither does a fitted model.
+
+    There are ``usual`` shards; more if they would exceed ``most_rows``, and down to two if they would not reach
+    ``fewest_rows``, for which a task costs more to start than to run.
+    """
+
+    usual: int = 8
+    fewest_rows: int = 1_000
+    most_rows: int = 500_000
+
+    def deal(self, examples: DataFrame, n_rows: int) -> DataFrame:
+        """One partition per shard. A row's shard, and its random place there, follow from ``row_id``."""
+        if not n_rows:
+            raise ValueError("Cannot train without examples")
+        n_shards = max(2, min(self.usual, n_rows // self.fewest_rows), math.ceil(n_rows / self.most_rows))
+        return examples.repartition(n_shards, ROW_ID).sortWithinPartitions(uniform("shard order"))
 
 
 class Block(NamedTuple):
-    """One Arrow batch of a shard, as arrays. ``scores`` is for an algorithm's own running state per row."""
+    """Consecutive rows of a shard, as arrays. ``scores`` is for an algorithm's own running state per row."""
 
+    shard_no: int
     features: np.ndarray
+    row_id: np.ndarray
     actual: np.ndarray
     fold_no: np.ndarray
     scores: np.ndarray | None = None
 
 
 class Shards:
-    """Cached blocks of examples. A lost executor's blocks are read again from their checkpoint."""
+    """Cached blocks of examples. Those of a lost executor are dealt and computed again, exactly as they were."""
 
-    def __init__(self, blocks: DataFrame):
-        self._blocks = checkpoint(blocks)
-        self._n_shards = self._blocks.rdd.getNumPartitions()
-        self._blocks.persist()
+    def __init__(self, blocks: RDD):
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_shards = blocks.getNumPartitions()
 
     def sum(self, summarise: Callable[[Iterator[Block]], Iterator]):
-        """One pass: add up the arrays, or nests of arrays, that ``summarise`` yields for each shard."""
-        return reduce_partitions(self._blocks, lambda batches: summarise(_unpack(batches)), add, self._n_shards)
+        """One pass: add up the nests of arrays that ``summarise`` yields, in a tree and in the order of the shards."""
+
+        def sum_shard(shard_no: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+            summaries = summarise(map(Block._make, blocks))
+            return ((shard_no, reduce(add, summaries, first)) for first in summaries)
+
+        sums, width = self._blocks.mapPartitionsWithIndex(sum_shard), self._n_shards
+        while width > FAN_IN:
+            width = math.ceil(width / FAN_IN)
+            sums = sums.groupBy(lambda numbered: numbered[0] // FAN_IN, width, int).mapValues(_add_in_order)
+        return _add_in_order(sums.collect())
 
     def tier_counts(self) -> np.ndarray:
         """Rows per tier, leaving out those that validate."""
         return self.sum(lambda blocks: map(_count_tiers, blocks))
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block by a changed one."""
-        changed = self._blocks.mapInArrow(lambda batches: map(_pack, map(change, _unpack(batches))), "block binary")
-        changed = checkpoint(changed)
-        self.release()
-        self._blocks = changed.persist()
+    def changed(self, change: Callable[[Block], Block]) -> "Shards":
+        """New shards of changed blocks, which their first pass computes from these."""
+        return Shards(self._blocks.map(lambda block: tuple(change(Block._make(block)))))
 
     def release(self) -> None:
         """Free the cache."""
         self._blocks.unpersist()
 
 
-def deal(examples: DataFrame, fewest_rows: int) -> DataFrame:
-    """Deal rows into even shards of bounded size, in a random order that depends only on ``row_id``.
-
-    Cores stay idle rather than get fewer than ``fewest_rows``, for which a task costs more to start than to run.
-    """
-    n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    if not n_rows:
-        raise ValueError("Cannot train without examples")
-    n_shards = max(2, min(cores, n_rows // fewest_rows), math.ceil(n_rows / MOST_SHARD_ROWS))
-    return examples.repartition(n_shards, ROW_ID).sortWithinPartitions(uniform("shard order"))
-
-
 @contextmanager
-def sharded(examples: DataFrame, fewest_rows: int = 1_000) -> Iterator[Shards]:
+def sharded(examples: DataFrame, sharding: Sharding = Sharding()) -> Iterator[Shards]:
     """Hold examples that have a ``fold_no`` as ``Shards`` for the length of a fit."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _pack(Block(to_matrix(batch["features"]), batch["actual"].to_numpy(), batch["fold_no"].to_numpy()))
-
-    rows = deal(examples.select(ROW_ID, "features", "actual", "fold_no"), fewest_rows)
-    shards = Shards(rows.mapInArrow(pack, "block binary"))
+        batches = list(batches)
+        shard = pa.concat_batches(batches) if batches else []
+        for start in range(0, len(shard), _BLOCK_ROWS):
+            features, *others = shard[start : start + _BLOCK_ROWS].columns
+            block = Block(TaskContext.get().partitionId(), to_matrix(features), *(each.to_numpy() for each in others))
+            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+
+    rows = sharding.deal(examples.select("features", ROW_ID, "actual", "fold_no"), examples.count())
+    shards = Shards(rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
     try:
         yield shards
     finally:
@@ -97,9 +120,5 @@ def _count_tiers(block: Block) -> np.ndarray:
     return np.bincount(block.actual[block.fold_no != VALIDATION_FOLD], minlength=len(TIERS))
 
 
-def _pack(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pickle.dumps(tuple(block))]})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (Block(*pickle.loads(cell.as_buffer())) for batch in batches for cell in batch["block"])
+def _add_in_order(numbered: Iterable[tuple]):
+    return reduce(add, (summary for _, summary in sorted(numbered, key=itemgetter(0))))

@@ -32,7 +32,6 @@ _SMOOTHING = 0.5
 # The intercept is the weight of a constant feature this large, which leaves it all but unpenalised.
 _INTERCEPT_SCALE = 100.0
 _TOLERANCE = 1e-4
-_MOST_PASSES = 100
 
 
 class Machine(NamedTuple):
@@ -84,12 +83,14 @@ class KernelSvm:
     """Kernel ``exp(-gamma * squared distance)`` with penalty ``c`` on margin violations.
 
     ``gamma`` may be a number, ``auto`` for one over the number of features, or ``scale`` for that divided by
-    the variance of all the values fitted on.
+    the variance of all the values fitted on. A fit that has not converged after ``max_passes`` passes over the rows
+    ends with a ``ConvergenceWarning``.
     """
 
     c: float = 10.0
     gamma: float | str = "scale"
     n_landmarks: int = 256
+    max_passes: int = 1000
     seed: int = SEED
 
     def fit(self, examples: DataFrame) -> SvmModel:
@@ -222,7 +223,7 @@ def _solve(
         weights = point * stretch
         return (weights**2).sum(axis=1) / 2 + c * loss, (weights + c[:, None] * slope) * stretch
 
-    return coefficients(minimise(evaluate, stretch.shape, _TOLERANCE, _MOST_PASSES))
+    return coefficients(minimise(evaluate, stretch.shape, _TOLERANCE, max(setting.max_passes for setting in settings)))
 
 
 def _hinge(block: Block, held_out: int, machine: Machine) -> tuple[np.ndarray, np.ndarray]:

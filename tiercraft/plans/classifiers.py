@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercraft.ml.base import Model
+from tiercraft.ml.binning import learn_edges
 from tiercraft.ml.boosting import GradientBoosting
 from tiercraft.ml.calibration import CalibratedSvm
 from tiercraft.ml.classifier import TierClassifier
@@ -141,17 +142,19 @@ def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _fit_all(data: Dataset) -> dict[str, Model]:
-    """The five single models and the ensemble, fitted side by side."""
-    train, validation = data.split("train"), data.split("validation")
+    """The five single models and the ensemble, fitted side by side on rows that are scaled and binned once."""
+    examples = materialize(data.rows.where("split_name != 'test'").select(ROW_ID, "actual", "split_name", "features"))
+    train, validation = (examples.where(F.col("split_name") == name) for name in ("train", "validation"))
+    edges = learn_edges(train)
     models = run_together(
         train.sparkSession,
         {
             "logistic": lambda: Logistic().fit(train),
             "svm": lambda: KernelSvm().fit(train),
-            "forest": lambda: RandomForest().fit(train),
+            "forest": lambda: RandomForest().fit(train, edges),
             "mlp": lambda: PLAIN_NETWORK.fit(train),
-            "gbm": lambda: GradientBoosting().fit(train, validation),
-            "voting_gbm": lambda: ENSEMBLE_BOOSTING.fit(train, validation),
+            "gbm": lambda: GradientBoosting().fit(train, validation, edges),
+            "voting_gbm": lambda: ENSEMBLE_BOOSTING.fit(train, edges=edges),
             "voting_svm": lambda: CalibratedSvm().fit(train),
         },
     )

@@ -1,10 +1,11 @@
-"""Session set-up and two small helpers for working with one."""
+"""Session set-up and small helpers for working with one."""
 
+import pickle
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +41,21 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+class _ByValue:
+    """Unpickles as the wrapped value, with the code of its classes included."""
+
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast objects of this package to workers that may have no copy of it."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def run_together(spark: SparkSession, actions: Mapping[object, Callable[[], object]]) -> dict:
     """Submit independent Spark actions at once, so that one's idle cores serve another. Keys are kept."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

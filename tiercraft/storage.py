@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "tiercraft.scratch.folder"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,6 +30,13 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def file_stamp(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """The name, size and time of last change of a file, given as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _locate(spark, unquote(uri))
+    status = file_system.getFileStatus(location)
+    return uri, status.getLen(), status.getModificationTime()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -73,8 +81,6 @@ def shared_root(spark: SparkSession) -> str:
         root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
         if root.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -83,12 +89,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tiercraft/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint, which keeps each partition and its order as they are."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Scratch:
     """Intermediate Parquet tables of one job, in the shared folder.
 
@@ -107,12 +107,9 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and continue from the stored copy."""
-        spark = rows.sparkSession
-        path = new_folder(spark, "scratch")
-        rows.write.parquet(path)
-        file_system, location = _locate(spark, path)
-        file_system.deleteOnExit(location)
-        table = spark.read.schema(rows.schema).parquet(path)
+        path = new_folder(rows.sparkSession, "scratch")
+        _remove_at_exit(rows.sparkSession, path)
+        table = _write_and_reopen(rows, path)
         self._tables.append((table, path))
         return table
 
@@ -121,15 +118,49 @@ class Scratch:
         unwanted = {id(table) for table in tables}
         for table, path in self._tables:
             if id(table) in unwanted:
-                file_system, location = _locate(table.sparkSession, path)
-                file_system.delete(location, True)
-                file_system.cancelDeleteOnExit(location)
+                remove_own(table.sparkSession, path)
         self._tables = [(table, path) for table, path in self._tables if id(table) not in unwanted]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """On leaving, remove all that was materialised within, also by threads started there. Gives the scope's folder.
+
+    Run a job and write or collect its result inside one scope, and it leaves no scratch table behind.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    _remove_at_exit(spark, folder)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield folder
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        remove_own(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table that lasts until the application ends."""
-    return Scratch().store(rows)
+    """Compute rows once into a table that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    scope = rows.sparkSession.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return _write_and_reopen(rows, f"{scope}/{uuid.uuid4().hex}") if scope else Scratch().store(rows)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
+def _remove_at_exit(spark: SparkSession, unused_path: str) -> None:
+    file_system, location = _locate(spark, unused_path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
