@@ -14,6 +14,7 @@ from tiercraft.plans.neural import score_external_users
 from tiercraft.sources import keyed_table
 from tiercraft.sources.csv_files import read_csv
 from tiercraft.streaming import jobs
+from tiercraft.streaming.quality import LabelStore
 
 
 class Feed:
@@ -57,6 +58,14 @@ def test_aggregates_survive_a_crash(spark, awkward_dir, tmp_path, job, table, co
     assert_same_rows(feed.run(spark, job, 3), run_sql(awkward_dir, plain_sql(job.__name__)))
 
 
+def test_a_batch_reads_only_the_labels_near_its_rows(spark, tmp_path):
+    store = LabelStore(spark.range(0, 500_000, 100).selectExpr("id AS row_id", "1 AS actual"), f"{tmp_path}/labels")
+    found = store.for_rows(spark.range(70_000, 70_250).toDF("row_id"))
+    for elsewhere in (file for file in tmp_path.rglob("*.parquet") if file.parent.name != "folder=1"):
+        elsewhere.write_text("made unreadable for the test")
+    assert sorted(row.row_id for row in found.collect()) == [70_000, 70_100, 70_200]
+
+
 def test_late_uploads_never_undo_newer_ones(spark, medium_dir, tmp_path):
     feed = Feed(medium_dir, "profile_files", tmp_path)
     feed.run(spark, jobs.stream_profile_files, 0, 1)

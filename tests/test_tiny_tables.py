@@ -9,7 +9,7 @@ from tiercraft.plain_sql import plain_sql
 JOBS = find_jobs()
 TRAINING_MODULES = ("classifiers", "selection", "neural", "stages")
 TRAINING_JOBS = {name for name, job in JOBS.items() if job.__module__.endswith(TRAINING_MODULES)}
-TRAINING_JOBS |= {"score_accounts", "stream_external_scoring"}
+TRAINING_JOBS |= {"retrain_on_accounts", "score_accounts", "stream_external_scoring"}
 FIXED_SIZES = {
     "activity_tier_summary": 3,
     "approx_distinct_counts": 120,
@@ -21,7 +21,9 @@ FIXED_SIZES = {
     "dataset_overview": 1,
     "describe_columns": 26,
     "entropy_score_fit": 1,
+    "explore_features": 120,
     "explore_profiles": 1,
+    "feature_drift": 91,
     "feature_summary": 16,
     "growth_quadrants": 12,
     "iqr_outliers": 4,

@@ -7,12 +7,14 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tiercraft import plans
 from tiercraft.session import build_session
 from tiercraft.sources.csv_files import write_csv
+from tiercraft.storage import scratch_scope
 from tiercraft.streaming import jobs as streams
 
 # Job parameter: how to read it from the command line, and its help text.
@@ -21,18 +23,21 @@ _OPTIONS = {
     "model_dir": (str, "saved classifier to use instead of training one"),
     "feature_dir": (str, "output of build_feature_set to train on"),
     "as_of": (dt.date.fromisoformat, "day before which events count, as YYYY-MM-DD"),
+    "first_date": (dt.date.fromisoformat, "first day of the history, as YYYY-MM-DD"),
+    "last_date": (dt.date.fromisoformat, "last day of the history, as YYYY-MM-DD"),
+    "profile_csv": (str, "CSV of profiles to score instead of the uploads"),
     "model": (str, "name of the logged model"),
     "seed": (int, "seed of the random draw"),
     "files_per_batch": (int, "most input files in one micro-batch"),
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the plans and streams that needs only a session and a data folder."""
-    modules = [import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+def find_jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that need only a session and a data folder, by default those of the plans and streams."""
+    batch = [import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     return {
         name: function
-        for module in (*modules, streams)
+        for module in modules or (*batch, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
     }
@@ -58,15 +63,17 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
-    jobs = find_jobs()
+    jobs = find_jobs(*modules)
     options = vars(_parser(jobs).parse_args(argv))
     job, destination = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tiercraft").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if destination:
-        write_csv(result, destination)
-    else:
-        result.show(40, truncate=40)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = job(spark, **options)
+        if destination:
+            write_csv(result, destination)
+        else:
+            result.show(40, truncate=40)

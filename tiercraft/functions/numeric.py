@@ -20,6 +20,11 @@ def rounded(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
+def without_noise(value: Column) -> Column:
+    """Nine decimals, so that values tie which differ only by rounding. Huge ones have none and would overflow."""
+    return F.when(F.abs(value) < 1e15, rounded(value, 9)).otherwise(value)
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value to a range. Unlike ``least`` and ``greatest``, this keeps a null."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))

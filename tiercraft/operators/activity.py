@@ -5,6 +5,7 @@ account is a partial aggregate; accounts are joined only after that, one row to
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tiercraft.functions.numeric import count_sum
 from tiercraft.schema import PROFILE_COLUMNS
 
 ACCOUNT = "account_id"
+AS_OF = "as_of_date"
 RECENT_DAYS = 90
 TREND_MONTHS = 12
 CONSISTENCY_WEEKS = 52
@@ -80,7 +82,7 @@ def profiles_from_activity(accounts: DataFrame, repos: DataFrame, events: DataFr
     own = accounts.select(
         ACCOUNT,
         F.col("login").alias("developer_id"),
-        *[(F.trim(source) != "").cast("int").alias(flag) for flag, source in FLAG_SOURCES.items()],
+        *_flags(),
         _age_in_days(as_of).alias("account_age_days"),
         (_age_in_days(as_of) / 365).alias("years_active"),
     )
@@ -91,6 +93,53 @@ def profiles_from_activity(accounts: DataFrame, repos: DataFrame, events: DataFr
     return profiles.select(ACCOUNT, *[name for name in PROFILE_COLUMNS if name in profiles.columns])
 
 
+def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The first days of a month from one date to another."""
+    days = (dt.date(year, month, 1) for year in range(first.year, last.year + 1) for month in range(1, 13))
+    return [day for day in days if first <= day <= last]
+
+
+def profile_history(accounts: DataFrame, repos: DataFrame, events: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """The inputs of the rule score for each account and each ``as_of_date`` after its creation.
+
+    Only events and repositories from before a date count. The feed is read once and reduced to a few rows per account
+    and month, which are then counted towards every later date.
+    """
+    keys, all_dates = [ACCOUNT, AS_OF], F.lit(list(dates))
+
+    def dates_after(moment: str) -> Column:
+        return F.filter(all_dates, lambda date: F.col(moment) < date.cast("timestamp_ntz"))
+
+    def at_each_date(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(AS_OF, F.explode(dates_after("created_at")))
+
+    # Events of one month weigh the same at every date if as many dates follow them, and as many find them old.
+    ages = [F.col("days_ago") - (max(dates) - date).days for date in dates]
+    standing = sum((age > 0).cast("int") + (age > RECENT_DAYS).cast("int") for age in ages)
+    counts = [F.count_if(f"is_{kind}").alias(name) for name, kind in WORK_KINDS.items()]
+    spells = _distinct_events(events, max(dates)).groupBy(ACCOUNT, "month_no", standing.alias("standing"))
+    spells = spells.agg(F.date_sub(F.lit(max(dates)), F.min("days_ago")).alias("day"), *counts)
+
+    def commits_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("total_commits")).otherwise(0))
+
+    months_ago = F.year(AS_OF) * 12 + F.month(AS_OF) - F.col("month_no")
+    dated = spells.withColumn(AS_OF, F.explode(dates_after("day")))
+    work = dated.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in WORK_KINDS),
+        commits_if(F.datediff(AS_OF, "day") <= RECENT_DAYS).alias("commits_last_90d"),
+        F.array(*(commits_if(months_ago == back) for back in range(TREND_MONTHS, 0, -1))).alias("monthly_commits"),
+    )
+    own, repos = at_each_date(accounts).select(*keys, *_flags()), at_each_date(repos)
+    for signals in (work, _repo_signals(repos, keys), _language_signals(repos, keys)):
+        own = own.join(signals, keys, "left")
+    return _with_trend(_fill_idle(own))
+
+
+def _flags() -> list[Column]:
+    return [(F.trim(source) != "").cast("int").alias(flag) for flag, source in FLAG_SOURCES.items()]
+
+
 def _for_every_account(accounts: DataFrame, signals: DataFrame) -> DataFrame:
     return _fill_idle(accounts.select(ACCOUNT).join(signals, ACCOUNT, "left"))
 
@@ -183,7 +232,7 @@ def _repo_names(repos: DataFrame, names: str) -> DataFrame:
     return owned.withColumn("name", F.explode(listed))
 
 
-def _repo_signals(repos: DataFrame) -> DataFrame:
+def _repo_signals(repos: DataFrame, keys: Sequence[str] = (ACCOUNT,)) -> DataFrame:
     def per_repo(value: Column | str) -> Column:
         return F.when(F.isnull("name"), F.zeroifnull(value))
 
@@ -192,7 +241,7 @@ def _repo_signals(repos: DataFrame) -> DataFrame:
 
     return (
         _repo_names(repos.withColumn("description_length", F.length("repo_description")), "framework_names")
-        .groupBy(ACCOUNT)
+        .groupBy(*keys)
         .agg(
             F.count_if(F.isnull("name")).alias("total_repos"),
             F.sum(per_repo("stars")).alias("stars_received"),
@@ -206,14 +255,14 @@ def _repo_signals(repos: DataFrame) -> DataFrame:
     )
 
 
-def _language_signals(repos: DataFrame) -> DataFrame:
+def _language_signals(repos: DataFrame, keys: Sequence[str] = (ACCOUNT,)) -> DataFrame:
     # The list has one entry per distinct language, exactly as ``languages_used`` in the result does.
     is_language = F.isnotnull("name")
     accounts = (
         _repo_names(repos, "language_names")
-        .groupBy(ACCOUNT, "name")
+        .groupBy(*keys, "name")
         .agg(F.count("*").alias("weight"))
-        .groupBy(ACCOUNT)
+        .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(F.when(is_language, F.struct("name", "weight")))).alias("languages"),
             F.sum(F.when(is_language, F.col("weight"))).alias("n_uses"),
@@ -222,7 +271,7 @@ def _language_signals(repos: DataFrame) -> DataFrame:
     )
     names, weights = F.col("languages.name"), F.col("languages.weight")
     return accounts.select(
-        ACCOUNT,
+        *keys,
         F.size(names).alias("language_count"),
         F.array_join(names, ",").alias("languages_used"),
         F.get(names, F.array_position(weights, F.array_max(weights)).cast("int") - 1).alias("primary_language"),

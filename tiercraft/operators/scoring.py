@@ -6,12 +6,12 @@ row's percentile standing, so it also depends on who else is in the batch. Both
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercraft.functions.features import execution_quality, recency_score
 from tiercraft.functions.languages import language_count
-from tiercraft.functions.numeric import clamp, double_array, rounded, total
+from tiercraft.functions.numeric import clamp, double_array, rounded, total, without_noise
 from tiercraft.functions.tiers import (
     ALL_TIERS,
     has_probabilities,
@@ -86,21 +86,28 @@ def _rule_dimensions() -> dict[str, Column]:
     }
 
 
-def rule_scores(profiles: DataFrame, key: str = ROW_ID) -> DataFrame:
-    """``key``, the five rule dimensions, their weighted ``score`` and the tier that it falls in."""
-    tier = by_score = tier_from_score(F.col("score"))
+def rule_scores(profiles: DataFrame, keys: Sequence[str] = (ROW_ID,), unrounded: bool = False) -> DataFrame:
+    """``keys``, the five rule dimensions, their weighted ``score``, and the tier that it falls in at four decimals."""
+    score = clamp(_weighted_dimensions(), 0.0, 1.0)
+    tier = by_score = tier_from_score(rounded(score, 4))
     if COHORT in profiles.columns:
         for cohort, (lowest, highest) in COHORT_TIER_RANGES.items():
             tier = F.when(F.col(COHORT) == cohort, clamp(by_score, lowest, highest)).otherwise(tier)
     return (
         finite_only(profiles)
         .withColumns(_rule_dimensions())
-        .withColumn("score", rounded(clamp(_weighted_dimensions(), 0.0, 1.0), 4))
-        .withColumn("tier", tier)
-        .select(key, *DIMENSION_WEIGHTS, "score", "tier", tier_name("tier").alias("tier_name"))
+        .withColumns({"score": score if unrounded else rounded(score, 4), "tier": tier})
+        .select(*keys, *DIMENSION_WEIGHTS, "score", "tier", tier_name("tier").alias("tier_name"))
     )
 
 
+def with_changes(scores: DataFrame, key: str, date: str) -> DataFrame:
+    """Add each key's ``previous_tier`` and ``score_change`` since its preceding date; both are null on its first."""
+    before = Window.partitionBy(key).orderBy(date)
+    change = F.col("score") - F.lag("score").over(before)
+    return scores.withColumns({"previous_tier": F.lag("tier").over(before), "score_change": change})
+
+
 def rule_tier_summary(scores: DataFrame) -> DataFrame:
     """Developers, mean score and mean execution quality in each of the three tiers of ``rule_scores``."""
     report = scores.groupBy("tier").agg(
@@ -130,16 +137,11 @@ def soft_vote(outputs: DataFrame, weights: Mapping[str, float] = VOTE_WEIGHTS) -
     return members.groupBy(ROW_ID).agg(*votes).dropna().withColumn("predicted", likeliest_tier())
 
 
-def _without_noise(value: Column) -> Column:
-    """Nine decimals, so that values tie which differ only by rounding. Huge ones have none and would overflow."""
-    return F.when(F.abs(value) < 1e15, rounded(value, 9)).otherwise(value)
-
-
 def percentile_dimensions(
     matrix: DataFrame, ranker: Callable[[DataFrame, Sequence[str]], DataFrame] = percentile_ranks
 ) -> DataFrame:
     """Each row's five dimensions, as mean ranks among these rows, and their weighted ``raw_score``."""
-    ranks = ranker(matrix.withColumns({name: _without_noise(F.col(name)) for name in RANKED_FEATURES}), RANKED_FEATURES)
+    ranks = ranker(matrix.withColumns({name: without_noise(F.col(name)) for name in RANKED_FEATURES}), RANKED_FEATURES)
     dimensions = {
         dimension: total(F.col(f"rank_{name}") for name in names) / len(names)
         for dimension, names in DIMENSION_FEATURES.items()
@@ -147,17 +149,19 @@ def percentile_dimensions(
     return ranks.withColumns(dimensions).select(ROW_ID, *dimensions, _weighted_dimensions().alias("raw_score"))
 
 
-def blended_scores(batch: DataFrame) -> DataFrame:
-    """``row_id``, the 0 to 100 ``score`` and the verdict, for rows with ``RANKED_FEATURES`` and probabilities.
+def blended_scores(batch: DataFrame, leading: Sequence[str] = (ROW_ID,)) -> DataFrame:
+    """The 0 to 100 ``score`` and the verdict, for rows with ``row_id``, ``RANKED_FEATURES`` and probabilities.
 
-    The batch is scanned several times, so it should be a stored table.
+    They follow the ``leading`` columns, which may be any of the batch and ``raw_score``. The batch is scanned several
+    times, so it should be a stored table.
     """
+    carried = [name for name in batch.columns if name == ROW_ID or name in leading]
     midpoint = F.get(double_array(TIER_MIDPOINTS), "tier")
     blend = STANDING_WEIGHT * (F.col("raw_score") * 100) + MIDPOINT_WEIGHT * midpoint
     return (
         percentile_dimensions(batch)
-        .join(verdicts(batch), ROW_ID)
-        .select(ROW_ID, rounded(clamp(blend, 0.0, 100.0), 1).alias("score"), *VERDICT_COLUMNS)
+        .join(verdicts(batch, carried), ROW_ID)
+        .select(*leading, rounded(clamp(blend, 0.0, 100.0), 1).alias("score"), *VERDICT_COLUMNS)
     )
 
 
@@ -180,3 +184,8 @@ def score_summary(scores: DataFrame) -> DataFrame:
         .where(F.isnotnull("n_rows") | (F.col("group_name") == ALL_TIERS))
         .fillna(0, ["n_rows"])
     )
+
+
+def score_by_confidence(scores: DataFrame) -> DataFrame:
+    """The points of a scatter chart of ``blended_scores``: rows per tier, score and confidence, as they are rounded."""
+    return scores.groupBy("tier", "tier_name", "score", "confidence").agg(F.count("*").alias("n_rows"))

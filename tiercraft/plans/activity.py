@@ -1,19 +1,29 @@
 """Profiles built from raw accounts, repositories and events."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tiercraft.operators import activity, scoring
+from pyspark.sql import functions as F
+
+from tiercraft.ml.classifier import TierClassifier
+from tiercraft.ml.dataset import Dataset
+from tiercraft.ml.forest import RandomForest
+from tiercraft.operators import activity, evaluation, scoring
+from tiercraft.operators.activity import ACCOUNT, AS_OF
+from tiercraft.operators.encoding import LanguageCodes
 from tiercraft.operators.features import extended_matrix
-from tiercraft.plans.classifiers import saved_classifier
-from tiercraft.schema import ROW_ID
+from tiercraft.operators.sampling import SPLIT_80_20
+from tiercraft.plans.classifiers import profile_classifier, saved_classifier
+from tiercraft.schema import LABEL, PROBABILITIES, ROW_ID
+from tiercraft.session import run_together
 from tiercraft.sources.outputs import OutputFolder
 from tiercraft.sources.tables import read_table
 from tiercraft.storage import materialize
 
 # Signals describe the time before this day begins, unless a job is given another ``as_of``.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
+DEFAULT_FIRST_DATE = dt.date(2025, 2, 1)
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,7 +79,41 @@ def profiles_from_activity(
 
 def activity_tier_summary(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """From raw activity, count the developers in each rule tier, with their mean score and quality."""
-    return scoring.rule_tier_summary(scoring.rule_scores(_profiles(spark, data_dir, as_of), key="account_id"))
+    return scoring.rule_tier_summary(scoring.rule_scores(_profiles(spark, data_dir, as_of), ["account_id"]))
+
+
+def score_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_date: dt.date = DEFAULT_FIRST_DATE,
+    last_date: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Track each account's rule score and tier over the first days of the months between two dates.
+
+    Each profile is rebuilt from the activity before its date, so later events never change it. Writes
+    ``history/as_of_date=<date>``; a rerun replaces its own dates and leaves the others.
+    """
+    dates = activity.month_starts(first_date, last_date)
+    if not dates:
+        raise ValueError(f"No month begins between {first_date} and {last_date}")
+    out = OutputFolder.open(spark, out_dir, "score_history")
+    profiles = activity.profile_history(*_tables(spark, data_dir, "dev_repos", "dev_activity"), dates)
+    scores = scoring.rule_scores(profiles, [ACCOUNT, AS_OF], unrounded=True).drop("tier_name")
+    history = materialize(scoring.with_changes(scores, ACCOUNT, AS_OF).sortWithinPartitions(AS_OF))
+
+    def write(date: dt.date) -> None:
+        out.table(f"history/{AS_OF}={date}", history.where(F.col(AS_OF) == date).drop(AS_OF))
+
+    run_together(spark, {date: partial(write, date) for date in dates})
+    return history
+
+
+def account_matrix(spark: SparkSession, data_dir: str, codes: LanguageCodes, as_of: dt.date) -> DataFrame:
+    """The 33 extended features of every account, with its id as ``row_id``."""
+    regularity = commit_consistency(spark, data_dir, as_of).select(ACCOUNT, "consistency_score")
+    profiles = _profiles(spark, data_dir, as_of).join(regularity, ACCOUNT)
+    return extended_matrix(profiles.withColumnRenamed(ACCOUNT, ROW_ID), codes)
 
 
 def score_accounts(
@@ -83,10 +127,44 @@ def score_accounts(
 
     ``model_dir`` names a classifier on the extended features, such as that of ``train_and_score``. Without it,
     the logistic baseline is first trained on the labelled profiles and saved as ``classifier``. Writes ``scores``.
+
+    Features built from activity need not be on the scale of the labelled profiles; ``consistency_score`` runs much
+    lower. ``feature_drift`` measures the gap, and ``retrain_on_accounts`` makes a classifier that has none.
     """
     out = OutputFolder.open(spark, out_dir, "score_accounts")
     classifier = saved_classifier(spark, data_dir, out, model_dir)
-    regularity = commit_consistency(spark, data_dir, as_of).select("account_id", "consistency_score")
-    profiles = _profiles(spark, data_dir, as_of).join(regularity, "account_id").withColumnRenamed("account_id", ROW_ID)
-    batch = materialize(classifier.predict(extended_matrix(profiles, classifier.codes)))
-    return out.csv("scores", scoring.blended_scores(batch).withColumnRenamed(ROW_ID, "account_id"))
+    batch = materialize(classifier.predict(account_matrix(spark, data_dir, classifier.codes, as_of)))
+    return out.export("scores", scoring.blended_scores(batch).withColumnRenamed(ROW_ID, ACCOUNT))
+
+
+def retrain_on_accounts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Learn tiers from raw activity and ``account_labels``, and predict every account with the new and the old model.
+
+    Both are random forests; the old one learns from the labelled profiles. A fifth of the labelled accounts is held
+    out to compare them. Writes ``predictions``, ``metrics``, ``confusion_matrices``, and the new model as
+    ``classifier``, which ``score_accounts`` can load.
+    """
+    out = OutputFolder.open(spark, out_dir, "retrain_on_accounts")
+    labels = read_table(spark, data_dir, "account_labels").select(F.col(ACCOUNT).alias(ROW_ID), LABEL)
+    before = profile_classifier(spark, data_dir, RandomForest())
+    matrix = materialize(account_matrix(spark, data_dir, before.codes, as_of).join(labels, ROW_ID, "left"))
+    data = Dataset.prepare(matrix, SPLIT_80_20)
+    retrained = TierClassifier(RandomForest().fit(data.split("train")), data.scaler, before.codes)
+    retrained.save(spark, out.path("classifier"))
+
+    both = retrained.predict(before.predict(matrix).withColumnRenamed("predicted", "predicted_before"))
+    both = both.join(data.rows.select(ROW_ID, "actual", "split_name"), ROW_ID, "left")
+    columns = [F.col(ROW_ID).alias(ACCOUNT), "actual", "split_name", *PROBABILITIES, "predicted", "predicted_before"]
+    predictions = out.export("predictions", both.select(*columns))
+    test = predictions.where("split_name = 'test'").withColumnRenamed(ACCOUNT, ROW_ID)
+    compared = {"retrained": test, "before": test.withColumn("predicted", F.col("predicted_before"))}
+    compared = evaluation.stack_predictions(compared)
+    out.reports(
+        {
+            "metrics": lambda: evaluation.macro_metrics(compared),
+            "confusion_matrices": lambda: evaluation.confusion_matrix(compared),
+        }
+    )
+    return predictions

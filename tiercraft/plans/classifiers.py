@@ -3,6 +3,8 @@
 All use the same stratified 70/15/15 split of the labelled profiles, and none is fitted on its test rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,16 @@ from tiercraft.operators.distributions import histograms
 from tiercraft.operators.encoding import LanguageCodes
 from tiercraft.operators.features import BASE_FEATURES, extended_matrix
 from tiercraft.operators.sampling import SPLIT_70_15_15
-from tiercraft.operators.scoring import blended_scores, score_summary
-from tiercraft.schema import LABEL, PROBABILITIES, ROW_ID
+from tiercraft.operators.scoring import blended_scores, score_by_confidence, score_summary
+from tiercraft.schema import DEVELOPER_ID, LABEL, PROBABILITIES, ROW_ID
 from tiercraft.session import run_together
 from tiercraft.sources import uploads
 from tiercraft.sources.outputs import OutputFolder
-from tiercraft.sources.tables import read_profiles, read_table
+from tiercraft.sources.tables import read_profile_csv, read_profiles, read_table
 from tiercraft.storage import materialize
 
 ENSEMBLE_BOOSTING = GradientBoosting(n_stages=300, min_leaf=1)
+_MEMBERS = ("voting_gbm", "mlp", "voting_svm")
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> tuple[Dataset, LanguageCodes]:
@@ -81,15 +84,25 @@ def gradient_boosting_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tiers(data, GradientBoosting().fit(data.split("train"), data.split("validation")))
 
 
+def profile_classifier(spark: SparkSession, data_dir: str, estimator) -> TierClassifier:
+    """An estimator fitted on the train split of the labelled profiles, with their scaling and language codes."""
+    data, codes = _dataset(spark, data_dir)
+    return TierClassifier(estimator.fit(data.split("train")), data.scaler, codes)
+
+
 def saved_classifier(spark: SparkSession, data_dir: str, out: OutputFolder, model_dir: str | None) -> TierClassifier:
     """Load the classifier in ``model_dir``; without one, first train the logistic baseline into ``classifier``."""
     if model_dir is None:
         model_dir = out.path("classifier")
-        data, codes = _dataset(spark, data_dir)
-        TierClassifier(Logistic().fit(data.split("train")), data.scaler, codes).save(spark, model_dir)
+        profile_classifier(spark, data_dir, Logistic()).save(spark, model_dir)
     return TierClassifier.load(spark, model_dir)
 
 
+def uploaded_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable records of all uploads, by ``file_id`` and ``record_no``."""
+    return uploads.loaded_profiles(uploads.parse_records(read_table(spark, data_dir, "profile_files")))
+
+
 def batch_predict(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -99,11 +112,41 @@ def batch_predict(
     the logistic baseline is first trained and saved as ``classifier``.
     """
     classifier = saved_classifier(spark, data_dir, OutputFolder.open(spark, out_dir, "batch_predict"), model_dir)
-    profiles = uploads.loaded_profiles(uploads.parse_records(read_table(spark, data_dir, "profile_files")))
+    profiles = uploaded_profiles(spark, data_dir)
     scored = classifier.predict(extended_matrix(profiles, classifier.codes, uploads.RECORD_KEY))
     return scored.selectExpr(*uploads.RECORD_KEY, f"{LABEL} AS actual", *PROBABILITIES, "predicted")
 
 
+def score_new_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    profile_csv: str | None = None,
+) -> DataFrame:
+    """Give uploaded profiles the 0-100 score, a tier and a confidence, from a saved ensemble's files alone.
+
+    ``model_dir`` names the ``classifier`` of ``train_and_score``. Without it, that ensemble is first trained and
+    saved as ``classifier``. ``profile_csv`` names a CSV to score instead of the uploads; it counts as file 0.
+    Standing is measured over the whole batch. Writes ``scores`` and the chart table ``score_by_confidence``.
+    """
+    out = OutputFolder.open(spark, out_dir, "score_new_profiles")
+    if profile_csv:
+        profiles = read_profile_csv(spark, profile_csv).selectExpr("0L AS file_id", f"{ROW_ID} AS record_no", "*")
+    else:
+        profiles = uploaded_profiles(spark, data_dir)
+    if model_dir is None:
+        model_dir, (data, codes) = out.path("classifier"), _dataset(spark, data_dir)
+        TierClassifier(_fit_all(data, _MEMBERS)["ensemble"], data.scaler, codes).save(spark, model_dir)
+
+    classifier, keys = TierClassifier.load(spark, model_dir), [*uploads.RECORD_KEY, DEVELOPER_ID]
+    batch = classifier.predict(extended_matrix(profiles, classifier.codes, keys)).withColumnRenamed(LABEL, "actual")
+    batch = materialize(batch.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    scores = out.export("scores", blended_scores(batch, [*keys, "actual", "raw_score"]))
+    out.csv("score_by_confidence", score_by_confidence(scores))
+    return scores
+
+
 def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train six classifiers, and give each test profile the ensemble's tier and confidence and a 0-100 score.
 
@@ -115,11 +158,12 @@ def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = No
     data, codes = _dataset(spark, data_dir)
     models, test = _fit_all(data), data.split("test")
     ensemble = models["ensemble"]
+    voted = ensemble.transform(test).drop("features")
     written = run_together(
         spark,
         {
-            "scores": lambda: out.csv("scores", blended_scores(materialize(ensemble.transform(test).drop("features")))),
-            "predictions": lambda: out.csv("test_predictions", predict_with_each(models, test)),
+            "scores": lambda: out.export("scores", blended_scores(materialize(voted))),
+            "predictions": lambda: out.export("test_predictions", predict_with_each(models, test)),
             "classifier": lambda: TierClassifier(ensemble, data.scaler, codes).save(spark, out.path("classifier")),
         },
     )
@@ -141,22 +185,20 @@ def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return data.rows.select(ROW_ID, "actual", "split_name").join(scores, ROW_ID, "left")
 
 
-def _fit_all(data: Dataset) -> dict[str, Model]:
-    """The five single models and the ensemble, fitted side by side on rows that are scaled and binned once."""
+def _fit_all(data: Dataset, only: Sequence[str] | None = None) -> dict[str, Model]:
+    """The five single models and the ensemble, fitted side by side. Scaled rows and bin edges are shared."""
     examples = materialize(data.rows.where("split_name != 'test'").select(ROW_ID, "actual", "split_name", "features"))
     train, validation = (examples.where(F.col("split_name") == name) for name in ("train", "validation"))
     edges = learn_edges(train)
-    models = run_together(
-        train.sparkSession,
-        {
-            "logistic": lambda: Logistic().fit(train),
-            "svm": lambda: KernelSvm().fit(train),
-            "forest": lambda: RandomForest().fit(train, edges),
-            "mlp": lambda: PLAIN_NETWORK.fit(train),
-            "gbm": lambda: GradientBoosting().fit(train, validation, edges),
-            "voting_gbm": lambda: ENSEMBLE_BOOSTING.fit(train, edges=edges),
-            "voting_svm": lambda: CalibratedSvm().fit(train),
-        },
-    )
+    fits = {
+        "logistic": lambda: Logistic().fit(train),
+        "svm": lambda: KernelSvm().fit(train),
+        "forest": lambda: RandomForest().fit(train, edges),
+        "mlp": lambda: PLAIN_NETWORK.fit(train),
+        "gbm": lambda: GradientBoosting().fit(train, validation, edges),
+        "voting_gbm": lambda: ENSEMBLE_BOOSTING.fit(train, edges=edges),
+        "voting_svm": lambda: CalibratedSvm().fit(train),
+    }
+    models = run_together(train.sparkSession, {name: fits[name] for name in only or fits})
     models["ensemble"] = VotingEnsemble(models.pop("voting_gbm"), models["mlp"], models.pop("voting_svm"))
     return models

@@ -1,17 +1,24 @@
-"""Reports on the engineered features of the cleaned profiles, to check them before they go into a model."""
+"""Reports on the engineered features of the cleaned profiles, to check them before they go into a model.
+
+Cleaning fills a missing tier with 0, so the reports per tier count unlabelled developers as Beginners.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiercraft.functions.tiers import is_labelled
 from tiercraft.operators import correlation, distributions
 from tiercraft.operators.cleaning import Cleaning
-from tiercraft.operators.features import DERIVED_COLUMNS, LOGGED_COUNTS, training_matrix
+from tiercraft.operators.features import DERIVED_COLUMNS, LOGGED_COUNTS, base_matrix, training_matrix
 from tiercraft.schema import DEVELOPER_ID, LABEL, ROW_ID
+from tiercraft.sources.outputs import OutputFolder
 from tiercraft.sources.tables import read_profiles
+from tiercraft.storage import materialize
 
 # The features that are charted per tier.
 HISTOGRAM_BINS = dict.fromkeys(("commit_velocity", "recency_score", "growth_momentum", "consistency_index"), 40)
 BOX_FEATURES = ("execution_quality", "impact_weight")
+COMMIT_BINS = dict.fromkeys(("total_commits", "log_total_commits"), 60)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +37,41 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin the rate and growth features per tier, to see whether they separate the tiers."""
+    """Bin the rate and growth features per tier, with a missing tier as Beginner, to see if they separate tiers."""
     return distributions.histograms(_features(spark, data_dir).where(is_labelled()), HISTOGRAM_BINS, [LABEL])
 
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box-plot figures of the two quality composites, overall and per tier."""
+    """Give box-plot figures of the two quality composites, overall and per tier; a missing tier is Beginner."""
     return distributions.box_stats(_features(spark, data_dir), BOX_FEATURES)
 
 
 def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List engineered features that nearly duplicate each other."""
     return correlation.redundant_pairs(_features(spark, data_dir), DERIVED_COLUMNS)
+
+
+def explore_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Review the engineered features in one run, and return the graded correlation of every two of them.
+
+    Writes ``correlation_matrix``, ``commit_histograms`` (before and after the log), and the other reports of this
+    module under their own names. The profiles are cleaned once for all of them.
+    """
+    cleaned = materialize(Cleaning.of(read_profiles(spark, data_dir)).rows())
+    matrix = materialize(base_matrix(cleaned))
+    commits = cleaned.withColumn("log_total_commits", F.log1p("total_commits"))
+
+    def correlations() -> DataFrame:
+        pairs = correlation.graded_correlations(matrix, sorted(DERIVED_COLUMNS), *correlation.REDUNDANCY_LEVELS)
+        return pairs.toDF("feature_a", "feature_b", "n_rows", "pearson_r", "grade")
+
+    reports = {
+        "feature_summary": lambda: distributions.moments(matrix, DERIVED_COLUMNS),
+        "log_effect_report": lambda: distributions.log_effect(cleaned, LOGGED_COUNTS),
+        "commit_histograms": lambda: distributions.histograms(commits, COMMIT_BINS),
+        "feature_histograms": lambda: distributions.histograms(matrix.where(is_labelled()), HISTOGRAM_BINS, [LABEL]),
+        "feature_box_stats": lambda: distributions.box_stats(matrix, BOX_FEATURES),
+        "redundant_features": lambda: correlation.redundant_pairs(matrix, DERIVED_COLUMNS),
+        "correlation_matrix": correlations,
+    }
+    return OutputFolder.open(spark, out_dir, "explore_features").reports(reports)["correlation_matrix"]

@@ -65,7 +65,7 @@ def _voted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blended_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the voted profiles from 0 to 100, by their standing in that batch and their tier. Writes ``scores``."""
-    return OutputFolder.open(spark, out_dir, "blended_score").csv("scores", _voted_scores(spark, data_dir))
+    return OutputFolder.open(spark, out_dir, "blended_score").export("scores", _voted_scores(spark, data_dir))
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

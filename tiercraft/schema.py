@@ -139,6 +139,7 @@ TABLE_TYPES = {
         "recorded_at": "timestamp_ntz",
         "commit_message": "string",
     },
+    "account_labels": {"account_id": "bigint", LABEL: "int"},
 }
 
 

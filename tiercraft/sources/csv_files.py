@@ -1,5 +1,6 @@
 """CSV that survives a round trip: quotes, line breaks, padding, and empty strings as distinct from nulls."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # A null is written as an empty cell and an empty string as "". The reader only tells them apart if its null
-# marker is some other text, so it is given a Unicode non-character.
-_READING = {**_DIALECT, "multiLine": True, "nullValue": "\uffff", "enforceSchema": False}
+# marker is some other text, so it is given a random one that no stored value can have.
+_READING = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
+# A line that ends inside a quoted value: whole fields, and then a quote that opens and does not close.
+_OPEN_ENDED = r'''^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'''
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
@@ -40,11 +43,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested})
 
 
-def read_typed_csv(spark: SparkSession, path: str, types: Mapping[str, str], multiline: bool = True) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], multiline: bool | None = None
+) -> DataFrame:
     """Read CSV whose columns may come in any order, parsing those that ``types`` names.
 
-    Unreadable values become null and other columns stay text. Files without line breaks inside values should
-    be read with ``multiline=False``, which lets Spark split a large one across tasks.
+    Unreadable values become null and other columns stay text. Spark can split a large file across tasks only if no
+    value spans lines. Unless ``multiline`` says whether one does, a scan finds out, and raises ``ValueError`` for a
+    file in which a quote is never closed.
     """
+    if multiline is None:
+        multiline = _has_quoted_line_breaks(spark, path)
     text = spark.read.options(**{**_READING, "multiLine": multiline}).csv(path)
     return text.withColumns({name: parse_as(F.col(name), types[name]) for name in text.columns if name in types})
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    files = lines.groupBy("_metadata.file_path").agg(
+        F.bool_or(F.col("value").rlike(_OPEN_ENDED)).alias("spans_lines"),
+        (F.sum(F.regexp_count("value", F.lit('"'))) % 2 == 1).alias("unbalanced"),
+    )
+    n_files, broken = files.where("spans_lines").selectExpr("count(*)", "min(IF(unbalanced, file_path, NULL))").first()
+    if broken:
+        raise ValueError(f"{broken} has a quote that is never closed")
+    return n_files > 0

@@ -1,7 +1,7 @@
 """Upserts into plain Parquet folders, for clusters without a table format that has MERGE."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tiercraft.operators.ordering import first_per_key
 from tiercraft.session import small_frame
-from tiercraft.storage import matching_paths, write_json
+from tiercraft.storage import matching_paths, remove_own, write_json
 
 _MARKER = "_COMMITTED"
 _VERSION = "table_version"
@@ -21,8 +21,11 @@ class KeyedTable:
 
     Every write goes to a new numbered folder that counts only once its marker exists, so a failed write leaves
     the table as it was. An upsert stores just the changed rows; every ``snapshot_every`` writes, the whole
-    table is stored afresh to keep reads short. Folders before the last snapshot are no longer read and may be
-    expired. Of several rows for a key, the first by ``precedence`` wins, and after that the newest.
+    table is stored afresh to keep reads short. Of several rows for a key, the first by ``precedence`` wins, and after
+    that the newest.
+
+    A snapshot leaves the folders it replaces in place for readers that are under way, and removes those from before
+    them, if this object wrote them. Such folders of earlier runs are never read again and may be removed by hand.
     """
 
     spark: SparkSession
@@ -31,6 +34,7 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[Column] = ()
     snapshot_every: int = 20
+    _written: dict[int, str] = field(default_factory=dict, init=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -61,9 +65,13 @@ class KeyedTable:
         self._commit(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version, "snapshot")
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:012d}-{kind}"
+        folder, oldest_in_use = f"{self.path}/{version:012d}-{kind}", _last_version(self._live_folders()[:1])
         rows.write.mode("overwrite").parquet(folder)
         write_json(self.spark, f"{folder}/{_MARKER}", {"version": version})
+        self._written[version] = folder
+        if kind == "snapshot":
+            for expired in [old for old in self._written if old < oldest_in_use]:
+                remove_own(self.spark, self._written.pop(expired))
 
     def _live_folders(self) -> list[str]:
         folders = [path.rpartition("/")[0] for path in matching_paths(self.spark, f"{self.path}/*/{_MARKER}")]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercraft.session import run_together
 from tiercraft.sources.csv_files import read_csv, write_csv
-from tiercraft.storage import new_folder
+from tiercraft.storage import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,16 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows as CSV and return them as stored, so that using them does not compute them again."""
+        """Write a report as CSV and return it as stored, so that using it does not compute it again."""
         write_csv(rows, self.path(name), "overwrite")
         return read_csv(self.spark, self.path(name), rows.schema)
 
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a large table as CSV, but go on from a Parquet copy, which can be split and read by column."""
+        stored = materialize(rows)
+        write_csv(stored, self.path(name), "overwrite")
+        return stored
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and return them as stored."""
         rows.write.mode("overwrite").parquet(self.path(name))

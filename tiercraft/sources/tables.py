@@ -1,6 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` or ``<name>.csv``."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,19 @@ from tiercraft.storage import exists
 
 log = logging.getLogger(__name__)
 
-# Tables whose key is the position in the load, and tables with free text that may span lines.
+# Tables whose key is the position in the load.
 _KEYED_BY_POSITION = ("dev_profiles", "external_users")
-_MULTILINE = ("profile_files", "model_history", "dev_accounts", "dev_repos", "dev_activity")
 
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if exists(spark, parquet) or not exists(spark, csv):
         return spark.read.parquet(parquet)
-    rows = read_typed_csv(spark, csv, TABLE_TYPES[name], multiline=name in _MULTILINE)
+    return _scan_csv(spark, csv, name)
+
+
+def _scan_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    rows = read_typed_csv(spark, path, TABLE_TYPES[name])
     return _number_in_file_order(rows) if name in _KEYED_BY_POSITION and ROW_ID not in rows.columns else rows
 
 
@@ -42,14 +46,29 @@ def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A missing required column is an error; any other missing column is read as null, with a warning.
     """
-    rows = _scan(spark, data_dir, "dev_profiles")
-    require_columns(rows.columns, (ROW_ID, *REQUIRED_COLUMNS), "dev_profiles")
+    return _as_profiles(_scan(spark, data_dir, "dev_profiles"), "dev_profiles")
+
+
+def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_profiles``, for a CSV file or folder at any path."""
+    return _as_profiles(_scan_csv(spark, path, "dev_profiles"), path)
+
+
+def _as_profiles(rows: DataFrame, source: str) -> DataFrame:
+    require_columns(rows.columns, (ROW_ID, *REQUIRED_COLUMNS), source)
     absent = {name: F.lit(None).cast(kind) for name, kind in PROFILE_TYPES.items() if name not in rows.columns}
     if absent:
-        log.warning("dev_profiles lacks %s; reading them as null", ", ".join(absent))
+        log.warning("%s lacks %s; reading them as null", source, ", ".join(absent))
     return rows.withColumns(absent).select(ROW_ID, *PROFILE_TYPES)
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A digest of the paths, sizes and times of change of the named tables' files. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(f"{data_dir}/{{{','.join(names)}}}.{{parquet,csv}}")
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet input table, by its declared schema, as files are added to it."""
     reader = spark.readStream.schema(ddl(TABLE_TYPES[name]))

@@ -30,13 +30,6 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
-def file_stamp(spark: SparkSession, uri: str) -> tuple[str, int, int]:
-    """The name, size and time of last change of a file, given as ``DataFrame.inputFiles`` names it."""
-    file_system, location = _locate(spark, unquote(uri))
-    status = file_system.getFileStatus(location)
-    return uri, status.getLen(), status.getModificationTime()
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

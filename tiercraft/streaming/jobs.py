@@ -7,10 +7,8 @@ not depend on arrival order, and author clocks are too unreliable to drop anythi
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tiercraft.functions import metrics
-from tiercraft.functions.numeric import rounded
-from tiercraft.functions.tiers import has_probabilities, likeliest_tier
 from tiercraft.ml.classifier import TierClassifier
 from tiercraft.operators.activity import ACCOUNT, WORK_KINDS
 from tiercraft.operators.evaluation import MODEL, labels
@@ -22,6 +20,8 @@ from tiercraft.sources import uploads
 from tiercraft.sources.keyed_table import KeyedTable
 from tiercraft.sources.outputs import OutputFolder
 from tiercraft.sources.tables import read_profiles, read_stream
+from tiercraft.storage import scratch_scope
+from tiercraft.streaming import quality
 from tiercraft.streaming.runner import catch_up, drop_copies, maintain
 
 
@@ -57,23 +57,26 @@ def stream_monthly_commits(
 def stream_model_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each logged model's failed calls, macro F1 and accuracy current in ``metrics``."""
-    calls = read_stream(spark, data_dir, "model_outputs", files_per_batch)
-    scores = metrics.tier_scores(metrics.confusion_counts())
-    quality = (
-        drop_copies(calls, [ROW_ID, MODEL])
-        .withColumn("predicted", F.when(has_probabilities(), likeliest_tier()))
-        .join(labels(read_profiles(spark, data_dir)), ROW_ID, "left")
-        .groupBy(MODEL)
-        .agg(
-            F.count_if(F.isnull("predicted")).alias("n_failed"),
-            F.count_if(F.isnotnull("predicted") & F.isnull("actual")).alias("n_unlabelled"),
-            metrics.row_count(scores).alias("n_rows"),
-            rounded(metrics.macro_mean(scores, "f1_value"), 4).alias("f1_macro"),
-            rounded(metrics.accuracy(scores), 4).alias("accuracy"),
-        )
-    )
-    return maintain(quality, [MODEL], OutputFolder.open(spark, out_dir, "stream_model_quality"), "metrics")
+    """Keep each logged model's failed calls, macro F1 and accuracy current in ``metrics``.
+
+    The counts behind them are in ``tallies``. A micro-batch reads only the labels near its own rows.
+    """
+    out = OutputFolder.open(spark, out_dir, "stream_model_quality")
+    calls = drop_copies(read_stream(spark, data_dir, "model_outputs", files_per_batch), [ROW_ID, MODEL])
+    tallies = KeyedTable(spark, out.path("tallies"), StructType.fromDDL(quality.TALLY_SCHEMA), [MODEL])
+    metrics = KeyedTable(spark, out.path("metrics"), StructType.fromDDL(quality.QUALITY_SCHEMA), [MODEL])
+
+    def count_in(batch: DataFrame, batch_no: int) -> None:
+        try:
+            tallies.upsert(quality.add_calls(tallies.read(), batch.persist(), label_store), batch_no)
+            metrics.upsert(quality.quality_report(tallies.read()), batch_no)
+        finally:
+            batch.unpersist()
+
+    with scratch_scope(spark) as folder:
+        label_store = quality.LabelStore(labels(read_profiles(spark, data_dir)), f"{folder}/labels")
+        catch_up(calls.writeStream.foreachBatch(count_in), out)
+    return metrics.read()
 
 
 def stream_profile_files(
