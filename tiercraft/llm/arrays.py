@@ -6,23 +6,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
 SLICE_BYTES = 2 << 20
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one."""
-    values = values ^ (values >> np.uint64(30))
-    values *= _MULTIPLIERS[0]
-    values ^= values >> np.uint64(27)
-    values *= _MULTIPLIERS[1]
-    values ^= values >> np.uint64(31)
-    return values
-
-
 def scale_down(hashes: np.ndarray, size: int) -> np.ndarray:
     """Map hashes evenly onto ``range(size)`` by their high bits, keeping their order."""
     return ((hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64)

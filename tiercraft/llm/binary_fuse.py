@@ -6,7 +6,8 @@ from itertools import count
 
 import numpy as np
 
-from tiercraft.llm.arrays import GOLDEN, mix, scale_down
+from tiercraft.functions.hashing import GOLDEN, mix
+from tiercraft.llm.arrays import scale_down
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ from tiercraft.llm.frames import corpus
 from tiercraft.llm.gru import END, Gru
 from tiercraft.llm.words import Words
 from tiercraft.operators.partials import add, reduce_partitions
+from tiercraft.session import share
 from tiercraft.storage import Scratch, materialize
 
 _OTHER = END + 1
@@ -134,7 +135,7 @@ class _Lexicon:
         """Each text's token ids, the sums of log counts that the lexicon can supply, and the words that it cannot."""
         # A word that is not found has place -1, and so gets the appended log of 0.
         lookup = HashTable.of(self.hashes), np.append(np.log10(self.counts + 1), 0)
-        shared = texts.sparkSession.sparkContext.broadcast(lookup)
+        shared = share(texts.sparkSession, lookup)
         n_in_vocabulary, n_documents = self.n_in_vocabulary, self.n_documents
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +198,8 @@ def _averaged(network: Gru, shards: DataFrame, n_shards: int, all_tokens: int, w
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         if batches := list(batches):
             tokens = _token_ids(pa.concat_batches(batches).sort_by("draw")["tokens"])[0]
-            weights, share = network.trained_on(tokens, window, *rates).weights, len(tokens) / all_tokens
-            yield len(tokens), {name: (w * (share * _FIXED_POINT)).astype(np.int64) for name, w in weights.items()}
+            weights, part = network.trained_on(tokens, window, *rates).weights, len(tokens) / all_tokens
+            yield len(tokens), {name: (w * (part * _FIXED_POINT)).astype(np.int64) for name, w in weights.items()}
 
     sums = reduce_partitions(shards, train_shard, add, n_shards, fan_in=16)
     if sums is None:

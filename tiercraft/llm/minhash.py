@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tiercraft.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_heads, scale_down, segment_sums
+from tiercraft.functions.hashing import GOLDEN, mix
+from tiercraft.llm.arrays import offsets_of, ranges, run_heads, scale_down, segment_sums
 from tiercraft.llm.words import Words, window_hashes
 
 PARITY_WORDS = 16

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tiercraft.llm.arrays import GOLDEN, mix, offsets_of, ranges, run_heads, to_lists
+from tiercraft.functions.hashing import GOLDEN, mix
+from tiercraft.llm.arrays import offsets_of, ranges, run_heads, to_lists
 from tiercraft.llm.frames import bounded_sample, one_row_per_id
 from tiercraft.storage import Scratch, materialize
 

@@ -13,6 +13,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -21,6 +22,7 @@ from tokenizers import Tokenizer
 from tiercraft.llm.arrays import buffers_of, offsets_of, segment_sums, slices, small_batches, to_binary, to_lists
 from tiercraft.llm.frames import whole_text
 from tiercraft.llm.piece_model import METASPACE, PieceKind, PieceModel
+from tiercraft.session import share
 
 _IDS = pa.list_(pa.int32())
 _ENCODED = pa.schema({"segment": pa.string(), "ids": _IDS, "parity": pa.bool_()})
@@ -70,11 +72,11 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.select("doc_id", decode("ids").alias("text"))
 
 
-def _share_codec(rows: DataFrame, model_file: str, threads: int):
+def _share_codec(rows: DataFrame, model_file: str, threads: int) -> Broadcast:
     with open(model_file, "rb") as file:
         serialised = file.read()
     PieceModel.parse(serialised)
-    return rows.sparkSession.sparkContext.broadcast(PieceCodec(serialised, threads))
+    return share(rows.sparkSession, PieceCodec(serialised, threads))
 
 
 @dataclass

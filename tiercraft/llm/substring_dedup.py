@@ -20,17 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiercraft.llm.arrays import (
-    GOLDEN,
-    mix,
-    offsets_of,
-    ranges,
-    run_heads,
-    scale_down,
-    segment_sums,
-    small_batches,
-    to_lists,
-)
+from tiercraft.functions.hashing import GOLDEN, mix
+from tiercraft.llm.arrays import offsets_of, ranges, run_heads, scale_down, segment_sums, small_batches, to_lists
 from tiercraft.llm.frames import corpus
 from tiercraft.llm.words import Words, window_hashes
 from tiercraft.storage import Scratch, materialize, prompt_shuffle_cleanup

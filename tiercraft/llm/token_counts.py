@@ -20,6 +20,7 @@ from tiercraft.llm.arrays import HashTable, run_heads, scale_down, segment_sums,
 from tiercraft.llm.frames import whole_text
 from tiercraft.llm.words import Words
 from tiercraft.operators.partials import reduce_partitions
+from tiercraft.session import share
 
 _ENCODED_AT_ONCE = 10_000
 _SPACING_PROBE = " It's 12 o'clock,\tcafé  au\nlait !\x0b? <a>\x0c\r\n b "
@@ -78,7 +79,7 @@ def count_tokens(
     texts = docs.select("doc_id", whole_text())
     frequent = _frequent_pretokens(texts, table_size)
     table = HashTable.of(frequent["hash"].to_numpy(), _encoded_lengths(tokenizer, frequent["pretoken"]))
-    shared = docs.sparkSession.sparkContext.broadcast(PretokenLengths(definition, table, cache_slots))
+    shared = share(docs.sparkSession, PretokenLengths(definition, table, cache_slots))
 
     @F.arrow_udf("long")
     def n_tokens(batch: pa.Array) -> pa.Array:

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tiercraft.llm.arrays import GOLDEN, buffers_of, mix, offsets_of, ranges, to_binary
+from tiercraft.functions.hashing import GOLDEN, mix
+from tiercraft.llm.arrays import buffers_of, offsets_of, ranges, to_binary
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
