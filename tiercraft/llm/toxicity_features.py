@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tiercraft.llm.arrays import GOLDEN, HashTable, segment_sums
+from tiercraft.functions.hashing import GOLDEN
+from tiercraft.llm.arrays import HashTable, segment_sums
 from tiercraft.llm.words import Words, in_range, spaced_bytes
 
 # Second-person words of English, German, French and Spanish.
