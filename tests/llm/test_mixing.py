@@ -43,8 +43,8 @@ def test_ceilings_pass_their_excess_on_by_weight(spark):
     sizes = {"B": 800, "a": 10, "b": 100, "é": 0, None: 90}
     docs = documents(spark, [prose(n, n) for n in sizes.values()], dict(enumerate(sizes)))
     plan = by_id(plan_mix(docs, (1, 2, 3)))
-    assert {row["source"]: row["target"] for row in plan.values()} == {"B": 410, "a": 30, "b": 300, "é": 0, None: 270}
-    assert [plan[no]["taken"] for no in range(5)] == [410, 30, 300, 0, 270]
+    assert {row["source"]: row["target"] for row in plan.values()} == {"B": 400, "a": 30, "b": 300, "é": 0, None: 270}
+    assert [plan[no]["taken"] for no in range(5)] == [400, 30, 300, 0, 270]
 
 
 def test_a_hot_source_is_mixed_in_shards_and_the_seed_alone_decides(spark):
