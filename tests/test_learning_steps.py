@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from tests.brute_force import best_gini_gain
-from tiercraft.ml.forest import splits
 from tiercraft.ml.forest.crowns import TaskRows
 from tiercraft.ml.forest.splits import Draws
 from tiercraft.ml.forest.trees import Cut, Nodes, Rule, grow
@@ -94,11 +93,10 @@ def test_trees_grow_to_purity_even_if_most_features_are_constant():
     assert np.flatnonzero(trees.gains(7, 9).sum(axis=0)).tolist() == [4]
 
 
-def test_cutting_a_forest_equals_growing_it_small(monkeypatch):
+def test_cutting_a_forest_equals_growing_it_small():
     rng = np.random.default_rng(0)
     bins, actual = rng.integers(128, size=(300, 6), dtype=np.uint8), rng.integers(3, size=300)
     large, _ = grow_trees(bins, actual, 5, 2, 4, math.inf)
-    monkeypatch.setattr(splits, "_MOST_MARKED_CELLS", 0)
     small, _ = grow_trees(bins, actual, 2, 2, 4, 3)
     cut = large.vote(*np.indices((5, 300)).reshape(2, -1), bins, [Cut(2, 3), Cut(5, math.inf)])[0]
     assert (cut[:, :3] == small.vote(*np.indices((2, 300)).reshape(2, -1), bins, [Cut(2, math.inf)])[0]).all()

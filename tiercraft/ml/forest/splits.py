@@ -15,8 +15,6 @@ from tiercraft.schema import TIERS
 LEAF = -1
 _N_TIERS = len(TIERS)
 _POISSON_CDF = np.cumsum([1 / math.e / math.factorial(times) for times in range(9)])
-# Up to this many possible cells, marking the occupied ones is quicker than sorting.
-_MOST_MARKED_CELLS = 1 << 25
 
 
 class Splits(NamedTuple):
@@ -58,20 +56,18 @@ class Draws(NamedTuple):
 
     def histogram(self, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The occupied cells in order, and ``counts[tier, cell]``, given a row of candidate features per node."""
-        n_tried = candidates.shape[1]
-        lane = self.node * n_tried + np.arange(n_tried)[:, None]
-        cell = lane * N_BINS + self.bins.take(self.row * self.bins.shape[1] + candidates.ravel()[lane])
-        if candidates.size * N_BINS > _MOST_MARKED_CELLS:
-            cells, place = np.unique(cell, return_inverse=True)
-        else:
-            occupied, places = np.zeros(candidates.size * N_BINS, bool), np.empty(candidates.size * N_BINS, np.int32)
-            occupied[cell] = True
-            cells = np.flatnonzero(occupied)
-            places[cells] = np.arange(len(cells))
-            place = places[cell]
-        slots = place.reshape(cell.shape) + self.actual[self.row].astype(np.intp) * len(cells)
-        counts = np.bincount(slots.ravel(), np.tile(self.weight.astype(float), n_tried), _N_TIERS * len(cells))
-        return cells, counts.reshape(_N_TIERS, -1)
+        # One sort orders the draws by cell and tier. A key has 4 bits for the weight, 2 for the tier, then the cell.
+        kind, n_tried = np.int32 if candidates.size * N_BINS < 1 << 25 else np.int64, candidates.shape[1]
+        own = (self.node * (n_tried * N_BINS << 6) + (self.actual.take(self.row) << 4 | self.weight)).astype(kind)
+        keys, start = np.empty((n_tried, len(own)), kind), self.row * self.bins.shape[1]
+        for lane, features in enumerate(np.ascontiguousarray(candidates.T)):
+            keys[lane] = own + (self.bins.take(start + features.take(self.node)).astype(kind) + lane * N_BINS << 6)
+        keys = keys.ravel()
+        keys.sort()
+        opens = np.diff(keys >> 6, prepend=kind(-1)) > 0
+        cells = (keys[opens.nonzero()] >> 6).astype(np.int64)
+        slots = (keys >> 4 & 3) * len(cells) + opens.cumsum(dtype=kind) - 1
+        return cells, np.bincount(slots, keys & 15, _N_TIERS * len(cells)).reshape(_N_TIERS, -1)
 
 
 def best_splits(cells: np.ndarray, counts: np.ndarray, candidates: np.ndarray, min_leaf: int) -> Splits:
