@@ -47,7 +47,7 @@ class Snapshot:
 
     def screen(self, digests: DataFrame, filter_keys: int = FILTER_KEYS) -> DataFrame:
         """The rows of a stored table whose ``digest`` may be in this snapshot. No filter is broadcast."""
-        n_shards = (self.filters.agg(F.max("n_shards")).first()[0]) or 1
+        n_shards = self.filters.agg(F.max("n_shards")).first()[0] or 1
         n_parts = math.ceil(max(digests.count(), 1) / n_shards / filter_keys)
         asking = digests.withColumns({"shard": _shard(n_shards), "part": F.pmod(F.crc32("digest"), F.lit(n_parts))})
         filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1))))
@@ -112,12 +112,14 @@ def _ingest(
     rows = store("rows", texts.mapInArrow(_digest, "doc_id long, n_chars int, digest binary, content binary"))
     best = F.min(F.struct((-F.col("n_chars")).alias("shortness"), "doc_id")).alias("best")
     groups = rows.groupBy("digest").agg(F.count("*").alias("size"), best, F.min("doc_id").alias("witness"))
+    class_id = F.col("witness")
     with Scratch() as scratch:
         if earlier:
             groups = scratch.store(groups)
             known = (_known_texts(groups, rows, snapshot, scratch, filter_keys) for snapshot in earlier)
             groups = groups.join(reduce(DataFrame.union, known), "witness", "left")
-        buckets = store("buckets", groups.withColumn("class_id", F.coalesce(*["class_id"] * bool(earlier), "witness")))
+            class_id = F.coalesce("class_id", class_id)
+        buckets = store("buckets", groups.withColumn("class_id", class_id))
     n_shards = max(math.ceil(buckets.count() / filter_keys), 8)
     new = _first_seen(buckets).select("digest", _shard(n_shards).alias("shard"))
     filters = new.groupBy("shard").applyInArrow(_build_filter, _FILTERS).withColumn("n_shards", F.lit(n_shards))

@@ -3,7 +3,8 @@
 The mix consists of blocks with the same number of words. The blocks are apportioned to the sources by their targets,
 and each source's blocks to its shards by their sizes, which gives every shard an integer quota. A shard's documents
 stand in a ring, in seeded order. Its quota of consecutive blocks is read from a seeded starting block, going round
-again where the source is to be repeated. A large source has many shards, so no task holds one whole.
+again where the source is to be repeated. A large source has many shards, so no task holds one whole. Only the
+totals, a row per source, are ranked in a single task.
 """
 
 from collections.abc import Mapping, Sequence
