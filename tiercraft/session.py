@@ -14,7 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a larger method. Wide projections run three times faster when split below this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression triples the time to build a wide plan.
