@@ -6,6 +6,7 @@ but the last returns the columns it was given, with their values unchanged, and
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiercraft.llm.arrays import SLICE_BYTES
 from tiercraft.llm.exact_dedup import find_copies
 from tiercraft.llm.frames import keep_documents, one_row_per_id
 from tiercraft.llm.jobs import PIECE_MODEL, SOURCE_WEIGHTS, fit_toxicity, read_table, tokenizer_file
@@ -14,9 +15,21 @@ from tiercraft.llm.near_dedup import find_near_copies
 from tiercraft.llm.piece_codec import encode_pieces
 from tiercraft.storage import Scratch, materialize
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 2 MB at a time from now on, unless the session has a limit of its own.
+
+    Spark's default batches of text are tens of megabytes, and each is held several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that score 0.7 or more. Each row is judged by its whole text alone, with null as empty."""
+    _use_small_batches(spark)
     return fit_toxicity(docs, sf_dir).drop_toxic(docs)
 
 
@@ -25,11 +38,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     From here on, rows without an id are gone and a repeated row counts once.
     """
+    _use_small_batches(spark)
     return keep_documents(one_row_per_id(docs), find_copies(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts. Null and wordless texts resemble nothing, and stay."""
+    _use_small_batches(spark)
     return keep_documents(one_row_per_id(docs), find_near_copies(docs).where("kept"))
 
 
@@ -43,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, the mix's repeats included, its verified SentencePiece ids. Null and empty texts have none."""
+    _use_small_batches(spark)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
