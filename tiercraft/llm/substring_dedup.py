@@ -11,7 +11,7 @@ in a bucket picked by the batch, so even a passage in every document does not ga
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -156,7 +156,10 @@ def _first_level(texts: DataFrame, length: int, n_buckets: int, scan: int, scans
 
 def _repeats(windows: _Windows, later_only: bool, n_buckets: int) -> pa.Table:
     repeated, earliest = windows.occurrences()
-    return windows.by_document(repeated[~earliest] if later_only else repeated, n_buckets)
+    if later_only:
+        # Nothing reads the names after the last level, and zeros take no space.
+        windows, repeated = replace(windows, names=np.zeros_like(windows.names), halves=None), repeated[~earliest]
+    return windows.by_document(repeated, n_buckets)
 
 
 def _doubling(length: int, last: bool, n_buckets: int) -> Callable[[_Windows], pa.Table]:
