@@ -151,7 +151,8 @@ def _first_level(texts: DataFrame, length: int, n_buckets: int, scan: int, scans
             starts = (at - words.offsets[owners]).astype(np.int32)
             yield from _Windows(batch["doc_id"].to_numpy()[owners], starts, names[at]).by_name(n_buckets).to_batches()
 
-    return texts.mapInArrow(short_windows, _PACKED)
+    # A window's bucket can depend on its batch, so a task that is run again must form the same batches.
+    return texts.sortWithinPartitions("doc_id").mapInArrow(short_windows, _PACKED)
 
 
 def _repeats(windows: _Windows, later_only: bool, n_buckets: int) -> pa.Table:
