@@ -31,7 +31,7 @@ from tiercraft.schema import DEVELOPER_ID, LABEL, PROBABILITIES, ROW_ID
 from tiercraft.session import run_together
 from tiercraft.sources import uploads
 from tiercraft.sources.outputs import OutputFolder
-from tiercraft.sources.tables import read_profile_csv, read_profiles, read_table
+from tiercraft.sources.tables import read_profile_csv, read_profiles, read_uploads
 from tiercraft.storage import materialize
 
 ENSEMBLE_BOOSTING = GradientBoosting(n_stages=300, min_leaf=1)
@@ -98,11 +98,6 @@ def saved_classifier(spark: SparkSession, data_dir: str, out: OutputFolder, mode
     return TierClassifier.load(spark, model_dir)
 
 
-def uploaded_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable records of all uploads, by ``file_id`` and ``record_no``."""
-    return uploads.loaded_profiles(uploads.parse_records(read_table(spark, data_dir, "profile_files")))
-
-
 def batch_predict(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -112,7 +107,7 @@ def batch_predict(
     the logistic baseline is first trained and saved as ``classifier``.
     """
     classifier = saved_classifier(spark, data_dir, OutputFolder.open(spark, out_dir, "batch_predict"), model_dir)
-    profiles = uploaded_profiles(spark, data_dir)
+    profiles = read_uploads(spark, data_dir)
     scored = classifier.predict(extended_matrix(profiles, classifier.codes, uploads.RECORD_KEY))
     return scored.selectExpr(*uploads.RECORD_KEY, f"{LABEL} AS actual", *PROBABILITIES, "predicted")
 
@@ -134,7 +129,7 @@ def score_new_profiles(
     if profile_csv:
         profiles = read_profile_csv(spark, profile_csv).selectExpr("0L AS file_id", f"{ROW_ID} AS record_no", "*")
     else:
-        profiles = uploaded_profiles(spark, data_dir)
+        profiles = read_uploads(spark, data_dir)
     if model_dir is None:
         model_dir, (data, codes) = out.path("classifier"), _dataset(spark, data_dir)
         TierClassifier(_fit_all(data, _MEMBERS)["ensemble"], data.scaler, codes).save(spark, model_dir)

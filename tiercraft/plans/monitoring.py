@@ -13,9 +13,8 @@ from tiercraft.operators.encoding import LANGUAGE_CODE
 from tiercraft.operators.external import export_matrix
 from tiercraft.operators.features import BASE_FEATURES, EXTENDED_FEATURES, base_matrix, extended_matrix
 from tiercraft.plans.activity import DEFAULT_AS_OF, account_matrix
-from tiercraft.plans.classifiers import uploaded_profiles
 from tiercraft.session import run_together
-from tiercraft.sources.tables import read_profiles, read_table
+from tiercraft.sources.tables import read_profiles, read_table, read_uploads
 
 
 def feature_drift(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -29,7 +28,7 @@ def feature_drift(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     codes, users = cleaning.codes, read_table(spark, data_dir, "external_users")
     extended = extended_matrix(profiles, codes)
     sources = {
-        "uploads": (extended, extended_matrix(uploaded_profiles(spark, data_dir), codes, keys=()), EXTENDED_FEATURES),
+        "uploads": (extended, extended_matrix(read_uploads(spark, data_dir), codes, keys=()), EXTENDED_FEATURES),
         "external": (base_matrix(cleaning.rows()), export_matrix(users, codes), BASE_FEATURES),
         "accounts": (extended, account_matrix(spark, data_dir, codes, as_of), EXTENDED_FEATURES),
     }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tiercraft.operators.ordering import number_rows
 from tiercraft.schema import PROFILE_TYPES, REQUIRED_COLUMNS, ROW_ID, TABLE_TYPES, ddl, require_columns
 from tiercraft.sources.csv_files import read_typed_csv
+from tiercraft.sources.uploads import loaded_profiles, parse_records
 from tiercraft.storage import exists
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,11 @@ def _as_profiles(rows: DataFrame, source: str) -> DataFrame:
     return rows.withColumns(absent).select(ROW_ID, *PROFILE_TYPES)
 
 
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable profiles of all uploaded files, by ``file_id`` and ``record_no``."""
+    return loaded_profiles(parse_records(read_table(spark, data_dir, "profile_files")))
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
     """A digest of the paths, sizes and times of change of the named tables' files. No file is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
