@@ -53,6 +53,8 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2) -> DataFra
                     "round_trip": pc.equal(shared.value.decode(ids), batch["text"]),
                 }
             )
+            # Arrow would keep the freed pages, on top of whatever NumPy needs in the worker's next task.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, parity boolean, round_trip boolean")
@@ -87,7 +89,7 @@ class PieceCodec:
     threads: int = 2
 
     def __post_init__(self) -> None:
-        self._memo = _ENCODED.empty_table()
+        self._memo: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The ids of each text, and whether the backend had all of them right."""
@@ -158,18 +160,20 @@ class PieceCodec:
 
     def _recall(self, segments: pa.Array) -> pa.Table:
         """A row of ids and parity for each of some distinct segments."""
-        wanted_at = pc.index_in(self._memo["segment"], segments).fill_null(-1).to_numpy()
-        rows, remembered = np.full(len(segments), -1), np.flatnonzero(wanted_at >= 0)
-        rows[wanted_at[remembered]] = remembered
-        new = np.flatnonzero(rows < 0)
-        rows[new], segments = len(self._memo) + np.arange(len(new)), segments.take(new)
-        fresh = [self._encode_verified(segments[part]) for part in slices(segments, 128 << 10)]
-        known = pa.concat_tables([self._memo, *fresh]).combine_chunks()
-        if known.nbytes <= _MEMO_BYTES:
-            self._memo = known
-        return known.select(["ids", "parity"]).take(rows)
-
-    def _encode_verified(self, segments: pa.Array) -> pa.Table:
+        remembered = pa.Table.from_batches(self._memo, _ENCODED)["segment"]
+        wanted_at = pc.index_in(remembered, segments).fill_null(-1).to_numpy()
+        wanted = np.split(wanted_at >= 0, np.cumsum([len(part) for part in self._memo], dtype=int))
+        recalled = [part.filter(mask) for part, mask in zip(self._memo, wanted)]
+
+        new = np.delete(np.arange(len(segments)), wanted_at[wanted_at >= 0])
+        unknown = segments.take(new)
+        fresh = [self._encode_verified(unknown[part]) for part in slices(unknown, 128 << 10)]
+        if sum(part.nbytes for part in (*self._memo, *fresh)) <= _MEMO_BYTES:
+            self._memo += fresh
+        rows = np.argsort(np.append(wanted_at[wanted_at >= 0], new))
+        return pa.Table.from_batches(recalled + fresh, _ENCODED).drop_columns("segment").take(rows)
+
+    def _encode_verified(self, segments: pa.Array) -> pa.RecordBatch:
         texts, starts = segments.to_pylist(), range(0, len(segments), _SEGMENTS_PER_THREAD)
         shares = [texts[start : start + _SEGMENTS_PER_THREAD] for start in starts]
         encodings = self._backend.encode_batch(shares, is_pretokenized=True, add_special_tokens=False)
@@ -180,4 +184,4 @@ class PieceCodec:
         expected = self._library.encode(texts, num_threads=1)
         if not ids.equals(pa.array(expected, _IDS)):
             ids, parity = expected, [found == right for found, right in zip(ids.to_pylist(), expected)]
-        return pa.table({"segment": segments, "ids": ids, "parity": parity}, _ENCODED)
+        return pa.record_batch({"segment": segments, "ids": ids, "parity": parity}, _ENCODED)
