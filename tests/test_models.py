@@ -231,10 +231,10 @@ def test_boosting_is_unchanged_by_losing_the_cache_and_storing_scores(spark, mon
     booster, train = GradientBoosting(n_stages=5, max_depth=2), rings(spark, 300, 0)
     expected, summed = booster.fit(train), Shards.sum
 
-    def lose_cache_and_sum(shards, summarise):
+    def lose_cache_and_sum(shards, summarise, *arguments):
         for cached in spark._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return summed(shards, summarise)
+        return summed(shards, summarise, *arguments)
 
     monkeypatch.setattr(Shards, "sum", lose_cache_and_sum)
     monkeypatch.setattr(boosting, "_STAGES_PER_UPDATE", 1)

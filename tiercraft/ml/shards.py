@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tiercraft.functions.numeric import uniform
 from tiercraft.operators.partials import FAN_IN, add, to_matrix
 from tiercraft.schema import ROW_ID, TIERS
+from tiercraft.session import PickledOnce
 
 # For algorithms that stop early, the rows of this fold validate and all others train.
 VALIDATION_FOLD = 0
@@ -63,15 +64,15 @@ class Shards:
     def __init__(self, blocks: RDD):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._n_shards = blocks.getNumPartitions()
+        self._sum_shard = PickledOnce(_sum_shard)
 
-    def sum(self, summarise: Callable[[Iterator[Block]], Iterator]):
-        """One pass: add up the nests of arrays that ``summarise`` yields, in a tree and in the order of the shards."""
+    def sum(self, summarise: Callable[..., Iterator] | PickledOnce, *arguments):
+        """One pass: add up the nests of arrays that ``summarise`` yields, in a tree and in the order of the shards.
 
-        def sum_shard(shard_no: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
-            summaries = summarise(map(Block._make, blocks))
-            return ((shard_no, reduce(add, summaries, first)) for first in summaries)
-
-        sums, width = self._blocks.mapPartitionsWithIndex(sum_shard), self._n_shards
+        It is called with the ``arguments`` and then a shard's blocks.
+        """
+        sum_shard, width = self._sum_shard, self._n_shards
+        sums = self._blocks.mapPartitionsWithIndex(lambda no, blocks: sum_shard(no, blocks, summarise, arguments))
         while width > FAN_IN:
             width = math.ceil(width / FAN_IN)
             sums = sums.groupBy(lambda numbered: numbered[0] // FAN_IN, width, int).mapValues(_add_in_order)
@@ -116,6 +117,11 @@ def with_validation(examples: DataFrame, validation: DataFrame | None) -> DataFr
     return rows if validation is None else rows.unionByName(validation.withColumn("fold_no", F.lit(VALIDATION_FOLD)))
 
 
+def _sum_shard(shard_no: int, blocks: Iterator[tuple], summarise: Callable, arguments: tuple) -> Iterator[tuple]:
+    summaries = summarise(*arguments, map(Block._make, blocks))
+    return ((shard_no, reduce(add, summaries, first)) for first in summaries)
+
+
 def _count_tiers(block: Block) -> np.ndarray:
     return np.bincount(block.actual[block.fold_no != VALIDATION_FOLD], minlength=len(TIERS))
 

@@ -1,6 +1,7 @@
 """Session set-up and small helpers for working with one."""
 
 import pickle
+import socket
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A short Python task starts and ends sooner over a Unix socket than over loopback TCP.
+    "spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower(),
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -40,8 +43,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-class _ByValue:
-    """Unpickles as the wrapped value, with the code of its classes included."""
+class PickledOnce:
+    """Unpickles as the wrapped value, with the code of its classes included. Sending it again only copies bytes."""
 
     def __init__(self, value: object):
         self.pickled = cloudpickle.dumps(value)
@@ -52,7 +55,7 @@ class _ByValue:
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast objects of this package to workers that may have no copy of it."""
-    return spark.sparkContext.broadcast(_ByValue(value))
+    return spark.sparkContext.broadcast(PickledOnce(value))
 
 
 def run_together(spark: SparkSession, actions: Mapping[object, Callable[[], object]]) -> dict:
