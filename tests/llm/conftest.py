@@ -5,6 +5,7 @@ from tiercraft.llm import frames
 
 @pytest.fixture
 def no_broadcasts(monkeypatch):
-    """Treat every table as too large to broadcast, and only two keys as hot."""
+    """Treat every table as too large to broadcast, only two keys as hot, and five rows as many."""
     monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(frames, "_HOT_KEYS", 2)
+    monkeypatch.setattr(frames, "_SALT_ROWS", 5)

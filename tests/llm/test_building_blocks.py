@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -6,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import AWKWARD_TEXTS, words_of
 from tiercraft.llm.arrays import HashTable, slices
 from tiercraft.llm.components import connected_components
-from tiercraft.llm.frames import bounded_sample, look_up, one_row_per_id
+from tiercraft.llm.frames import bounded_sample, join_skewed, look_up, one_row_per_id, salt
 from tiercraft.llm.words import Words
 from tiercraft.storage import Scratch
 
@@ -48,6 +50,22 @@ def test_a_hot_key_is_looked_up_without_gathering_in_one_task(spark, no_broadcas
     assert found[found["key"] == -1]["task"].value_counts().max() < 200
 
 
+def test_salt_divides_a_hot_key_and_copies_only_its_partner(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    table = spark.createDataFrame([(-1,), (1,), (3,)], "key long")
+    with Scratch() as scratch:
+        dealt, copied = (Counter(side["key", "salt"].collect()) for side in salt(rows, table, "key", 100, scratch))
+    assert dealt.total() == 3000 and max(dealt.values()) < 150
+    assert copied == Counter([*((-1, part) for part in range(10)), (1, 0)])
+
+
+def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts):
+    rows = spark.range(300).selectExpr("id DIV 2 AS id", "IF(id % 3 = 0, -1, nullif(id, 7)) AS key")
+    table = spark.createDataFrame([(-1, "a"), (-1, "b"), (1, "c"), (3, "d"), (None, "e")], "key long, name string")
+    with Scratch() as scratch:
+        assert Counter(join_skewed(rows, table, "key", scratch).collect()) == Counter(rows.join(table, "key").collect())
+
+
 def test_a_bounded_sample_ignores_partitioning(spark):
     one, other = (bounded_sample(spark.range(0, 9000, 1, n), 50, "id", seed=1).collect() for n in (1, 5))
     assert one == other and len(one) == 50

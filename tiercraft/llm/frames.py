@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiercraft.storage import Scratch
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The most rows of a few short columns that are ever broadcast.
 BROADCAST_ROWS = 500_000
 _HOT_KEYS = 2_000
+# A salted join sends about this many rows of one key to the same task.
+_SALT_ROWS = 10_000
 
 
 def whole_text() -> Column:
@@ -61,6 +65,28 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFra
     return rows.join(heaviest, key).unionByName(rows.join(heaviest, key, "left_anti").join(table, key))
 
 
+def salt(rows: DataFrame, table: DataFrame, key: str, size: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``salt`` that deals each key's rows into parts of about ``size``.
+
+    A row of the table is repeated once per part of its own key, so only hot keys cost copies and unused keys none.
+    """
+    parts = scratch.store(rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("n_parts")))
+    dealt = look_up(rows, parts, key, "n_parts").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "n_parts"))
+    copied = table.join(broadcast_if_small(parts), key).withColumn("salt", F.expr("explode(sequence(0, n_parts - 1))"))
+    return dealt.drop("n_parts"), copied.drop("n_parts")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Join through a shuffle in which no key of the rows fills a task. The table's rows may be long."""
+    dealt, copied = salt(rows, table, key, _SALT_ROWS, scratch)
+    return dealt.join(copied.hint("merge"), [key, "salt"]).drop("salt")
+
+
+def join_skewed(rows: DataFrame, stored: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Join rows with hot keys to a stored table of short rows: by broadcast if that is small, and else by salting."""
+    return rows.join(F.broadcast(stored), key) if is_small(stored) else salted_join(rows, stored, key, scratch)
+
+
 def bounded_sample(stored: DataFrame, size: int, key: str, seed: int) -> DataFrame:
     """The ``size`` rows with the smallest seeded hash of a unique key. Only about that many are ever sorted."""
     draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2.0**53

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tiercraft.llm.arrays import small_batches, to_binary, to_lists
 from tiercraft.llm.components import connected_components
-from tiercraft.llm.frames import broadcast_if_small, corpus, keep_documents, look_up
+from tiercraft.llm.frames import broadcast_if_small, corpus, is_small, join_skewed, keep_documents, look_up, salted_join
 from tiercraft.llm.minhash import PARITY_WORDS, ShingleSets
 from tiercraft.operators.partials import from_matrix
 from tiercraft.storage import Scratch, materialize, prompt_shuffle_cleanup
@@ -137,12 +137,16 @@ class _LinkSearch:
         ids = F.col("doc_id"), F.col("centre.doc_id")
         pairs = rays.where(self.similarity.reached(F.least(*sizes), *sizes))
         pairs = self.scratch.store(pairs.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct())
-        pairs = broadcast_if_small(pairs)
-        # The two sets meet under the key of their pair, so the rays of a large star spread over all tasks.
-        first, second = (sets["doc_id", "shingles"].toDF(end, f"{end}_set").join(pairs, end) for end in "ab")
+        few = is_small(pairs)
+
+        def with_set(end: str) -> DataFrame:
+            own = sets["doc_id", "shingles"].toDF(end, f"{end}_set")
+            return own.join(F.broadcast(pairs), end) if few else salted_join(pairs, own, end, self.scratch)
+
         sizes = (F.size(f"{end}_set").cast("long") for end in "ab")
         similar = self.similarity.reached(F.size(F.array_intersect("a_set", "b_set")), *sizes)
-        return first.join(second.hint("merge"), ["a", "b"]).where(similar).select("a", "b")
+        # The two sets meet under the key of their pair, so the rays of a large star spread over all tasks.
+        return with_set("a").join(with_set("b").hint("merge"), ["a", "b"]).where(similar).select("a", "b")
 
     def _unsettled(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """The members of buckets that span several components, with their own ``component``."""
@@ -171,7 +175,7 @@ class _LinkSearch:
         members = self.scratch.store(look_up(members, buckets, "bucket", "n_members").withColumn("chosen", chosen))
 
         centre = F.struct("doc_id", "n_shingles", "reach", "parity", "component").alias("centre")
-        rays = members.join(broadcast_if_small(members.where("chosen").select("bucket", centre)), "bucket")
+        rays = join_skewed(members, members.where("chosen").select("bucket", centre), "bucket", self.scratch)
         differing = " + ".join(f"bit_count(parity[{no}] ^ centre.parity[{no}])" for no in range(PARITY_WORDS))
         most_common = F.expr(f"least(reach, centre.reach, (n_shingles + centre.n_shingles - ({differing})) DIV 2)")
         possible = self.similarity.reached(most_common, F.col("n_shingles"), F.col("centre.n_shingles"))

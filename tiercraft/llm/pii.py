@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercraft.llm.frames import broadcast_if_small, corpus, is_small, look_up
+from tiercraft.llm.frames import corpus, is_small, join_skewed, look_up
 from tiercraft.storage import Scratch, materialize
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -69,11 +69,10 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Fi
         mentions = scratch.store(_mentions(texts))
         graph = scratch.store(_pattern_graph(texts, mentions, settings.min_support, scratch))
         patterns = _trusted_patterns(graph, settings, scratch)
-        credible = scratch.store(_credibility(graph, patterns, settings))
-        found = mentions.join(broadcast_if_small(credible), "instance", "left")
-        found = found.withColumn("confidence", F.when(F.col("seed"), 1.0).otherwise(F.col("credibility")))
+        found = _known(mentions, _credibility(graph, patterns, settings, scratch), scratch)
+        found = found.withColumnRenamed("credibility", "confidence")
         spans = F.sort_array(F.collect_list(F.struct("start", "kind_no", "end", "confidence"))).alias("spans")
-        per_document = materialize(found.where("confidence IS NOT NULL").groupBy("doc_id").agg(spans))
+        per_document = materialize(found.groupBy("doc_id").agg(spans))
         patterns = materialize(patterns)
 
     def named(span: Column) -> Column:
@@ -169,14 +168,17 @@ def _trusted_patterns(graph: DataFrame, settings: Bootstrap, scratch: Scratch) -
         n_before, n_trusted = n_trusted, patterns.count()
         if n_trusted == n_before:
             break
-        credible = graph.join(_credibility(graph, patterns, settings), "instance", "left")
-        known = credible.withColumn("credibility", F.when(F.col("seed"), 1.0).otherwise(F.col("credibility")))
-        known = known.where("credibility IS NOT NULL")
+        known = _known(graph, _credibility(graph, patterns, settings, scratch), scratch)
     return patterns
 
 
-def _credibility(graph: DataFrame, patterns: DataFrame, settings: Bootstrap) -> DataFrame:
+def _known(uses: DataFrame, credible: DataFrame, scratch: Scratch) -> DataFrame:
+    """The uses of seeds and of credible strings, each with its ``credibility``, which is 1 for a seed."""
+    discovered = join_skewed(uses.where("NOT seed"), credible, "instance", scratch)
+    return uses.where("seed").withColumn("credibility", F.lit(1.0)).unionByName(discovered)
+
+
+def _credibility(graph: DataFrame, patterns: DataFrame, settings: Bootstrap, scratch: Scratch) -> DataFrame:
     """The strings that trusted patterns introduce, with the chance that at least one of those patterns is right."""
-    all_wrong = F.product(1 - F.col("confidence"))
-    introduced = graph.join(broadcast_if_small(patterns), "pattern")
-    return introduced.groupBy("instance").agg(F.round(settings.decay * (1 - all_wrong), 9).alias("credibility"))
+    credibility = F.round(settings.decay * (1 - F.product(1 - F.col("confidence"))), 9).alias("credibility")
+    return scratch.store(join_skewed(graph, patterns, "pattern", scratch).groupBy("instance").agg(credibility))
