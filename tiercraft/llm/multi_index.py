@@ -4,7 +4,8 @@ The two halves of a vector are quantised separately, and the pair of centroids i
 order of summed distance to the two centroids until it has enough entries, which are then reranked exactly.
 
 Cells are laid end to end and cut into blocks of equal size, so a crowded cell spans many blocks. A task reranks one
-block for one bounded group of queries. Only the centroids and the cells' sizes are ever held in one place.
+block for one bounded group of its visitors, so a block is shuffled as often as its visitors need and an unvisited one
+not at all. Only the centroids and the cells' sizes are ever held in one place.
 """
 
 import heapq
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiercraft.functions.hashing import GOLDEN, mix
 from tiercraft.llm.arrays import offsets_of, ranges, run_heads, to_lists
-from tiercraft.llm.frames import bounded_sample, one_row_per_id
+from tiercraft.llm.frames import bounded_sample, one_row_per_id, salt
 from tiercraft.storage import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -120,7 +121,8 @@ class MultiIndex:
         precision, and ties go to the smaller id. An entry with the query's own id is skipped. Queries that are not
         usable, and an empty index, give no rows.
         """
-        return self._search(self._fitting(queries), k, candidates).drop("cell")
+        with Scratch() as scratch:
+            return materialize(self._search(self._fitting(queries), k, candidates, scratch).drop("cell"))
 
     def search_to_recall(self, queries: DataFrame, k: int = 10, recall: float = 0.95, probes: int = 128) -> DataFrame:
         """``search`` with as many candidates as the wanted recall needs, and that ``measured_recall`` as a column.
@@ -131,11 +133,11 @@ class MultiIndex:
         with Scratch() as scratch:
             queries = scratch.store(self._fitting(queries))
             tuning = scratch.store(bounded_sample(self.entries, probes, "vec_id", seed=1).select("vec_id", "vector"))
-            candidates = self._candidates_for((1 + recall) / 2, tuning, k)
+            candidates = self._candidates_for((1 + recall) / 2, tuning, k, scratch)
             checked = scratch.store(bounded_sample(queries, probes, "vec_id", seed=2))
-            truth = scratch.store(self._search(checked, k, None))
+            truth = scratch.store(self._search(checked, k, None, scratch))
             while True:
-                found, n_true = scratch.store(self._search(queries, k, candidates)), truth.count()
+                found, n_true = scratch.store(self._search(queries, k, candidates, scratch)), truth.count()
                 measured = found.join(F.broadcast(truth), ["query_id", "vec_id"]).count() / n_true if n_true else 1.0
                 log.info("%d of %d entries per query give recall %.3f", candidates, self.sizes.sum(), measured)
                 if measured >= min(recall, 1.0):
@@ -145,9 +147,9 @@ class MultiIndex:
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("vector") == self.codebooks.dimension)
 
-    def _candidates_for(self, recall: float, probes: DataFrame, k: int) -> int:
+    def _candidates_for(self, recall: float, probes: DataFrame, k: int, scratch: Scratch) -> int:
         """How many entries a traversal must cover to meet this share of the probes' true neighbours."""
-        homes = self._search(probes, k, None).groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
+        homes = self._search(probes, k, None, scratch).groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
         depths = []
         for probe in probes.join(homes, F.col("vec_id") == F.col("query_id")).collect():
             passed, wanted, walk = 0, list(probe.cells), self.codebooks.traverse(np.array(probe.vector))
@@ -159,7 +161,7 @@ class MultiIndex:
                 passed += self.sizes[cell]
         return max(math.ceil(np.quantile(depths or [0], min(recall, 1.0))), k + 1)
 
-    def _search(self, queries: DataFrame, k: int, candidates: int | None) -> DataFrame:
+    def _search(self, queries: DataFrame, k: int, candidates: int | None, scratch: Scratch) -> DataFrame:
         codebooks, sizes, block_rows = self.codebooks, self.sizes, self.block_rows
         n_groups = math.ceil(max(queries.count(), 1) / _GROUP_QUERIES)
 
@@ -174,9 +176,8 @@ class MultiIndex:
 
         spread = queries.repartition(max(n_groups, queries.sparkSession.sparkContext.defaultParallelism), "vec_id")
         asking = spread.mapInArrow(visits, "vec_id long, vector array<double>, block long, cells array<long>")
-        asking = asking.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(n_groups)))
-        offered = self.entries.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-        paired = asking.groupBy("block", "group").cogroup(offered.groupBy("block", "group"))
+        asking, offered = salt(scratch.store(asking), self.entries, "block", _GROUP_QUERIES, scratch)
+        paired = asking.groupBy("block", "salt").cogroup(offered.groupBy("block", "salt"))
         found = paired.applyInArrow(lambda asked, block: _rerank(asked, block, k), from_arrow_schema(_FOUND))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
