@@ -1,7 +1,7 @@
 import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose, words_of
-from tiercraft.llm.substring_dedup import remove_repeats
+from tiercraft.llm.substring_dedup import longest_repeats, remove_repeats
 
 
 def window_by_window(texts, width):
@@ -50,3 +50,15 @@ def test_dense_repeats_agree_with_a_plain_scan(spark, window, shortest, scans):
 @pytest.mark.parametrize("texts", [{}, {1: None}, {1: prose(50, 1), 2: prose(7, 1)}])
 def test_tables_in_which_no_candidate_survives(spark, texts):
     assert outcome(by_id(remove_repeats(documents(spark, texts)))) == window_by_window(texts, 20)
+
+
+def test_doubling_goes_on_until_no_candidate_survives(spark):
+    passage = prose(45, 0).split()
+    texts = {n: " ".join([f"before{n}", *passage[:n], f"after{n}"]) for n in (4, 5, 19, 20, 39, 40, 45)}
+    texts |= {50: "la " * 21} | dict(enumerate([*AWKWARD_TEXTS, prose(30, 1)], 100))
+    found = {no: row["longest"] for no, row in by_id(longest_repeats(documents(spark, texts))).items()}
+    assert found == dict.fromkeys(texts, 0) | {5: 5, 19: 10, 20: 20, 39: 20, 40: 40, 45: 40, 50: 20}
+
+
+def test_an_empty_table_has_no_longest_repeat(spark):
+    assert longest_repeats(documents(spark, [])).collect() == []

@@ -26,6 +26,7 @@ from tiercraft.llm.frames import corpus
 from tiercraft.llm.words import Words, window_hashes
 from tiercraft.storage import Scratch, materialize, prompt_shuffle_cleanup
 
+_BUCKET_BYTES = 6 << 20
 _PACKED = "bucket long, doc_ids array<long>, starts array<int>, names array<long>, halves array<long>"
 _SPANS = "doc_id long, spans array<struct<start: int, end: int>>"
 _RESULT = "doc_id long, n_words long, n_removed long, text string, spans array<struct<start: int, end: int>>"
@@ -90,7 +91,7 @@ class _Windows:
 
 
 def repeated_spans(
-    docs: DataFrame, window: int = 20, shortest: int = 5, bucket_bytes: int = 6 << 20, scans: int = 2
+    docs: DataFrame, window: int = 20, shortest: int = 5, bucket_bytes: int = _BUCKET_BYTES, scans: int = 2
 ) -> DataFrame:
     """``doc_id`` and ``spans`` of words (from 0, end exclusive) covered by a window that also starts earlier.
 
@@ -100,7 +101,12 @@ def repeated_spans(
     """
     if min(window, shortest, scans) < 1:
         raise ValueError("window, shortest and scans must be at least 1")
-    return _repeated_spans(corpus(docs), window, shortest, bucket_bytes, scans)
+    length = window
+    while length % 2 == 0 and length // 2 >= shortest:
+        length //= 2
+    with Scratch() as scratch, prompt_shuffle_cleanup(docs.sparkSession):
+        *_, (_, later) = _levels(corpus(docs), length, window, bucket_bytes, scans, scratch)
+        return materialize(_per_bucket(later, lambda found: _spans(found, window), _SPANS))
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, **options) -> DataFrame:
@@ -114,26 +120,45 @@ def remove_repeats(docs: DataFrame, window: int = 20, **options) -> DataFrame:
     return corpus(docs).join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut, _RESULT)
 
 
-def _repeated_spans(texts: DataFrame, window: int, shortest: int, bucket_bytes: int, scans: int) -> DataFrame:
-    spark, length = texts.sparkSession, window
-    while length % 2 == 0 and length // 2 >= shortest:
-        length //= 2
-    n_buckets = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
+def longest_repeats(docs: DataFrame, shortest: int = 5, bucket_bytes: int = _BUCKET_BYTES, scans: int = 2) -> DataFrame:
+    """Double until no candidate survives: ``doc_id`` and ``longest``, the last length at which the document had one.
 
-    with Scratch() as scratch, prompt_shuffle_cleanup(spark):
-
-        def survivors(candidates: DataFrame, last: bool) -> DataFrame:
-            return scratch.store(_per_bucket(candidates, lambda found: _repeats(found, last, n_buckets)))
+    Its longest passage that also starts anywhere else has at least ``longest`` words and fewer than twice as many,
+    which shows what a choice of ``window`` would touch. A text that repeats no ``shortest`` words, null and empty ones
+    included, has 0. A repeated row is one document and no repeat of itself.
+    """
+    if min(shortest, scans) < 1:
+        raise ValueError("shortest and scans must be at least 1")
+    texts = corpus(docs)
+    with Scratch() as scratch, prompt_shuffle_cleanup(docs.sparkSession):
+        reached = [texts.select("doc_id", F.lit(0).alias("longest"))]
+        for length, windows in _levels(texts, shortest, math.inf, bucket_bytes, scans, scratch):
+            owners = windows.select(F.explode(F.array_distinct("doc_ids")).alias("doc_id")).distinct()
+            reached.append(scratch.store(owners).withColumn("longest", F.lit(length)))
+        return materialize(reduce(DataFrame.union, reached).groupBy("doc_id").agg(F.max("longest").alias("longest")))
+
+
+def _levels(
+    texts: DataFrame, length: int, window: float, bucket_bytes: int, scans: int, scratch: Scratch
+) -> Iterator[tuple[int, DataFrame]]:
+    """Each length with its repeated windows, until none is left or they are ``window`` words long.
+
+    Windows of that length lack their earliest occurrence. A level is removed once the next is stored.
+    """
+    n_buckets = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
 
-        level = [
-            survivors(_first_level(texts, length, n_buckets, scan, scans), length == window) for scan in range(scans)
-        ]
-        while length < window and not all(part.isEmpty() for part in level):
-            last = 2 * length == window
-            doubled = _per_bucket(reduce(DataFrame.union, level), _doubling(length, last, n_buckets))
-            shorter, level, length = level, [survivors(doubled, last)], 2 * length
-            scratch.release(*shorter)
-        return materialize(_per_bucket(reduce(DataFrame.union, level), lambda found: _spans(found, window), _SPANS))
+    def survivors(candidates: DataFrame, last: bool) -> DataFrame:
+        return scratch.store(_per_bucket(candidates, lambda found: _repeats(found, last, n_buckets)))
+
+    level = [survivors(_first_level(texts, length, n_buckets, scan, scans), length == window) for scan in range(scans)]
+    while True:
+        yield length, (windows := reduce(DataFrame.union, level))
+        if length >= window or all(part.isEmpty() for part in level):
+            return
+        last = 2 * length == window
+        doubled = _per_bucket(windows, _doubling(length, last, n_buckets))
+        shorter, level, length = level, [survivors(doubled, last)], 2 * length
+        scratch.release(*shorter)
 
 
 def _per_bucket(packed: DataFrame, step: Callable[[_Windows], pa.Table], schema: str = _PACKED) -> DataFrame:
