@@ -11,12 +11,16 @@ from itertools import pairwise
 
 import numpy as np
 
+from tiercraft.llm.arrays import run_heads
+
 END = 0
 Weights = dict[str, np.ndarray]
 
 _SCORED_AT_ONCE = 8192
 _LEAST_UPDATES = 100
+# So many streams, or predictions, keep the arrays of one step within a core's cache.
 _MOST_STREAMS = 512
+_PREDICTED_AT_ONCE = 2000
 
 
 @dataclass(frozen=True)
@@ -46,19 +50,20 @@ class Gru:
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document of a run of documents.
 
-        Documents advance side by side, a window at a time, each carrying its state into its next window.
+        Documents of similar length advance side by side, a window at a time, each carrying its state into its next.
         """
-        order = np.argsort(-np.diff(offsets))
-        starts, lengths, inputs = offsets[order], np.diff(offsets)[order], np.append(END, tokens)
-        totals, state, done = np.zeros(len(order)), self.blank_state(len(order)), 0
-        while n_active := np.count_nonzero(lengths > done):
-            steps = np.arange(done, min(done + _SCORED_AT_ONCE // n_active + 1, lengths[0]))[:, None]
-            inside = steps < lengths[:n_active]
-            positions = np.where(inside, starts[:n_active] + steps, 0)
-            states = self._recur(inputs[positions], state[:, :n_active])[0]
-            chances = self._predict(_rows(states)[inside.ravel()], tokens[positions[inside]])[0]
-            totals[order[:n_active]] += np.bincount(inside.nonzero()[1], chances, n_active)
-            state, done = states[-1], done + len(steps)
+        by_length, inputs = np.argsort(-np.diff(offsets)), np.insert(tokens, 0, END)
+        totals = np.zeros(len(by_length))
+        for some in np.split(by_length, range(_MOST_STREAMS, len(by_length), _MOST_STREAMS)):
+            starts, lengths = offsets[some], offsets[some + 1] - offsets[some]
+            state, done = self.blank_state(len(some)), 0
+            while n_active := np.count_nonzero(lengths > done):
+                steps = np.arange(done, min(done + _SCORED_AT_ONCE // n_active + 1, lengths[0]))[:, None]
+                positions, inside = starts[:n_active] + steps, np.flatnonzero(steps < lengths[:n_active])
+                states = self._recur(inputs.take(positions, mode="clip"), state[:, :n_active])
+                chances = self._predict(_rows(states), tokens.take(positions.take(inside)), inside)
+                totals[some[:n_active]] += np.bincount(inside % n_active, chances, n_active)
+                state, done = states[-1], done + len(steps)
         return totals
 
     def trained_on(self, tokens: np.ndarray, window: int, first_rate: float, last_rate: float) -> "Gru":
@@ -90,81 +95,112 @@ class Gru:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, Weights, np.ndarray]:
         """The summed loss of one window, its gradient, and the state after it."""
-        hidden, weights = len(state), self.weights
-        states, embedded, trace = self._recur(inputs, state)
-        chances, gradients, d_rows = self._predict(_rows(states), targets.ravel(), with_gradients=True)
-        d_states = np.ascontiguousarray(d_rows.reshape(*inputs.shape, hidden).transpose(0, 2, 1))
-
-        d_projected = np.empty((len(inputs), 3 * hidden, state.shape[1]), state.dtype)
-        gradients["recurrent"], carried = np.zeros_like(weights["recurrent"]), 0
-        for step in reversed(range(len(inputs))):
-            before, update, reset, remembered, proposal = trace[step]
-            d_state, d_gates = d_states[step] + carried, d_projected[step]
-            d_renewed = d_state * (1 - update)
-            d_gates[2 * hidden :] = d_renewed * (1 - proposal * proposal)
-            d_remembered = d_gates[2 * hidden :] * reset
-            d_gates[:hidden] = d_renewed * update * (before - proposal)
-            d_gates[hidden : 2 * hidden] = d_remembered * (1 - reset) * remembered
-            d_recurrent = np.concatenate([d_gates[: 2 * hidden], d_remembered])
-            gradients["recurrent"] += d_recurrent @ before.T
-            carried = (d_state * update + weights["recurrent"].T @ d_recurrent) * (inputs[step] != END)
-
-        d_input = (d_projected @ embedded).sum(axis=0)
-        gradients["input"] = np.column_stack([d_input, d_projected.sum(axis=(0, 2))])
-        d_embedded = (weights["input"][:, :-1].T @ d_projected).transpose(1, 0, 2).reshape(hidden, -1)
-        used, n_tokens = inputs.ravel().astype(np.intp), len(weights["embedding"])
-        gradients["embedding"] = np.stack([np.bincount(used, d, n_tokens) for d in d_embedded], 1, dtype=state.dtype)
+        hidden, weights, trace = len(state), self.weights, []
+        gradients = {name: np.zeros_like(values) for name, values in weights.items()}
+        states = self._recur(inputs, state, trace)
+        rows = _rows(states)
+        chances = self._predict(rows, targets.ravel(), np.arange(len(rows)), gradients)
+        d_states = rows.reshape(*inputs.shape, -1)[:, :, :-1]
+
+        # In this order, the first three parts belong to the input weights and the last three to the recurrent ones.
+        d_sums = np.empty((4 * hidden, state.shape[1]), state.dtype)
+        d_proposal, d_update, d_reset, d_remembered = np.split(d_sums, 4)
+        from_input, d_input = np.roll(weights["input"], hidden, 0)[:, :-1].T, gradients["input"]
+        d_embedded, d_state = np.empty((hidden, *inputs.shape), state.dtype), np.zeros_like(state)
+        for step, (embedded, goes_on, before, update, reset, gated, proposal, held) in reversed(list(enumerate(trace))):
+            d_state += d_states[step].T
+            d_before = d_state * update
+            d_state -= d_before
+            np.subtract(1, np.square(proposal, out=d_proposal), out=d_proposal)
+            d_proposal *= d_state
+            np.multiply(d_state, held, out=d_update)
+            np.multiply(d_proposal, reset, out=d_remembered)
+            np.subtract(d_proposal, d_remembered, out=d_reset)
+            d_reset *= gated
+            d_input += d_sums[:-hidden] @ embedded.T
+            gradients["recurrent"] += d_sums[hidden:] @ before.T
+            np.matmul(from_input, d_sums[:-hidden], out=d_embedded[:, step])
+            d_before += weights["recurrent"].T @ d_sums[hidden:]
+            np.multiply(d_before, goes_on, out=d_state)
+
+        gradients["input"], used = np.roll(d_input, -hidden, 0), inputs.ravel().astype(np.intp)
+        for column, d_column in zip(gradients["embedding"].T, d_embedded):
+            column[:] = np.bincount(used, d_column.ravel(), len(column))
         return -float(chances.sum()), gradients, states[-1]
 
-    def _recur(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        hidden, recurrent, embedded = len(state), self.weights["recurrent"], self.weights["embedding"].take(inputs, 0)
-        projected = self.weights["input"][:, :-1] @ embedded.transpose(0, 2, 1) + self.weights["input"][:, -1:]
-        states, trace = np.empty((len(inputs), *state.shape), state.dtype), []
-        for step, (given, goes_on) in enumerate(zip(projected, (inputs != END).astype(state.dtype))):
-            before = state * goes_on
-            recalled = recurrent @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (given[: 2 * hidden] + recalled[: 2 * hidden]))
-            update, reset, remembered = gates[:hidden], gates[hidden:], recalled[2 * hidden :]
-            proposal = np.tanh(given[2 * hidden :] + reset * remembered)
-            state = np.add(proposal, update * (before - proposal), out=states[step])
-            trace.append((before, update, reset, remembered, proposal))
-        return states, embedded, trace
-
-    def _predict(self, rows: np.ndarray, targets: np.ndarray, with_gradients: bool = False) -> tuple:
-        """Each target's log probability; if asked, also the gradients of the output weights and of the rows."""
+    def _recur(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """The state after each step. ``trace`` receives what backpropagation needs to know of the steps."""
+        hidden, given, recurrent = len(state), self.weights["input"], self.weights["recurrent"]
+        # A sigmoid is half of one plus the tanh of half the sum.
+        to_gates = 0.5 * np.hstack([given[:-hidden], recurrent[:-hidden]])
+        to_proposal, to_remembered = given[-hidden:], recurrent[-hidden:]
+        states = np.empty((len(inputs), *state.shape), state.dtype)
+        joined = np.empty((len(inputs), 2 * hidden + 1, state.shape[1]), state.dtype)
+        joined[:, :hidden], joined[:, hidden] = self.weights["embedding"].take(inputs, 0).transpose(0, 2, 1), 1
+        half = np.array(0.5, state.dtype)
+        for both, goes_on, after in zip(joined, (inputs != END).astype(state.dtype), states):
+            embedded, before = both[:-hidden], np.multiply(state, goes_on, out=both[-hidden:])
+            gates = to_gates @ both
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
+            update, reset = gates[:hidden], gates[hidden:]
+            gated, proposal = to_remembered @ before, to_proposal @ embedded
+            gated *= reset
+            proposal += gated
+            held = before - np.tanh(proposal, out=proposal)
+            held *= update
+            state = np.add(proposal, held, out=after)
+            if trace is not None:
+                trace.append((embedded, goes_on, before, update, reset, gated, proposal, held))
+        return states
+
+    def _predict(
+        self, rows: np.ndarray, targets: np.ndarray, places: np.ndarray, gradients: Weights | None = None
+    ) -> np.ndarray:
+        """The log probability of each target, given the row at its place.
+
+        With ``gradients``, those of the output weights are added to it, and each row is replaced by its own.
+        """
         classes, members = self.weights["classes"], self.weights["members"]
-        order, columns = np.argsort(targets, kind="stable"), np.arange(len(targets))
-        class_of, member_of = np.divmod(targets[order], len(classes))
-        features = np.ones((len(rows), rows.shape[1] + 1), rows.dtype)
-        features[:, :-1] = rows.take(order, 0)
-        bounds = np.searchsorted(class_of, np.arange(len(classes) + 1)).tolist()
-        groups = [(no, slice(start, stop)) for no, (start, stop) in enumerate(pairwise(bounds)) if start < stop]
-
-        by_class = classes @ features.T
-        by_member = np.concatenate([members[no] @ features[group].T for no, group in groups], axis=1)
-        chances = np.empty(len(targets))
-        chances[order] = _softmax_in_place(by_class, class_of) + _softmax_in_place(by_member, member_of)
-        if not with_gradients:
-            return chances, None, None
-
-        by_class[class_of, columns] -= 1
-        by_member[member_of, columns] -= 1
-        d_members, d_features, d_rows = np.zeros_like(members), by_class.T @ classes, np.empty_like(rows)
-        for no, group in groups:
-            d_members[no] = by_member[:, group] @ features[group]
-            d_features[group] += by_member[:, group].T @ members[no]
-        d_rows[order] = d_features[:, :-1]
-        return chances, {"classes": by_class @ features, "members": d_members}, d_rows
+        order, chances = np.argsort(targets, kind="stable"), np.empty(len(targets))
+        places, (class_of, member_of) = places[order], np.divmod(targets[order].astype(np.intp), len(classes))
+        class_starts = np.flatnonzero(run_heads(class_of)).tolist()
+        wanted = np.stack([class_of, member_of + len(classes)])
+        for first in range(0, len(order), _PREDICTED_AT_ONCE):
+            some = slice(first, first + _PREDICTED_AT_ONCE)
+            features = rows.take(places[some], 0)
+            bounds = [0, *(start - first for start in class_starts if first < start < some.stop), len(features)]
+            groups = [(class_of.item(first + start), slice(start, stop)) for start, stop in pairwise(bounds)]
+
+            by_class, by_member = logits = np.empty((2, len(classes), len(features)), rows.dtype)
+            columns = np.ascontiguousarray(features.T)
+            np.matmul(classes, columns, out=by_class)
+            for no, group in groups:
+                np.matmul(members[no], columns[:, group], out=by_member[:, group])
+            chosen = wanted[:, some] * len(features) + np.arange(len(features))
+            logits -= logits.max(axis=1, keepdims=True)
+            picked = logits.take(chosen)
+            totals = np.exp(logits, out=logits).sum(axis=1)
+            chances[order[some]] = np.add(*(picked - np.log(totals)))
+            if gradients is None:
+                continue
+
+            logits *= 1 / totals[:, None]
+            logits.ravel()[chosen] -= 1
+            gradients["classes"] += by_class @ features
+            d_features = np.empty_like(features)
+            for no, group in groups:
+                gradients["members"][no] += by_member[:, group] @ features[group]
+                np.matmul(by_member[:, group].T, members[no], out=d_features[group])
+            d_features += by_class.T @ classes
+            rows[places[some]] = d_features
+        return chances
 
 
 def _rows(states: np.ndarray) -> np.ndarray:
-    return states.transpose(0, 2, 1).reshape(-1, states.shape[1])
-
-
-def _softmax_in_place(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn each column into probabilities, and return the log of its chosen one."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits /= totals
-    return picked - np.log(totals)
+    """A row per step and stream: the state, and a 1 for the bias."""
+    n_steps, hidden, n_streams = states.shape
+    rows = np.empty((n_steps, n_streams, hidden + 1), states.dtype)
+    rows[:, :, :-1], rows[:, :, -1] = states.transpose(0, 2, 1), 1
+    return rows.reshape(-1, hidden + 1)
