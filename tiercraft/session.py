@@ -19,9 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A short Python task starts and ends sooner over a Unix socket than over loopback TCP.
-    "spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower(),
 }
+# A short Python task ends sooner over a Unix socket than over TCP. A cluster's temporary paths can be too long for one.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -29,7 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. The library also works in a session made elsewhere."""
     builder = SparkSession.builder.appName("tiercraft").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if master.startswith("local") else {})
     spark = builder.getOrCreate()
     if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
