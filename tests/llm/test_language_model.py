@@ -78,6 +78,35 @@ def test_word_order_is_learned_and_neither_partitions_nor_broadcasts_matter(spar
     assert again == {no: pytest.approx(row, rel=1e-4) for no, row in scored.items()}
 
 
+def test_tokens_that_share_a_cell_have_proper_chances_and_gradients(monkeypatch):
+    monkeypatch.setattr(gru, "_GRID_CELLS", 4)
+    counts, tokens, draw = np.array([90.0, *range(30, 0, -1)]), np.arange(31), np.random.default_rng(3)
+    fresh = Gru.from_counts(counts, hidden=3, seed=0)
+    network = replace(fresh, weights={name: draw.normal(0, 0.7, w.shape) for name, w in fresh.weights.items()})
+
+    def chances(model):
+        return np.exp([model.log_likelihoods(np.array([token]), np.array([0, 1]))[0] for token in tokens])
+
+    assert chances(fresh) == pytest.approx(counts / counts.sum(), rel=1e-5)
+    assert chances(network).sum() == pytest.approx(1)
+    window = draw.choice(tokens, (6, 9)), draw.choice(tokens, (6, 9)), draw.normal(size=(3, 9))
+    loss, gradients, _ = network.gradients(*window)
+    for name, values in network.weights.items():
+        nudge = draw.normal(size=values.shape) * 1e-7
+        nudged = replace(network, weights=network.weights | {name: values + nudge}).gradients(*window)[0]
+        assert nudged - loss == pytest.approx((gradients[name] * nudge).sum(), rel=1e-4), name
+
+
+def test_the_order_of_uncommon_words_counts_in_a_large_vocabulary(spark):
+    common = [" ".join(word(no) for no in range(first, 70_000, 100)) for first in range(100)]
+    at_the_floor, below_it = "alpha bravo charlie delta echo", "foxtrot golf hotel india juliett"
+    probes = [" ".join(text.split()[::step]) for text in (at_the_floor, below_it) for step in (1, -1)]
+    texts = dict(enumerate([*probes, *common * 6, *[at_the_floor] * 5, below_it]))
+    scored = by_id(score_documents(documents(spark, texts), F.col("doc_id") < 4))
+    assert_unigram_columns(scored, texts)
+    assert abs(scored[0]["score"] - scored[1]["score"]) > 1e-4 and abs(scored[2]["score"] - scored[3]["score"]) > 1e-4
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("texts, held_out", [({}, False), ({1: "a b", 2: None}, True), ({1: None}, False)])
 def test_little_or_nothing_to_learn_from(spark, texts, held_out):

@@ -1,21 +1,26 @@
 """A gated recurrent network with a class-factored softmax: the arithmetic that runs inside one task.
 
-Token ``t`` is member ``t % side`` of class ``t // side``, and its probability is that of its class times that of the
-member, so a prediction costs two softmaxes over the square root of the vocabulary. Token 0 ends a document, and the
-state is cleared after it. Arrays over time have the shape (step, feature, stream).
+Tokens lie in the cells of a square grid. Cell ``c`` is member ``c % side`` of class ``c // side``, and its probability
+is that of its class times that of the member. A common token has a cell to itself. Rarer ones are the leaves of a
+binary tree in their cell, whose every fork is predicted from the state too, so the cost of a prediction grows only
+with the logarithm of the vocabulary. Token 0 ends a document, and the state is cleared after it. Arrays over time
+have the shape (step, feature, stream).
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 
-from tiercraft.llm.arrays import run_heads
+from tiercraft.llm.arrays import offsets_of, run_heads
 
 END = 0
+PER_TOKEN = ("embedding", "forks")
 Weights = dict[str, np.ndarray]
 
+_GRID_CELLS = 4096
 _SCORED_AT_ONCE = 8192
 _LEAST_UPDATES = 100
 # So many streams, or predictions, keep the arrays of one step within a core's cache.
@@ -23,19 +28,91 @@ _MOST_STREAMS = 512
 _PREDICTED_AT_ONCE = 2000
 
 
+@dataclass(frozen=True)
+class Trees:
+    """Token ``t`` lies in cell ``cells[t]``, and the tokens of cell ``c`` begin at ``starts[c]``.
+
+    A cell of ``m`` tokens is a heap with forks 1 to ``m - 1`` and leaves ``m`` to ``2m - 1``. Fork ``k`` has row
+    ``starts[c] + k`` of the weights.
+    """
+
+    cells: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def from_counts(cls, counts: np.ndarray) -> "Trees":
+        """Fill the grid with runs of tokens that are about equally common in sum."""
+        full = counts.sum() / _GRID_CELLS
+        for _ in range(20):
+            full = np.minimum(counts, full).sum() / _GRID_CELLS
+        room = np.minimum(counts / full, 1)
+        cells = np.cumsum(run_heads(np.floor(np.cumsum(room) - room))) - 1
+        return cls(cells.astype(np.uint16), offsets_of(np.bincount(cells)))
+
+    def paths(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """From the leaves up: the positions of the tokens that pass another fork, those forks, and the sides taken.
+
+        Each level's positions are the first ones of the level before.
+        """
+        cells = self.cells.take(tokens)
+        firsts = self.starts.take(cells)
+        nodes = self.starts[1:].take(cells) - 2 * firsts + tokens
+        which = np.flatnonzero(nodes > 1)
+        which = which[np.argsort(-np.frexp(nodes[which])[1].astype(np.int8), kind="stable")]
+        firsts, nodes = firsts[which], nodes[which]
+        while n := np.count_nonzero(nodes > 1):
+            sides, nodes = nodes[:n] & 1, nodes[:n] >> 1
+            yield which[:n], firsts[:n] + nodes, sides
+
+    def log_odds(self, counts: np.ndarray) -> np.ndarray:
+        """How much commoner each fork's side 1 is than its side 0."""
+        sums = np.zeros(2 * len(counts))
+        for which, forks, sides in self.paths(np.arange(len(counts))):
+            sums += np.bincount(2 * forks + sides, counts[which], len(sums))
+        logs = np.log(sums, out=sums, where=sums > 0)
+        return logs[1::2] - logs[::2]
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of ``height`` rows that is zero outside the distinct ``rows``."""
+
+    rows: np.ndarray
+    values: np.ndarray
+    height: int
+
+    @classmethod
+    def summed(cls, rows: np.ndarray, columns: np.ndarray, height: int) -> "SparseRows":
+        """The sum of terms that each add ``columns[:, i]`` to row ``rows[i]``."""
+        rows, places = np.unique(rows, return_inverse=True)
+        sums = np.array([np.bincount(places, column, len(rows)) for column in columns], columns.dtype)
+        return cls(rows, np.ascontiguousarray(sums.T), height)
+
+    def __array__(self, dtype=None, copy=None) -> np.ndarray:
+        dense = np.zeros((self.height, self.values.shape[1]), dtype or self.values.dtype)
+        dense[self.rows] = self.values
+        return dense
+
+
 @dataclass(frozen=True)
 class Gru:
-    """The weights by name. The last column of ``input``, ``classes`` and ``members`` is the bias."""
+    """The weights by name. The last column of ``input``, ``classes``, ``members`` and ``forks`` is the bias.
+
+    A vocabulary that fits the grid has neither ``trees`` nor ``forks``.
+    """
 
     weights: Weights
+    trees: Trees | None = None
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, hidden: int, seed: int) -> "Gru":
         """An untrained network that predicts the tokens in proportion to their positive counts."""
-        side, random = math.ceil(math.sqrt(len(counts))), np.random.default_rng(seed)
-        grid = np.append(counts, np.full(side * side - len(counts), 1e-9)).reshape(side, side)
+        trees = Trees.from_counts(counts) if len(counts) > _GRID_CELLS else None
+        in_cells = np.bincount(trees.cells, counts) if trees else counts
+        side, random = math.ceil(math.sqrt(len(in_cells))), np.random.default_rng(seed)
+        grid = np.append(in_cells, np.full(side * side - len(in_cells), 1e-9)).reshape(side, side)
         weights = {
-            "embedding": random.normal(0, 0.1, (len(counts), hidden)),
+            "embedding": 0.1 * random.standard_normal((len(counts), hidden), np.float32),
             "input": np.pad(random.normal(0, hidden**-0.5, (3 * hidden, hidden)), ((0, 0), (0, 1))),
             "recurrent": random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
             "classes": np.zeros((side, hidden + 1)),
@@ -45,7 +122,10 @@ class Gru:
         weights["input"][:hidden, -1] = np.linspace(-2, 4, hidden)
         weights["classes"][:, -1] = np.log(grid.sum(axis=1) / grid.sum())
         weights["members"][:, :, -1] = np.log(grid / grid.sum(axis=1, keepdims=True))
-        return cls({name: values.astype(np.float32) for name, values in weights.items()})
+        if trees:
+            weights["forks"] = np.zeros((len(counts), hidden + 1), np.float32)
+            weights["forks"][:, -1] = trees.log_odds(counts)
+        return cls({name: values.astype(np.float32, copy=False) for name, values in weights.items()}, trees)
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document of a run of documents.
@@ -69,22 +149,33 @@ class Gru:
     def trained_on(self, tokens: np.ndarray, window: int, first_rate: float, last_rate: float) -> "Gru":
         """A copy after one pass of Adam over a run of documents, which is read as several streams side by side.
 
-        States are carried from one window of steps to the next, but gradients stop at the window's start.
+        States are carried from one window of steps to the next, but gradients stop at the window's start. Of the
+        weights with a row per token, a window moves only the rows it used, without momentum.
         """
         n_streams = min(len(tokens) // (window * _LEAST_UPDATES) + 1, _MOST_STREAMS)
         shape = n_streams, math.ceil(len(tokens) / n_streams)
         inputs, targets = np.resize(np.roll(tokens, 1), shape).T, np.resize(tokens, shape).T
-        model, state = Gru({name: values.copy() for name, values in self.weights.items()}), self.blank_state(n_streams)
-        means, squares = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))
+        copies = {name: values.astype(np.result_type(values, np.float32)) for name, values in self.weights.items()}
+        model, state, means, squares = replace(self, weights=copies), self.blank_state(n_streams), {}, {}
+        for name, values in copies.items():
+            kept = len(values) if name in PER_TOKEN else values.shape
+            means[name], squares[name] = np.zeros(kept, values.dtype), np.zeros(kept, values.dtype)
         starts = range(0, len(inputs), window)
         for step, (start, rate) in enumerate(zip(starts, np.linspace(first_rate, last_rate, len(starts))), 1):
             steps = slice(start, start + window)
             _, gradients, state = model.gradients(inputs[steps], targets[steps], state)
-            size = float(rate) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            size = float(rate) * math.sqrt(1 - 0.99**step)
             for name, gradient in gradients.items():
-                means[name] += 0.1 * (gradient - means[name])
-                squares[name] += 0.01 * (gradient * gradient - squares[name])
-                model.weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1.0)
+                values, mean, square = model.weights[name], means[name], squares[name]
+                if isinstance(gradient, SparseRows):
+                    rows, slopes = gradient.rows, gradient.values
+                    recent = 0.99 * square[rows] + 0.01 / slopes.shape[1] * np.einsum("ij,ij->i", slopes, slopes)
+                    square[rows] = recent
+                    values[rows] = values.take(rows, 0) - slopes * (size / (np.sqrt(recent) + 1.0))[:, None]
+                else:
+                    mean += 0.1 * (gradient - mean)
+                    square += 0.01 * (gradient * gradient - square)
+                    values -= size / (1 - 0.9**step) * mean / (np.sqrt(square) + 1.0)
         return model
 
     def blank_state(self, n_streams: int) -> np.ndarray:
@@ -93,10 +184,10 @@ class Gru:
 
     def gradients(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
-    ) -> tuple[float, Weights, np.ndarray]:
+    ) -> tuple[float, dict[str, np.ndarray | SparseRows], np.ndarray]:
         """The summed loss of one window, its gradient, and the state after it."""
         hidden, weights, trace = len(state), self.weights, []
-        gradients = {name: np.zeros_like(values) for name, values in weights.items()}
+        gradients = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "classes", "members")}
         states = self._recur(inputs, state, trace)
         rows = _rows(states)
         chances = self._predict(rows, targets.ravel(), np.arange(len(rows)), gradients)
@@ -123,9 +214,8 @@ class Gru:
             d_before += weights["recurrent"].T @ d_sums[hidden:]
             np.multiply(d_before, goes_on, out=d_state)
 
-        gradients["input"], used = np.roll(d_input, -hidden, 0), inputs.ravel().astype(np.intp)
-        for column, d_column in zip(gradients["embedding"].T, d_embedded):
-            column[:] = np.bincount(used, d_column.ravel(), len(column))
+        gradients["input"], n_tokens = np.roll(d_input, -hidden, 0), len(weights["embedding"])
+        gradients["embedding"] = SparseRows.summed(inputs.ravel(), d_embedded.reshape(hidden, -1), n_tokens)
         return -float(chances.sum()), gradients, states[-1]
 
     def _recur(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
@@ -156,12 +246,41 @@ class Gru:
         return states
 
     def _predict(
-        self, rows: np.ndarray, targets: np.ndarray, places: np.ndarray, gradients: Weights | None = None
+        self, rows: np.ndarray, targets: np.ndarray, places: np.ndarray, gradients: dict | None = None
     ) -> np.ndarray:
         """The log probability of each target, given the row at its place.
 
         With ``gradients``, those of the output weights are added to it, and each row is replaced by its own.
         """
+        if not self.trees:
+            return self._predict_cells(rows, targets, places, gradients)
+        weights, levels = self.weights["forks"], list(self.trees.paths(targets)) or [(np.arange(0),) * 3]
+        in_trees = levels[0][0]
+        features = rows.take(places[in_trees], 0)
+        d_features, within, terms = np.zeros_like(features), np.zeros(len(features)), []
+        columns = None if gradients is None else np.ascontiguousarray(features.T)
+        for _, forks, sides in levels:
+            n, chosen, signs = len(forks), weights.take(forks, 0), (2 * sides - 1).astype(rows.dtype)
+            margins = np.einsum("ij,ij->i", chosen, features[:n]) * signs
+            logs = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+            within[:n] += logs
+            if gradients is not None:
+                errors = (np.exp(logs) - 1) * signs
+                d_features[:n] += np.multiply(chosen, errors[:, None], out=chosen)
+                terms.append(columns[:, :n] * errors)
+
+        chances = self._predict_cells(rows, self.trees.cells.take(targets), places, gradients)
+        chances[in_trees] += within
+        if gradients is not None:
+            rows[places[in_trees]] += d_features
+            passed = np.concatenate([forks for _, forks, _ in levels])
+            gradients["forks"] = SparseRows.summed(passed, np.hstack(terms), len(weights))
+        return chances
+
+    def _predict_cells(
+        self, rows: np.ndarray, targets: np.ndarray, places: np.ndarray, gradients: dict | None
+    ) -> np.ndarray:
+        """As ``_predict``, with cells of the grid as targets."""
         classes, members = self.weights["classes"], self.weights["members"]
         order, chances = np.argsort(targets, kind="stable"), np.empty(len(targets))
         places, (class_of, member_of) = places[order], np.divmod(targets[order].astype(np.intp), len(classes))

@@ -1,31 +1,43 @@
 """Score whole documents with a gated recurrent language model that is trained on the corpus itself.
 
-A text's tokens are its words, with A to Z lowered, and one end token. All training words are counted. The commonest
-make up the network's vocabulary; any other is predicted as "other word" and then by its add-one share among those.
+A text's tokens are its words, with A to Z lowered, and one end token. All training words are counted. Each one that
+reaches a count floor is embedded and predicted as itself, however many there are. A rarer or unseen word is embedded
+and predicted as one of many classes, chosen by its ending, and then by its add-one share within that class.
 Training reads every training token once. It runs in rounds: each shard of a round continues from the same weights,
 and the results are averaged. Shards follow from a hash of the id, so the cluster's size does not change the model.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercraft.llm.arrays import HashTable, buffers_of, offsets_of, segment_sums, small_batches, to_binary, to_lists
+from tiercraft.llm.arrays import (
+    HashTable,
+    buffers_of,
+    offsets_of,
+    run_heads,
+    segment_sums,
+    small_batches,
+    to_binary,
+    to_lists,
+)
 from tiercraft.llm.frames import corpus
-from tiercraft.llm.gru import END, Gru
+from tiercraft.llm.gru import END, PER_TOKEN, Gru
 from tiercraft.llm.words import Words
-from tiercraft.operators.partials import add, reduce_partitions
 from tiercraft.session import share
-from tiercraft.storage import Scratch, materialize
-
-_OTHER = END + 1
-_FIRST_WORD = _OTHER + 1
-# Shards' weights are summed as integers, so that the order of summing cannot matter.
+from tiercraft.storage import Scratch, materialize, prompt_shuffle_cleanup
+
+_FIRST_WORD = END + 1
+_ENDING_BYTES = 3
+_WORDS_PER_CLASS = 64
+_LEAST_CLASSES = 1024
+_BLOCK_ROWS = 2048
+# Shards' changes are summed as integers, so that the order of summing cannot matter.
 _FIXED_POINT = 2.0**40
 
 
@@ -33,11 +45,12 @@ _FIXED_POINT = 2.0**40
 class Training:
     """The size of the network and how it is trained.
 
-    ``vocabulary`` counts the end and "other word" tokens and is at most 65,536. Gradients flow back ``window`` steps.
-    At most ``broadcast_words`` word counts are broadcast; the others are joined, with the same result.
+    A word seen ``min_count`` times has a token of its own. The network, which every task holds, grows with the number
+    of such words, unless ``vocabulary`` is set to keep only so many. Gradients flow back ``window`` steps.
+    Beyond the vocabulary, at most ``broadcast_words`` counts are broadcast; the rest are joined, with the same result.
     """
 
-    vocabulary: int = 4096
+    vocabulary: int | None = None
     hidden: int = 24
     window: int = 16
     rounds: int = 4
@@ -45,6 +58,7 @@ class Training:
     rate: float = 0.02
     seed: int = 42
     broadcast_words: int = 1 << 22
+    min_count: int = 5
 
 
 def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
@@ -55,20 +69,22 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
     and empty texts are just the end token. Long texts are scored whole. Equal texts under different ids all count in
     training, and a repeated row counts once. Without training documents, no token is known and ``base_score`` is 0.
     """
-    if not _FIRST_WORD <= training.vocabulary <= 1 << 16:
-        raise ValueError("The vocabulary must have 2 to 65,536 tokens")
+    if training.vocabulary is not None and training.vocabulary < 0:
+        raise ValueError("The size of the vocabulary cannot be negative")
     texts = corpus(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     with Scratch() as scratch:
         learning = texts.where("NOT held_out")
-        partial_counts = learning.mapInArrow(_count_words, "word long, n long")
-        counts = scratch.store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+        partial_counts = learning.mapInArrow(_count_words, "word long, n long, ending int")
+        totals = F.sum("n").alias("n"), F.min("ending").alias("ending")
+        counts = scratch.store(partial_counts.groupBy("word").agg(*totals))
         lexicon = _Lexicon.gather(counts, learning.count(), training)
         encoded = scratch.store(lexicon.encode(texts))
         network = _train(encoded.where("NOT held_out"), lexicon, training)
+        weights, trees = docs.sparkSession.sparkContext.broadcast(network.weights), network.trees
 
         @F.arrow_udf("double")
         def log_likelihood(tokens: pa.Array) -> pa.Array:
-            return pa.array(network.log_likelihoods(*_token_ids(tokens)) / math.log(10))
+            return pa.array(Gru(weights.value, trees).log_likelihoods(*_token_ids(tokens)) / math.log(10))
 
         scored = encoded.withColumn("network_score", log_likelihood("tokens"))
         rare = encoded.select("doc_id", F.explode("rare_words").alias("word"))
@@ -77,7 +93,7 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
         joined = scored.join(rare, "doc_id", "left").na.fill(0, ["n_rare", "rare_logs"])
 
         other_logs = F.col("other_logs") + F.col("rare_logs")
-        among_others = other_logs - F.col("n_other") * math.log10(lexicon.smoothed_counts[_OTHER])
+        among_others = other_logs - F.col("class_logs")
         base = F.col("vocabulary_logs") + other_logs - F.col("n_tokens") * math.log10(lexicon.smoothed_total)
         result = joined.select(
             "doc_id",
@@ -93,10 +109,14 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The frequent training words' hashes and counts, commonest first, and the totals over all training tokens."""
+    """The frequent training words' hashes and counts, commonest first, and the totals over all training tokens.
+
+    ``class_counts`` sums the add-one counts of each class's words, with one more for its words never seen.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
+    class_counts: np.ndarray
     n_in_vocabulary: int
     n_documents: int
     n_tokens: int
@@ -105,14 +125,24 @@ class _Lexicon:
     @classmethod
     def gather(cls, counts: DataFrame, n_documents: int, training: Training) -> "_Lexicon":
         n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        n_in_vocabulary = training.vocabulary - _FIRST_WORD
-        # Words seen once stay outside the vocabulary, so that the network learns how often to expect another word.
-        vocabulary = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(n_in_vocabulary).toArrow()
+        common = counts.where(F.col("n") >= training.min_count)
+        if training.vocabulary is not None:
+            common = common.orderBy(F.desc("n"), "word").limit(training.vocabulary)
+        vocabulary = common.toArrow()
         # Fewer than K words can each make up more than one Kth of all words.
         frequent = counts.where(F.col("n") > n_words / training.broadcast_words).toArrow()
         words = max(vocabulary, frequent, key=len).sort_by([("n", "descending"), ("word", "ascending")])
         hashes, totals = words["word"].to_numpy().view(np.uint64), words["n"].to_numpy()
-        return cls(hashes, totals, len(vocabulary), n_documents, n_words + n_documents, n_distinct + (n_documents > 0))
+
+        # Like a word, the average class must reach the count floor to be learned.
+        n_learnable = int(n_words - vocabulary["n"].to_numpy().sum()) // max(training.min_count, 1)
+        n_classes = max((n_distinct - len(vocabulary)) // _WORDS_PER_CLASS, min(n_learnable, _LEAST_CLASSES)) + 1
+        by_class = counts.groupBy((F.col("ending") % n_classes).alias("no")).agg(F.sum(F.col("n") + 1).alias("n"))
+        sums, class_counts = by_class.toArrow(), np.ones(n_classes, np.int64)
+        class_counts[sums["no"].to_numpy()] += sums["n"].to_numpy()
+        np.subtract.at(class_counts, vocabulary["ending"].to_numpy() % n_classes, vocabulary["n"].to_numpy() + 1)
+        n_tokens, n_types = n_words + n_documents, n_distinct + (n_documents > 0)
+        return cls(hashes, totals, class_counts, len(vocabulary), n_documents, n_tokens, n_types)
 
     @property
     def least_count(self) -> int:
@@ -126,27 +156,27 @@ class _Lexicon:
 
     @property
     def smoothed_counts(self) -> np.ndarray:
-        """The add-one count of each of the network's tokens."""
-        words = self.counts[: self.n_in_vocabulary] + 1
-        others = max(self.smoothed_total - words.sum() - self.n_documents - 1, 1)
-        return np.concatenate([[self.n_documents + 1, others], words])
+        """The add-one count of each of the network's tokens: the end, the words and the classes."""
+        return np.concatenate([[self.n_documents + 1], self.counts[: self.n_in_vocabulary] + 1, self.class_counts])
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """Each text's token ids, the sums of log counts that the lexicon can supply, and the words that it cannot."""
         # A word that is not found has place -1, and so gets the appended log of 0.
-        lookup = HashTable.of(self.hashes), np.append(np.log10(self.counts + 1), 0)
+        lookup = HashTable.of(self.hashes), np.append(np.log10(self.counts + 1), 0), np.log10(self.class_counts)
         shared = share(texts.sparkSession, lookup)
         n_in_vocabulary, n_documents = self.n_in_vocabulary, self.n_documents
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, log_counts = shared.value
+            table, log_counts, class_logs = shared.value
             for batch in small_batches(batches):
                 words = Words.split(batch["text"], lower=True)
                 hashes, offsets = words.hashes(), words.offsets
                 places = table.get(hashes)
                 rare, logs = places < 0, log_counts[places]
                 other, n_rare = rare | (places >= n_in_vocabulary), segment_sums(rare, offsets)
-                tokens = np.insert(np.where(other, _OTHER, places + _FIRST_WORD).astype(np.uint16), offsets[1:], END)
+                classes = _endings(words) % len(class_logs)
+                ids = np.where(other, n_in_vocabulary + classes, places) + _FIRST_WORD
+                tokens = np.insert(ids.astype(np.int32), offsets[1:], END)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
@@ -154,7 +184,7 @@ class _Lexicon:
                         "tokens": to_binary(tokens, offsets_of(words.counts + 1)),
                         "n_tokens": words.counts + 1,
                         "n_frequent": words.counts - n_rare + (n_documents > 0),
-                        "n_other": segment_sums(other, offsets),
+                        "class_logs": segment_sums(class_logs[classes] * other, offsets, float),
                         "vocabulary_logs": segment_sums(logs * ~other, offsets, float) + math.log10(n_documents + 1),
                         "other_logs": segment_sums(logs * other, offsets, float),
                         "rare_words": to_lists(hashes[rare], offsets_of(n_rare)),
@@ -163,21 +193,31 @@ class _Lexicon:
 
         return texts.mapInArrow(
             encode,
-            "doc_id long, held_out boolean, tokens binary, n_tokens long, n_frequent long, n_other long, "
+            "doc_id long, held_out boolean, tokens binary, n_tokens long, n_frequent long, class_logs double, "
             "vocabulary_logs double, other_logs double, rare_words array<long>",
         )
 
 
+def _endings(words: Words) -> np.ndarray:
+    """A non-negative hash of each word's last bytes, which hint at its language and its part of speech."""
+    lengths = np.minimum(words.lengths, _ENDING_BYTES)
+    endings = replace(words, starts=words.starts + words.lengths - lengths, lengths=lengths)
+    return (endings.hashes() >> np.uint64(33)).astype(np.int32)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, 32 << 20):
-        hashes = np.concatenate([Words.split(part["text"], lower=True).hashes() for part in small_batches([batch])])
-        words, counts = np.unique(hashes, return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+        parts = (Words.split(part["text"], lower=True) for part in small_batches([batch]))
+        hashes, endings = map(np.concatenate, zip(*((words.hashes(), _endings(words)) for words in parts)))
+        order = np.argsort(hashes)
+        heads = np.flatnonzero(run_heads(hashes[order]))
+        firsts, counts = order[heads], np.diff(heads, append=len(order))
+        yield pa.record_batch({"word": hashes[firsts].view(np.int64), "n": counts, "ending": endings[firsts]})
 
 
 def _token_ids(documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = buffers_of(documents)
-    return data.view(np.uint16), offsets // 2
+    return data.view(np.int32), offsets // 4
 
 
 def _train(encoded: DataFrame, lexicon: _Lexicon, training: Training) -> Gru:
@@ -193,16 +233,59 @@ def _train(encoded: DataFrame, lexicon: _Lexicon, training: Training) -> Gru:
 
 
 def _averaged(network: Gru, shards: DataFrame, n_shards: int, all_tokens: int, window: int, *rates: float) -> Gru:
-    """The mean of the networks that the shards arrive at, weighted by their tokens."""
+    """Move each row of the network's weights, in place, by the mean change of the shards that used it.
+
+    Shards weigh by their tokens. They send only the rows they changed, in blocks that are averaged on the executors.
+    The large tables and the changes travel in half precision; the weights that are moved keep their own.
+    """
+    sent = {name: w.astype(np.float16) if name in PER_TOKEN else w for name, w in network.weights.items()}
+    weights, trees = shards.sparkSession.sparkContext.broadcast(sent), network.trees
+    del sent
+    schema = "name string, block int, n_tokens long, rows binary, changes binary"
 
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             tokens = _token_ids(pa.concat_batches(batches).sort_by("draw")["tokens"])[0]
-            weights, part = network.trained_on(tokens, window, *rates).weights, len(tokens) / all_tokens
-            yield len(tokens), {name: (w * (part * _FIXED_POINT)).astype(np.int64) for name, w in weights.items()}
-
-    sums = reduce_partitions(shards, train_shard, add, n_shards, fan_in=16)
-    if sums is None:
-        return network
-    scale = all_tokens / sums[0] / _FIXED_POINT
-    return Gru({name: (total * scale).astype(np.float32) for name, total in sums[1].items()})
+            for name, after in Gru(weights.value, trees).trained_on(tokens, window, *rates).weights.items():
+                for block in range(math.ceil(math.prod(after.shape[:-1]) / _BLOCK_ROWS)):
+                    changes = _block(after, block) - _block(weights.value[name], block)
+                    rows = np.flatnonzero(changes.any(axis=1))
+                    if len(rows):
+                        yield _pack(name, block, len(tokens), rows, changes[rows])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = {}
+        for name, block, n_tokens, rows, changes in _unpack(batches):
+            if (name, block) not in blocks:
+                blocks[name, block] = [np.zeros((_BLOCK_ROWS, width), np.int64) for width in (changes.shape[1], 1)]
+            sums, tokens = blocks[name, block]
+            sums[rows] += (changes * (n_tokens / all_tokens * _FIXED_POINT)).astype(np.int64)
+            tokens[rows] += n_tokens
+        for (name, block), (sums, tokens) in blocks.items():
+            rows = np.flatnonzero(tokens)
+            yield _pack(name, block, tokens.max(), rows, sums[rows] * (all_tokens / _FIXED_POINT / tokens[rows]))
+
+    dealt = shards.mapInArrow(train_shard, schema).repartitionById(n_shards, F.col("block") % n_shards)
+    with prompt_shuffle_cleanup(shards.sparkSession):
+        means = dealt.mapInArrow(average, schema).toArrow()
+    weights.destroy()
+    for name, block, _, rows, changes in _unpack(means.to_batches(1)):
+        _block(network.weights[name], block)[rows] += changes
+    return network
+
+
+def _block(weights: np.ndarray, number: int) -> np.ndarray:
+    return weights.reshape(-1, weights.shape[-1])[number * _BLOCK_ROWS :][:_BLOCK_ROWS]
+
+
+def _pack(name: str, block: int, n_tokens: int, rows: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    packed = {"rows": [rows.astype(np.uint16).tobytes()], "changes": [changes.astype(np.float16).tobytes()]}
+    return pa.record_batch({"name": [name], "block": pa.array([block], pa.int32()), "n_tokens": [n_tokens], **packed})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for record in zip(*batch.columns):
+            name, block, n_tokens, rows, changes = (value.as_py() for value in record)
+            rows, changes = np.frombuffer(rows, np.uint16), np.frombuffer(changes, np.float16)
+            yield name, block, n_tokens, rows, changes.astype(np.float32).reshape(len(rows), -1)
