@@ -68,6 +68,14 @@ def test_a_hot_source_is_mixed_in_shards_and_the_seed_alone_decides(spark):
     )
 
 
+def test_a_tiny_source_gets_its_target_beside_a_very_large_one(spark):
+    texts = [prose(100, 0), prose(10, 1), *["a " * 100_000] * 63]
+    docs = documents(spark, texts, {1: "unwanted"} | dict.fromkeys(range(2, len(texts)), "large"))
+    plan = by_id(plan_mix(docs, {"large": 1, None: 1}))
+    assert [(plan[no]["target"], plan[no]["taken"], plan[no]["copies"]) for no in (0, 1)] == [(300, 300, 3), (0, 0, 0)]
+    assert per_source(plan, lambda row: row["taken"])["large"] == plan[2]["target"] == 6_299_810
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, texts):

@@ -32,8 +32,8 @@ def plan_mix(
 
     ``weights`` maps sources to weights, with 0 for any source it omits. A sequence is dealt to the sources over and
     over, in code-point order with the null source last. No source's target exceeds ``most_repeats`` times its size;
-    the excess goes to the others by weight. Blocks are made smaller than ``block_words`` where the sources would
-    otherwise average under 2,000 of them.
+    the excess goes to the others by weight. Blocks are made smaller than ``block_words`` where the smallest
+    positive target would otherwise have under 2,000 of them, so a rare source is not rounded away beside a large one.
 
     Returns ``doc_id``, ``size`` in words, ``source_size``, ``target``, ``taken`` (its words in the selected blocks,
     repeats counted), ``copies`` (how often its middle word is taken, for mixes of whole documents) and ``source``.
@@ -127,7 +127,8 @@ def _with_targets(sources: DataFrame, share: float, most_repeats: int) -> DataFr
 
 def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
     whole = Window.partitionBy()
-    fine_enough = F.floor(F.avg("target").over(whole) / _LEAST_BLOCKS_PER_SOURCE)
+    least_target = F.min(F.when(F.col("target") > 0, F.col("target"))).over(whole)
+    fine_enough = F.floor(least_target / _LEAST_BLOCKS_PER_SOURCE)
     block = F.greatest(F.least(F.lit(block_words), fine_enough), F.lit(1))
     shard_words = F.greatest(F.lit(_LEAST_SHARD_WORDS), F.sum("source_size").over(whole) / _MOST_SHARDS)
     sized = sources.select(
