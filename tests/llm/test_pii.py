@@ -72,12 +72,28 @@ def discovered(spark, settings):
 def test_discoveries_vouch_for_further_patterns_and_common_phrases_stay_untrusted(spark):
     strings, patterns = discovered(spark, Bootstrap())
     assert strings == {*(f"member_{no}" for no in range(6)), "stranger_77"}
-    assert patterns == {"contact", "please contact", "handle", "my handle"}
+    assert patterns == {"contact:", "please contact:", "handle", "my handle"}
 
 
 def test_one_round_trusts_only_the_patterns_of_seeds(spark, no_broadcasts):
     strings, patterns = discovered(spark, Bootstrap(rounds=1))
-    assert strings == {f"member_{no}" for no in range(6)} and patterns == {"contact", "please contact"}
+    assert strings == {f"member_{no}" for no in range(6)} and patterns == {"contact:", "please contact:"}
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "cue, others",
+    [
+        ("From: ", [f"far from home {no}" for no in range(40)]),
+        ("user=", [f"the user left {no}" for no in range(40)]),
+        ("From: ", ["From: nobody"] * 200),
+    ],
+)
+def test_neither_prose_nor_copies_switch_a_cue_off(spark, cue, others):
+    texts = [*[f"{cue}member_77"] * 2, *(f"{cue}ann{no}@example.com" for no in range(8)), *others]
+    found = spans_of(find_personal_data(documents(spark, texts)), ["identifier"])
+    expected = [("identifier", len(cue), len(texts[0]))]
+    assert {no: spans for no, spans in found.items() if spans} == {0: expected, 1: expected}
 
 
 @pytest.mark.side_by_side

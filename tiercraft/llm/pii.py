@@ -1,10 +1,11 @@
 """Find personal data by fixed rules, then bootstrap from the contexts in which it stands. All in Spark SQL.
 
 E-mail addresses, IP addresses, card numbers and phone numbers that pass their rules are the seed entities. The one or
-two words before a mention are its lexical patterns. Patterns and the strings they introduce form a bipartite graph,
-which is scored in rounds: a pattern is as reliable as the strings that follow it, over all its occurrences in the
-corpus, and a string is as credible as the reliable patterns that introduce it. Strings that no rule knows, such as
-customer numbers and handles, are found in this way and vouch for further patterns in the next round.
+two words before a mention, each with any ":" or "=" after it, are its lexical patterns. Patterns and the strings they
+introduce form a bipartite graph, which is scored in rounds: a pattern is as reliable as the strings that follow it,
+over all its occurrences in the distinct texts, and a string is as credible as the reliable patterns that introduce it.
+Strings that no rule knows, such as customer numbers and handles, are found in this way and vouch for further patterns
+in the next round.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercraft.llm.frames import corpus, is_small, join_skewed, look_up
+from tiercraft.llm.frames import corpus, is_small, join_skewed, keep_documents, look_up
 from tiercraft.storage import Scratch, materialize
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -30,7 +31,8 @@ _SHAPES = {
 }
 # A text can hold a kind only if it has one of these characters.
 _CLUES = {"email": "@", "ip": "0123456789", "card": "0123456789", "phone": "+", DISCOVERED: "0123456789@_"}
-_CONTEXT_WORD = r"\p{L}+"
+# The separator tells a label, such as "From:" or "user=", from the same word in prose.
+_CONTEXT_WORD = r"""\p{L}++(?:["'\h]*+[:=])?"""
 _CONTEXT_CHARS = 64
 
 
@@ -62,12 +64,14 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Fi
     Positions count code points from 0, with the end exclusive. Spans are ordered by start and then as in ``KINDS``.
     Matches are leftmost and non-overlapping per kind; one that fails its check is dropped and not retried. A
     discovered span never overlaps or displaces a seed. Null and empty texts have no spans, long texts are searched
-    whole, and a repeated row is one document. Copies of a text add no support to a pattern.
+    whole, and a repeated row is one document. Copies of a text count once, for a pattern and against it.
     """
     texts = corpus(docs)
     with Scratch() as scratch:
         mentions = scratch.store(_mentions(texts))
-        graph = scratch.store(_pattern_graph(texts, mentions, settings.min_support, scratch))
+        firsts = scratch.store(texts.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+        distinct = keep_documents(texts, firsts), keep_documents(mentions, firsts)
+        graph = scratch.store(_pattern_graph(*distinct, settings.min_support, scratch))
         patterns = _trusted_patterns(graph, settings, scratch)
         found = _known(mentions, _credibility(graph, patterns, settings, scratch), scratch)
         found = found.withColumnRenamed("credibility", "confidence")
