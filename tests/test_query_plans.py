@@ -8,6 +8,7 @@ import pytest
 
 from tiercraft.cli import find_jobs
 from tiercraft.operators.cleaning import drop_repeats
+from tiercraft.operators.history import leaderboard
 from tiercraft.sources.tables import read_profiles
 
 JOBS = find_jobs()
@@ -56,6 +57,15 @@ def test_trends_read_only_one_year_of_commits(spark, small_dir):
     assert "commit_message" not in plan
 
 
+def test_a_long_history_is_ranked_without_a_window_over_its_entries(spark):
+    columns = "id AS entry_id", "'m' AS model_name", "id % 8 / 8 AS f1_macro", "0.5D AS accuracy"
+    board = leaderboard(spark.range(4000).selectExpr(*columns))
+    assert not re.search(r"windowspecdefinition\([^)]*f1_macro", plan_of(board))
+    order = sorted(range(4000), key=lambda no: -(no % 8))
+    expected = [(rank, no, rank == 1, (7 - no % 8) / 8) for rank, no in enumerate(order, 1)]
+    assert sorted(board.select("model_rank", "entry_id", "is_winner", "gap_to_best").collect()) == expected
+
+
 def test_a_hot_id_is_thinned_before_the_shuffle(spark, small_dir):
     plan = plan_of(drop_repeats(read_profiles(spark, small_dir)))
     assert re.search(r"row_number\(\), 1, Partial", plan)
