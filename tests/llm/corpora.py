@@ -60,6 +60,7 @@ def stored_texts(data_dir):
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
+        for name in ("documents", "benchmark", "labels"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

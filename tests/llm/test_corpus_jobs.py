@@ -5,13 +5,14 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, run_sql, stored_texts
 from tests.support import assert_same_rows, records
+from tiercraft.cli import find_jobs
 from tiercraft.llm import jobs
-from tiercraft.plain_sql import plain_sql
+from tiercraft.plain_sql import has_plain_sql, plain_sql
 from tiercraft.storage import materialize
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("job", [jobs.exact_copies, jobs.near_copies, jobs.repeated_passages])
+@pytest.mark.parametrize("job", [job for name, job in find_jobs(jobs).items() if has_plain_sql(name)])
 def test_a_job_agrees_with_its_plain_statement(spark, medium_dir, job):
     assert_same_rows(records(job(spark, medium_dir)), run_sql(medium_dir, plain_sql(job.__name__)))
 

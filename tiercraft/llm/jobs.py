@@ -5,9 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercraft.llm.decontamination import find_contamination
 from tiercraft.llm.exact_dedup import find_copies
+from tiercraft.llm.filter_audit import audit_filters, text_signals
 from tiercraft.llm.frames import id_remainder
 from tiercraft.llm.language_model import score_documents
+from tiercraft.llm.manifest import build_manifest
 from tiercraft.llm.mixing import plan_mix
 from tiercraft.llm.multi_index import MultiIndex
 from tiercraft.llm.near_dedup import find_near_copies
@@ -109,3 +112,42 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under a recurrent and a unigram model of six sevenths of the corpus."""
     return score_documents(read_table(spark, data_dir, "documents"), held_out=id_remainder(7) == 2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a ten-word passage of a benchmark item, and a digest of those items."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five quality filters removes in each of their 120 orders, good and toxic texts apart.
+
+    The filters fail a text that is short (A), repetitive (B), shouted (C), has symbols (D) or is a copy (E). A document
+    with several labels is good, or toxic, if any of them says so.
+    """
+    failures = {
+        "A": F.expr("n_words < 100"),
+        "B": F.expr("100 * n_distinct_words < 80 * n_words"),
+        "C": F.expr("100 * n_capitals > 10 * n_code_points"),
+        "D": F.col("has_symbols"),
+        "E": F.col("is_copy"),
+    }
+    verdicts = F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*verdicts)
+    signals = text_signals(read_table(spark, data_dir, "documents"), "lang").join(labels, "doc_id", "left")
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return audit_filters(signals, failures, F.col("lang"), losses)
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle leaf and proof, with the root of its source and that of the corpus."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
