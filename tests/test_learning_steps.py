@@ -8,7 +8,7 @@ import pytest
 from tests.brute_force import best_gini_gain
 from tiercraft.ml.forest.crowns import TaskRows
 from tiercraft.ml.forest.splits import Draws
-from tiercraft.ml.forest.trees import Cut, Nodes, Rule, grow
+from tiercraft.ml.forest.trees import Cut, Nodes, Rules, grow
 from tiercraft.ml.forest.trunks import root_keys
 from tiercraft.ml.layers import Layers, adam_step
 from tiercraft.ml.network import Epoch, Schedule
@@ -59,12 +59,29 @@ def test_many_problems_are_minimised_at_once():
     np.testing.assert_allclose(minimise(evaluate, centres.shape, 1e-14, 200), centres, atol=1e-5)
 
 
-def grow_trees(bins, actual, n_trees, n_candidates, min_leaf, max_depth):
+def grow_together(bins, actual, n_trees, *rules):
     tree_nos, counts = np.arange(n_trees), np.zeros((n_trees, 3))
     draws = Draws.at_roots(bins, actual, np.arange(len(bins)), root_keys(tree_nos, 0))
     np.add.at(counts, (draws.node, actual[draws.row]), draws.weight)
-    roots = Nodes(tree_nos, np.zeros_like(tree_nos), root_keys(tree_nos, 0), counts)
-    return grow(roots, Rule(bins.shape[1], n_candidates, min_leaf, max_depth), TaskRows(draws))[0], draws
+    roots = Nodes(tree_nos, 0 * tree_nos, root_keys(tree_nos, 0), counts, np.ones((n_trees, len(rules)), bool))
+    return grow(roots, Rules(bins.shape[1], *map(np.array, zip(*rules))), TaskRows(draws)), draws
+
+
+def grow_trees(bins, actual, n_trees, n_candidates, min_leaf, max_depth):
+    growth, draws = grow_together(bins, actual, n_trees, (n_candidates, min_leaf, max_depth))
+    return growth.trees(0), draws
+
+
+def test_rules_that_grow_together_share_nodes_but_get_their_own_trees():
+    rng = np.random.default_rng(0)
+    bins = rng.integers([128, 128, 9, 2, 2, 1, 1], size=(600, 7), dtype=np.uint8)
+    actual = np.digitize(bins[:, 0] + rng.normal(0, 20, 600), [40, 80])
+    rules = [(n_candidates, min_leaf, math.inf) for n_candidates in (2, 3) for min_leaf in (1, 2, 9)] + [(7, 1, 2)]
+    together, _ = grow_together(bins, actual, 6, *rules)
+    alone = [grow_trees(bins, actual, 6, *rule)[0] for rule in rules]
+    for no, trees in enumerate(alone):
+        assert all(map(np.array_equal, together.trees(no), trees))
+    assert sum(len(level.feature) for level in together.levels) < 0.8 * sum(len(trees.feature) for trees in alone)
 
 
 def test_bootstrap_weights_are_poisson_and_differ_between_trees():

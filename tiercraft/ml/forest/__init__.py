@@ -6,7 +6,8 @@ Full-depth trees grow with the data, and MLlib keeps them all in one process. He
 
 A tree's bootstrap weights are hashed from the seed, the tree and the row, and a node's features from the seed, the
 tree and the path to the node. Trunks and crowns choose splits with the same code on the same integer counts. So the
-forest is the same wherever the trunks end, and under any partitioning or batching.
+forest is the same wherever the trunks end, and under any partitioning or batching. For the same reason, forests of one
+seed with other leaf sizes or feature rules mostly choose the same splits, and are grown together.
 """
 
 from tiercraft.ml.forest.estimator import RandomForest

@@ -1,6 +1,9 @@
-"""The lower levels of trees. Consecutive tips form a *bundle* of bounded size, whose crowns one task grows."""
+"""The lower levels of trees. Consecutive tips form a *bundle* of bounded size, whose crowns one task grows.
 
-from collections.abc import Iterator
+The rows of a tip are shuffled once, for all the rules whose trunks lead there.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tiercraft.ml.binning import join_bytes
-from tiercraft.ml.forest.splits import Draws, Splits, best_splits
-from tiercraft.ml.forest.trees import TIP, Nodes, Rule, Trees, grow
+from tiercraft.ml.forest.splits import Draws, Forks, Request, Splits, best_splits
+from tiercraft.ml.forest.trees import Growth, Nodes, Rules, grow
 from tiercraft.ml.forest.trunks import resample, root_keys
-from tiercraft.session import share
+from tiercraft.session import share, small_frame
 
+# The bundle number under which trunks are stored.
+TRUNKS = -1
 # A bundle is closed once its tips have this many draws.
 _BUNDLE_DRAWS = 80_000
 _BUNDLES_PER_TASK = 8
@@ -26,12 +31,9 @@ class Bundles:
     firsts: np.ndarray
 
     @classmethod
-    def of(cls, trunks: Trees) -> "Bundles":
-        """Bundle the tips by their training rows."""
-        is_tip = trunks.feature == TIP
-        sizes = trunks.counts[is_tip].sum(axis=1, dtype=np.int64)
-        firsts = np.unique((sizes.cumsum() - sizes) // _BUNDLE_DRAWS, return_index=True)[1]
-        return cls(np.where(is_tip, is_tip.cumsum() - 1, -1), np.append(firsts, len(sizes)))
+    def of(cls, is_tip: np.ndarray, firsts: Sequence[int]) -> "Bundles":
+        """Number the marked nodes."""
+        return cls(np.where(is_tip, is_tip.cumsum() - 1, -1), np.asarray(firsts))
 
     def locate(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bundle of each node, or -1 if it is no tip, and which of that bundle's roots it is."""
@@ -47,36 +49,61 @@ class Bundles:
             yield int(bundles[walks[0]]), walks, roots[walks]
 
 
-def grow_crowns(binned: DataFrame, trunks: Trees, tips: Nodes, rule: Rule, seed: int) -> DataFrame:
-    """One row per ``bundle`` with its crowns as ``trees``. A row is sent once for each tree that drew it."""
-    bundles, keys = Bundles.of(trunks), root_keys(trunks.tree_no, seed)
-    shared = share(binned.sparkSession, (trunks, tips, bundles))
+def grow_crowns(binned: DataFrame, trunks: Growth, rules: Rules, seed: int) -> DataFrame:
+    """Finish some trees. Per ``rule_no``, each ``bundle`` has a row with its crowns as ``trees``.
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper, _, bundled = shared.value
-        for draws in resample(batches, keys):
-            records = np.column_stack([draws.bins, draws.actual.astype(np.uint8)])
-            parcels = [
-                (bundle, roots.tobytes(), draws.weight[walks].tobytes(), records.take(draws.row[walks], 0).tobytes())
-                for bundle, walks, roots in bundled.sort(upper.walk(draws.node, draws.row, draws.bins))
-            ]
-            if parcels:
-                yield pa.record_batch(list(map(list, zip(*parcels))), ["bundle", "roots", "weights", "records"])
+    One more row has the rule's trunks, and as ``firsts`` the first of their tips in each bundle.
+    """
+    tips = trunks.tips()
+    sizes = tips.counts.sum(axis=1)
+    firsts = np.append(np.unique((sizes.cumsum() - sizes) // _BUNDLE_DRAWS, return_index=True)[1], len(sizes))
+    own_firsts = np.pad(tips.rules.cumsum(axis=0), ((1, 0), (0, 0)))[firsts].T.tolist()
+    upper = [(no, TRUNKS, trunks.trees(no).to_bytes(), own) for no, own in enumerate(own_firsts)]
+    parts = small_frame(binned.sparkSession, upper, "rule_no long, bundle long, trees binary, firsts array<long>")
+    if not len(sizes):
+        return parts
+    bundles = Bundles.of(np.concatenate([level.is_tip for level in trunks.levels]), firsts)
+    shared = share(binned.sparkSession, (tips, firsts))
 
     def grow_bundle(parcels: pa.Table) -> pa.Table:
-        _, all_tips, bundled = shared.value
-        bundle, records = parcels["bundle"][0].as_py(), join_bytes(parcels["records"]).reshape(-1, rule.n_features + 1)
-        node = join_bytes(parcels["roots"], np.int32).astype(np.intp)
+        all_tips, bounds = shared.value
+        bundle, records = parcels["bundle"][0].as_py(), join_bytes(parcels["records"]).reshape(-1, rules.n_features + 1)
+        node, roots = join_bytes(parcels["roots"], np.int32), all_tips.take(slice(*bounds[bundle : bundle + 2]))
         draws = Draws(records, records[:, -1].copy(), node, np.arange(len(node)), join_bytes(parcels["weights"]))
-        crowns, _ = grow(all_tips.take(slice(*bundled.firsts[bundle : bundle + 2])), rule, TaskRows(draws))
-        return pa.table({"bundle": [bundle], "trees": [crowns.to_bytes()]})
+        crowns, rule_nos = grow(roots, rules, TaskRows(draws)), np.flatnonzero(roots.rules.any(axis=0))
+        trees = [crowns.trees(no).to_bytes() for no in rule_nos]
+        return pa.table({"rule_no": rule_nos, "bundle": [bundle] * len(trees), "trees": trees})
 
     # Bundles are small but slow: adaptive execution would merge their partitions, and hashing would pile some up.
-    n_bundles, cores = len(bundles.firsts) - 1, binned.sparkSession.sparkContext.defaultParallelism
+    n_bundles, cores = len(firsts) - 1, binned.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_bundles, cores), n_bundles // _BUNDLES_PER_TASK // cores * cores, 1)
-    parcels = binned.mapInArrow(send, "bundle long, roots binary, weights binary, records binary")
+    parcels = _parcels(binned, trunks, bundles, seed)
     dealt = parcels.withColumn("task", parcels.bundle.cast("int")).repartitionById(n_tasks, "task")
-    return dealt.groupBy("task").applyInArrow(grow_bundle, "bundle long, trees binary")
+    lower = dealt.groupBy("task").applyInArrow(grow_bundle, "rule_no long, bundle long, trees binary")
+    return parts.unionByName(lower, allowMissingColumns=True)
+
+
+def _parcels(binned: DataFrame, trunks: Growth, bundles: Bundles, seed: int) -> DataFrame:
+    """The draws that reach each bundle, packed: their roots there, their weights, and their bins and tiers."""
+    keys = root_keys(trunks.levels[0].nodes.tree_no, seed)
+    shared = share(binned.sparkSession, ([(level.is_tip, level.forks()[0]) for level in trunks.levels], bundles))
+
+    def pack(draws: Draws) -> Iterator[tuple]:
+        (levels, bundled), n_above = shared.value, 0
+        records = np.column_stack([draws.bins, draws.actual.astype(np.uint8)])
+        for is_tip, forks in levels:
+            ended = np.flatnonzero(is_tip.take(draws.node))
+            rows, weights = draws.row[ended], draws.weight[ended]
+            for bundle, walks, roots in bundled.sort(draws.node[ended] + n_above):
+                yield bundle, roots.tobytes(), weights[walks].tobytes(), records.take(rows[walks], 0).tobytes()
+            draws, n_above = draws.descend(forks), n_above + len(is_tip)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for draws in resample(batches, keys):
+            if parcels := list(pack(draws)):
+                yield pa.record_batch(list(map(list, zip(*parcels))), ["bundle", "roots", "weights", "records"])
+
+    return binned.mapInArrow(send, "bundle long, roots binary, weights binary, records binary")
 
 
 @dataclass
@@ -88,8 +115,8 @@ class TaskRows:
     def can_split(self, nodes: Nodes) -> bool:
         return True
 
-    def best_splits(self, chosen: np.ndarray, candidates: np.ndarray, min_leaf: int) -> Splits:
-        return best_splits(*self.draws.within(chosen).histogram(candidates), candidates, min_leaf)
+    def best_splits(self, chosen: np.ndarray, request: Request) -> Splits:
+        return best_splits(*self.draws.within(chosen).histogram(request.candidates), request)
 
-    def descend(self, feature: np.ndarray, threshold: np.ndarray) -> None:
-        self.draws = self.draws.descend(feature, threshold)
+    def descend(self, forks: Forks) -> None:
+        self.draws = self.draws.descend(forks)

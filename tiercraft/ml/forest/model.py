@@ -1,7 +1,7 @@
 """A grown forest."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from tiercraft.ml.base import map_features, with_probabilities
 from tiercraft.ml.binning import Edges, binned_features, join_bytes, to_bins
-from tiercraft.ml.forest.crowns import Bundles
-from tiercraft.ml.forest.trees import Cut, Trees
+from tiercraft.ml.forest.crowns import TRUNKS, Bundles
+from tiercraft.ml.forest.trees import TIP, Cut, Trees
 from tiercraft.operators.partials import add, reduce_partitions
 from tiercraft.schema import TIERS
 from tiercraft.session import share
 from tiercraft.storage import Scratch, materialize, read_json, write_json
 
-# The bundle number under which the trunks of a batch are stored.
-TRUNKS = -1
 # A forest up to this size is sent to the rows. A larger one has the rows sent to it, with the same result.
 BROADCAST_BYTES = 128 << 20
 _WALKS_AT_ONCE = 500_000
@@ -48,7 +46,7 @@ class ForestModel:
             binned, totals = scratch.store(keyed.select("_key", binned_features(self.edges).alias("bins"))), []
             for stored in self.parts.where(F.col("bundle") == TRUNKS).toLocalIterator():
                 crowns = self.parts.where((F.col("batch") == stored.batch) & (F.col("bundle") != TRUNKS))
-                votes = _vote_by_shuffle(binned, Trees.from_bytes(stored.trees), crowns, cuts, names)
+                votes = _vote_by_shuffle(binned, *_bundled_trunks(stored), crowns, cuts, names)
                 summed = reduce(DataFrame.union, totals, votes).groupBy("_key").sum(*names).toDF("_key", *names)
                 earlier, totals = totals, [scratch.store(summed)]
                 scratch.release(*earlier)
@@ -76,16 +74,18 @@ class ForestModel:
         return cls(**read_json(spark, f"{path}/forest.json"), parts=spark.read.parquet(f"{path}/parts"))
 
     def _vote_by_broadcast(self, rows: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
-        stored = {(row["batch"], row["bundle"]): row["trees"] for row in self.parts.toArrow().to_pylist()}
-        shared = share(rows.sparkSession, {key: Trees.from_bytes(each) for key, each in stored.items()})
+        stored = self.parts.toArrow().to_pylist()
+        upper = {row["batch"]: _bundled_trunks(row) for row in stored if row["bundle"] == TRUNKS}
+        lower = {(row["batch"], row["bundle"]): row["trees"] for row in stored if row["bundle"] != TRUNKS}
+        shared = share(rows.sparkSession, (upper, {key: Trees.from_bytes(each) for key, each in lower.items()}))
         edges, n_trees = self.edges, self.n_trees
 
         def vote(bins: np.ndarray) -> np.ndarray:
-            parts, votes = shared.value, 0
-            for batch, trunks in ((batch, trees) for (batch, bundle), trees in parts.items() if bundle == TRUNKS):
+            (batches, crowns), votes = shared.value, 0
+            for batch, (trunks, bundles) in batches.items():
                 in_trunks, row, ends = _vote_in_trunks(trunks, bins, cuts)
-                arrivals = Bundles.of(trunks).sort(ends)
-                in_crowns = (parts[batch, no].vote(roots, row[walks], bins, cuts)[0] for no, walks, roots in arrivals)
+                arrivals = bundles.sort(ends)
+                in_crowns = (crowns[batch, no].vote(roots, row[walks], bins, cuts)[0] for no, walks, roots in arrivals)
                 votes = votes + sum(in_crowns, in_trunks)
             return votes
 
@@ -95,6 +95,11 @@ class ForestModel:
         return rows.withColumn("_votes", map_features(vote_in_portions))
 
 
+def _bundled_trunks(stored: Mapping) -> tuple[Trees, Bundles]:
+    trunks = Trees.from_bytes(stored["trees"])
+    return trunks, Bundles.of(trunks.feature == TIP, stored["firsts"])
+
+
 def _portions(n_rows: int, n_trees: int) -> Iterator[slice]:
     step = max(_WALKS_AT_ONCE // n_trees, 1)
     return (slice(start, start + step) for start in range(0, n_rows, step))
@@ -108,10 +113,10 @@ def _vote_in_trunks(trunks: Trees, bins: np.ndarray, cuts: Sequence[Cut]) -> tup
 
 
 def _vote_by_shuffle(
-    binned: DataFrame, trunks: Trees, crowns: DataFrame, cuts: Sequence[Cut], names: list[str]
+    binned: DataFrame, trunks: Trees, bundles: Bundles, crowns: DataFrame, cuts: Sequence[Cut], names: list[str]
 ) -> DataFrame:
     """Partial votes of one batch of trees. A bundle is copied as often as the rows that crowd into it require."""
-    shared, n_trees = share(binned.sparkSession, (trunks, Bundles.of(trunks))), len(trunks.tree_no)
+    shared, n_trees = share(binned.sparkSession, (trunks, bundles)), len(trunks.tree_no)
     schema = ", ".join(["_key long", *(f"{name} double" for name in names)])
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -17,14 +17,38 @@ _N_TIERS = len(TIERS)
 _POISSON_CDF = np.cumsum([1 / math.e / math.factorial(times) for times in range(9)])
 
 
+class Request(NamedTuple):
+    """The splits to find in some nodes, each with a row of ``candidates``, for the rules in ``asking[node, rule]``.
+
+    A rule tries the first ``n_tried`` candidates, and leaves at least ``min_leaf`` rows on each side.
+    """
+
+    candidates: np.ndarray
+    asking: np.ndarray
+    n_tried: np.ndarray
+    min_leaf: np.ndarray
+
+    def take(self, nodes: slice) -> "Request":
+        """The request of some of the nodes."""
+        return self._replace(candidates=self.candidates[nodes], asking=self.asking[nodes])
+
+
 class Splits(NamedTuple):
-    """Per node, the chosen feature or ``LEAF``, the last bin that goes left, and the rows per tier that do."""
+    """Per node and asking rule, the feature or ``LEAF``, the last bin that goes left, and the rows per tier that do."""
 
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
 
 
+class Forks(NamedTuple):
+    """The distinct splits of a level. Those of node ``n`` begin at ``firsts[n]``, and each has two children."""
+
+    firsts: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+
+
 class Draws(NamedTuple):
     """Bootstrap draws of the rows that a task holds: the node each is in, its row, and how often it was drawn."""
 
@@ -47,12 +71,13 @@ class Draws(NamedTuple):
         kept = np.flatnonzero(chosen[self.node])
         return self._replace(node=(chosen.cumsum() - 1)[self.node[kept]], row=self.row[kept], weight=self.weight[kept])
 
-    def descend(self, feature: np.ndarray, threshold: np.ndarray) -> "Draws":
-        """The draws in the next level, which has two children for each node that has a feature."""
-        splitting = feature >= 0
-        draws = self.within(splitting)
-        values = self.bins.take(draws.row * self.bins.shape[1] + feature[splitting][draws.node])
-        return draws._replace(node=2 * draws.node + (values > threshold[splitting][draws.node]))
+    def descend(self, forks: Forks) -> "Draws":
+        """The draws in the next level. A draw goes down each fork of its node."""
+        firsts = forks.firsts.take(self.node)
+        draw, fork = _spread(firsts, forks.firsts[1:].take(self.node) - firsts)
+        row = self.row.take(draw)
+        goes_right = self.bins.take(row * self.bins.shape[1] + forks.feature.take(fork)) > forks.threshold.take(fork)
+        return self._replace(node=2 * fork + goes_right, row=row, weight=self.weight.take(draw))
 
     def histogram(self, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The occupied cells in order, and ``counts[tier, cell]``, given a row of candidate features per node."""
@@ -70,22 +95,35 @@ class Draws(NamedTuple):
         return cells, np.bincount(slots, keys & 15, _N_TIERS * len(cells)).reshape(_N_TIERS, -1)
 
 
-def best_splits(cells: np.ndarray, counts: np.ndarray, candidates: np.ndarray, min_leaf: int) -> Splits:
-    """The split of each node with the greatest Gini decrease. The earlier candidate and the lower bin win ties."""
-    n_nodes, n_tried = candidates.shape
+def best_splits(cells: np.ndarray, counts: np.ndarray, request: Request) -> Splits:
+    """The allowed splits with the greatest Gini decrease. The earlier candidate and the lower bin win ties.
+
+    A cell is scored once, however many rules ask.
+    """
+    n_nodes, n_lanes = request.candidates.shape
     lanes, running = cells // N_BINS, counts.cumsum(axis=1)
-    firsts = np.searchsorted(lanes, np.arange(n_nodes * n_tried + 1))
+    firsts = np.searchsorted(lanes, np.arange(n_nodes * n_lanes + 1))
     at_lane_ends = np.pad(running[:, firsts[1:] - 1], ((0, 0), (1, 0)))
     left, right = running - at_lane_ends.take(lanes, axis=1), at_lane_ends.take(lanes + 1, axis=1) - running
-    allowed = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= min_leaf
-    score = np.where(allowed, purity(left) + purity(right), -np.inf)
+    smaller_side, score = np.minimum(left.sum(axis=0), right.sum(axis=0)), purity(left) + purity(right)
 
-    starts = firsts[:-1:n_tried]
+    node, rule = request.asking.nonzero()
+    first_cells = firsts[node * n_lanes]
+    n_cells = firsts[node * n_lanes + request.n_tried[rule]] - first_cells
+    (asker, offered), starts = _spread(first_cells, n_cells), n_cells.cumsum() - n_cells
+    score = np.where(smaller_side.take(offered) >= request.min_leaf[rule].take(asker), score.take(offered), -np.inf)
     top = np.maximum.reduceat(score, starts)
-    peaks = np.flatnonzero(score == top.repeat(np.diff(starts, append=len(cells))))
-    best = peaks[np.searchsorted(peaks, starts)]
+    peaks = np.flatnonzero(score == top.take(asker))
+    best = offered[peaks[np.searchsorted(peaks, starts)]]
     midway = (cells[best] + cells.take(best + 1, mode="clip")) // 2 % N_BINS
-    return Splits(np.where(np.isfinite(top), candidates.ravel()[lanes[best]], LEAF), midway, left[:, best].T)
+    found = np.isfinite(top)
+    return Splits(np.where(found, request.candidates.ravel()[lanes[best]], LEAF), midway * found, left[:, best].T)
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of some ranges end to end: the range that each is in, and its value."""
+    owners = np.arange(len(starts)).repeat(lengths)
+    return owners, (starts - lengths.cumsum() + lengths).take(owners) + np.arange(len(owners))
 
 
 def purity(counts: np.ndarray) -> np.ndarray:

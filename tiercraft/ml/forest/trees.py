@@ -1,4 +1,8 @@
-"""Growing and applying decision trees. Many trees advance one level at a time, so each step serves many nodes."""
+"""Growing and applying decision trees. Many trees advance one level at a time, so each step serves many nodes.
+
+The trees that several *rules* grow from one resample are grown as one. They share a node, with its rows and its
+histogram, for as long as they choose the same splits, and a node where they differ has a *fork* for each choice.
+"""
 
 import io
 from collections.abc import Sequence
@@ -8,7 +12,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 
 from tiercraft.functions.hashing import hash_of
-from tiercraft.ml.forest.splits import LEAF, Splits, purity
+from tiercraft.ml.forest.splits import LEAF, Forks, Request, Splits, purity
 from tiercraft.schema import TIERS
 
 # Stands for the feature of a node that is grown further elsewhere.
@@ -17,13 +21,13 @@ TIP = -2
 _SHARE_UNIT = 2.0**-36
 
 
-class Rule(NamedTuple):
-    """How nodes are split."""
+class Rules(NamedTuple):
+    """Ways of splitting nodes, with one entry per rule in each array."""
 
     n_features: int
-    n_candidates: int
-    min_leaf: int
-    max_depth: float
+    n_candidates: np.ndarray
+    min_leaf: np.ndarray
+    max_depth: np.ndarray
 
 
 class Cut(NamedTuple):
@@ -34,12 +38,13 @@ class Cut(NamedTuple):
 
 
 class Nodes(NamedTuple):
-    """Nodes yet to be grown. ``key`` hashes the seed, the tree and the path; ``counts`` has a column per tier."""
+    """``key`` hashes the seed, the tree and the path. ``counts`` has a column per tier, ``rules`` a flag per rule."""
 
     tree_no: np.ndarray
     depth: np.ndarray
     key: np.ndarray
     counts: np.ndarray
+    rules: np.ndarray
 
     def take(self, chosen: np.ndarray | slice) -> "Nodes":
         """Some of the nodes."""
@@ -49,7 +54,7 @@ class Nodes(NamedTuple):
         """Both children of each node, given the rows per tier that go left."""
         counts = np.stack([left, self.counts - left], axis=1).reshape(-1, len(TIERS))
         keys = hash_of(self.key[:, None], np.array([-2, -3])).ravel()
-        return Nodes(self.tree_no.repeat(2), self.depth.repeat(2) + 1, keys, counts)
+        return Nodes(self.tree_no.repeat(2), self.depth.repeat(2) + 1, keys, counts, self.rules.repeat(2, axis=0))
 
     def feature_orders(self, n_features: int) -> np.ndarray:
         """The order in which each node tries the features."""
@@ -61,9 +66,31 @@ class Rows(Protocol):
 
     def can_split(self, nodes: Nodes) -> np.ndarray | bool: ...
 
-    def best_splits(self, chosen: np.ndarray, candidates: np.ndarray, min_leaf: int) -> Splits: ...
+    def best_splits(self, chosen: np.ndarray, request: Request) -> Splits: ...
+
+    def descend(self, forks: Forks) -> None: ...
+
+
+class Level(NamedTuple):
+    """The nodes of one level, with the ``feature`` and ``threshold`` that each rule splits them by."""
+
+    nodes: Nodes
+    feature: np.ndarray
+    threshold: np.ndarray
+
+    @property
+    def is_tip(self) -> np.ndarray:
+        """Marks the nodes that some rule grows further elsewhere."""
+        return (self.feature == TIP).any(axis=1)
 
-    def descend(self, feature: np.ndarray, threshold: np.ndarray) -> None: ...
+    def forks(self) -> tuple[Forks, tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """The distinct splits, the node and first rule of each, and all the rules that chose it."""
+        node, rule = (self.feature >= 0).nonzero()
+        codes = (self.feature.astype(np.int32) << 8 | self.threshold).take(node, axis=0)
+        agreeing = codes == codes[np.arange(len(node)), rule, None]
+        first = np.flatnonzero(agreeing.argmax(axis=1) == rule)
+        chosen, firsts = (node[first], rule[first]), np.searchsorted(node[first], np.arange(len(self.feature) + 1))
+        return Forks(firsts, self.feature[chosen], self.threshold[chosen]), chosen, agreeing[first]
 
 
 class Trees(NamedTuple):
@@ -122,26 +149,55 @@ class Trees(NamedTuple):
         return np.bincount(cells, gains, n_trees * n_features).reshape(n_trees, n_features)
 
 
-def grow(roots: Nodes, rule: Rule, rows: Rows) -> tuple[Trees, Nodes]:
-    """Grow trees as far as the rows can be split where they are. Also gives the tips that are left, in node order."""
-    nodes, levels, tips = roots, [], []
+class Growth(NamedTuple):
+    """The levels that some rules have grown together."""
+
+    levels: list[Level]
+
+    def part(self, tree_nos: np.ndarray) -> "Growth":
+        """What was grown of some of the trees."""
+        kept = ((level, np.isin(level.nodes.tree_no, tree_nos)) for level in self.levels)
+        return Growth([Level(level.nodes.take(own), level.feature[own], level.threshold[own]) for level, own in kept])
+
+    def trees(self, rule_no: int) -> Trees:
+        """The trees of one rule, as if it had grown them alone."""
+        parts, roots = [], self.levels[0].nodes.take(self.levels[0].nodes.rules[:, rule_no])
+        for nodes, feature, threshold in self.levels:
+            own = np.flatnonzero(nodes.rules[:, rule_no])
+            parts.append((feature[own, rule_no], threshold[own, rule_no], nodes.counts.take(own, axis=0)))
+        feature, threshold, counts = map(np.concatenate, zip(*parts))
+        counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+        return Trees(roots.tree_no, roots.depth, feature, threshold, counts)
+
+    def tips(self) -> Nodes:
+        """The nodes that are left to grow, in order, each with the rules that go on there."""
+        tips = (level.nodes._replace(rules=level.feature == TIP).take(level.is_tip) for level in self.levels)
+        return Nodes(*map(np.concatenate, zip(*tips)))
+
+
+def grow(roots: Nodes, rules: Rules, rows: Rows) -> Growth:
+    """Grow trees as far as the rows can be split where they are."""
+    nodes, levels = roots, []
+    fewest, most = rules.n_candidates.min(), rules.n_candidates.max()
+    # A node that none of its candidates can split tries the remaining features before it becomes a leaf.
+    remaining = np.full_like(rules.n_candidates, rules.n_features - fewest)
+    attempts = (slice(most), rules.n_candidates), (slice(fewest, None), remaining)
     while len(nodes.key):
-        is_mixed, size = (nodes.counts > 0).sum(axis=1) > 1, nodes.counts.sum(axis=1)
-        unfinished = is_mixed & (size >= 2 * rule.min_leaf) & (nodes.depth < rule.max_depth)
-        pending = unfinished & rows.can_split(nodes)
-        feature = np.where(unfinished & ~pending, TIP, LEAF).astype(np.int16)
-        threshold, left = np.zeros(len(feature), np.uint8), np.zeros_like(nodes.counts)
-        # A node that none of its candidates can split tries the remaining features before it becomes a leaf.
-        for tried in (slice(rule.n_candidates), slice(rule.n_candidates, None)):
-            candidates = nodes.take(pending).feature_orders(rule.n_features)[:, tried]
+        size = nodes.counts.sum(axis=1, keepdims=True)
+        unfinished = nodes.rules & (nodes.counts.max(axis=1, keepdims=True) < size)
+        unfinished &= (size >= 2 * rules.min_leaf) & (nodes.depth[:, None] < rules.max_depth)
+        pending = unfinished & np.reshape(rows.can_split(nodes), (-1, 1))
+        feature = np.where(unfinished & ~pending, np.int16(TIP), np.int16(LEAF))
+        threshold, left = np.zeros(feature.shape, np.uint8), np.empty((*feature.shape, len(TIERS)))
+        for tried, n_tried in attempts:
+            chosen = pending.any(axis=1)
+            candidates = nodes.take(chosen).feature_orders(rules.n_features)[:, tried]
             if candidates.size:
-                found = rows.best_splits(pending, candidates, rule.min_leaf)
+                found = rows.best_splits(chosen, Request(candidates, pending[chosen], n_tried, rules.min_leaf))
                 feature[pending], threshold[pending], left[pending] = found
-                pending = pending & (feature == LEAF)
-        levels.append((feature, threshold, nodes.counts))
-        tips.append(nodes.take(feature == TIP))
-        rows.descend(feature, threshold)
-        nodes = nodes.take(feature >= 0).children(left[feature >= 0])
-    feature, threshold, counts = map(np.concatenate, zip(*levels))
-    trees = Trees(roots.tree_no, roots.depth, feature, threshold, counts.astype(np.min_scalar_type(int(counts.max()))))
-    return trees, Nodes(*map(np.concatenate, zip(*tips)))
+                pending &= feature == LEAF
+        levels.append(Level(nodes, feature, threshold))
+        forks, (node, rule), agreeing = levels[-1].forks()
+        rows.descend(forks)
+        nodes = nodes.take(node)._replace(rules=agreeing).children(left[node, rule])
+    return Growth(levels)
