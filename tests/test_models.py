@@ -13,15 +13,17 @@ from pyspark.ml.tuning import CrossValidator
 from tests.brute_force import best_gini_gain, boosted_probabilities
 from tests.support import assert_same_rows, macro_f1, records
 from tiercraft.ml import boosting, importance, tuning
+from tiercraft.ml import shards as sharding
 from tiercraft.ml.binning import learn_edges
 from tiercraft.ml.boosting import GradientBoosting
 from tiercraft.ml.calibration import CalibratedSvm
 from tiercraft.ml.dataset import Dataset
-from tiercraft.ml.forest import RandomForest
+from tiercraft.ml.forest import RandomForest, crowns
+from tiercraft.ml.forest import estimator as forest_estimator
 from tiercraft.ml.forest import model as forest_model
 from tiercraft.ml.forest.splits import Draws
 from tiercraft.ml.forest.trees import TIP, Trees
-from tiercraft.ml.forest.trunks import root_keys
+from tiercraft.ml.forest.trunks import _ClusterRows, root_keys
 from tiercraft.ml.logistic import Logistic
 from tiercraft.ml.network import NeuralNetwork
 from tiercraft.ml.optimize import ConvergenceWarning
@@ -128,10 +130,53 @@ def test_each_root_takes_the_best_split_of_its_own_bootstrap_and_tips_are_bounde
     assert model.feature_importances() == [0, 1, 0]
 
 
-def test_the_forest_is_the_same_however_the_work_is_divided(spark, monkeypatch):
+def slope(spark):
     rng = np.random.default_rng(0)
     features = rng.normal(size=(2_000, 9))
-    rows = examples(spark, features, np.digitize(features[:, :4].sum(axis=1) + rng.normal(size=2_000), [-1, 1]))
+    return examples(spark, features, np.digitize(features[:, :4].sum(axis=1) + rng.normal(size=2_000), [-1, 1]))
+
+
+def test_forests_fitted_together_equal_separate_fits_and_shuffle_their_rows_once(spark, monkeypatch):
+    shuffled, pack = [], crowns._parcels
+
+    def measure(*arguments):
+        parcels = pack(*arguments)
+        shuffled.append(parcels.selectExpr("sum(length(records))").first()[0])
+        return parcels
+
+    monkeypatch.setattr(crowns, "_parcels", measure)
+    monkeypatch.setattr(crowns, "_BUNDLE_DRAWS", 500)
+    rows, settings = slope(spark), tuning.grid(RandomForest(n_trees=6, task_rows=900), min_leaf=(1, 4, 300))
+    for setting, model in zip(settings, RandomForest.fit_together(settings, rows)):
+        assert records(model.transform(rows), "row_id") == records(setting.fit(rows).transform(rows), "row_id")
+    assert shuffled[1] <= shuffled[0] < 0.6 * sum(shuffled[1:])
+    with pytest.raises(ValueError, match="may differ only"):
+        RandomForest.fit_together(tuning.grid(RandomForest(), seed=(1, 2)), rows)
+
+
+def test_more_batches_cost_the_trunks_no_more_scans(spark, monkeypatch):
+    scans, find_splits = [], _ClusterRows.best_splits
+
+    def count_scan(*arguments):
+        scans[-1] += 1
+        return find_splits(*arguments)
+
+    def fit(**settings):
+        scans.append(0)
+        model = RandomForest(n_trees=4, task_rows=1_200, **settings).fit(rows)
+        return model.parts.select("batch").distinct().count(), records(model.transform(rows), "row_id")
+
+    monkeypatch.setattr(_ClusterRows, "best_splits", count_scan)
+    rows = slope(spark)
+    n_batches, expected = fit()
+    assert n_batches == 1 and fit(batch_draws=1) == (4, expected) and scans[0] == scans[1]
+    monkeypatch.setattr(forest_estimator, "_MOST_SPLITS_PER_LEVEL", 4)
+    monkeypatch.setattr(forest_estimator, "_MOST_TASK_ROWS", 1)
+    assert fit() == (2, expected)
+
+
+def test_the_forest_is_the_same_however_the_work_is_divided(spark, monkeypatch):
+    rows = slope(spark)
     whole = RandomForest(n_trees=8).fit(rows)
     divided = RandomForest(n_trees=8, task_rows=500, batch_draws=10_000).fit(rows.repartition(5))
     expected = records(whole.transform(rows), "row_id")
@@ -170,7 +215,7 @@ def test_sums_over_many_shards_are_merged_in_a_tree(spark):
 
 def test_repeated_fits_leave_no_files_or_caches_behind(spark):
     def leftovers():
-        return set(Path(shared_root(spark), "tiercraft").glob("*")), len(spark._jsc.getPersistentRDDs())
+        return set(Path(shared_root(spark)).glob("*/*")), len(spark._jsc.getPersistentRDDs())
 
     before, train = leftovers(), rings(spark, 90, 0)
     for estimator in (RandomForest(n_trees=2), GradientBoosting(n_stages=5, max_depth=1), Logistic()):
@@ -237,11 +282,28 @@ def test_boosting_is_unchanged_by_losing_the_cache_and_storing_scores(spark, mon
         return summed(shards, summarise, *arguments)
 
     monkeypatch.setattr(Shards, "sum", lose_cache_and_sum)
-    monkeypatch.setattr(boosting, "_STAGES_PER_UPDATE", 1)
-    monkeypatch.setattr(boosting, "_UPDATES_PER_RESTART", 3)
+    monkeypatch.setattr(boosting, "_STORE_OVERHEAD", 0)
+    monkeypatch.setattr(boosting, "_STORE_COST", 0)
+    monkeypatch.setattr(sharding, "_UPDATES_PER_CHECKPOINT", 3)
     assert_same_rows(records(booster.fit(train).transform(train)), records(expected.transform(train)), tolerance=1e-6)
 
 
+def test_boosters_fitted_together_equal_separate_fits_in_the_passes_of_the_longest(spark, monkeypatch):
+    n_passes, summed = [], Shards.sum
+    monkeypatch.setattr(Shards, "sum", lambda *arguments: n_passes.append(1) or summed(*arguments))
+    monkeypatch.setattr(boosting, "_STORE_OVERHEAD", 0)
+    train = rings(spark, 300, 0)
+    validation = rings(spark, 90, 1).selectExpr("row_id", "features", "actual % 2 AS actual")
+    boosters = [
+        GradientBoosting(n_stages=6, max_depth=3, min_leaf=1, patience=None),
+        GradientBoosting(n_stages=6, max_depth=2, learning_rate=0.9, patience=1, seed=1),
+        GradientBoosting(n_stages=2, max_depth=1, subsample=0.5),
+    ]
+    models = GradientBoosting.fit_together(boosters, train, validation)
+    assert len(n_passes) == 1 + 6 * 3 and len(models[0].stages) == 6 and 0 < len(models[1].stages) < 5
+    assert models == [boosters[0].fit(train), *(booster.fit(train, validation) for booster in boosters[1:])]
+
+
 def test_a_boosted_stump_takes_a_damped_newton_step(spark):
     rows = examples(spark, [[0]] * 10 + [[1]] * 20, [0] * 10 + [1] * 10 + [2] * 10)
     (stage,) = GradientBoosting(n_stages=1, max_depth=1, subsample=1.0, learning_rate=0.1).fit(rows).stages

@@ -4,6 +4,7 @@ This is the one place that uses an RDD: a booster makes well over a thousand pas
 would take longer than the passes themselves.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -15,17 +16,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercraft.functions.numeric import uniform
 from tiercraft.operators.partials import FAN_IN, add, to_matrix
 from tiercraft.schema import ROW_ID, TIERS
 from tiercraft.session import PickledOnce
+from tiercraft.storage import remove_own, shared_root
 
 # For algorithms that stop early, the rows of this fold validate and all others train.
 VALIDATION_FOLD = 0
 _BLOCK_ROWS = 10_000
+_UPDATES_PER_CHECKPOINT = 4
+_MOST_TRACKED_OBJECTS = 20_000
 
 
 class Sharding(NamedTuple):
@@ -48,47 +52,69 @@ class Sharding(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Consecutive rows of a shard, as arrays. ``scores`` is for an algorithm's own running state per row."""
+    """Consecutive rows of a shard, as arrays. ``state`` is for what an algorithm keeps of them between passes."""
 
     shard_no: int
     features: np.ndarray
     row_id: np.ndarray
     actual: np.ndarray
     fold_no: np.ndarray
-    scores: np.ndarray | None = None
+    state: object = None
 
 
 class Shards:
-    """Cached blocks of examples. Those of a lost executor are dealt and computed again, exactly as they were."""
+    """Cached blocks of examples, which are checkpointed at first and again after every few updates.
 
-    def __init__(self, blocks: RDD):
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._n_shards = blocks.getNumPartitions()
-        self._sum_shard = PickledOnce(_sum_shard)
+    So the blocks of a lost executor come back from a recent copy, exactly as they were. And no task is sent the long
+    history of its blocks, which would take longer than a short pass does.
+    """
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_root(spark))
+        self._spark, self.n_shards, self._n_updates = spark, blocks.getNumPartitions(), 0
+        self._sum_shard, self._change_block = PickledOnce(_sum_shard), PickledOnce(_change_block)
+        self._cached: list[RDD] = []
+        self._checkpointed: list[RDD] = []
+        self._keep(blocks)
 
     def sum(self, summarise: Callable[..., Iterator] | PickledOnce, *arguments):
         """One pass: add up the nests of arrays that ``summarise`` yields, in a tree and in the order of the shards.
 
         It is called with the ``arguments`` and then a shard's blocks.
         """
-        sum_shard, width = self._sum_shard, self._n_shards
-        sums = self._blocks.mapPartitionsWithIndex(lambda no, blocks: sum_shard(no, blocks, summarise, arguments))
+        current, sum_shard, width = self._cached[-1], self._sum_shard, self.n_shards
+        sums = current.mapPartitionsWithIndex(lambda no, blocks: sum_shard(no, blocks, summarise, arguments))
         while width > FAN_IN:
             width = math.ceil(width / FAN_IN)
-            sums = sums.groupBy(lambda numbered: numbered[0] // FAN_IN, width, int).mapValues(_add_in_order)
-        return _add_in_order(sums.collect())
+            sums = sums.groupBy(lambda numbered: numbered[0] // FAN_IN, width, int).mapValues(_merge)
+        total = _add_in_order(sums.collect())
+        self.release(n_kept=1)
+        return total
 
     def tier_counts(self) -> np.ndarray:
         """Rows per tier, leaving out those that validate."""
         return self.sum(lambda blocks: map(_count_tiers, blocks))
 
-    def changed(self, change: Callable[[Block], Block]) -> "Shards":
-        """New shards of changed blocks, which their first pass computes from these."""
-        return Shards(self._blocks.map(lambda block: tuple(change(Block._make(block)))))
+    def update(self, change: Callable[..., Block] | PickledOnce, *arguments) -> None:
+        """Replace each block by what ``change`` makes of the ``arguments`` and it. The next pass does the work."""
+        change_block = self._change_block
+        self._n_updates += 1
+        self._keep(self._cached[-1].map(lambda block: change_block(block, change, arguments)))
+
+    def release(self, n_kept: int = 0) -> None:
+        """Free the caches and checkpoints, but for the latest ``n_kept`` of each."""
+        while len(self._cached) > n_kept:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > n_kept:
+            if folder := self._checkpointed.pop(0).getCheckpointFile():
+                remove_own(self._spark, folder)
 
-    def release(self) -> None:
-        """Free the cache."""
-        self._blocks.unpersist()
+    def _keep(self, blocks: RDD) -> None:
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+            self._checkpointed.append(blocks)
 
 
 @contextmanager
@@ -104,7 +130,8 @@ def sharded(examples: DataFrame, sharding: Sharding = Sharding()) -> Iterator[Sh
             yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
     rows = sharding.deal(examples.select("features", ROW_ID, "actual", "fold_no"), examples.count())
-    shards = Shards(rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+    packed = rows.mapInArrow(pack, "block binary")
+    shards = Shards(rows.sparkSession, packed.rdd.map(lambda row: pickle.loads(row.block)))
     try:
         yield shards
     finally:
@@ -118,13 +145,30 @@ def with_validation(examples: DataFrame, validation: DataFrame | None) -> DataFr
 
 
 def _sum_shard(shard_no: int, blocks: Iterator[tuple], summarise: Callable, arguments: tuple) -> Iterator[tuple]:
+    # A worker collects garbage after each task, and walking the objects of its imports takes longer than a short pass.
+    if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
+        gc.freeze()
     summaries = summarise(*arguments, map(Block._make, blocks))
-    return ((shard_no, reduce(add, summaries, first)) for first in summaries)
+    return ((shard_no, _compress(reduce(add, summaries, first))) for first in summaries)
+
+
+def _change_block(block: tuple, change: Callable, arguments: tuple) -> tuple:
+    return tuple(change(*arguments, Block._make(block)))
 
 
 def _count_tiers(block: Block) -> np.ndarray:
     return np.bincount(block.actual[block.fold_no != VALIDATION_FOLD], minlength=len(TIERS))
 
 
+def _compress(summary: object) -> tuple[bytes, int]:
+    """The histograms of a tree's lower levels are mostly zeros, and take longer to send than to fill."""
+    pickled = pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)
+    return pa.compress(pickled, asbytes=True), len(pickled)
+
+
+def _merge(numbered: Iterable[tuple]) -> tuple[bytes, int]:
+    return _compress(_add_in_order(numbered))
+
+
 def _add_in_order(numbered: Iterable[tuple]):
-    return reduce(add, (summary for _, summary in sorted(numbered, key=itemgetter(0))))
+    return reduce(add, (pickle.loads(pa.decompress(*summary)) for _, summary in sorted(numbered, key=itemgetter(0))))
