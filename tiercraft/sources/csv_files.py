@@ -1,13 +1,16 @@
 """CSV that survives a round trip: quotes, line breaks, padding, and empty strings as distinct from nulls."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from tiercraft.functions.parsing import parse_as
+from tiercraft.schema import require_columns
+from tiercraft.sources.csv_records import has_quoted_line_breaks, record_fields, scan_records
+from tiercraft.storage import Scratch, materialize
 
 _DIALECT = {
     "header": True,
@@ -18,8 +21,6 @@ _DIALECT = {
 # A null is written as an empty cell and an empty string as "". The reader only tells them apart if its null
 # marker is some other text, so it is given a random one that no stored value can have.
 _READING = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
-# A line that ends inside a quoted value: whole fields, and then a quote that opens and does not close.
-_OPEN_ENDED = r'''^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'''
 
 
 def _nested_fields(schema: StructType) -> list[StructField]:
@@ -43,28 +44,47 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested})
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first line of a CSV file or folder."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def read_typed_csv(
     spark: SparkSession, path: str, types: Mapping[str, str], multiline: bool | None = None
 ) -> DataFrame:
     """Read CSV whose columns may come in any order, parsing those that ``types`` names.
 
-    Unreadable values become null and other columns stay text. Spark can split a large file across tasks only if no
-    value spans lines. Unless ``multiline`` says whether one does, a scan finds out, and raises ``ValueError`` for a
-    file in which a quote is never closed.
+    Unreadable values become null and other columns stay text. A large file is always split across tasks, but if a
+    value spans lines, that takes the extra steps of ``read_numbered_csv``. Unless ``multiline`` says whether one
+    does, a scan finds out.
     """
-    if multiline is None:
-        multiline = _has_quoted_line_breaks(spark, path)
-    text = spark.read.options(**{**_READING, "multiLine": multiline}).csv(path)
+    if has_quoted_line_breaks(spark, path) if multiline is None else multiline:
+        with Scratch() as scratch:
+            return materialize(read_numbered_csv(spark, path, types, "_record_no", scratch).drop("_record_no"))
+    text = spark.read.options(**{**_READING, "multiLine": False}).csv(path)
     return text.withColumns({name: parse_as(F.col(name), types[name]) for name in text.columns if name in types})
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    files = lines.groupBy("_metadata.file_path").agg(
-        F.bool_or(F.col("value").rlike(_OPEN_ENDED)).alias("spans_lines"),
-        (F.sum(F.regexp_count("value", F.lit('"'))) % 2 == 1).alias("unbalanced"),
-    )
-    n_files, broken = files.where("spans_lines").selectExpr("count(*)", "min(IF(unbalanced, file_path, NULL))").first()
-    if broken:
-        raise ValueError(f"{broken} has a quote that is never closed")
-    return n_files > 0
+def read_numbered_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], key: str, scratch: Scratch, required: Sequence[str] = ()
+) -> DataFrame:
+    """As ``read_typed_csv``, with a first column ``key`` that numbers the records from 1 in file order.
+
+    All files must have the same header, with the ``required`` columns. A name that is empty or taken gets its position
+    appended. Short records end in nulls and surplus fields are ignored. A quote that is never closed is an error.
+    """
+    records = scan_records(spark, path, scratch).withColumn("fields", record_fields(F.col("text")))
+    headers = records.where("is_header").groupBy("fields").agg(F.min("file").alias("file"))
+    n_missing = F.size(F.array_except(F.lit(list(required)).cast("array<string>"), "fields"))
+    (header, file), *others = headers.orderBy(n_missing.desc(), "file").take(2) or [([], path)]
+    require_columns(header, required, file)
+    if others:
+        raise ValueError(f"{file} and {others[0].file} have different headers")
+
+    columns = {key.lower(): F.col("record_no").alias(key)}
+    for no, name in enumerate(header):
+        while not name or name.lower() in columns:
+            name = f"{name or ''}_c{no}"
+        text = F.get("fields", no)
+        columns[name.lower()] = (parse_as(text, types[name]) if name in types else text).alias(name)
+    return records.where("NOT is_header").select(*columns.values())

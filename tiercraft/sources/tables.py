@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercraft.operators.ordering import number_rows
 from tiercraft.schema import PROFILE_TYPES, REQUIRED_COLUMNS, ROW_ID, TABLE_TYPES, ddl, require_columns
-from tiercraft.sources.csv_files import read_typed_csv
+from tiercraft.sources.csv_files import csv_header, read_numbered_csv, read_typed_csv
 from tiercraft.sources.uploads import loaded_profiles, parse_records
-from tiercraft.storage import exists
+from tiercraft.storage import Scratch, exists, fingerprint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -18,26 +17,26 @@ log = logging.getLogger(__name__)
 _KEYED_BY_POSITION = ("dev_profiles", "external_users")
 
 
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _scan(spark: SparkSession, data_dir: str, name: str, multiline: bool | None = None) -> DataFrame:
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if exists(spark, parquet) or not exists(spark, csv):
         return spark.read.parquet(parquet)
-    return _scan_csv(spark, csv, name)
+    return _scan_csv(spark, csv, name, multiline)
 
 
-def _scan_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    rows = read_typed_csv(spark, path, TABLE_TYPES[name])
-    return _number_in_file_order(rows) if name in _KEYED_BY_POSITION and ROW_ID not in rows.columns else rows
+def _scan_csv(spark: SparkSession, path: str, name: str, multiline: bool | None = None) -> DataFrame:
+    if name in _KEYED_BY_POSITION and ROW_ID not in csv_header(spark, path):
+        with Scratch() as scratch:
+            return materialize(read_numbered_csv(spark, path, TABLE_TYPES[name], ROW_ID, scratch))
+    return read_typed_csv(spark, path, TABLE_TYPES[name], multiline)
 
 
-def _number_in_file_order(rows: DataFrame) -> DataFrame:
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return number_rows(rows.withColumn("place", place), ["place"], ROW_ID).drop("place")
+def read_table(spark: SparkSession, data_dir: str, name: str, multiline: bool | None = None) -> DataFrame:
+    """Read an input table, failing with the names of any declared columns that it lacks.
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, failing with the names of any declared columns that it lacks."""
-    rows = _scan(spark, data_dir, name)
+    For a CSV table, ``multiline`` may say whether any value spans lines, which saves the scan that finds out.
+    """
+    rows = _scan(spark, data_dir, name, multiline)
     require_columns(rows.columns, TABLE_TYPES[name], name)
     return rows
 
@@ -57,10 +56,15 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _as_profiles(rows: DataFrame, source: str) -> DataFrame:
     require_columns(rows.columns, (ROW_ID, *REQUIRED_COLUMNS), source)
+    return with_profile_columns(rows, source).select(ROW_ID, *PROFILE_TYPES)
+
+
+def with_profile_columns(rows: DataFrame, source: str) -> DataFrame:
+    """Add the profile columns that some rows lack as null, with a warning that names their source."""
     absent = {name: F.lit(None).cast(kind) for name, kind in PROFILE_TYPES.items() if name not in rows.columns}
     if absent:
         log.warning("%s lacks %s; reading them as null", source, ", ".join(absent))
-    return rows.withColumns(absent).select(ROW_ID, *PROFILE_TYPES)
+    return rows.withColumns(absent)
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +74,7 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
     """A digest of the paths, sizes and times of change of the named tables' files. No file is opened."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(f"{data_dir}/{{{','.join(names)}}}.{{parquet,csv}}")
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    return fingerprint(spark, f"{data_dir}/{{{','.join(names)}}}.{{parquet,csv}}")
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE_PROPERTY = "tiercraft.scratch.folder"
@@ -36,6 +37,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """A digest of the paths, sizes and times of change of the files under a glob pattern. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text as a single file."""
     file_system, location = _locate(spark, path)
