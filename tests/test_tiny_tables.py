@@ -7,7 +7,7 @@ from tiercraft.cli import find_jobs
 from tiercraft.plain_sql import plain_sql
 
 JOBS = find_jobs()
-TRAINING_MODULES = ("classifiers", "selection", "neural", "stages")
+TRAINING_MODULES = ("classifiers", "selection", "neural", "stages", "label_audit")
 TRAINING_JOBS = {name for name, job in JOBS.items() if job.__module__.endswith(TRAINING_MODULES)}
 TRAINING_JOBS |= {"retrain_on_accounts", "score_accounts", "stream_external_scoring"}
 FIXED_SIZES = {
@@ -28,6 +28,7 @@ FIXED_SIZES = {
     "growth_quadrants": 12,
     "iqr_outliers": 4,
     "log_effect_report": 5,
+    "profile_load_report": 1,
     "score_summary": 1,
     "skewness_report": 26,
     "tier_gap": 2,

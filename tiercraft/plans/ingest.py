@@ -1,4 +1,4 @@
-"""Checking, loading and merging uploaded profile files."""
+"""Checking, loading and merging profile files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,23 @@ from tiercraft.schema import DEVELOPER_ID, ROW_ID
 from tiercraft.sources import uploads
 from tiercraft.sources.keyed_table import KeyedTable
 from tiercraft.sources.outputs import OutputFolder
+from tiercraft.sources.profile_load import load_export, store_profiles
 from tiercraft.sources.tables import read_profiles, read_table
 from tiercraft.storage import materialize
 
 
+def profile_load_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile_csv: str | None = None
+) -> DataFrame:
+    """Load profiles into a typed table, and report its size, nulls, repeated ids and tiers from that same pass.
+
+    ``profile_csv`` names an export of any size to load instead of the folder's profiles; its values may hold line
+    breaks and stray quotes. Writes ``profiles`` (Parquet), ``load_report`` and ``null_counts``.
+    """
+    out = OutputFolder.open(spark, out_dir, "profile_load_report")
+    return (load_export(profile_csv, out) if profile_csv else store_profiles(read_profiles(spark, data_dir), out)).report
+
+
 def validate_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each upload whether it has the required columns, and how much usable data it holds."""
     return uploads.validation_report(read_table(spark, data_dir, "profile_files"))
