@@ -64,6 +64,11 @@ def uniform(purpose: str, seed: int = SEED, key: str = ROW_ID) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), key), 11) / float(2**53)
 
 
+def double_sql(value: float) -> str:
+    """A double as SQL text that every engine reads back exactly; a bare number could be taken for a decimal."""
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
 def double_array(values: Iterable[float]) -> Column:
     """A constant array, sent to the JVM as one string rather than element by element."""
     return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")

@@ -79,6 +79,14 @@ BASE_FEATURES = (
     "consistency_index",
 )
 EXTENDED_FEATURES = (*BASE_FEATURES, "consistency_score", *_COMPOSITES)
+# The extended features by the dimension of the score that they describe.
+FEATURE_GROUPS = {
+    "work": BASE_FEATURES[:9],
+    "skill": (*BASE_FEATURES[9:13], "tech_diversity"),
+    "execution": (*BASE_FEATURES[13:18], "consistency_score", "quality_volume_ratio"),
+    "thinking": (*BASE_FEATURES[18:23], "collab_index"),
+    "growth": (*BASE_FEATURES[23:], "recent_activity_ratio"),
+}
 
 
 def engineer_features(profiles: DataFrame, codes: LanguageCodes | None = None) -> DataFrame:

@@ -152,8 +152,8 @@ def percentile_dimensions(
 def blended_scores(batch: DataFrame, leading: Sequence[str] = (ROW_ID,)) -> DataFrame:
     """The 0 to 100 ``score`` and the verdict, for rows with ``row_id``, ``RANKED_FEATURES`` and probabilities.
 
-    They follow the ``leading`` columns, which may be any of the batch and ``raw_score``. The batch is scanned several
-    times, so it should be a stored table.
+    They follow the ``leading`` columns, which may be any of the batch, the five dimensions and ``raw_score``. The batch
+    is scanned several times, so it should be a stored table.
     """
     carried = [name for name in batch.columns if name == ROW_ID or name in leading]
     midpoint = F.get(double_array(TIER_MIDPOINTS), "tier")
@@ -165,6 +165,14 @@ def blended_scores(batch: DataFrame, leading: Sequence[str] = (ROW_ID,)) -> Data
     )
 
 
+def dimension_points() -> list[Column]:
+    """What each of the ``percentile_dimensions`` adds to the blended score, as ``<dimension>_points``."""
+    return [
+        (100 * STANDING_WEIGHT * weight * F.col(name)).alias(name.replace("_dim", "_points"))
+        for name, weight in DIMENSION_WEIGHTS.items()
+    ]
+
+
 def score_summary(scores: DataFrame) -> DataFrame:
     """Range and means of ``blended_scores``, overall and for each tier that occurs."""
     report = (

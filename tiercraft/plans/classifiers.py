@@ -3,11 +3,10 @@
 All use the same stratified 70/15/15 split of the labelled profiles, and none is fitted on its test rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercraft.ml.attribution import group_effects
 from tiercraft.ml.base import Model
 from tiercraft.ml.binning import learn_edges
 from tiercraft.ml.boosting import GradientBoosting
@@ -24,9 +23,15 @@ from tiercraft.ml.tuning import predict_with_each
 from tiercraft.operators import evaluation
 from tiercraft.operators.distributions import histograms
 from tiercraft.operators.encoding import LanguageCodes
-from tiercraft.operators.features import BASE_FEATURES, extended_matrix
+from tiercraft.operators.features import BASE_FEATURES, FEATURE_GROUPS, extended_matrix
 from tiercraft.operators.sampling import SPLIT_70_15_15
-from tiercraft.operators.scoring import blended_scores, score_by_confidence, score_summary
+from tiercraft.operators.scoring import (
+    DIMENSION_WEIGHTS,
+    blended_scores,
+    dimension_points,
+    score_by_confidence,
+    score_summary,
+)
 from tiercraft.schema import DEVELOPER_ID, LABEL, PROBABILITIES, ROW_ID
 from tiercraft.session import run_together
 from tiercraft.sources import uploads
@@ -34,8 +39,7 @@ from tiercraft.sources.outputs import OutputFolder
 from tiercraft.sources.tables import read_profile_csv, read_profiles, read_uploads
 from tiercraft.storage import materialize
 
-ENSEMBLE_BOOSTING = GradientBoosting(n_stages=300, min_leaf=1)
-_MEMBERS = ("voting_gbm", "mlp", "voting_svm")
+ENSEMBLE_BOOSTING = GradientBoosting(n_stages=300, min_leaf=1, patience=None)
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> tuple[Dataset, LanguageCodes]:
@@ -126,20 +130,48 @@ def score_new_profiles(
     Standing is measured over the whole batch. Writes ``scores`` and the chart table ``score_by_confidence``.
     """
     out = OutputFolder.open(spark, out_dir, "score_new_profiles")
+    batch, _ = _new_batch(data_dir, out, model_dir, profile_csv)
+    scores = out.export("scores", blended_scores(batch, [*uploads.RECORD_KEY, DEVELOPER_ID, "actual", "raw_score"]))
+    out.csv("score_by_confidence", score_by_confidence(scores))
+    return scores
+
+
+def explain_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    profile_csv: str | None = None,
+) -> DataFrame:
+    """Say why each profile of ``score_new_profiles``, which takes the same arguments, gets its score and its tier.
+
+    A dimension's ``points`` are its part of the score. Its ``effect`` is its Shapley value: how far its features move
+    the ensemble's probability of the row's tier from ``base_probability``, that of the mean training profile, to
+    ``tier_probability``. Writes ``explanations``.
+    """
+    out, keys = OutputFolder.open(spark, out_dir, "explain_scores"), list(uploads.RECORD_KEY)
+    batch, classifier = _new_batch(data_dir, out, model_dir, profile_csv)
+    points = blended_scores(batch, [*keys, *DIMENSION_WEIGHTS]).select(*keys, "score", "tier", *dimension_points())
+    groups = {f"{name}_effect": features for name, features in FEATURE_GROUPS.items()}
+    return out.export("explanations", points.join(group_effects(classifier, batch, groups, keys, "predicted"), keys))
+
+
+def _new_batch(
+    data_dir: str, out: OutputFolder, model_dir: str | None, profile_csv: str | None
+) -> tuple[DataFrame, TierClassifier]:
+    """The stored features and predictions of the profiles to score, and the classifier as loaded from its files."""
+    spark = out.spark
     if profile_csv:
         profiles = read_profile_csv(spark, profile_csv).selectExpr("0L AS file_id", f"{ROW_ID} AS record_no", "*")
     else:
         profiles = read_uploads(spark, data_dir)
     if model_dir is None:
         model_dir, (data, codes) = out.path("classifier"), _dataset(spark, data_dir)
-        TierClassifier(_fit_all(data, _MEMBERS)["ensemble"], data.scaler, codes).save(spark, model_dir)
+        TierClassifier(_fit_all(data, only_ensemble=True)["ensemble"], data.scaler, codes).save(spark, model_dir)
 
     classifier, keys = TierClassifier.load(spark, model_dir), [*uploads.RECORD_KEY, DEVELOPER_ID]
     batch = classifier.predict(extended_matrix(profiles, classifier.codes, keys)).withColumnRenamed(LABEL, "actual")
-    batch = materialize(batch.withColumn(ROW_ID, F.monotonically_increasing_id()))
-    scores = out.export("scores", blended_scores(batch, [*keys, "actual", "raw_score"]))
-    out.csv("score_by_confidence", score_by_confidence(scores))
-    return scores
+    return materialize(batch.withColumn(ROW_ID, F.monotonically_increasing_id())), classifier
 
 
 def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -180,20 +212,26 @@ def train_and_score(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return data.rows.select(ROW_ID, "actual", "split_name").join(scores, ROW_ID, "left")
 
 
-def _fit_all(data: Dataset, only: Sequence[str] | None = None) -> dict[str, Model]:
-    """The five single models and the ensemble, fitted side by side. Scaled rows and bin edges are shared."""
+def _fit_all(data: Dataset, only_ensemble: bool = False) -> dict[str, Model]:
+    """The five single models and the ensemble, fitted side by side.
+
+    All share the scaled rows, the trees share their bin edges, and the two boosters share their passes.
+    """
     examples = materialize(data.rows.where("split_name != 'test'").select(ROW_ID, "actual", "split_name", "features"))
     train, validation = (examples.where(F.col("split_name") == name) for name in ("train", "validation"))
     edges = learn_edges(train)
-    fits = {
+    boosters = {"voting_gbm": ENSEMBLE_BOOSTING} | ({} if only_ensemble else {"gbm": GradientBoosting()})
+    singles = {
         "logistic": lambda: Logistic().fit(train),
         "svm": lambda: KernelSvm().fit(train),
         "forest": lambda: RandomForest().fit(train, edges),
+    }
+    members = {
         "mlp": lambda: PLAIN_NETWORK.fit(train),
-        "gbm": lambda: GradientBoosting().fit(train, validation, edges),
-        "voting_gbm": lambda: ENSEMBLE_BOOSTING.fit(train, edges=edges),
+        "boosters": lambda: GradientBoosting.fit_together(list(boosters.values()), train, validation, edges),
         "voting_svm": lambda: CalibratedSvm().fit(train),
     }
-    models = run_together(train.sparkSession, {name: fits[name] for name in only or fits})
+    models = run_together(train.sparkSession, members if only_ensemble else singles | members)
+    models |= zip(boosters, models.pop("boosters"))
     models["ensemble"] = VotingEnsemble(models.pop("voting_gbm"), models["mlp"], models.pop("voting_svm"))
     return models
