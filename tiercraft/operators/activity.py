@@ -32,14 +32,14 @@ FLAG_SOURCES = {
 
 def activity_rollup(accounts: DataFrame, events: DataFrame, as_of: dt.date) -> DataFrame:
     """Work totals, recent activity and mean commit-message length, from the events before ``as_of``."""
-    return _for_every_account(accounts, _distinct_events(events, as_of).groupBy(ACCOUNT).agg(*_work_totals()))
+    return for_every_account(accounts, _distinct_events(events, as_of).groupBy(ACCOUNT).agg(*_work_totals()))
 
 
 def commit_trend(accounts: DataFrame, events: DataFrame, as_of: dt.date) -> DataFrame:
     """Commits in each of the twelve whole months before ``as_of``, with their slope and rate of decay."""
     start = dt.date(as_of.year - 1, as_of.month, 1)
     months = _distinct_events(_commits_since(events, start), as_of).groupBy(ACCOUNT).agg(_monthly_commits(as_of))
-    return _with_trend(_for_every_account(accounts, months))
+    return with_trend(for_every_account(accounts, months))
 
 
 def commit_consistency(accounts: DataFrame, events: DataFrame, as_of: dt.date) -> DataFrame:
@@ -69,12 +69,12 @@ def commit_consistency(accounts: DataFrame, events: DataFrame, as_of: dt.date) -
 
 def repo_rollup(accounts: DataFrame, repos: DataFrame) -> DataFrame:
     """Stars, habits, fork share and frameworks of the repositories that each account owns."""
-    return _for_every_account(accounts, _repo_signals(repos))
+    return for_every_account(accounts, _repo_signals(repos))
 
 
 def language_rollup(accounts: DataFrame, repos: DataFrame) -> DataFrame:
     """Breadth, entropy and main language; a language weighs as many of the account's repositories as use it."""
-    return _for_every_account(accounts, _language_signals(repos))
+    return for_every_account(accounts, _language_signals(repos))
 
 
 def profiles_from_activity(accounts: DataFrame, repos: DataFrame, events: DataFrame, as_of: dt.date) -> DataFrame:
@@ -89,7 +89,7 @@ def profiles_from_activity(accounts: DataFrame, repos: DataFrame, events: DataFr
     work = _distinct_events(events, as_of).groupBy(ACCOUNT).agg(*_work_totals(), _monthly_commits(as_of))
     for signals in (work, _repo_signals(repos), _language_signals(repos)):
         own = own.join(signals, ACCOUNT, "left")
-    profiles = _with_trend(_fill_idle(own))
+    profiles = with_trend(_fill_idle(own))
     return profiles.select(ACCOUNT, *[name for name in PROFILE_COLUMNS if name in profiles.columns])
 
 
@@ -133,14 +133,15 @@ def profile_history(accounts: DataFrame, repos: DataFrame, events: DataFrame, da
     own, repos = at_each_date(accounts).select(*keys, *_flags()), at_each_date(repos)
     for signals in (work, _repo_signals(repos, keys), _language_signals(repos, keys)):
         own = own.join(signals, keys, "left")
-    return _with_trend(_fill_idle(own))
+    return with_trend(_fill_idle(own))
 
 
 def _flags() -> list[Column]:
     return [(F.trim(source) != "").cast("int").alias(flag) for flag, source in FLAG_SOURCES.items()]
 
 
-def _for_every_account(accounts: DataFrame, signals: DataFrame) -> DataFrame:
+def for_every_account(accounts: DataFrame, signals: DataFrame) -> DataFrame:
+    """One row per account, with the values of an idle one where it has no signals."""
     return _fill_idle(accounts.select(ACCOUNT).join(signals, ACCOUNT, "left"))
 
 
@@ -149,12 +150,13 @@ def _fill_idle(rows: DataFrame) -> DataFrame:
     return rows.fillna(0).fillna({name: text for name, text in texts.items() if name in rows.columns})
 
 
-def _midnight(day: dt.date) -> Column:
+def midnight(day: dt.date) -> Column:
+    """The moment at which a day begins."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def _days_before(as_of: dt.date, moment: str) -> Column:
-    return F.datediff(_midnight(as_of), moment)
+    return F.datediff(midnight(as_of), moment)
 
 
 def _age_in_days(as_of: dt.date) -> Column:
@@ -162,13 +164,13 @@ def _age_in_days(as_of: dt.date) -> Column:
 
 
 def _commits_since(events: DataFrame, start: dt.date) -> DataFrame:
-    return events.where((F.col("event_kind") == "commit") & (F.col("occurred_at") >= _midnight(start)))
+    return events.where((F.col("event_kind") == "commit") & (F.col("occurred_at") >= midnight(start)))
 
 
 def _distinct_events(events: DataFrame, as_of: dt.date) -> DataFrame:
     """Each event before ``as_of`` once. Texts are reduced to flags and lengths before the shuffle."""
     return (
-        events.where(F.isnotnull(ACCOUNT) & (F.col("occurred_at") < _midnight(as_of)))
+        events.where(F.isnotnull(ACCOUNT) & (F.col("occurred_at") < midnight(as_of)))
         .select(
             "event_id",
             ACCOUNT,
@@ -205,7 +207,7 @@ def _monthly_commits(as_of: dt.date) -> Column:
     return F.array(*counts).alias("monthly_commits")
 
 
-def _with_trend(rows: DataFrame) -> DataFrame:
+def with_trend(rows: DataFrame) -> DataFrame:
     """Add the least-squares slope of the monthly counts, and the decay rate between their two halves."""
     half, middle = TREND_MONTHS // 2, (TREND_MONTHS - 1) / 2
     moments = F.transform("monthly_commits", lambda count, month: (month - middle) * count)
