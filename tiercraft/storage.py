@@ -99,10 +99,12 @@ class Scratch:
     """Intermediate Parquet tables of one job, in the shared folder.
 
     A table outlives lost executors, later scans read only the columns they need, and its size guides join planning.
-    Tables are removed when the ``with`` block ends, or at the latest when the application does.
+    Tables are removed when the ``with`` block ends, or at the latest when the application does. ``compression`` names
+    a Parquet codec to use instead of the session's.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, compression: str | None = None) -> None:
+        self._compression = compression
         self._tables: list[tuple[DataFrame, str]] = []
 
     def __enter__(self) -> "Scratch":
@@ -115,7 +117,7 @@ class Scratch:
         """Compute rows once and continue from the stored copy."""
         path = new_folder(rows.sparkSession, "scratch")
         _remove_at_exit(rows.sparkSession, path)
-        table = _write_and_reopen(rows, path)
+        table = _write_and_reopen(rows, path, self._compression)
         self._tables.append((table, path))
         return table
 
@@ -164,8 +166,8 @@ def _remove_at_exit(spark: SparkSession, unused_path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="append")
+def _write_and_reopen(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
