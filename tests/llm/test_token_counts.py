@@ -41,6 +41,17 @@ def test_the_job_counts_every_document_without_a_shuffle(spark, medium_dir, voca
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_partitions_take_one_stage_in_all(spark, vocabulary):
+    docs, context = spark.range(0, 120, 1, 12).selectExpr("id AS doc_id", "'The word ' || id AS text"), spark.sparkContext
+    context.setJobGroup("token counts", "")
+    try:
+        assert len(count_tokens(docs, vocabulary).collect()) == 120
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    (job,) = context.statusTracker().getJobIdsForGroup("token counts")
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, vocabulary, texts):

@@ -1,9 +1,9 @@
 """Exact token counts without tokenizing most of the text.
 
 A tokenizer that drops white space encodes each white-space-delimited pre-token on its own, so a text's count is the
-sum of its pre-tokens' lengths. Lengths are looked up on the map side in two tiers: a broadcast hash table of the
-corpus's frequent pre-tokens, then a cache in each Python worker. Only what both miss is encoded. Pre-tokens are told
-apart by 64-bit hashes and are never shuffled.
+sum of its pre-tokens' lengths. Lengths are looked up on the map side in two tiers: a broadcast hash table of frequent
+pre-tokens, then a cache in each Python worker. Only what both miss is encoded. The frequent ones are taken from the
+tokenizer's vocabulary, so the corpus is read once and nothing is shuffled. Pre-tokens are told apart by 64-bit hashes.
 """
 
 import json
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tiercraft.llm.arrays import HashTable, run_heads, scale_down, segment_sums, slices, small_batches
+from tiercraft.llm.arrays import HashTable, run_heads, scale_down, segment_sums, slices
 from tiercraft.llm.frames import whole_text
 from tiercraft.llm.words import Words
-from tiercraft.operators.partials import reduce_partitions
 from tiercraft.session import share
 
 _ENCODED_AT_ONCE = 10_000
@@ -77,9 +76,7 @@ def count_tokens(
     tokenizer = _load(definition)
     _require_dropped_white_space(tokenizer)
     texts = docs.select("doc_id", whole_text())
-    frequent = _frequent_pretokens(texts, table_size)
-    table = HashTable.of(frequent["hash"].to_numpy(), _encoded_lengths(tokenizer, frequent["pretoken"]))
-    shared = share(docs.sparkSession, PretokenLengths(definition, table, cache_slots))
+    shared = share(docs.sparkSession, PretokenLengths(definition, _frequent_lengths(tokenizer, table_size), cache_slots))
 
     @F.arrow_udf("long")
     def n_tokens(batch: pa.Array) -> pa.Array:
@@ -113,29 +110,10 @@ def _encoded_lengths(tokenizer: Tokenizer, pretokens: pa.Array) -> np.ndarray:
     return lengths
 
 
-def _frequent_pretokens(texts: DataFrame, size: int) -> pa.RecordBatch:
-    """About the ``size`` commonest pre-tokens of all texts, from summaries of that size merged in a tree."""
-
-    def commonest(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(hashes)
-        heads = np.flatnonzero(run_heads(hashes[order]))
-        totals = np.add.reduceat(counts[order], heads)
-        best = np.argsort(-totals)[:size]
-        return order[heads[best]], totals[best]
-
-    def summary(batch: pa.Array) -> pa.RecordBatch:
-        words = Words.split(batch)
-        hashes = words.hashes()
-        chosen, counts = commonest(hashes, np.ones(len(hashes), np.int64))
-        return pa.record_batch({"hash": hashes[chosen], "pretoken": words.strings(chosen), "count": counts})
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (summary(batch["text"]) for batch in small_batches(batches, 4 << 20))
-
-    def merge(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
-        both = pa.concat_batches([left, right])
-        chosen, counts = commonest(both["hash"].to_numpy(), both["count"].to_numpy())
-        return both.drop_columns("count").take(chosen).append_column("count", pa.array(counts))
-
-    found = reduce_partitions(texts.select("text"), summarise, merge, fan_in=8)
-    return summary(pa.array([""])) if found is None else found
+def _frequent_lengths(tokenizer: Tokenizer, size: int) -> HashTable:
+    """The lengths of the first ``size`` words of the vocabulary, plain and capitalised. It lists common ones first."""
+    entries = tokenizer.decode_batch([[no] for no in range(tokenizer.get_vocab_size())])
+    words = Words.split(pa.array([f"{entry} {entry.title()}" for entry in entries]))
+    hashes = words.hashes()
+    firsts = np.sort(np.unique(hashes, return_index=True)[1])[:size]
+    return HashTable.of(hashes[firsts], _encoded_lengths(tokenizer, words.strings(firsts)))
