@@ -1,8 +1,10 @@
 """All addresses, numbers and identifiers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -75,6 +77,44 @@ def test_discoveries_vouch_for_further_patterns_and_common_phrases_stay_untruste
     assert patterns == {"contact:", "please contact:", "handle", "my handle"}
 
 
+def plain_bootstrap(texts):
+    """The confidence of each trusted pattern and of each marked text, for texts of two words and then one value."""
+    uses = [({second, f"{first} {second}"}, value) for first, second, value in map(str.split, dict.fromkeys(texts))]
+    trusted, credible = {}, {}
+    while True:
+        known, before = credible | {value: 1 for _, value in uses if "@" in value}, len(trusted)
+        for pattern in set().union(*(own for own, _ in uses)):
+            values = [value for own, value in uses if pattern in own]
+            confidence = sum(known.get(value, 0) for value in values) / (len(values) + 1)
+            if len(known.keys() & values) >= 3 and confidence >= 0.5:
+                trusted[pattern] = confidence
+        for value in {value for own, value in uses if own & trusted.keys() and "_" in value}:
+            vouching = set().union(*(own for own, other in uses if other == value)) & trusted.keys()
+            credible[value] = 0.9 * (1 - math.prod(1 - trusted[pattern] for pattern in vouching))
+        if len(trusted) == before:
+            break
+    marked = {}
+    for text, (own, value) in zip(dict.fromkeys(texts), uses):
+        cued = [bool(patterns & trusted.keys()) for patterns, other in uses if other == value]
+        confidence = credible.get(value, 0) * (1 if own & trusted.keys() else sum(cued) / len(cued))
+        if value in credible and (own & trusted.keys() or confidence >= 0.5):
+            marked[text] = confidence
+    return trusted, marked
+
+
+def test_a_long_chain_of_cues_agrees_with_plain_bootstrapping(spark):
+    texts = [f"please contact: user{no}@example.com" for no in range(1_500)]
+    for hop, (earlier, later) in enumerate(pairwise(["please contact:", "my handle", "the login=", "our key", "her tag"])):
+        texts += [f"{cue} chain{hop}_{no}" for no in range(5 * 4 ** (3 - hop)) for cue in (earlier, later)]
+    texts += ["her tag chain3_0"] * 3 + ["my handle nobody", "far away chain0_1", "the login= chain0_1"]
+    texts += ["please contact: 2024_01_05", "report of 2024_01_05", "please contact:" + " " * 70 + "member_77"]
+    findings, (trusted, marked) = find_personal_data(documents(spark, texts)), plain_bootstrap(texts)
+    assert {row.pattern: row.confidence for row in findings.patterns.collect()} == pytest.approx(trusted)
+    spans = [(texts[no], span) for no, row in by_id(findings.spans).items() for span in row["spans"]]
+    assert {text: span["confidence"] for text, span in spans if span["kind"] == "identifier"} == pytest.approx(marked)
+    assert "her tag" in trusted and {texts[-1], texts[-3], "far away chain0_1"} < marked.keys() and texts[-2] not in marked
+
+
 def test_one_round_trusts_only_the_patterns_of_seeds(spark, no_broadcasts):
     strings, patterns = discovered(spark, Bootstrap(rounds=1))
     assert strings == {f"member_{no}" for no in range(6)} and patterns == {"contact:", "please contact:"}

@@ -5,10 +5,11 @@ two words before a mention, each with any ":" or "=" after it, are its lexical p
 introduce form a bipartite graph, which is scored in rounds: a pattern is as reliable as the strings that follow it,
 over all its occurrences in the distinct texts, and a string is as credible as the reliable patterns that introduce it.
 Strings that no rule knows, such as customer numbers and handles, are found in this way and vouch for further patterns
-in the next round.
+in the next round. Away from a trusted pattern, such a string is marked only if most of its uses follow one.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ _SHAPES = {
 _CLUES = {"email": "@", "ip": "0123456789", "card": "0123456789", "phone": "+", DISCOVERED: "0123456789@_"}
 # The separator tells a label, such as "From:" or "user=", from the same word in prose.
 _CONTEXT_WORD = r"""\p{L}++(?:["'\h]*+[:=])?"""
-_CONTEXT_CHARS = 64
+# The last words before a match are sought in so many characters first, and only then in all the text before it.
+_NEAR_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,10 @@ class Bootstrap:
 
     It must introduce ``min_support`` different known strings, and the mean credibility of what follows it must reach
     ``min_confidence``. A discovered string is worth ``decay`` times its evidence, which damps drift over the rounds.
+    These go on until one adds no pattern, unless ``rounds`` limits them.
     """
 
-    rounds: int = 3
+    rounds: int | None = None
     min_support: int = 3
     min_confidence: float = 0.5
     decay: float = 0.9
@@ -73,8 +76,10 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Fi
         distinct = keep_documents(texts, firsts), keep_documents(mentions, firsts)
         graph = scratch.store(_pattern_graph(*distinct, settings.min_support, scratch))
         patterns = _trusted_patterns(graph, settings, scratch)
-        found = _known(mentions, _credibility(graph, patterns, settings, scratch), scratch)
-        found = found.withColumnRenamed("credibility", "confidence")
+        credible = _credibility(graph, patterns, settings, scratch)
+        uses = scratch.store(join_skewed(mentions.where("NOT seed"), credible, "instance", scratch))
+        seeds = mentions.where("seed").withColumn("confidence", F.lit(1.0))
+        found = seeds.unionByName(_believable(uses, firsts, patterns, settings, scratch)[seeds.columns])
         spans = F.sort_array(F.collect_list(F.struct("start", "kind_no", "end", "confidence"))).alias("spans")
         per_document = materialize(found.groupBy("doc_id").agg(spans))
         patterns = materialize(patterns)
@@ -92,8 +97,10 @@ def _mentions(texts: DataFrame) -> DataFrame:
     matches = texts.select("doc_id", F.posexplode(F.array(*map(_matches, KINDS))).alias("kind_no", "matches"))
     matches = matches.select("doc_id", "kind_no", F.posexplode("matches").alias("no", "match"))
     gap, value = F.col("match.gap"), F.col("match.value")
-    context = _context_words(F.right(gap, F.lit(_CONTEXT_CHARS)))
-    measured = matches.where(value.isNotNull()).select(
+    # The first word found near a match may be cut, so it takes three to be sure of two.
+    matches = matches.where(value.isNotNull()).withColumn("near", _context_words(F.right(gap, F.lit(_NEAR_CHARS))))
+    context = F.when(F.size("near") > 2, F.col("near")).otherwise(_context_words(gap))
+    measured = matches.select(
         "doc_id",
         "kind_no",
         "no",
@@ -164,16 +171,32 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, min_support: int, scra
 def _trusted_patterns(graph: DataFrame, settings: Bootstrap, scratch: Scratch) -> DataFrame:
     """``pattern``, ``support`` and ``confidence`` after the last round, or once a round adds no pattern."""
     known, n_trusted = graph.where("seed").withColumn("credibility", F.lit(1.0)), 0
-    for _ in range(max(settings.rounds, 1)):
+    for round_no in count(1):
         confidence = F.round(F.sum(F.col("share") * F.col("credibility")), 9).alias("confidence")
         scored = known.groupBy("pattern").agg(F.count("*").alias("support"), confidence)
         trusted = (F.col("support") >= settings.min_support) & (F.col("confidence") >= settings.min_confidence)
         patterns = scratch.store(scored.where(trusted))
         n_before, n_trusted = n_trusted, patterns.count()
-        if n_trusted == n_before:
-            break
+        if n_trusted == n_before or (settings.rounds is not None and round_no >= settings.rounds):
+            return patterns
         known = _known(graph, _credibility(graph, patterns, settings, scratch), scratch)
-    return patterns
+
+
+def _believable(
+    uses: DataFrame, firsts: DataFrame, patterns: DataFrame, settings: Bootstrap, scratch: Scratch
+) -> DataFrame:
+    """The uses of credible strings that are marked, with their ``confidence``.
+
+    A use after a trusted pattern has the string's credibility. Any other has that times the share of the string's uses,
+    in the distinct texts, that follow one, and must reach ``min_confidence``.
+    """
+    contexts = uses.select("doc_id", "start", F.explode(F.array_compact("patterns")).alias("pattern"))
+    cued = join_skewed(contexts, patterns, "pattern", scratch).selectExpr("doc_id", "start", "1D AS cued").distinct()
+    uses = scratch.store(uses.join(cued, ["doc_id", "start"], "left"))
+    shares = keep_documents(uses, firsts).groupBy("instance").agg(F.avg(F.zeroifnull("cued")).alias("share"))
+    weighed = join_skewed(uses, scratch.store(shares), "instance", scratch)
+    weighed = weighed.withColumn("confidence", F.col("credibility") * F.coalesce("cued", "share"))
+    return weighed.where(F.isnotnull("cued") | (F.col("confidence") >= settings.min_confidence))
 
 
 def _known(uses: DataFrame, credible: DataFrame, scratch: Scratch) -> DataFrame:
