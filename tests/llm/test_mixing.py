@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose, words_of
-from tiercraft.llm import jobs
+from tiercraft.llm import jobs, mixing
 from tiercraft.llm.mixing import apportion, mixed_documents, plan_mix
 
 
@@ -68,6 +68,31 @@ def test_a_hot_source_is_mixed_in_shards_and_the_seed_alone_decides(spark):
     )
 
 
+def reshared_targets(sizes, weights):
+    """Share the words by weight, and the excess over each ceiling again, until none is left."""
+    targets = {}
+    while True:
+        rest = {source: weight for source, weight in weights.items() if source not in targets}
+        unit = (sum(sizes.values()) - sum(targets.values())) / sum(rest.values())
+        full = {source: 3 * sizes[source] for source in rest if unit * rest[source] > 3 * sizes[source]}
+        if not full:
+            return targets | {source: unit * weight for source, weight in rest.items()}
+        targets |= full
+
+
+def test_whole_documents_keep_every_source_within_half_a_document_of_its_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_LEAST_SHARD_WORDS", 300)
+    draw = random.Random(0)
+    texts = ["a " * draw.randrange(40, 100) for _ in range(1_500)]
+    sources = {no: f"source{min(int(draw.expovariate(0.5)), 9)}" for no in range(len(texts))}
+    plan = by_id(plan_mix(documents(spark, texts, sources), (1, 2, 3)))
+    sizes = per_source(plan, lambda row: row["size"])
+    targets = reshared_targets(sizes, {source: 1 + no % 3 for no, source in enumerate(sorted(sizes))})
+    assert {row["source"]: row["target"] for row in plan.values()} == pytest.approx(targets)
+    assert per_source(plan, lambda row: row["taken"]) == pytest.approx(targets, abs=1)
+    assert per_source(plan, lambda row: row["copies"] * row["size"]) == pytest.approx(targets, abs=51)
+
+
 def test_a_tiny_source_gets_its_target_beside_a_very_large_one(spark):
     texts = [prose(100, 0), prose(10, 1), *["a " * 100_000] * 63]
     docs = documents(spark, texts, {1: "unwanted"} | dict.fromkeys(range(2, len(texts)), "large"))

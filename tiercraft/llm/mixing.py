@@ -36,7 +36,8 @@ def plan_mix(
     positive target would otherwise have under 2,000 of them, so a rare source is not rounded away beside a large one.
 
     Returns ``doc_id``, ``size`` in words, ``source_size``, ``target``, ``taken`` (its words in the selected blocks,
-    repeats counted), ``copies`` (how often its middle word is taken, for mixes of whole documents) and ``source``.
+    repeats counted), ``copies`` and ``source``. ``copies`` is for mixes of whole documents, and keeps each source within
+    half a document of its taken words.
     The null source is a source of its own, documents without words are never taken, and equal quotients go to the
     earlier source or shard. The result depends on the seed, not on the order or partitioning of the rows.
     """
@@ -56,21 +57,11 @@ def plan_mix(
 
     before = F.sum("size").over(Window.partitionBy(*shard_key).orderBy("draw", "doc_id")) - F.col("size")
     placed = sharded.withColumn("before", before).join(broadcast_if_small(materialize(quotas)), shard_key)
-    start, middle = F.col("before"), F.expr("before + size DIV 2")
-
-    def read_between(first: Column, stop: Column) -> Column:
-        read = _words_read_before(stop, most_repeats, seed) - _words_read_before(first, most_repeats, seed)
-        return F.when(F.col("size") > 0, read).otherwise(0).cast("long")
-
-    return placed.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        read_between(start, start + F.col("size")).alias("taken"),
-        read_between(middle, middle + 1).cast("int").alias("copies"),
-        F.col("key")[0].alias("source"),
-    )
+    read_before, read_after = (_words_read_before(F.expr(end), most_repeats, seed) for end in ("before", "before + size"))
+    taken = F.when(F.col("size") > 0, read_after - read_before).otherwise(0).cast("long")
+    columns = ["doc_id", "size", "source_size", "target"]
+    plan = materialize(placed.select(*columns, taken.alias("taken"), F.col("key")[0].alias("source")))
+    return _with_copies(plan).select(*columns, "taken", F.col("copies").cast("int"), "source")
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -100,6 +91,19 @@ def apportion(parties: DataFrame, election: list[str], party: str, votes: str, h
     return won.groupBy(*parties.columns).agg((F.max("sure") + F.count_if("won")).alias("seats"))
 
 
+def _with_copies(plan: DataFrame) -> DataFrame:
+    """Round the documents that the blocks cut up or down, the fullest first, to the total nearest to their source's.
+
+    A shard cuts at most two, so the number of shards bounds the rows that a source's task ranks.
+    """
+    plan = plan.withColumns({"copies": F.expr("taken DIV greatest(size, 1)"), "cut": F.expr("taken % greatest(size, 1)")})
+    source = Window.partitionBy("source")
+    rounded_up = F.sum("size").over(source.orderBy(F.desc(F.col("cut") / F.col("size")), "doc_id"))
+    comes_nearer = rounded_up - F.col("size") / 2 <= F.sum("cut").over(source)
+    rounded = plan.where("cut > 0").withColumn("copies", F.col("copies") + comes_nearer.cast("int"))
+    return plan.where("cut = 0").union(rounded)
+
+
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
