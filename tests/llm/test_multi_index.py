@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tiercraft.llm import jobs, multi_index
-from tiercraft.llm.multi_index import Codebooks, MultiIndex
+from tiercraft.llm.multi_index import Codebooks, MultiIndex, find_neighbours
 
 
 def embeddings(spark, rows):
@@ -42,7 +42,7 @@ def test_a_full_search_is_exact_despite_ties_a_crowded_cell_and_odd_rows(spark,
     monkeypatch.setattr(multi_index, "_GROUP_QUERIES", 8)
     draw = np.random.default_rng(1)
     vectors = {no: draw.normal(size=5).tolist() if no % 3 else [1.0] * 5 for no in range(300)}
-    unusable = [None, [], [0.0] * 5, [1.0] * 4, *([1.0] * 4 + [bad] for bad in (None, math.nan, -math.inf))]
+    unusable = [None, [], [0.0] * 5, [0.0] * 4, *([1.0] * 4 + [bad] for bad in (None, math.nan, -math.inf))]
     rows = [*vectors.items(), (10, vectors[10]), (None, [2.0] * 5), *zip(range(1000, 1070, 10), unusable)]
     table = embeddings(spark, rows)
     index = MultiIndex.build(table, sample_rows=100, block_rows=20)
@@ -57,6 +57,16 @@ def test_few_candidates_suffice_for_clustered_vectors(spark):
     table = embeddings(spark, list(vectors.items()))
     index, queries = MultiIndex.build(table), table.where("vec_id % 70 = 0")
     assert recall(lists_of(index.search(queries, 10, candidates=200)), vectors, 10) >= 0.95
+    tuned = index.search_to_recall(queries)
+    assert recall(lists_of(tuned), vectors, 10) >= 0.9 and tuned.first().reranked_share < 0.04
+
+
+def test_vectors_of_each_length_are_searched_apart(spark):
+    short, long = {0: [1.0], 1: [4.0]}, {2: [1.0, 1.0], 3: [1.0, 2.0], 4: [5.0, 5.0]}
+    table = embeddings(spark, list((short | long).items()))
+    assert lists_of(find_neighbours(table, table)) == {no: nearest(own, no, 10) for own in (short, long) for no in own}
+    with pytest.raises(ValueError, match="same length"):
+        MultiIndex.build(table)
 
 
 @pytest.mark.side_by_side
@@ -64,7 +74,7 @@ def test_few_candidates_suffice_for_clustered_vectors(spark):
 def test_fewer_entries_than_neighbours(spark, vectors):
     table = embeddings(spark, list(vectors.items()))
     expected = {no: nearest(vectors, no, 10) for no in vectors if len(vectors) > 1}
-    assert lists_of(MultiIndex.build(table).search_to_recall(table)) == expected
+    assert lists_of(find_neighbours(table, table)) == expected
 
 
 def test_the_job_reaches_and_reports_its_recall(spark, medium_dir):

@@ -12,7 +12,7 @@ from tiercraft.llm.frames import id_remainder
 from tiercraft.llm.language_model import score_documents
 from tiercraft.llm.manifest import build_manifest
 from tiercraft.llm.mixing import plan_mix
-from tiercraft.llm.multi_index import MultiIndex
+from tiercraft.llm.multi_index import find_neighbours
 from tiercraft.llm.near_dedup import find_near_copies
 from tiercraft.llm.piece_codec import encode_pieces
 from tiercraft.llm.pii import SEED_KINDS, find_personal_data
@@ -48,7 +48,7 @@ def _toxicity_held_out() -> Column:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is divisible by 100, with the measured recall."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return MultiIndex.build(embeddings).search_to_recall(embeddings.where("vec_id % 100 = 0"))
+    return find_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,7 @@ from tiercraft.storage import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-_MOST_CENTROIDS = 1024
-_ENTRIES_PER_CELL = 12
+_ENTRIES_PER_CELL = 3
 _GROUP_QUERIES = 2048
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "cell": pa.int64(), "score": pa.float64()})
 
@@ -82,20 +82,27 @@ class MultiIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, sample_rows: int = 32_768, block_rows: int = 4096, seed: int = 42
+        cls,
+        embeddings: DataFrame,
+        sample_rows: int = 32_768,
+        most_centroids: int = 1024,
+        block_rows: int = 4096,
+        seed: int = 42,
     ) -> "MultiIndex":
         """Index every usable ``vec_id`` and ``embedding``. The centroids are fitted on at most ``sample_rows`` rows.
 
-        A row is not usable if its id or vector is null, if the vector is zero or holds a null or non-finite value, or
-        if it has another length than most. Rows that share an id count once. Other columns are ignored.
+        The grid grows with the rows until each half has ``most_centroids``, and from then on its cells fill up. Every
+        task holds 8 bytes per cell. A row is not usable if its id or vector is null, or if the vector is zero or holds
+        a null or non-finite value. Usable vectors of several lengths raise ``ValueError``; ``find_neighbours`` takes
+        those. Rows that share an id count once. Other columns are ignored.
         """
         with Scratch() as scratch:
             vectors = scratch.store(_usable(embeddings))
-            lengths = vectors.groupBy(F.size("vector").alias("dimension")).count()
-            dimension, n_rows = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-            vectors = vectors.where(F.size("vector") == dimension)
+            (dimension, n_rows), *others = vectors.groupBy(F.size("vector")).count().take(2) or [(1, 0)]
+            if others:
+                raise ValueError("The vectors of one index must have the same length")
             sample = _matrix(bounded_sample(vectors, sample_rows, "vec_id", seed).toArrow()["vector"], dimension)
-            codebooks = Codebooks.fit(sample, min(math.isqrt(n_rows // _ENTRIES_PER_CELL) + 1, _MOST_CENTROIDS))
+            codebooks = Codebooks.fit(sample, min(math.isqrt(n_rows // _ENTRIES_PER_CELL) + 1, most_centroids))
 
             @F.arrow_udf("long")
             def cell(batch: pa.Array) -> pa.Array:
@@ -124,32 +131,35 @@ class MultiIndex:
         with Scratch() as scratch:
             return materialize(self._search(self._fitting(queries), k, candidates, scratch).drop("cell"))
 
-    def search_to_recall(self, queries: DataFrame, k: int = 10, recall: float = 0.95, probes: int = 128) -> DataFrame:
-        """``search`` with as many candidates as the wanted recall needs, and that ``measured_recall`` as a column.
+    def search_to_recall(self, queries: DataFrame, k: int = 10, recall: float = 0.93, probes: int = 256) -> DataFrame:
+        """``search`` with as many candidates as the wanted recall needs.
 
-        The number is estimated from the true neighbours of ``probes`` entries. Recall is then measured against brute
-        force on as many of the queries, and the search is widened for as long as it falls short.
+        One brute-force search finds the true neighbours of ``probes`` of the queries. The number is estimated from half
+        of those, and the search is widened for as long as it falls short on all of them. Adds that ``measured_recall``,
+        and the ``reranked_share`` of the entries at which each traversal stopped.
         """
         with Scratch() as scratch:
             queries = scratch.store(self._fitting(queries))
-            tuning = scratch.store(bounded_sample(self.entries, probes, "vec_id", seed=1).select("vec_id", "vector"))
-            candidates = self._candidates_for((1 + recall) / 2, tuning, k, scratch)
             checked = scratch.store(bounded_sample(queries, probes, "vec_id", seed=2))
             truth = scratch.store(self._search(checked, k, None, scratch))
+            tuning = bounded_sample(checked, (probes + 1) // 2, "vec_id", seed=1)
+            candidates = max(self._candidates_for(recall + (1 - recall) / 10, tuning, truth), k + 1)
             while True:
                 found, n_true = scratch.store(self._search(queries, k, candidates, scratch)), truth.count()
                 measured = found.join(F.broadcast(truth), ["query_id", "vec_id"]).count() / n_true if n_true else 1.0
                 log.info("%d of %d entries per query give recall %.3f", candidates, self.sizes.sum(), measured)
                 if measured >= min(recall, 1.0):
-                    return materialize(found.drop("cell").withColumn("measured_recall", F.lit(measured)))
-                candidates = math.ceil(1.5 * candidates)
+                    share = min(candidates / max(int(self.sizes.sum()), 1), 1.0)
+                    figures = {"measured_recall": F.lit(measured), "reranked_share": F.lit(share)}
+                    return materialize(found.drop("cell").withColumns(figures))
+                candidates = math.ceil(1.25 * candidates)
 
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("vector") == self.codebooks.dimension)
 
-    def _candidates_for(self, recall: float, probes: DataFrame, k: int, scratch: Scratch) -> int:
+    def _candidates_for(self, recall: float, probes: DataFrame, truth: DataFrame) -> int:
         """How many entries a traversal must cover to meet this share of the probes' true neighbours."""
-        homes = self._search(probes, k, None, scratch).groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
+        homes = truth.groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
         depths = []
         for probe in probes.join(homes, F.col("vec_id") == F.col("query_id")).collect():
             passed, wanted, walk = 0, list(probe.cells), self.codebooks.traverse(np.array(probe.vector))
@@ -159,7 +169,7 @@ class MultiIndex:
                     wanted.remove(cell)
                     depths.append(passed + 1)
                 passed += self.sizes[cell]
-        return max(math.ceil(np.quantile(depths or [0], min(recall, 1.0))), k + 1)
+        return int(np.quantile(depths or [0], min(recall, 1.0), method="higher"))
 
     def _search(self, queries: DataFrame, k: int, candidates: int | None, scratch: Scratch) -> DataFrame:
         codebooks, sizes, block_rows = self.codebooks, self.sizes, self.block_rows
@@ -183,6 +193,13 @@ class MultiIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
 
 
+def find_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """``MultiIndex.search_to_recall``, with an index for each length of query: other lengths have no distance."""
+    lengths = sorted(length for (length,) in _usable(queries).select(F.size("vector")).distinct().collect())
+    indexes = (MultiIndex.build(embeddings.where(F.size("embedding") == length)) for length in lengths or [0])
+    return reduce(DataFrame.union, (index.search_to_recall(queries, k) for index in indexes))
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
