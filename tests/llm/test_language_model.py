@@ -1,34 +1,53 @@
 import math
 import random
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, stored_texts, word, words_of
-from tiercraft.llm import gru, jobs
-from tiercraft.llm.gru import END, Gru
+from tiercraft.llm import gru, jobs, language_model, token_grid, weight_table
+from tiercraft.llm.gru import END, PER_TOKEN, Gru, common_weights, token_weights
 from tiercraft.llm.language_model import Training, score_documents
+from tiercraft.llm.token_grid import TokenGrid
+from tiercraft.llm.vocabulary import Vocabulary
+from tiercraft.llm.words import Words
+
+
+def untrained(counts):
+    grid, tokens = TokenGrid.of(np.ones(len(counts), int), counts), np.arange(len(counts))
+    trees, forks = grid.trees_of(tokens)
+    own = {name: token_weights(name, grid, numbers, 3, 0) for name, numbers in zip(PER_TOKEN, (tokens, forks))}
+    return Gru(common_weights(grid, 3, 0) | own, trees)
 
 
 @pytest.fixture
 def network():
-    draw, shapes = np.random.default_rng(0), Gru.from_counts(np.ones(9), hidden=3, seed=0).weights
-    return Gru({name: draw.normal(0, 0.7, values.shape) for name, values in shapes.items()})
+    draw, fresh = np.random.default_rng(0), untrained(np.ones(9))
+    return replace(fresh, weights={name: draw.normal(0, 0.7, values.shape) for name, values in fresh.weights.items()})
 
 
-def token_by_token(network, tokens):
-    weights, state, previous, total = network.weights, np.zeros(3), END, 0.0
+def token_by_token(weights, tokens, starts=range(10)):
+    """The log probability of some tokens under a whole network, whose cells begin at the given tokens."""
+    state, previous, total = np.zeros(weights["recurrent"].shape[1]), END, 0.0
     for token in tokens:
         given = np.split(weights["input"] @ np.append(weights["embedding"][previous], 1), 3)
         recalled = np.split(weights["recurrent"] @ state, 3)
         update, reset = (1 / (1 + np.exp(-given[no] - recalled[no])) for no in (0, 1))
         state, previous = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2]), token
-        for layer, chosen in ((weights["classes"], token // 3), (weights["members"][token // 3], token % 3)):
+        cell = bisect_right(starts, token) - 1
+        row, member = divmod(cell, len(weights["classes"]))
+        for layer, chosen in ((weights["classes"], row), (weights["members"][row], member)):
             odds = np.exp(layer @ np.append(state, 1))
             total += math.log(odds[chosen] / odds.sum())
+        node = token + starts[cell + 1] - 2 * starts[cell]
+        while node > 1:
+            node, side = divmod(node, 2)
+            total -= math.log1p(math.exp((1 - 2 * side) * weights["forks"][starts[cell] + node] @ np.append(state, 1)))
     return total
 
 
@@ -59,10 +78,10 @@ def test_state_is_carried_across_windows_but_not_across_documents(network, monke
     draw = np.random.default_rng(2)
     texts = [[*draw.integers(1, 9, size=n), END] for n in (5, 0, 90, 5, 31)]
     found = network.log_likelihoods(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
-    assert found == pytest.approx([token_by_token(network, text) for text in texts])
+    assert found == pytest.approx([token_by_token(network.weights, text) for text in texts])
 
 
-def test_word_order_is_learned_and_neither_partitions_nor_broadcasts_matter(spark):
+def test_word_order_is_learned_and_partitions_do_not_matter(spark):
     def counting(seed, n=120):
         return [word((seed + step) % 30) for step in range(n)] + [f"Rare{seed % 200}"]
 
@@ -74,14 +93,14 @@ def test_word_order_is_learned_and_neither_partitions_nor_broadcasts_matter(spar
     assert_unigram_columns(scored, texts)
     assert scored[1]["score"] > scored[1]["base_score"] / 4 and scored[2]["score"] < scored[2]["base_score"]
     assert scored[3]["score"] > scored[3]["base_score"] / 4
-    again = by_id(score_documents(docs.repartition(5), held_out, replace(training, broadcast_words=1)))
+    again = by_id(score_documents(docs.repartition(5), held_out, training))
     assert again == {no: pytest.approx(row, rel=1e-4) for no, row in scored.items()}
 
 
 def test_tokens_that_share_a_cell_have_proper_chances_and_gradients(monkeypatch):
-    monkeypatch.setattr(gru, "_GRID_CELLS", 4)
+    monkeypatch.setattr(token_grid, "_GRID_CELLS", 4)
     counts, tokens, draw = np.array([90.0, *range(30, 0, -1)]), np.arange(31), np.random.default_rng(3)
-    fresh = Gru.from_counts(counts, hidden=3, seed=0)
+    fresh = untrained(counts)
     network = replace(fresh, weights={name: draw.normal(0, 0.7, w.shape) for name, w in fresh.weights.items()})
 
     def chances(model):
@@ -97,6 +116,50 @@ def test_tokens_that_share_a_cell_have_proper_chances_and_gradients(monkeypatch)
         assert nudged - loss == pytest.approx((gradients[name] * nudge).sum(), rel=1e-4), name
 
 
+def test_scores_from_the_table_equal_those_of_the_whole_network_token_by_token(spark, monkeypatch):
+    monkeypatch.setattr(token_grid, "_GRID_CELLS", 9)
+    monkeypatch.setattr(weight_table, "_BLOCK_ROWS", 16)
+    monkeypatch.setattr(language_model, "_MOST_SHARDS", 3)
+    gather, train, token_of, trained = Vocabulary.gather, language_model._train, {}, {}
+
+    def note_tokens(numbered, *others):
+        vocabulary = gather(numbered, *others)
+        for row in numbered.join(vocabulary.answers, ["shard", "bucket"]).collect():
+            token_of.update(zip(np.frombuffer(row.words, np.uint64)[::2], np.frombuffer(row.tokens, np.int64)))
+        return vocabulary
+
+    def note_weights(session, shards, *others):
+        blocks = train(session, shards, *others)
+        trained.update(blocks.collect(), layout=shards.layout, schedule=others[:2])
+        return blocks
+
+    monkeypatch.setattr(Vocabulary, "gather", note_tokens)
+    monkeypatch.setattr(language_model, "_train", note_weights)
+    draw = random.Random(0)
+    texts = {no: " ".join(word(int(draw.paretovariate(0.3)) % 900) for _ in range(no % 90)) for no in range(150)}
+    training = Training(hidden=4, rounds=1, shard_bytes=4_000)
+    scored = by_id(score_documents(documents(spark, texts), F.col("doc_id") % 5 == 0, training))
+    assert_unigram_columns(scored, texts)
+
+    layout = trained["layout"]
+    fresh = (layout.first_values(no).astype(np.float16) for no in range(1 + 2 * math.ceil(layout.grid.n_tokens / 16)))
+    blocks = (np.frombuffer(trained.get(no, block), np.float16) for no, block in enumerate(fresh))
+    common, *others = (block.astype(float).reshape(-1, 5) for block in blocks)
+    weights = {"input": common[:12], "recurrent": common[12:24, :4], "classes": common[24:27]}
+    weights |= {"members": common[27:].reshape(3, 3, 5), "embedding": np.vstack(others[::2])[:, :4]}
+    weights |= {"forks": np.vstack(others[1::2])}
+    words = {no: Words.split(pa.array([text])).hashes() for no, text in texts.items()}
+    counts, totals = Counter(each for no in words if no % 5 for each in words[no]), Counter()
+    for each, n in counts.items():
+        totals[token_of[each]] += n + 1
+    for no, own in words.items():
+        rare = [each for each in own if counts[each] < 5]
+        in_classes = sum(math.log((counts[each] + 1) / (totals[token_of[each]] + 1)) for each in rare)
+        in_network = token_by_token(weights, [*map(token_of.get, own), END], layout.grid.starts)
+        assert scored[no]["score"] == pytest.approx((in_network + in_classes) / math.log(10), rel=1e-5)
+    assert trained["schedule"] == (2, 3) and np.diff(layout.grid.starts).max() > 32
+
+
 def test_the_order_of_uncommon_words_counts_in_a_large_vocabulary(spark):
     common = [" ".join(word(no) for no in range(first, 70_000, 100)) for first in range(100)]
     at_the_floor, below_it = "alpha bravo charlie delta echo", "foxtrot golf hotel india juliett"

@@ -48,6 +48,11 @@ def buffers_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
+def joined(values: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
+    """The contents of a binary column end to end."""
+    return np.concatenate([np.zeros(0, np.uint8), *(buffers_of(chunk)[0] for chunk in values.chunks)]).view(dtype)
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each segment of an array as one binary value."""
     buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
@@ -70,10 +75,12 @@ def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Batches of documents, cut so that each holds about ``most_bytes`` of text."""
     for batch in batches:
-        for part in slices(batch["text"], most_bytes):
+        for part in slices(batch[column], most_bytes):
             yield batch[part]
 
 

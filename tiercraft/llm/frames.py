@@ -1,8 +1,12 @@
 """DataFrame steps that the corpus operators share: identity of rows, size-checked joins and hot keys."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiercraft.llm.arrays import SLICE_BYTES
 from tiercraft.storage import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -12,6 +16,28 @@ BROADCAST_ROWS = 500_000
 _HOT_KEYS = 2_000
 # A salted join sends about this many rows of one key to the same task.
 _SALT_ROWS = 10_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> bool:
+    """Send rows to Python 2 MB at a time, unless the session has a limit of its own. Says whether it had none.
+
+    Spark's default batches of long rows are tens of megabytes, and each is held several times over outside the heap.
+    """
+    if is_unset := spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+    return is_unset
+
+
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """``use_small_arrow_batches`` for the length of a block."""
+    was_unset = use_small_arrow_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_SETTING)
 
 
 def whole_text() -> Column:

@@ -8,69 +8,50 @@ have the shape (step, feature, stream).
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 
-from tiercraft.llm.arrays import offsets_of, run_heads
+from tiercraft.llm.arrays import run_heads
+from tiercraft.llm.token_grid import TokenGrid, Trees
 
 END = 0
 PER_TOKEN = ("embedding", "forks")
 Weights = dict[str, np.ndarray]
 
-_GRID_CELLS = 4096
 _SCORED_AT_ONCE = 8192
 _LEAST_UPDATES = 100
 # So many streams, or predictions, keep the arrays of one step within a core's cache.
 _MOST_STREAMS = 512
-_PREDICTED_AT_ONCE = 2000
-
-
-@dataclass(frozen=True)
-class Trees:
-    """Token ``t`` lies in cell ``cells[t]``, and the tokens of cell ``c`` begin at ``starts[c]``.
-
-    A cell of ``m`` tokens is a heap with forks 1 to ``m - 1`` and leaves ``m`` to ``2m - 1``. Fork ``k`` has row
-    ``starts[c] + k`` of the weights.
-    """
-
-    cells: np.ndarray
-    starts: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "Trees":
-        """Fill the grid with runs of tokens that are about equally common in sum."""
-        full = counts.sum() / _GRID_CELLS
-        for _ in range(20):
-            full = np.minimum(counts, full).sum() / _GRID_CELLS
-        room = np.minimum(counts / full, 1)
-        cells = np.cumsum(run_heads(np.floor(np.cumsum(room) - room))) - 1
-        return cls(cells.astype(np.uint16), offsets_of(np.bincount(cells)))
-
-    def paths(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """From the leaves up: the positions of the tokens that pass another fork, those forks, and the sides taken.
-
-        Each level's positions are the first ones of the level before.
-        """
-        cells = self.cells.take(tokens)
-        firsts = self.starts.take(cells)
-        nodes = self.starts[1:].take(cells) - 2 * firsts + tokens
-        which = np.flatnonzero(nodes > 1)
-        which = which[np.argsort(-np.frexp(nodes[which])[1].astype(np.int8), kind="stable")]
-        firsts, nodes = firsts[which], nodes[which]
-        while n := np.count_nonzero(nodes > 1):
-            sides, nodes = nodes[:n] & 1, nodes[:n] >> 1
-            yield which[:n], firsts[:n] + nodes, sides
-
-    def log_odds(self, counts: np.ndarray) -> np.ndarray:
-        """How much commoner each fork's side 1 is than its side 0."""
-        sums = np.zeros(2 * len(counts))
-        for which, forks, sides in self.paths(np.arange(len(counts))):
-            sums += np.bincount(2 * forks + sides, counts[which], len(sums))
-        logs = np.log(sums, out=sums, where=sums > 0)
-        return logs[1::2] - logs[::2]
+_PREDICTED_AT_ONCE = 1000
+_SAFE_LOGIT = 80
+
+
+def common_weights(grid: TokenGrid, hidden: int, seed: int) -> Weights:
+    """The untrained weights that all tokens share. They predict the cells in proportion to their counts."""
+    side, random = math.ceil(math.sqrt(len(grid.cell_counts))), np.random.default_rng(seed)
+    counts = np.append(grid.cell_counts, np.full(side * side - len(grid.cell_counts), 1e-9)).reshape(side, side)
+    weights = {
+        "input": np.pad(random.normal(0, hidden**-0.5, (3 * hidden, hidden)), ((0, 0), (0, 1))),
+        "recurrent": random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
+        "classes": np.zeros((side, hidden + 1)),
+        "members": np.zeros((side, side, hidden + 1)),
+    }
+    # The update gates start with memories of one to some dozens of tokens.
+    weights["input"][:hidden, -1] = np.linspace(-2, 4, hidden)
+    weights["classes"][:, -1] = np.log(counts.sum(axis=1) / counts.sum())
+    weights["members"][:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def token_weights(name: str, grid: TokenGrid, numbers: np.ndarray, hidden: int, seed: int) -> np.ndarray:
+    """The untrained rows of ``embedding`` or ``forks`` for a run of numbers."""
+    if name == "embedding":
+        return 0.1 * np.random.default_rng([seed, numbers[0]]).standard_normal((len(numbers), hidden), np.float32)
+    return np.pad(grid.log_odds(numbers)[:, None].astype(np.float32), ((0, 0), (hidden, 0)))
 
 
 @dataclass(frozen=True)
@@ -82,11 +63,22 @@ class SparseRows:
     height: int
 
     @classmethod
-    def summed(cls, rows: np.ndarray, columns: np.ndarray, height: int) -> "SparseRows":
-        """The sum of terms that each add ``columns[:, i]`` to row ``rows[i]``."""
-        rows, places = np.unique(rows, return_inverse=True)
-        sums = np.array([np.bincount(places, column, len(rows)) for column in columns], columns.dtype)
-        return cls(rows, np.ascontiguousarray(sums.T), height)
+    def summed(cls, rows: np.ndarray, terms: Callable[[np.ndarray], np.ndarray], height: int) -> "SparseRows":
+        """The sum of terms that each go to one of the ``rows``, given a function from positions to their terms."""
+        keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+        rows, positions = keys >> 32, keys & 0xFFFFFFFF
+        is_first = run_heads(rows)
+        firsts, later = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        sums = terms(positions.take(firsts))
+        cells = (later - np.arange(1, len(later) + 1))[:, None] * sums.shape[1] + np.arange(sums.shape[1])
+        np.add.at(sums.ravel(), cells.ravel(), terms(positions.take(later)).ravel())
+        return cls(rows.take(firsts), sums, height)
+
+    def add_to(self, matrix: np.ndarray, scales: np.ndarray | None = None) -> None:
+        """Add each row, times its scale. As one opaque item, a row is stored much faster than number by number."""
+        sums, item = matrix.take(self.rows, 0), f"V{matrix.shape[1] * matrix.itemsize}"
+        sums += self.values if scales is None else _scaled(self.values, scales)
+        matrix.view(item).put(self.rows, sums.view(item))
 
     def __array__(self, dtype=None, copy=None) -> np.ndarray:
         dense = np.zeros((self.height, self.values.shape[1]), dtype or self.values.dtype)
@@ -98,34 +90,11 @@ class SparseRows:
 class Gru:
     """The weights by name. The last column of ``input``, ``classes``, ``members`` and ``forks`` is the bias.
 
-    A vocabulary that fits the grid has neither ``trees`` nor ``forks``.
+    ``embedding`` and ``forks`` need rows only for the tokens of ``trees``.
     """
 
     weights: Weights
-    trees: Trees | None = None
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, hidden: int, seed: int) -> "Gru":
-        """An untrained network that predicts the tokens in proportion to their positive counts."""
-        trees = Trees.from_counts(counts) if len(counts) > _GRID_CELLS else None
-        in_cells = np.bincount(trees.cells, counts) if trees else counts
-        side, random = math.ceil(math.sqrt(len(in_cells))), np.random.default_rng(seed)
-        grid = np.append(in_cells, np.full(side * side - len(in_cells), 1e-9)).reshape(side, side)
-        weights = {
-            "embedding": 0.1 * random.standard_normal((len(counts), hidden), np.float32),
-            "input": np.pad(random.normal(0, hidden**-0.5, (3 * hidden, hidden)), ((0, 0), (0, 1))),
-            "recurrent": random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
-            "classes": np.zeros((side, hidden + 1)),
-            "members": np.zeros((side, side, hidden + 1)),
-        }
-        # The update gates start with memories of one to some dozens of tokens.
-        weights["input"][:hidden, -1] = np.linspace(-2, 4, hidden)
-        weights["classes"][:, -1] = np.log(grid.sum(axis=1) / grid.sum())
-        weights["members"][:, :, -1] = np.log(grid / grid.sum(axis=1, keepdims=True))
-        if trees:
-            weights["forks"] = np.zeros((len(counts), hidden + 1), np.float32)
-            weights["forks"][:, -1] = trees.log_odds(counts)
-        return cls({name: values.astype(np.float32, copy=False) for name, values in weights.items()}, trees)
+    trees: Trees
 
     def log_likelihoods(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document of a run of documents.
@@ -146,8 +115,8 @@ class Gru:
                 state, done = states[-1], done + len(steps)
         return totals
 
-    def trained_on(self, tokens: np.ndarray, window: int, first_rate: float, last_rate: float) -> "Gru":
-        """A copy after one pass of Adam over a run of documents, which is read as several streams side by side.
+    def train(self, tokens: np.ndarray, window: int, first_rate: float, last_rate: float) -> None:
+        """One pass of Adam, in place, over a run of documents, which is read as several streams side by side.
 
         States are carried from one window of steps to the next, but gradients stop at the window's start. Of the
         weights with a row per token, a window moves only the rows it used, without momentum.
@@ -155,28 +124,26 @@ class Gru:
         n_streams = min(len(tokens) // (window * _LEAST_UPDATES) + 1, _MOST_STREAMS)
         shape = n_streams, math.ceil(len(tokens) / n_streams)
         inputs, targets = np.resize(np.roll(tokens, 1), shape).T, np.resize(tokens, shape).T
-        copies = {name: values.astype(np.result_type(values, np.float32)) for name, values in self.weights.items()}
-        model, state, means, squares = replace(self, weights=copies), self.blank_state(n_streams), {}, {}
-        for name, values in copies.items():
+        state, means, squares = self.blank_state(n_streams), {}, {}
+        for name, values in self.weights.items():
             kept = len(values) if name in PER_TOKEN else values.shape
             means[name], squares[name] = np.zeros(kept, values.dtype), np.zeros(kept, values.dtype)
         starts = range(0, len(inputs), window)
         for step, (start, rate) in enumerate(zip(starts, np.linspace(first_rate, last_rate, len(starts))), 1):
             steps = slice(start, start + window)
-            _, gradients, state = model.gradients(inputs[steps], targets[steps], state)
+            _, gradients, state = self.gradients(inputs[steps], targets[steps], state)
             size = float(rate) * math.sqrt(1 - 0.99**step)
             for name, gradient in gradients.items():
-                values, mean, square = model.weights[name], means[name], squares[name]
+                values, mean, square = self.weights[name], means[name], squares[name]
                 if isinstance(gradient, SparseRows):
                     rows, slopes = gradient.rows, gradient.values
                     recent = 0.99 * square[rows] + 0.01 / slopes.shape[1] * np.einsum("ij,ij->i", slopes, slopes)
                     square[rows] = recent
-                    values[rows] = values.take(rows, 0) - slopes * (size / (np.sqrt(recent) + 1.0))[:, None]
+                    gradient.add_to(values, -size / (np.sqrt(recent) + 1.0))
                 else:
                     mean += 0.1 * (gradient - mean)
                     square += 0.01 * (gradient * gradient - square)
                     values -= size / (1 - 0.9**step) * mean / (np.sqrt(square) + 1.0)
-        return model
 
     def blank_state(self, n_streams: int) -> np.ndarray:
         """The state before any token."""
@@ -196,8 +163,8 @@ class Gru:
         # In this order, the first three parts belong to the input weights and the last three to the recurrent ones.
         d_sums = np.empty((4 * hidden, state.shape[1]), state.dtype)
         d_proposal, d_update, d_reset, d_remembered = np.split(d_sums, 4)
-        from_input, d_input = np.roll(weights["input"], hidden, 0)[:, :-1].T, gradients["input"]
-        d_embedded, d_state = np.empty((hidden, *inputs.shape), state.dtype), np.zeros_like(state)
+        from_input, d_input = np.roll(weights["input"], hidden, 0)[:, :-1], gradients["input"]
+        d_embedded, d_state = np.empty((*inputs.shape, hidden), state.dtype), np.zeros_like(state)
         for step, (embedded, goes_on, before, update, reset, gated, proposal, held) in reversed(list(enumerate(trace))):
             d_state += d_states[step].T
             d_before = d_state * update
@@ -210,12 +177,13 @@ class Gru:
             d_reset *= gated
             d_input += d_sums[:-hidden] @ embedded.T
             gradients["recurrent"] += d_sums[hidden:] @ before.T
-            np.matmul(from_input, d_sums[:-hidden], out=d_embedded[:, step])
+            np.matmul(d_sums[:-hidden].T, from_input, out=d_embedded[step])
             d_before += weights["recurrent"].T @ d_sums[hidden:]
             np.multiply(d_before, goes_on, out=d_state)
 
         gradients["input"], n_tokens = np.roll(d_input, -hidden, 0), len(weights["embedding"])
-        gradients["embedding"] = SparseRows.summed(inputs.ravel(), d_embedded.reshape(hidden, -1), n_tokens)
+        terms = partial(d_embedded.reshape(-1, hidden).take, axis=0)
+        gradients["embedding"] = SparseRows.summed(inputs.ravel(), terms, n_tokens)
         return -float(chances.sum()), gradients, states[-1]
 
     def _recur(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
@@ -252,29 +220,29 @@ class Gru:
 
         With ``gradients``, those of the output weights are added to it, and each row is replaced by its own.
         """
-        if not self.trees:
-            return self._predict_cells(rows, targets, places, gradients)
         weights, levels = self.weights["forks"], list(self.trees.paths(targets)) or [(np.arange(0),) * 3]
         in_trees = levels[0][0]
         features = rows.take(places[in_trees], 0)
-        d_features, within, terms = np.zeros_like(features), np.zeros(len(features)), []
-        columns = None if gradients is None else np.ascontiguousarray(features.T)
+        d_features, within, errors = np.zeros_like(features), np.zeros(len(features)), []
         for _, forks, sides in levels:
             n, chosen, signs = len(forks), weights.take(forks, 0), (2 * sides - 1).astype(rows.dtype)
             margins = np.einsum("ij,ij->i", chosen, features[:n]) * signs
             logs = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
             within[:n] += logs
             if gradients is not None:
-                errors = (np.exp(logs) - 1) * signs
-                d_features[:n] += np.multiply(chosen, errors[:, None], out=chosen)
-                terms.append(columns[:, :n] * errors)
+                errors.append((np.exp(logs) - 1) * signs)
+                d_features[:n] += _scaled(chosen, errors[-1])
 
         chances = self._predict_cells(rows, self.trees.cells.take(targets), places, gradients)
         chances[in_trees] += within
         if gradients is not None:
-            rows[places[in_trees]] += d_features
-            passed = np.concatenate([forks for _, forks, _ in levels])
-            gradients["forks"] = SparseRows.summed(passed, np.hstack(terms), len(weights))
+            SparseRows(places[in_trees], d_features, len(rows)).add_to(rows)
+            owners, errors = np.concatenate([np.arange(len(level)) for level in errors]), np.concatenate(errors)
+            gradients["forks"] = SparseRows.summed(
+                np.concatenate([forks for _, forks, _ in levels]),
+                lambda some: _scaled(features.take(owners.take(some), 0), errors.take(some)),
+                len(weights),
+            )
         return chances
 
     def _predict_cells(
@@ -286,6 +254,10 @@ class Gru:
         places, (class_of, member_of) = places[order], np.divmod(targets[order].astype(np.intp), len(classes))
         class_starts = np.flatnonzero(run_heads(class_of)).tolist()
         wanted = np.stack([class_of, member_of + len(classes)])
+        # States lie within 1 of 0, so a row's length bounds its logits. Small ones need no shift against overflow.
+        longest = max(np.einsum("...i,...i", layer, layer).max() for layer in (classes[..., :-1], members[..., :-1]))
+        bias = max(np.abs(layer[..., -1]).max() for layer in (classes, members))
+        needs_shift = math.sqrt(longest * rows.shape[1]) + bias > _SAFE_LOGIT
         for first in range(0, len(order), _PREDICTED_AT_ONCE):
             some = slice(first, first + _PREDICTED_AT_ONCE)
             features = rows.take(places[some], 0)
@@ -298,7 +270,8 @@ class Gru:
             for no, group in groups:
                 np.matmul(members[no], columns[:, group], out=by_member[:, group])
             chosen = wanted[:, some] * len(features) + np.arange(len(features))
-            logits -= logits.max(axis=1, keepdims=True)
+            if needs_shift:
+                logits -= logits.max(axis=1, keepdims=True)
             picked = logits.take(chosen)
             totals = np.exp(logits, out=logits).sum(axis=1)
             chances[order[some]] = np.add(*(picked - np.log(totals)))
@@ -317,6 +290,10 @@ class Gru:
         return chances
 
 
+def _scaled(rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", rows, scales)
+
+
 def _rows(states: np.ndarray) -> np.ndarray:
     """A row per step and stream: the state, and a 1 for the bias."""
     n_steps, hidden, n_streams = states.shape

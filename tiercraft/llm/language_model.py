@@ -3,63 +3,61 @@
 A text's tokens are its words, with A to Z lowered, and one end token. All training words are counted. Each one that
 reaches a count floor is embedded and predicted as itself, however many there are. A rarer or unseen word is embedded
 and predicted as one of many classes, chosen by its ending, and then by its add-one share within that class.
-Training reads every training token once. It runs in rounds: each shard of a round continues from the same weights,
-and the results are averaged. Shards follow from a hash of the id, so the cluster's size does not change the model.
+
+Documents are dealt into shards by a hash of the id, so the cluster's size does not change the model. Training reads
+every training token once. It runs in rounds: each shard of a round continues from the same weights, and the results are
+averaged. Vocabulary and weights stay in tables, from which a shard gets just what its own words need.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercraft.llm.arrays import (
-    HashTable,
-    buffers_of,
-    offsets_of,
-    run_heads,
-    segment_sums,
-    small_batches,
-    to_binary,
-    to_lists,
-)
-from tiercraft.llm.frames import corpus
-from tiercraft.llm.gru import END, PER_TOKEN, Gru
-from tiercraft.llm.words import Words
-from tiercraft.session import share
+from tiercraft.functions.hashing import hash_of
+from tiercraft.llm.arrays import joined, offsets_of, run_heads, segment_sums
+from tiercraft.llm.frames import corpus, small_arrow_batches
+from tiercraft.llm.gru import END, Gru
+from tiercraft.llm.vocabulary import Vocabulary, number_words
+from tiercraft.llm.weight_table import BLOCKS, Layout
+from tiercraft.session import small_frame
 from tiercraft.storage import Scratch, materialize, prompt_shuffle_cleanup
 
-_FIRST_WORD = END + 1
-_ENDING_BYTES = 3
-_WORDS_PER_CLASS = 64
-_LEAST_CLASSES = 1024
-_BLOCK_ROWS = 2048
-# Shards' changes are summed as integers, so that the order of summing cannot matter.
-_FIXED_POINT = 2.0**40
+# A block's task hears from every shard of a round, so a corpus that would need more shards gets more rounds.
+_MOST_SHARDS = 1024
+_LEAST_SHARD_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network and how it is trained.
 
-    A word seen ``min_count`` times has a token of its own. The network, which every task holds, grows with the number
-    of such words, unless ``vocabulary`` is set to keep only so many. Gradients flow back ``window`` steps.
-    Beyond the vocabulary, at most ``broadcast_words`` counts are broadcast; the rest are joined, with the same result.
+    A word seen ``min_count`` times has a token of its own, unless ``vocabulary`` is set to keep only so many. Gradients
+    flow back ``window`` steps. A round has ``shards`` shards: more if they would exceed ``shard_bytes`` of text, which
+    bounds a task's memory, and down to two if they would be small.
     """
 
     vocabulary: int | None = None
     hidden: int = 24
     window: int = 16
     rounds: int = 4
-    shard_tokens: int = 1_200_000
+    shards: int = 6
+    shard_bytes: int = 32 << 20
     rate: float = 0.02
     seed: int = 42
-    broadcast_words: int = 1 << 22
     min_count: int = 5
 
+    def schedule(self, n_bytes: int) -> tuple[int, int]:
+        """The rounds, and the shards of each, for so much training text."""
+        usual = max(min(self.shards, math.ceil(n_bytes / self.rounds / _LEAST_SHARD_BYTES)), 2)
+        rounds = max(self.rounds, math.ceil(n_bytes / self.shard_bytes / _MOST_SHARDS))
+        return rounds, max(usual, math.ceil(n_bytes / self.shard_bytes / rounds))
+
 
 def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
     """Learn from the documents for which ``held_out`` is not true, and score all of them.
@@ -71,221 +69,138 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
     """
     if training.vocabulary is not None and training.vocabulary < 0:
         raise ValueError("The size of the vocabulary cannot be negative")
-    texts = corpus(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    with Scratch() as scratch:
-        learning = texts.where("NOT held_out")
-        partial_counts = learning.mapInArrow(_count_words, "word long, n long, ending int")
-        totals = F.sum("n").alias("n"), F.min("ending").alias("ending")
-        counts = scratch.store(partial_counts.groupBy("word").agg(*totals))
-        lexicon = _Lexicon.gather(counts, learning.count(), training)
-        encoded = scratch.store(lexicon.encode(texts))
-        network = _train(encoded.where("NOT held_out"), lexicon, training)
-        weights, trees = docs.sparkSession.sparkContext.broadcast(network.weights), network.trees
-
-        @F.arrow_udf("double")
-        def log_likelihood(tokens: pa.Array) -> pa.Array:
-            return pa.array(Gru(weights.value, trees).log_likelihoods(*_token_ids(tokens)) / math.log(10))
-
-        scored = encoded.withColumn("network_score", log_likelihood("tokens"))
-        rare = encoded.select("doc_id", F.explode("rare_words").alias("word"))
-        rare = rare.join(counts.where(F.col("n") <= lexicon.least_count).hint("shuffle_hash"), "word").groupBy("doc_id")
-        rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
-        joined = scored.join(rare, "doc_id", "left").na.fill(0, ["n_rare", "rare_logs"])
-
-        other_logs = F.col("other_logs") + F.col("rare_logs")
-        among_others = other_logs - F.col("class_logs")
-        base = F.col("vocabulary_logs") + other_logs - F.col("n_tokens") * math.log10(lexicon.smoothed_total)
-        result = joined.select(
+    spark, texts = docs.sparkSession, corpus(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    n_bytes = dict(texts.groupBy("held_out").agg(F.sum(F.octet_length("text") + 1)).collect())
+    n_rounds, width = training.schedule(n_bytes.get(False, 0))
+    n_training, n_held_out = n_rounds * width, width * math.ceil(n_bytes.get(True, 0) / training.shard_bytes / width)
+    draw, n_shards = F.xxhash64("doc_id", F.lit(training.seed)), n_training + n_held_out
+    shard = F.when(F.col("held_out"), n_training + F.pmod(draw, F.lit(max(n_held_out, 1))))
+    dealt = texts.select("doc_id", "text", shard.otherwise(F.pmod(draw, F.lit(n_training))).alias("shard"))
+
+    with Scratch("zstd") as scratch, prompt_shuffle_cleanup(spark), small_arrow_batches(spark):
+        numbered = scratch.store(number_words(dealt.repartitionById(n_shards, F.col("shard").cast("int")), n_shards))
+        vocabulary = Vocabulary.gather(numbered, n_training, training.min_count, training.vocabulary, scratch)
+        shards = _Shards(numbered, vocabulary, Layout.of(vocabulary.grid, training.hidden, training.seed), scratch)
+        blocks = _train(spark, shards, n_rounds, width, training, scratch)
+        schema = "shard long, doc_id long, n_tokens long, n_known long, count_logs double, score double"
+        waves = (shards.map(_score_shard, schema, blocks, first, width) for first in range(0, n_shards, width))
+        count_logs = F.col("count_logs") + math.log10(vocabulary.n_documents + 1)
+        result = reduce(DataFrame.union, map(scratch.store, waves)).select(
             "doc_id",
-            "held_out",
+            (F.col("shard") >= n_training).alias("held_out"),
             "n_tokens",
-            (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
-            F.lit(lexicon.n_tokens).cast("long").alias("train_tokens"),
-            base.alias("base_score"),
-            (F.col("network_score") + among_others).alias("score"),
+            (F.col("n_known") + int(vocabulary.n_documents > 0)).alias("n_known"),
+            F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
+            (count_logs - F.col("n_tokens") * math.log10(vocabulary.smoothed_total)).alias("base_score"),
+            "score",
         )
         return materialize(result)
 
 
 @dataclass(frozen=True)
-class _Lexicon:
-    """The frequent training words' hashes and counts, commonest first, and the totals over all training tokens.
+class _Shard:
+    """The documents that one task holds, in seeded order, and the network for them, made from ``parcels``.
 
-    ``class_counts`` sums the add-one counts of each class's words, with one more for its words never seen.
+    Document ``d`` has the word numbers from ``offsets[d]`` on. Each word number has a token and a row of ``counts``.
     """
 
-    hashes: np.ndarray
+    no: int
+    doc_ids: np.ndarray
+    words: np.ndarray
+    offsets: np.ndarray
+    token_of: np.ndarray
     counts: np.ndarray
-    class_counts: np.ndarray
-    n_in_vocabulary: int
-    n_documents: int
-    n_tokens: int
-    n_types: int
+    network: Gru
+    parcels: pa.Table
 
     @classmethod
-    def gather(cls, counts: DataFrame, n_documents: int, training: Training) -> "_Lexicon":
-        n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        common = counts.where(F.col("n") >= training.min_count)
-        if training.vocabulary is not None:
-            common = common.orderBy(F.desc("n"), "word").limit(training.vocabulary)
-        vocabulary = common.toArrow()
-        # Fewer than K words can each make up more than one Kth of all words.
-        frequent = counts.where(F.col("n") > n_words / training.broadcast_words).toArrow()
-        words = max(vocabulary, frequent, key=len).sort_by([("n", "descending"), ("word", "ascending")])
-        hashes, totals = words["word"].to_numpy().view(np.uint64), words["n"].to_numpy()
-
-        # Like a word, the average class must reach the count floor to be learned.
-        n_learnable = int(n_words - vocabulary["n"].to_numpy().sum()) // max(training.min_count, 1)
-        n_classes = max((n_distinct - len(vocabulary)) // _WORDS_PER_CLASS, min(n_learnable, _LEAST_CLASSES)) + 1
-        by_class = counts.groupBy((F.col("ending") % n_classes).alias("no")).agg(F.sum(F.col("n") + 1).alias("n"))
-        sums, class_counts = by_class.toArrow(), np.ones(n_classes, np.int64)
-        class_counts[sums["no"].to_numpy()] += sums["n"].to_numpy()
-        np.subtract.at(class_counts, vocabulary["ending"].to_numpy() % n_classes, vocabulary["n"].to_numpy() + 1)
-        n_tokens, n_types = n_words + n_documents, n_distinct + (n_documents > 0)
-        return cls(hashes, totals, class_counts, len(vocabulary), n_documents, n_tokens, n_types)
-
-    @property
-    def least_count(self) -> int:
-        """No word outside the lexicon has a higher count."""
-        return int(self.counts.min(initial=self.n_tokens))
-
-    @property
-    def smoothed_total(self) -> int:
-        """All add-one counts together, with one more for the words never seen."""
-        return self.n_tokens + self.n_types + 1
-
-    @property
-    def smoothed_counts(self) -> np.ndarray:
-        """The add-one count of each of the network's tokens: the end, the words and the classes."""
-        return np.concatenate([[self.n_documents + 1], self.counts[: self.n_in_vocabulary] + 1, self.class_counts])
-
-    def encode(self, texts: DataFrame) -> DataFrame:
-        """Each text's token ids, the sums of log counts that the lexicon can supply, and the words that it cannot."""
-        # A word that is not found has place -1, and so gets the appended log of 0.
-        lookup = HashTable.of(self.hashes), np.append(np.log10(self.counts + 1), 0), np.log10(self.class_counts)
-        shared = share(texts.sparkSession, lookup)
-        n_in_vocabulary, n_documents = self.n_in_vocabulary, self.n_documents
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table, log_counts, class_logs = shared.value
-            for batch in small_batches(batches):
-                words = Words.split(batch["text"], lower=True)
-                hashes, offsets = words.hashes(), words.offsets
-                places = table.get(hashes)
-                rare, logs = places < 0, log_counts[places]
-                other, n_rare = rare | (places >= n_in_vocabulary), segment_sums(rare, offsets)
-                classes = _endings(words) % len(class_logs)
-                ids = np.where(other, n_in_vocabulary + classes, places) + _FIRST_WORD
-                tokens = np.insert(ids.astype(np.int32), offsets[1:], END)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "held_out": batch["held_out"],
-                        "tokens": to_binary(tokens, offsets_of(words.counts + 1)),
-                        "n_tokens": words.counts + 1,
-                        "n_frequent": words.counts - n_rare + (n_documents > 0),
-                        "class_logs": segment_sums(class_logs[classes] * other, offsets, float),
-                        "vocabulary_logs": segment_sums(logs * ~other, offsets, float) + math.log10(n_documents + 1),
-                        "other_logs": segment_sums(logs * other, offsets, float),
-                        "rare_words": to_lists(hashes[rare], offsets_of(n_rare)),
-                    }
-                )
-
-        return texts.mapInArrow(
-            encode,
-            "doc_id long, held_out boolean, tokens binary, n_tokens long, n_frequent long, class_logs double, "
-            "vocabulary_logs double, other_logs double, rare_words array<long>",
-        )
-
-
-def _endings(words: Words) -> np.ndarray:
-    """A non-negative hash of each word's last bytes, which hint at its language and its part of speech."""
-    lengths = np.minimum(words.lengths, _ENDING_BYTES)
-    endings = replace(words, starts=words.starts + words.lengths - lengths, lengths=lengths)
-    return (endings.hashes() >> np.uint64(33)).astype(np.int32)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 32 << 20):
-        parts = (Words.split(part["text"], lower=True) for part in small_batches([batch]))
-        hashes, endings = map(np.concatenate, zip(*((words.hashes(), _endings(words)) for words in parts)))
-        order = np.argsort(hashes)
-        heads = np.flatnonzero(run_heads(hashes[order]))
-        firsts, counts = order[heads], np.diff(heads, append=len(order))
-        yield pa.record_batch({"word": hashes[firsts].view(np.int64), "n": counts, "ending": endings[firsts]})
-
-
-def _token_ids(documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = buffers_of(documents)
-    return data.view(np.int32), offsets // 4
-
-
-def _train(encoded: DataFrame, lexicon: _Lexicon, training: Training) -> Gru:
-    network = Gru.from_counts(lexicon.smoothed_counts, training.hidden, training.seed)
-    n_shards = max(math.ceil(lexicon.n_tokens / training.rounds / training.shard_tokens), 2)
-    drawn = encoded.select(F.xxhash64("doc_id", F.lit(training.seed)).alias("draw"), "tokens")
-    shard = F.pmod(F.hash("draw"), F.lit(n_shards))
-    rates = np.linspace(training.rate, training.rate / 10, training.rounds + 1)
-    for number in range(training.rounds):
-        shards = drawn.where(F.pmod("draw", F.lit(training.rounds)) == number).repartitionById(n_shards, shard)
-        network = _averaged(network, shards, n_shards, lexicon.n_tokens, training.window, *rates[number : number + 2])
-    return network
-
-
-def _averaged(network: Gru, shards: DataFrame, n_shards: int, all_tokens: int, window: int, *rates: float) -> Gru:
-    """Move each row of the network's weights, in place, by the mean change of the shards that used it.
-
-    Shards weigh by their tokens. They send only the rows they changed, in blocks that are averaged on the executors.
-    The large tables and the changes travel in half precision; the weights that are moved keep their own.
-    """
-    sent = {name: w.astype(np.float16) if name in PER_TOKEN else w for name, w in network.weights.items()}
-    weights, trees = shards.sparkSession.sparkContext.broadcast(sent), network.trees
-    del sent
-    schema = "name string, block int, n_tokens long, rows binary, changes binary"
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            tokens = _token_ids(pa.concat_batches(batches).sort_by("draw")["tokens"])[0]
-            for name, after in Gru(weights.value, trees).trained_on(tokens, window, *rates).weights.items():
-                for block in range(math.ceil(math.prod(after.shape[:-1]) / _BLOCK_ROWS)):
-                    changes = _block(after, block) - _block(weights.value[name], block)
-                    rows = np.flatnonzero(changes.any(axis=1))
-                    if len(rows):
-                        yield _pack(name, block, len(tokens), rows, changes[rows])
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = {}
-        for name, block, n_tokens, rows, changes in _unpack(batches):
-            if (name, block) not in blocks:
-                blocks[name, block] = [np.zeros((_BLOCK_ROWS, width), np.int64) for width in (changes.shape[1], 1)]
-            sums, tokens = blocks[name, block]
-            sums[rows] += (changes * (n_tokens / all_tokens * _FIXED_POINT)).astype(np.int64)
-            tokens[rows] += n_tokens
-        for (name, block), (sums, tokens) in blocks.items():
-            rows = np.flatnonzero(tokens)
-            yield _pack(name, block, tokens.max(), rows, sums[rows] * (all_tokens / _FIXED_POINT / tokens[rows]))
-
-    dealt = shards.mapInArrow(train_shard, schema).repartitionById(n_shards, F.col("block") % n_shards)
-    with prompt_shuffle_cleanup(shards.sparkSession):
-        means = dealt.mapInArrow(average, schema).toArrow()
-    weights.destroy()
-    for name, block, _, rows, changes in _unpack(means.to_batches(1)):
-        _block(network.weights[name], block)[rows] += changes
-    return network
-
-
-def _block(weights: np.ndarray, number: int) -> np.ndarray:
-    return weights.reshape(-1, weights.shape[-1])[number * _BLOCK_ROWS :][:_BLOCK_ROWS]
-
-
-def _pack(name: str, block: int, n_tokens: int, rows: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
-    packed = {"rows": [rows.astype(np.uint16).tobytes()], "changes": [changes.astype(np.float16).tobytes()]}
-    return pa.record_batch({"name": [name], "block": pa.array([block], pa.int32()), "n_tokens": [n_tokens], **packed})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for record in zip(*batch.columns):
-            name, block, n_tokens, rows, changes = (value.as_py() for value in record)
-            rows, changes = np.frombuffer(rows, np.uint16), np.frombuffer(changes, np.float16)
-            yield name, block, n_tokens, rows, changes.astype(np.float32).reshape(len(rows), -1)
+    def assemble(cls, batches: Iterator[pa.RecordBatch], layout: Layout) -> "_Shard | None":
+        parts = {key: [] for key in ("doc_id", "bucket", "block")}
+        for batch in batches:
+            for key, found in parts.items():
+                found.append(batch.filter(batch[key].is_valid()))
+        if not parts["doc_id"]:
+            return None
+        docs, answers, parcels = (pa.Table.from_batches(parts.pop(key)) for key in list(parts))
+        order, answers = np.argsort(hash_of(layout.seed, docs["doc_id"].to_numpy())), answers.sort_by("bucket")
+        texts = [np.frombuffer(docs["rows"][no].as_buffer(), np.int32) for no in order.tolist()]
+        tokens, token_of = np.unique(np.append(joined(answers["rows"], np.int64), END), return_inverse=True)
+        words = np.concatenate(texts), offsets_of(list(map(len, texts))), token_of.astype(np.int32)
+        counts, network = joined(answers["values"], np.int64).reshape(-1, 2), layout.network(tokens, parcels)
+        return cls(docs["shard"][0].as_py(), docs["doc_id"].to_numpy()[order], *words, counts, network, parcels)
+
+    def tokens(self) -> np.ndarray:
+        """The tokens of all the documents in a row, ends included."""
+        return np.insert(self.token_of.take(self.words), self.offsets[1:], END)
+
+
+class _Shards:
+    """Brings a shard's documents, the tokens of its words and their weights together in one task."""
+
+    def __init__(self, numbered: DataFrame, vocabulary: Vocabulary, layout: Layout, scratch: Scratch):
+        def request(answers: pa.Table) -> pa.Table:
+            tokens = np.sort(np.append(joined(answers["tokens"], np.int64), END))
+            wanted = layout.requests(tokens[run_heads(tokens)])
+            return pa.table({"shard": pa.repeat(answers["shard"][0], len(wanted["block"])), **wanted})
+
+        docs = numbered.where("doc_id IS NOT NULL").selectExpr("shard", "doc_id", "words AS rows")
+        answers = vocabulary.answers.selectExpr("shard", "bucket", "tokens AS rows", "counts AS values")
+        # A shard whose texts have no words still needs the end token.
+        used = vocabulary.answers.select("shard", "tokens").union(docs.select("shard", F.lit(b"")).distinct())
+        requests = used.groupBy("shard").applyInArrow(request, "shard long, block long, rows binary")
+        self._requests = scratch.store(requests)
+        self._contents, self.layout = docs.unionByName(answers, allowMissingColumns=True), layout
+
+    def map(self, work: Callable[[_Shard], Iterator], schema: str, blocks: DataFrame, first: int, n: int) -> DataFrame:
+        """What ``work`` yields for each of ``n`` shards from ``first`` on, given these blocks of weights."""
+        layout, chosen = self.layout, F.col("shard").between(first, first + n - 1)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if shard := _Shard.assemble(batches, layout):
+                pa.default_memory_pool().release_unused()
+                yield from work(shard)
+
+        parcels = layout.serve(self._requests.where(chosen), blocks)
+        together = self._contents.where(chosen).unionByName(parcels, allowMissingColumns=True)
+        return together.repartitionById(n, (F.col("shard") - first).cast("int")).mapInArrow(run, schema)
+
+
+def _train(
+    spark: SparkSession, shards: _Shards, n_rounds: int, width: int, training: Training, scratch: Scratch
+) -> DataFrame:
+    """The stored blocks of weights after all rounds, over which the learning rate falls to a tenth."""
+    blocks = small_frame(spark, [], BLOCKS)
+    rates = np.linspace(training.rate, training.rate / 10, n_rounds + 1)
+    for no in range(n_rounds):
+        work = partial(_train_shard, shards.layout, training.window, rates[no : no + 2])
+        schema = "shard long, n_tokens long, block long, rows binary, values binary"
+        before, changes = blocks, shards.map(work, schema, blocks, no * width, width)
+        blocks = scratch.store(shards.layout.averaged(changes, blocks))
+        scratch.release(before)
+    return blocks
+
+
+def _train_shard(layout: Layout, window: int, rates: np.ndarray, shard: _Shard) -> Iterator[pa.RecordBatch]:
+    tokens = shard.tokens()
+    shard.network.train(tokens, window, *rates)
+    for change in layout.changes(shard.network, shard.parcels):
+        columns = [[value] for value in (shard.no, len(tokens), *change)]
+        yield pa.record_batch(columns, ["shard", "n_tokens", "block", "rows", "values"])
+
+
+def _score_shard(shard: _Shard) -> Iterator[pa.RecordBatch]:
+    def per_document(values: np.ndarray, dtype: type = float) -> np.ndarray:
+        return segment_sums(values.take(shard.words), shard.offsets, dtype)
+
+    (counts, totals), offsets = shard.counts.T, shard.offsets + np.arange(len(shard.offsets))
+    network_score = shard.network.log_likelihoods(shard.tokens(), offsets) / math.log(10)
+    yield pa.record_batch(
+        {
+            "shard": np.full(len(shard.doc_ids), shard.no),
+            "doc_id": shard.doc_ids,
+            "n_tokens": np.diff(offsets),
+            "n_known": per_document(counts > 0, np.int64),
+            "count_logs": per_document(np.log10(counts + 1)),
+            "score": network_score + per_document(np.log10((counts + 1) / totals)),
+        }
+    )
