@@ -22,7 +22,8 @@ def profile_load_report(
     breaks and stray quotes. Writes ``profiles`` (Parquet), ``load_report`` and ``null_counts``.
     """
     out = OutputFolder.open(spark, out_dir, "profile_load_report")
-    return (load_export(profile_csv, out) if profile_csv else store_profiles(read_profiles(spark, data_dir), out)).report
+    load = load_export(profile_csv, out) if profile_csv else store_profiles(read_profiles(spark, data_dir), out)
+    return load.report
 
 
 def validate_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:

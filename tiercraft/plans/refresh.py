@@ -24,9 +24,9 @@ def refresh_activity(
 
     Only events recorded since the last refresh are read, and one that an earlier refresh received is not counted again.
     ``n_received`` counts an account's new events, and ``n_late`` those that occurred before the last refresh. Writes
-    ``signals/as_of_date=<date>`` and ``totals/<date>``, and then marks the date as ``finished``. Earlier dates are never
-    changed, so a failed refresh can simply be run again. A finished one is returned as it is; any other date before
-    the last finished one raises ``ValueError``.
+    ``signals/as_of_date=<date>`` and ``totals/<date>``, and then marks the date as ``finished``. Earlier dates are
+    never changed, so a failed refresh can simply be run again. A finished one is returned as it is; any other date
+    before the last finished one raises ``ValueError``.
     """
     out = OutputFolder.open(spark, out_dir, "refresh_activity")
     finished = [dt.date.fromisoformat(path.rsplit("/", 1)[1]) for path in matching_paths(spark, out.path("finished/*"))]
@@ -55,7 +55,9 @@ def refresh_activity_rollup(
     return reduce(DataFrame.union, [refresh_activity(spark, data_dir, out.root, date) for date in dates])
 
 
-def _advance(out: OutputFolder, accounts: DataFrame, events: DataFrame, finished: list[dt.date], as_of: dt.date) -> None:
+def _advance(
+    out: OutputFolder, accounts: DataFrame, events: DataFrame, finished: list[dt.date], as_of: dt.date
+) -> None:
     def stored(name: str, *dates: dt.date) -> DataFrame:
         return out.spark.read.parquet(*(out.path(f"totals/{date}/{name}") for date in dates))
 
