@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose, words_of
-from tiercraft.llm import near_dedup
+from tiercraft.llm import crowded_buckets, near_dedup
 from tiercraft.llm.minhash import ShingleSets
 from tiercraft.llm.near_dedup import Similarity, find_near_copies
 
@@ -66,6 +66,39 @@ def test_links_that_no_first_star_sees_are_found(spark, monkeypatch):
     assert by_id(find_near_copies(documents(spark, texts), ONE_BUCKET)) == all_pairs(texts)
 
 
+def form_letters(n_texts, n_values, seed=0):
+    """Texts from one template of 128 words, with eight slots."""
+    template, draw = prose(128, 0).split(), random.Random(seed)
+    slots = ([f"slot{no}value{draw.randrange(n_values)}" for no in range(8)] for _ in range(n_texts))
+    return [" ".join(own[no // 16] if no % 16 == 8 else word for no, word in enumerate(template)) for own in slots]
+
+
+def test_dividing_a_crowd_parts_no_linked_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_CENTRE_GROWTH", 6)
+    monkeypatch.setattr(crowded_buckets, "_PAIRS_PER_ROW", 1)
+    texts = form_letters(500, 12)
+    texts += [edited(text, no % 4, no) for no, text in enumerate(texts[:40])] + [stretch(texts[0], 4, None)]
+    expected = all_pairs(texts)
+    assert 60 < sum(not row["kept"] for row in expected.values()) < 200
+    assert by_id(find_near_copies(documents(spark, texts), ONE_BUCKET)) == expected
+
+
+def test_the_pairs_tested_among_form_letters_grow_about_linearly(spark, monkeypatch):
+    n_pairs, join = [], near_dedup.join_skewed
+
+    def counted_join(*arguments):
+        rays = join(*arguments)
+        n_pairs[-1] += rays.count()
+        return rays
+
+    monkeypatch.setattr(near_dedup, "join_skewed", counted_join)
+    for n_texts in (1_000, 8_000):
+        n_pairs.append(0)
+        find_near_copies(documents(spark, form_letters(n_texts, 50), untidy=False))
+    print(n_pairs)
+    assert n_pairs[1] < 12 * n_pairs[0]
+
+
 def test_shuffled_joins_change_nothing(spark, no_broadcasts):
     texts = [edited(prose(80, no % 3), no % 2, no) for no in range(12)]
     assert by_id(find_near_copies(documents(spark, texts, untidy=False), ONE_BUCKET)) == all_pairs(texts)

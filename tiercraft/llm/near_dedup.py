@@ -7,7 +7,8 @@ costs n - 1 comparisons. Pairs are confirmed on the full sets, and the confirmed
 A star can miss two members that resemble each other but not its centre. So buckets that still span several
 components are searched further. An exact bound first dismisses the members that share too little with other
 components, such as pages that only have boilerplate in common. The rest become centres in turn, until every bucket is
-settled, and a second exact bound spares most of their rays the full comparison. No bucket is capped or skipped.
+settled, and a second exact bound spares most of their rays the full comparison. Before each such round, crowded
+buckets are divided by their members' rarest shingles. No bucket is capped or skipped.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tiercraft.llm.arrays import small_batches, to_binary, to_lists
 from tiercraft.llm.components import connected_components
+from tiercraft.llm.crowded_buckets import bucket_loads, divide_crowd
 from tiercraft.llm.frames import broadcast_if_small, corpus, is_small, join_skewed, keep_documents, look_up, salted_join
 from tiercraft.llm.minhash import PARITY_WORDS, ShingleSets
 from tiercraft.operators.partials import from_matrix
@@ -123,7 +125,7 @@ class _LinkSearch:
             waiting = self._unsettled(waiting, components)
             if waiting.isEmpty():
                 return components
-            rays, waiting = self._further_stars(waiting, float(_CENTRE_GROWTH**round_no))
+            rays, waiting = self._further_stars(self._uncrowded(waiting, sets), float(_CENTRE_GROWTH**round_no))
             components = connected_components(components.union(self._confirmed(rays, sets)), self.scratch)
 
     def _with_summary(self, members: DataFrame, *summary: Column, having: str = "true") -> DataFrame:
@@ -165,6 +167,28 @@ class _LinkSearch:
         possible = self.similarity.reached(F.col("reach"), F.col("n_shingles"), F.greatest("reach", "smallest"))
         return members.join(self.scratch.store(bounds), "doc_id").where(possible)
 
+    def _uncrowded(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The members, with those of crowded buckets placed by their rarest shingles if that leaves fewer pairs.
+
+        That covers every link within this crowd, so only the buckets that have other members too are kept.
+        """
+        loads = self.scratch.store(bucket_loads(members))
+        is_crowded, percent = F.col("n_pairs") > _CENTRE_GROWTH * F.col("n_members"), self.similarity.percent
+        n_pairs = loads.where(is_crowded).agg(F.sum("n_pairs")).first()[0]
+        if not n_pairs:
+            return members
+        ids = look_up(members, loads.where(is_crowded), "bucket", "n_members").selectExpr("doc_id", "1 AS in_crowd")
+        marked = self.scratch.store(members.join(ids.distinct(), "doc_id", "left"))
+        crowd = marked.where("in_crowd = 1").groupBy("doc_id", "component", "n_shingles", "reach", "parity")
+        crowd = self.scratch.store(crowd.agg(F.min("smallest").alias("smallest")))
+        needed = f"greatest({percent} * (n_shingles + smallest) DIV {100 + percent}, {percent} * n_shingles DIV 100)"
+        shingled = crowd.withColumn("needed", F.expr(needed)).join(sets["doc_id", "shingles"].hint("merge"), "doc_id")
+        divided = divide_crowd(self.scratch.store(shingled), self.scratch)
+        if bucket_loads(divided).agg(F.zeroifnull(F.sum("n_pairs"))).first()[0] >= n_pairs:
+            return members
+        mixed = self._with_summary(marked, F.count("in_crowd").alias("n_moved"), having="n_moved < n_members")
+        return self.scratch.store(mixed[members.columns].unionByName(divided.join(crowd, ["doc_id", "component"])))
+
     def _further_stars(self, members: DataFrame, n_centres: float) -> tuple[DataFrame, DataFrame]:
         """Rays from about ``n_centres`` members outside each bucket's largest component, and the other members."""
         shares = members.groupBy("bucket", "component").count()
