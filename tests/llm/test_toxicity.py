@@ -1,5 +1,6 @@
 """The insults here are invented words, made up for the tests."""
 
+import math
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, prose, stored_texts
 from tiercraft.llm import jobs
 from tiercraft.llm.arrays import HashTable
 from tiercraft.llm.boosted_trees import BoostedTrees, IsotonicCurve
@@ -44,7 +45,62 @@ def test_features_of_hand_counted_texts():
     assert (first["second_person_density"], first["second_person_proximity"]) == (1 / 4, 1 / 2)
     assert (first["capital_rate"], first["exclamation_rate"], first["obfuscation_rate"]) == (5 / 28, 2 / 28, 1 / 4)
     assert not any(empty.values())
-    assert (third["densest_passage"], third["second_person_proximity"]) == (1, 0)
+    assert (third["fair_term_count"], third["second_person_proximity"]) == (1, 0)
+
+
+def word_by_word(text, grade_of):
+    """The lexicon and second-person features of a text of small letters, by trying every passage."""
+    words = text.split()
+    grades = [(grade_of.get(word, -1), grade_of.get(word[:4] + "-", -1)) for word in words]
+    weights = [sum(3**grade for grade in pair if grade >= 0) for pair in grades]
+    starts = [no for no, weight in enumerate(weights) if weight]
+    start = max(starts, key=lambda no: sum(weights[no : no + 150]), default=0)
+    passage = dict(list(enumerate(grades))[start : start + 150])
+    counts = [sum(pair[kind] >= least for pair in passage.values()) for kind in (0, 1) for least in range(3)]
+    hits, pronouns = [no for no in passage if max(passage[no]) >= 1], [no for no, w in enumerate(words) if w == "you"]
+    proximity = max((1 / abs(hit - pronoun) for hit in hits for pronoun in pronouns), default=0)
+    densities = [value for count in counts for value in (count, count / min(len(words) or 1, 150))]
+    return [*densities, len(hits), len(pronouns) / (len(words) or 1), proximity]
+
+
+def test_features_agree_with_trying_every_passage():
+    draw, (words, stems) = random.Random(0), Reading.of(pa.array([" ".join(INSULTS)])).terms()
+    lexicon = HashTable.of(np.append(words, stems[:2]), np.array([0, 1, 2, 2, 0]))
+    grade_of = dict(zip([*INSULTS, "zorp-", "wuzz-"], [0, 1, 2, 2, 0]))
+    choices = [*INSULTS, "zorpish", "you", *prose(150, 0).split()]
+    texts = [" ".join(draw.choices(choices, k=n)) for n in (0, 3, 40, 149, 150, 151, 400, 3_000) * 5]
+    found = text_features(pa.array(texts), lexicon)[:, :15]
+    np.testing.assert_allclose(found, [word_by_word(text, grade_of) for text in texts])
+
+
+def test_each_stump_is_the_best_newton_step_of_all_thresholds():
+    draw = random.Random(1)
+    x = [draw.randrange(30) for _ in range(200)]
+    y, margins = [int(draw.random() < abs(value - 12) / 20) for value in x], [0.0] * 200
+    for _ in range(4):
+        chances, steps = [1 / (1 + math.exp(-margin)) for margin in margins], []
+        spreads = [chance * (1 - chance) for chance in chances]
+        for cut in range(29):
+            sides = [[no for no in range(200) if (x[no] > cut) == side] for side in (False, True)]
+            sums = [(sum(y[i] - chances[i] for i in s), 1 + sum(spreads[i] for i in s)) for s in sides]
+            steps.append((sum(g * g / h for g, h in sums), cut, [0.2 * g / h for g, h in sums]))
+        _, cut, leaves = max(steps)
+        margins = [margin + leaves[value > cut] for margin, value in zip(margins, x)]
+    matrix = np.array(x, float)[:, None]
+    assert BoostedTrees.fit(matrix, np.array(y), n_trees=4, depth=1).margins(matrix) == pytest.approx(margins)
+
+
+def test_length_seldom_makes_clean_text_toxic_or_hides_a_toxic_passage(spark, medium_dir):
+    docs, texts, draw = jobs.read_table(spark, medium_dir, "documents"), stored_texts(medium_dir), random.Random(0)
+    fitted = jobs.fit_toxicity(docs, medium_dir)
+    scores = dict(sorted(fitted.score(docs).collect()))
+    clean, toxic = [texts[no] for no in scores if scores[no] < 0.1], [texts[no] for no in scores if scores[no] == 1]
+    toxic, joined = [text for text in toxic if len(text.split()) > 150], [draw.sample(clean, 300) for _ in range(20)]
+    joined += [[*parts[:200], draw.choice(toxic), *parts[200:]] for parts in joined]
+    found = dict(fitted.score(documents(spark, list(map("\n".join, joined)), untidy=False)).collect())
+    flagged = [found[no] >= 0.7 for no in range(40)]
+    # Each text has a thousand passages, so a model that errs on few passages still errs on some of these texts.
+    assert sum(flagged[:20]) <= 2 and sum(flagged[20:]) >= 15
 
 
 def test_trees_learn_an_interaction():

@@ -27,31 +27,27 @@ THRESHOLD = 0.7
 _FOLDS = 5
 # For each grade, how far a term's toxic share must surely lie on the way from the corpus's share to 1.
 _GRADE_FLOORS = (0.2, 0.45, 0.75)
-# Repeating a term in one text is evidence too, but only up to this many uses.
-_USES_PER_TEXT = 4
 _TALLIES = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, trees and a calibration curve, all of bounded size."""
+    """A lexicon, trees and a calibration curve, all bounded by the sample that they were fitted on."""
 
     lexicon: HashTable
     trees: BoostedTrees
     curve: IsotonicCurve
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, sample_rows: int = 40_000, lexicon_terms: int = 20_000, seed: int = 42
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, sample_rows: int = 40_000, seed: int = 42) -> "ToxicityModel":
         """Learn from a seeded sample of at most ``sample_rows`` distinct texts that ``labels`` marks ``toxic`` 0 or 1.
 
         Other labels are ignored, copies of a text count once, and a text with both labels counts as toxic. The
-        lexicon keeps the ``lexicon_terms`` most telling terms. Without a toxic example every text scores 0.
+        lexicon keeps every telling term of the sample. Without a toxic example every text scores 0.
         """
         with Scratch() as scratch:
             sample = scratch.store(_training_sample(corpus(docs), labels, sample_rows, seed, scratch))
-            *fold_lexicons, lexicon = _learn_lexicons(sample, lexicon_terms)
+            *fold_lexicons, lexicon = _learn_lexicons(sample)
             x, y, folds = _cross_fitted_features(sample, fold_lexicons)
         if not y.any():
             log.warning("No text is labelled toxic, so every text will score 0")
@@ -63,7 +59,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability that the whole text is toxic, for every row.
 
-        Null and empty texts score as a text without words does, and equal texts score the same.
+        Null and empty texts score as a text without words does, and equal texts score the same. A long text is judged
+        by its worst passage, so scattered weak terms do not add up, and clean text does not dilute a toxic passage.
         """
         return docs.select("doc_id", self._probability(whole_text()).alias("score"))
 
@@ -88,7 +85,7 @@ def _training_sample(texts: DataFrame, labels: DataFrame, size: int, seed: int,
     return texts.join(F.broadcast(chosen), "doc_id").withColumn("fold", F.pmod("content", F.lit(_FOLDS)))
 
 
-def _learn_lexicons(sample: DataFrame, most_terms: int) -> list[HashTable]:
+def _learn_lexicons(sample: DataFrame) -> list[HashTable]:
     """The lexicon without each fold, and last the lexicon of all folds."""
     prior = sample.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
 
@@ -103,23 +100,21 @@ def _learn_lexicons(sample: DataFrame, most_terms: int) -> list[HashTable]:
     tallies = sample.mapInArrow(_tally_terms, ", ".join(["term long", *(f"{name} int" for name in _TALLIES)]))
     totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in _TALLIES))
     rated = totals.select("term", F.array(*map(strength, range(_FOLDS + 1))).alias("strengths"))
-    best = F.array_max("strengths")
-    found = rated.where(best >= _GRADE_FLOORS[0]).orderBy(best.desc(), "term").limit(most_terms).toArrow()
+    found = rated.where(F.array_max("strengths") >= _GRADE_FLOORS[0]).toArrow()
     terms = found["term"].to_numpy().view(np.uint64)
     grades = np.searchsorted(_GRADE_FLOORS, _matrix(found["strengths"], _FOLDS + 1), "right") - 1
     return [HashTable.of(terms[column >= 0], column[column >= 0]) for column in grades.T]
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term is used, by label and fold."""
+    """The evidence for each term, by label and fold: 1 for a text that uses it, and 1 more per doubling of uses."""
     for batch in small_batches(batches, 4 << 20):
         reading, tally = Reading.of(batch["text"]), batch["toxic"].to_numpy() * _FOLDS + batch["fold"].to_numpy()
         for hashes in reading.terms():
             terms, which = np.unique(hashes, return_inverse=True)
-            uses = np.sort(which * len(batch) + reading.words.owners)
-            counted = uses != np.append(np.full(_USES_PER_TEXT, -1), uses)[: len(uses)]
-            which, owners = np.divmod(uses[counted], len(batch))
-            counts = np.bincount(tally[owners] * len(terms) + which, minlength=len(_TALLIES) * len(terms))
+            pairs, n_uses = np.unique(which * len(batch) + reading.words.owners, return_counts=True)
+            (which, owners), evidence = np.divmod(pairs, len(batch)), np.frexp(n_uses)[1]
+            counts = np.bincount(tally[owners] * len(terms) + which, evidence, len(_TALLIES) * len(terms))
             columns = counts.astype(np.int32).reshape(len(_TALLIES), len(terms))
             yield pa.record_batch([terms.view(np.int64), *columns], ["term", *_TALLIES])
 

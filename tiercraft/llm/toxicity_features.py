@@ -1,4 +1,8 @@
-"""The dense features from which toxicity is scored. They depend on the text alone."""
+"""The dense features from which toxicity is scored. They depend on the text alone, and none grows with its length.
+
+Every word is looked up in the lexicon, and the lexicon's features describe the passage in which its terms weigh most.
+All others are rates over the whole text.
+"""
 
 from dataclasses import dataclass
 
@@ -6,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from tiercraft.functions.hashing import GOLDEN
-from tiercraft.llm.arrays import HashTable, segment_sums
+from tiercraft.llm.arrays import HashTable, offsets_of, ranges, run_heads, segment_sums
 from tiercraft.llm.words import Words, in_range, spaced_bytes
 
 # Second-person words of English, German, French and Spanish.
@@ -23,7 +27,7 @@ TERM_KINDS = ("word", "stem")
 GRADES = ("weak", "fair", "strong")
 FEATURES = (
     *(f"{grade}_{kind}_{measure}" for kind in TERM_KINDS for grade in GRADES for measure in ("count", "density")),
-    "densest_passage",
+    "fair_term_count",
     "second_person_density",
     "second_person_proximity",
     "capital_rate",
@@ -32,7 +36,9 @@ FEATURES = (
     "obfuscation_rate",
 )
 _STEM_BYTES = 4
-_PASSAGE_WORDS = 100
+_PASSAGE_WORDS = 150
+# What a term of each grade weighs, and last a word that has none.
+_GRADE_WEIGHTS = np.array([1, 3, 9, 0], np.int8)
 
 
 @dataclass(frozen=True)
@@ -74,32 +80,40 @@ def text_features(texts: pa.Array, lexicon: HashTable) -> np.ndarray:
     """A row of ``FEATURES`` per text. The lexicon maps terms to their place in ``GRADES``."""
     reading = Reading.of(texts)
     words, terms, n_words = reading.words, reading.terms(), np.maximum(reading.words.counts, 1)
-    grades, columns = [lexicon.get(hashes) for hashes in terms], []
+    grades, columns = _in_worst_passages(np.array([lexicon.get(hashes) for hashes in terms]), words.offsets), []
     for of_kind in grades:
         for least in range(len(GRADES)):
             n_hits = _count_marks(of_kind >= least, words.offsets)
-            columns += [n_hits, n_hits / n_words]
+            columns += [n_hits, n_hits / np.minimum(n_words, _PASSAGE_WORDS)]
 
     hits = np.flatnonzero(np.maximum(*grades) >= GRADES.index("fair"))
     owners = np.searchsorted(words.offsets, hits, "right") - 1
     first, stop = words.offsets[owners], words.offsets[owners + 1]
-    in_passage = np.searchsorted(hits, np.minimum(hits + _PASSAGE_WORDS, stop)) - np.arange(len(hits))
     addressed = HashTable.of(Reading.of(pa.array([SECOND_PERSON])).terms()[0]).get(terms[0]) >= 0
     pronouns = np.concatenate([[-1], np.flatnonzero(addressed), [len(addressed)]])
     around = pronouns[np.searchsorted(pronouns, hits) - [[1], [0]]]
     closeness = (((around >= first) & (around < stop)) / np.maximum(abs(around - hits), 1)).max(axis=0)
+    proximity = np.zeros(len(texts))
+    np.maximum.at(proximity, owners, closeness)
 
-    def highest(values: np.ndarray) -> np.ndarray:
-        per_text = np.zeros(len(texts))
-        np.maximum.at(per_text, owners, values)
-        return per_text
-
-    columns += [highest(in_passage), _count_marks(addressed, words.offsets) / n_words, highest(closeness)]
+    columns += [np.bincount(owners, minlength=len(texts)), _count_marks(addressed, words.offsets) / n_words, proximity]
     punctuation = (reading.raw > ord(" ")) & ~reading.letters & ~in_range(reading.raw, "0", "9")
     for marks in (reading.capitals, punctuation, reading.raw == ord("!")):
         columns.append(segment_sums(marks, reading.byte_offsets, np.int32) / np.diff(reading.byte_offsets))
     return np.column_stack([*columns, np.diff(np.searchsorted(reading.disguised, reading.byte_offsets)) / n_words])
 
 
+def _in_worst_passages(grades: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``grades[kind, word]`` with -1 outside each text's heaviest passage, which is the earliest of equals."""
+    weights = _GRADE_WEIGHTS[grades].sum(axis=0)
+    hits = np.flatnonzero(weights)
+    owners, running = np.searchsorted(offsets, hits, "right") - 1, offsets_of(weights[hits])
+    stops = np.searchsorted(hits, np.minimum(hits + _PASSAGE_WORDS, offsets[owners + 1]))
+    firsts = np.lexsort((running[:-1] - running[stops], owners))[run_heads(owners)]
+    inside, kept = hits[ranges(firsts, stops[firsts] - firsts)], np.full_like(grades, -1)
+    kept[:, inside] = grades[:, inside]
+    return kept
+
+
 def _count_marks(sparse_marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(sparse_marks), offsets))
