@@ -8,10 +8,11 @@ have the shape (step, feature, stream).
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 
@@ -75,10 +76,10 @@ class SparseRows:
         return cls(rows.take(firsts), sums, height)
 
     def add_to(self, matrix: np.ndarray, scales: np.ndarray | None = None) -> None:
-        """Add each row, times its scale. As one opaque item, a row is stored much faster than number by number."""
-        sums, item = matrix.take(self.rows, 0), f"V{matrix.shape[1] * matrix.itemsize}"
+        """Add each row, times its scale."""
+        sums = matrix.take(self.rows, 0)
         sums += self.values if scales is None else _scaled(self.values, scales)
-        matrix.view(item).put(self.rows, sums.view(item))
+        _put_rows(matrix, self.rows, sums)
 
     def __array__(self, dtype=None, copy=None) -> np.ndarray:
         dense = np.zeros((self.height, self.values.shape[1]), dtype or self.values.dtype)
@@ -193,10 +194,12 @@ class Gru:
         to_gates = 0.5 * np.hstack([given[:-hidden], recurrent[:-hidden]])
         to_proposal, to_remembered = given[-hidden:], recurrent[-hidden:]
         states = np.empty((len(inputs), *state.shape), state.dtype)
-        joined = np.empty((len(inputs), 2 * hidden + 1, state.shape[1]), state.dtype)
-        joined[:, :hidden], joined[:, hidden] = self.weights["embedding"].take(inputs, 0).transpose(0, 2, 1), 1
-        half = np.array(0.5, state.dtype)
-        for both, goes_on, after in zip(joined, (inputs != END).astype(state.dtype), states):
+        # Without a trace, every step fills the same array, which then stays in cache.
+        joined = np.empty((1 if trace is None else len(inputs), 2 * hidden + 1, state.shape[1]), state.dtype)
+        joined[:, hidden] = 1
+        half, embeddings = np.array(0.5, state.dtype), self.weights["embedding"]
+        for both, tokens, goes_on, after in zip(cycle(joined), inputs, (inputs != END).astype(state.dtype), states):
+            both[:hidden] = embeddings.take(tokens, 0).T
             embedded, before = both[:-hidden], np.multiply(state, goes_on, out=both[-hidden:])
             gates = to_gates @ both
             np.tanh(gates, out=gates)
@@ -250,10 +253,11 @@ class Gru:
     ) -> np.ndarray:
         """As ``_predict``, with cells of the grid as targets."""
         classes, members = self.weights["classes"], self.weights["members"]
-        order, chances = np.argsort(targets, kind="stable"), np.empty(len(targets))
-        places, (class_of, member_of) = places[order], np.divmod(targets[order].astype(np.intp), len(classes))
+        order, bits = np.argsort(targets, kind="stable"), np.empty(len(targets), rows.dtype)
+        cells, places, side = targets.take(order), places.take(order), len(classes)
+        class_of = cells // side
+        wanted = np.stack([class_of, cells - class_of * side + side]).astype(np.intp)
         class_starts = np.flatnonzero(run_heads(class_of)).tolist()
-        wanted = np.stack([class_of, member_of + len(classes)])
         # States lie within 1 of 0, so a row's length bounds its logits. Small ones need no shift against overflow.
         longest = max(np.einsum("...i,...i", layer, layer).max() for layer in (classes[..., :-1], members[..., :-1]))
         bias = max(np.abs(layer[..., -1]).max() for layer in (classes, members))
@@ -261,11 +265,14 @@ class Gru:
         for first in range(0, len(order), _PREDICTED_AT_ONCE):
             some = slice(first, first + _PREDICTED_AT_ONCE)
             features = rows.take(places[some], 0)
-            bounds = [0, *(start - first for start in class_starts if first < start < some.stop), len(features)]
+            inner = class_starts[bisect_right(class_starts, first) : bisect_left(class_starts, some.stop)]
+            bounds = [0, *(start - first for start in inner), len(features)]
             groups = [(class_of.item(first + start), slice(start, stop)) for start, stop in pairwise(bounds)]
 
-            by_class, by_member = logits = np.empty((2, len(classes), len(features)), rows.dtype)
+            # Logits are in bits, since powers of two are the cheapest to take.
+            by_class, by_member = logits = np.empty((2, side, len(features)), rows.dtype)
             columns = np.ascontiguousarray(features.T)
+            columns *= math.log2(math.e)
             np.matmul(classes, columns, out=by_class)
             for no, group in groups:
                 np.matmul(members[no], columns[:, group], out=by_member[:, group])
@@ -273,23 +280,31 @@ class Gru:
             if needs_shift:
                 logits -= logits.max(axis=1, keepdims=True)
             picked = logits.take(chosen)
-            totals = np.exp(logits, out=logits).sum(axis=1)
-            chances[order[some]] = np.add(*(picked - np.log(totals)))
+            totals = np.ones(side, rows.dtype) @ np.exp2(logits, out=logits)
+            np.add(*(picked - np.log2(totals)), out=bits[some])
             if gradients is None:
                 continue
 
             logits *= 1 / totals[:, None]
-            logits.ravel()[chosen] -= 1
+            logits.put(chosen, logits.take(chosen) - 1)
             gradients["classes"] += by_class @ features
             d_features = np.empty_like(features)
             for no, group in groups:
                 gradients["members"][no] += by_member[:, group] @ features[group]
                 np.matmul(by_member[:, group].T, members[no], out=d_features[group])
             d_features += by_class.T @ classes
-            rows[places[some]] = d_features
+            _put_rows(rows, places[some], d_features)
+        chances = np.empty(len(targets))
+        chances.put(order, bits * math.log(2))
         return chances
 
 
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """As one opaque item, a row is stored much faster than number by number."""
+    item = f"V{matrix.shape[1] * matrix.itemsize}"
+    matrix.view(item).put(rows, values.view(item))
+
+
 def _scaled(rows: np.ndarray, scales: np.ndarray) -> np.ndarray:
     return np.einsum("ij,i->ij", rows, scales)
 
