@@ -35,7 +35,8 @@ def every_window(texts, items, rule):
             for start in range(max(len(words) - len(passage), 0) + 1):
                 held = own[width][start : start + len(passage) - width + 1]
                 n_shared = len(wanted.intersection(held))
-                if 100 * n_shared >= rule.percent * len(wanted) and (rule.percent < 100 or held == runs(passage, width)):
+                in_order = rule.percent < 100 or held == runs(passage, width)
+                if in_order and 100 * n_shared >= rule.percent * len(wanted):
                     shared = [place for place, shingle in enumerate(held, start) if shingle in wanted]
                     hit.update(range(shared[0], shared[-1] + width))
                     found.add(item_id)
@@ -104,9 +105,9 @@ def test_a_common_phrase_proposes_no_window_and_no_step_uses_python(spark, monke
         n_windows.append(windows.count())
         return verified(windows, *others)
 
-    def note_plan(rows, path):
+    def note_plan(rows, *others):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return write(rows, path)
+        return write(rows, *others)
 
     monkeypatch.setattr(decontamination, "_verified", count_windows)
     monkeypatch.setattr(storage, "_write_and_reopen", note_plan)

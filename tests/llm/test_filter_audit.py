@@ -68,8 +68,8 @@ def mixed_corpus():
     texts = [*AWKWARD_TEXTS, prose(30_000, 0, 10**6), "A23456789é", "A2345678é", "ÉÉÉ", "a | b", "Word word " * 50]
     texts += [" ".join(words) for words in (distinct, distinct[1:], distinct[:80] + ["w0"] * 20)]
     texts += [" ".join(distinct[:79] + ["w0"] * 21), " ".join(distinct).upper() + " $", "AA# " * 3]
-    draw = random.Random(0)
-    docs = [(90 - no, draw.choice(["en", "de", None, ""]), text) for no, text in enumerate(texts * 2 + [texts[-1]] * 20)]
+    draw, texts = random.Random(0), texts * 2 + [texts[-1]] * 20
+    docs = [(90 - no, draw.choice(["en", "de", None, ""]), text) for no, text in enumerate(texts)]
     labels = [(no, draw.choice([0, 1, 1, None]), draw.choice([0, 1, 2])) for no, _, _ in docs[::2] + docs[::3]]
     return [*docs, docs[-1], (None, "fr", texts[3])], [*labels, (None, 1, 1), (999, 1, 1)]
 

@@ -104,7 +104,8 @@ def plain_bootstrap(texts):
 
 def test_a_long_chain_of_cues_agrees_with_plain_bootstrapping(spark):
     texts = [f"please contact: user{no}@example.com" for no in range(1_500)]
-    for hop, (earlier, later) in enumerate(pairwise(["please contact:", "my handle", "the login=", "our key", "her tag"])):
+    cues = ["please contact:", "my handle", "the login=", "our key", "her tag"]
+    for hop, (earlier, later) in enumerate(pairwise(cues)):
         texts += [f"{cue} chain{hop}_{no}" for no in range(5 * 4 ** (3 - hop)) for cue in (earlier, later)]
     texts += ["her tag chain3_0"] * 3 + ["my handle nobody", "far away chain0_1", "the login= chain0_1"]
     texts += ["please contact: 2024_01_05", "report of 2024_01_05", "please contact:" + " " * 70 + "member_77"]
@@ -112,7 +113,8 @@ def test_a_long_chain_of_cues_agrees_with_plain_bootstrapping(spark):
     assert {row.pattern: row.confidence for row in findings.patterns.collect()} == pytest.approx(trusted)
     spans = [(texts[no], span) for no, row in by_id(findings.spans).items() for span in row["spans"]]
     assert {text: span["confidence"] for text, span in spans if span["kind"] == "identifier"} == pytest.approx(marked)
-    assert "her tag" in trusted and {texts[-1], texts[-3], "far away chain0_1"} < marked.keys() and texts[-2] not in marked
+    assert "her tag" in trusted and {texts[-1], texts[-3], "far away chain0_1"} < marked.keys()
+    assert texts[-2] not in marked
 
 
 def test_one_round_trusts_only_the_patterns_of_seeds(spark, no_broadcasts):

@@ -42,7 +42,8 @@ def test_the_job_counts_every_document_without_a_shuffle(spark, medium_dir, voca
 
 
 def test_many_partitions_take_one_stage_in_all(spark, vocabulary):
-    docs, context = spark.range(0, 120, 1, 12).selectExpr("id AS doc_id", "'The word ' || id AS text"), spark.sparkContext
+    docs = spark.range(0, 120, 1, 12).selectExpr("id AS doc_id", "'The word ' || id AS text")
+    context = spark.sparkContext
     context.setJobGroup("token counts", "")
     try:
         assert len(count_tokens(docs, vocabulary).collect()) == 120

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercraft.llm.frames import WORD, look_up, whole_text
+from tiercraft.schema import ddl
 from tiercraft.storage import materialize
 
 # A part's result has k * k! rows, which one task builds.
@@ -87,8 +88,8 @@ def audit_filters(
     weights = {f"weight_{no}": F.zeroifnull(loss.cast("long")) for no, loss in enumerate([F.lit(1), *losses.values()])}
     judged = rows.select(F.coalesce(part.cast("string"), F.lit("")), mask, *weights.values())
     masks = judged.toDF("part", "mask", *weights).groupBy("part", "mask").sum(*weights)
-    columns = ["part string", "filter_order string", "step int", *(f"`{name}` long" for name in counts), "filter string"]
-    return masks.groupBy("part").applyInArrow(audit_part, ", ".join(columns))
+    types = {"part": "string", "filter_order": "string", "step": "int", **dict.fromkeys(counts, "long")}
+    return masks.groupBy("part").applyInArrow(audit_part, ddl(types | {"filter": "string"}))
 
 
 def removal_steps(fails: np.ndarray, orders: np.ndarray) -> np.ndarray:

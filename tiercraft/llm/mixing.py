@@ -36,8 +36,8 @@ def plan_mix(
     positive target would otherwise have under 2,000 of them, so a rare source is not rounded away beside a large one.
 
     Returns ``doc_id``, ``size`` in words, ``source_size``, ``target``, ``taken`` (its words in the selected blocks,
-    repeats counted), ``copies`` and ``source``. ``copies`` is for mixes of whole documents, and keeps each source within
-    half a document of its taken words.
+    repeats counted), ``copies`` and ``source``. ``copies`` is for mixes of whole documents, and keeps each source
+    within half a document of its taken words.
     The null source is a source of its own, documents without words are never taken, and equal quotients go to the
     earlier source or shard. The result depends on the seed, not on the order or partitioning of the rows.
     """
@@ -57,7 +57,8 @@ def plan_mix(
 
     before = F.sum("size").over(Window.partitionBy(*shard_key).orderBy("draw", "doc_id")) - F.col("size")
     placed = sharded.withColumn("before", before).join(broadcast_if_small(materialize(quotas)), shard_key)
-    read_before, read_after = (_words_read_before(F.expr(end), most_repeats, seed) for end in ("before", "before + size"))
+    ends = F.col("before"), F.expr("before + size")
+    read_before, read_after = (_words_read_before(end, most_repeats, seed) for end in ends)
     taken = F.when(F.col("size") > 0, read_after - read_before).otherwise(0).cast("long")
     columns = ["doc_id", "size", "source_size", "target"]
     plan = materialize(placed.select(*columns, taken.alias("taken"), F.col("key")[0].alias("source")))
@@ -96,7 +97,7 @@ def _with_copies(plan: DataFrame) -> DataFrame:
 
     A shard cuts at most two, so the number of shards bounds the rows that a source's task ranks.
     """
-    plan = plan.withColumns({"copies": F.expr("taken DIV greatest(size, 1)"), "cut": F.expr("taken % greatest(size, 1)")})
+    plan = plan.selectExpr("*", "taken DIV greatest(size, 1) AS copies", "taken % greatest(size, 1) AS cut")
     source = Window.partitionBy("source")
     rounded_up = F.sum("size").over(source.orderBy(F.desc(F.col("cut") / F.col("size")), "doc_id"))
     comes_nearer = rounded_up - F.col("size") / 2 <= F.sum("cut").over(source)

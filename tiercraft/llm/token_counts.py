@@ -76,7 +76,8 @@ def count_tokens(
     tokenizer = _load(definition)
     _require_dropped_white_space(tokenizer)
     texts = docs.select("doc_id", whole_text())
-    shared = share(docs.sparkSession, PretokenLengths(definition, _frequent_lengths(tokenizer, table_size), cache_slots))
+    table = _frequent_lengths(tokenizer, table_size)
+    shared = share(docs.sparkSession, PretokenLengths(definition, table, cache_slots))
 
     @F.arrow_udf("long")
     def n_tokens(batch: pa.Array) -> pa.Array:
