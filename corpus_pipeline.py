@@ -1,35 +1,25 @@
 """From raw documents to token ids for training: drop toxic texts, copies and near copies, mix the sources, encode.
 
 A stage is a function of the session, the documents that the stage before it kept, and the data folder. Every stage
-but the last returns the columns it was given, with their values unchanged, and an empty table stays empty.
+but the last returns the columns it was given, with their values unchanged, and an empty table stays empty. Texts of
+any length are processed whole. A stage's result is lazy, so a stage called on its own leaves the session's Arrow
+batches small; ``run`` restores that setting.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiercraft.llm.arrays import SLICE_BYTES
 from tiercraft.llm.exact_dedup import find_copies
-from tiercraft.llm.frames import keep_documents, one_row_per_id
+from tiercraft.llm.frames import keep_documents, one_row_per_id, small_arrow_batches, use_small_arrow_batches
 from tiercraft.llm.jobs import PIECE_MODEL, SOURCE_WEIGHTS, fit_toxicity, read_table, tokenizer_file
 from tiercraft.llm.mixing import mixed_documents, plan_mix
 from tiercraft.llm.near_dedup import find_near_copies
 from tiercraft.llm.piece_codec import encode_pieces
 from tiercraft.storage import Scratch, materialize
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 2 MB at a time from now on, unless the session has a limit of its own.
-
-    Spark's default batches of text are tens of megabytes, and each is held several times over outside the heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that score 0.7 or more. Each row is judged by its whole text alone, with null as empty."""
-    _use_small_batches(spark)
+    use_small_arrow_batches(spark)
     return fit_toxicity(docs, sf_dir).drop_toxic(docs)
 
 
@@ -38,27 +28,31 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     From here on, rows without an id are gone and a repeated row counts once.
     """
-    _use_small_batches(spark)
+    use_small_arrow_batches(spark)
     return keep_documents(one_row_per_id(docs), find_copies(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of similar texts. Null and wordless texts resemble nothing, and stay."""
-    _use_small_batches(spark)
+    """Keep the smallest id of each group of similar texts. Null and wordless texts resemble nothing, and stay.
+
+    Long texts are compared by all their shingles, and a pair exactly at the threshold is similar.
+    """
+    use_small_arrow_batches(spark)
     return keep_documents(one_row_per_id(docs), find_near_copies(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each whole document zero to three times, so that the sources' words come to weigh 1, 2, 3 in turn.
 
-    The null source is a source of its own. Null and wordless texts add no words, and go.
+    The null source is a source of its own. Null and wordless texts add no words, and go. A long text is never cut, so
+    a source may miss its target by half of one. Ties go to the earlier source and then to the smaller id.
     """
     return mixed_documents(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, the mix's repeats included, its verified SentencePiece ids. Null and empty texts have none."""
-    _use_small_batches(spark)
+    use_small_arrow_batches(spark)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -75,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back for the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with Scratch() as scratch:
+    with Scratch() as scratch, small_arrow_batches(spark):
         for _, stage in filters:
             before, docs = docs, scratch.store(stage(spark, docs, sf_dir))
             scratch.release(before)
