@@ -43,9 +43,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def fingerprint(spark: SparkSession, pattern: str) -> str:
-    """A digest of the paths, sizes and times of change of the files under a glob pattern. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+def fingerprint(spark: SparkSession, *patterns: str) -> str:
+    """A digest of the paths, sizes and times of change of the files under some glob patterns. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(patterns))
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
