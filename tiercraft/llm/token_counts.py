@@ -7,7 +7,6 @@ tokenizer's vocabulary, so the corpus is read once and nothing is shuffled. Pre-
 """
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
