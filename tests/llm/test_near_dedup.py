@@ -75,6 +75,7 @@ def form_letters(n_texts, n_values, seed=0):
 
 def test_dividing_a_crowd_parts_no_linked_pair(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_CENTRE_GROWTH", 6)
+    monkeypatch.setattr(near_dedup, "_LEAST_CROWD_PAIRS", 1)
     monkeypatch.setattr(crowded_buckets, "_PAIRS_PER_ROW", 1)
     texts = form_letters(500, 12)
     texts += [edited(text, no % 4, no) for no, text in enumerate(texts[:40])] + [stretch(texts[0], 4, None)]
@@ -83,7 +84,7 @@ def test_dividing_a_crowd_parts_no_linked_pair(spark, monkeypatch):
     assert by_id(find_near_copies(documents(spark, texts), ONE_BUCKET)) == expected
 
 
-def test_the_pairs_tested_among_form_letters_grow_about_linearly(spark, monkeypatch):
+def test_the_pairs_tested_among_form_letters_grow_at_most_linearly(spark, monkeypatch):
     n_pairs, join = [], near_dedup.join_skewed
 
     def counted_join(*arguments):
@@ -95,8 +96,7 @@ def test_the_pairs_tested_among_form_letters_grow_about_linearly(spark, monkeypa
     for n_texts in (1_000, 8_000):
         n_pairs.append(0)
         find_near_copies(documents(spark, form_letters(n_texts, 50), untidy=False))
-    print(n_pairs)
-    assert n_pairs[1] < 12 * n_pairs[0]
+    assert n_pairs[1] < 8 * n_pairs[0]
 
 
 def test_shuffled_joins_change_nothing(spark, no_broadcasts):

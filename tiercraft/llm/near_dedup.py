@@ -30,6 +30,8 @@ from tiercraft.storage import Scratch, materialize, prompt_shuffle_cleanup
 
 # Each further round of stars takes about this many times more centres from a bucket.
 _CENTRE_GROWTH = 64
+# Fewer pairs are dismissed sooner than the steps that would divide their buckets can be started.
+_LEAST_CROWD_PAIRS = 5_000_000
 _DIVIDED = "min(component) < max(component) AS divided"
 
 
@@ -172,12 +174,11 @@ class _LinkSearch:
 
         That covers every link within this crowd, so only the buckets that have other members too are kept.
         """
-        loads = self.scratch.store(bucket_loads(members))
-        is_crowded, percent = F.col("n_pairs") > _CENTRE_GROWTH * F.col("n_members"), self.similarity.percent
-        n_pairs = loads.where(is_crowded).agg(F.sum("n_pairs")).first()[0]
-        if not n_pairs:
+        crowded = bucket_loads(members).where(F.col("n_pairs") > _CENTRE_GROWTH * F.col("n_members"))
+        n_pairs, percent = crowded.agg(F.zeroifnull(F.sum("n_pairs"))).first()[0], self.similarity.percent
+        if n_pairs < _LEAST_CROWD_PAIRS:
             return members
-        ids = look_up(members, loads.where(is_crowded), "bucket", "n_members").selectExpr("doc_id", "1 AS in_crowd")
+        ids = look_up(members, self.scratch.store(crowded), "bucket", "n_members").selectExpr("doc_id", "1 AS in_crowd")
         marked = self.scratch.store(members.join(ids.distinct(), "doc_id", "left"))
         crowd = marked.where("in_crowd = 1").groupBy("doc_id", "component", "n_shingles", "reach", "parity")
         crowd = self.scratch.store(crowd.agg(F.min("smallest").alias("smallest")))
