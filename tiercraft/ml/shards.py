@@ -31,6 +31,8 @@ _BLOCK_ROWS = 10_000
 _FEWEST_ROWS_PER_CORE = 50_000
 _UPDATES_PER_CHECKPOINT = 4
 _MOST_TRACKED_OBJECTS = 20_000
+# The sums of more shards than this are merged into one on the executors, which is then worth the extra stage.
+_MOST_SUMS_COLLECTED = 8
 
 
 class Sharding(NamedTuple):
@@ -81,7 +83,7 @@ class Shards:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(shared_root(spark))
         self._spark, self.n_shards, self._n_updates = spark, blocks.getNumPartitions(), 0
-        self._sum_shard, self._change_block = PickledOnce(_sum_shard), PickledOnce(_change_block)
+        self._sum_shard, self._merge, self._change_block = map(PickledOnce, (_sum_shard, _merge, _change_block))
         self._cached: list[RDD] = []
         self._checkpointed: list[RDD] = []
         self._keep(blocks)
@@ -91,11 +93,13 @@ class Shards:
 
         It is called with the ``arguments`` and then a shard's blocks.
         """
-        current, sum_shard, width = self._cached[-1], self._sum_shard, self.n_shards
+        current, sum_shard, merge, width = self._cached[-1], self._sum_shard, self._merge, self.n_shards
         sums = current.mapPartitionsWithIndex(lambda no, blocks: sum_shard(no, blocks, summarise, arguments))
         while width > FAN_IN:
             width = math.ceil(width / FAN_IN)
             sums = sums.groupBy(lambda numbered: numbered[0] // FAN_IN, width, int).mapValues(_merge)
+        if self.n_shards > _MOST_SUMS_COLLECTED:
+            sums = sums.repartition(1).mapPartitions(lambda numbered: [(0, merge(numbered))])
         total = _add_in_order(sums.collect())
         self.release(n_kept=1)
         return total
