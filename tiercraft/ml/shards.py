@@ -134,10 +134,8 @@ def sharded(examples: DataFrame, sharding: Sharding = Sharding()) -> Iterator[Sh
     """Hold examples that have a ``fold_no`` as ``Shards`` for the length of a fit."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        shard = pa.concat_batches(batches) if batches else []
-        for start in range(0, len(shard), _BLOCK_ROWS):
-            features, *others = shard[start : start + _BLOCK_ROWS].columns
+        for batch in _in_blocks(batches):
+            features, *others = batch.columns
             block = Block(TaskContext.get().partitionId(), to_matrix(features), *(each.to_numpy() for each in others))
             yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
@@ -156,6 +154,21 @@ def with_validation(examples: DataFrame, validation: DataFrame | None) -> DataFr
     return rows if validation is None else rows.unionByName(validation.withColumn("fold_no", F.lit(VALIDATION_FOLD)))
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a block's size, each passed on as soon as it is full."""
+    held = []
+    for batch in batches:
+        while len(batch):
+            room = _BLOCK_ROWS - sum(map(len, held))
+            held.append(batch[:room])
+            if len(batch) >= room:
+                yield pa.concat_batches(held)
+                held = []
+            batch = batch[room:]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _sum_shard(shard_no: int, blocks: Iterator[tuple], summarise: Callable, arguments: tuple) -> Iterator[tuple]:
     # A worker collects garbage after each task, and walking the objects of its imports takes longer than a short pass.
     if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
