@@ -5,10 +5,10 @@ soft-margin machine per pair of tiers is solved in the primal, over all rows, wi
 (Chapelle, 2007). Tasks only sum losses and gradients, and all settings and folds of a search share each pass.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tiercraft.functions.tiers import likeliest_tier
 from tiercraft.ml.base import map_features
 from tiercraft.ml.optimize import minimise
-from tiercraft.ml.shards import Block, Shards, sharded
+from tiercraft.ml.shards import Block, Sharding, Shards, sharded
 from tiercraft.operators.sampling import seeded_sample
 from tiercraft.schema import SEED, TIERS
+from tiercraft.session import PickledOnce
 from tiercraft.storage import read_json, write_json
 
 # A fold number that no row has, for fitting on every row.
@@ -32,6 +33,10 @@ _SMOOTHING = 0.5
 # The intercept is the weight of a constant feature this large, which leaves it all but unpenalised.
 _INTERCEPT_SCALE = 100.0
 _TOLERANCE = 1e-4
+# The similarities of this many rows stay in the processor's cache while they are used.
+_ROWS_AT_ONCE = 192
+# A pass is heavy per row, so shards are kept small enough to spread evenly over the cores.
+_SHARDING = Sharding(most_rows=125_000)
 
 
 class Machine(NamedTuple):
@@ -43,8 +48,9 @@ class Machine(NamedTuple):
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         """Each tier's worst margin against another; it is positive only for a tier that beats both."""
-        duels = _kernel(features, self.landmarks, self.gamma) @ self.coefficients
-        return np.where(SIDES != 0, duels[:, None, :] * SIDES, np.inf).min(axis=2)
+        rows, marks = _extended(features), self.gamma * _marks(self.landmarks)
+        duels = np.concatenate([_similarity(some, marks) @ self.coefficients for some in _portions(rows)]).T
+        return np.column_stack([(duels[sides != 0] * sides[sides != 0, None]).min(axis=0) for sides in SIDES])
 
     def to_json(self) -> list:
         """The machine as plain lists."""
@@ -131,7 +137,7 @@ def fit_machines(
     examples: DataFrame, settings: Sequence[KernelSvm], held_out: Sequence[int]
 ) -> dict[int, list[Machine]]:
     """For each held-out fold, one machine per setting, fitted on the rows of the other folds."""
-    with sharded(examples) as shards:
+    with sharded(examples, _SHARDING) as shards:
         spaces, spectra = _decorrelate(shards, _spaces(examples, shards, settings, held_out))
         coefficients = _solve(shards, spaces, spectra, settings)
     machines = {fold: [None] * len(settings) for fold in held_out}
@@ -143,12 +149,28 @@ def fit_machines(
 
 def _kernel(features: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """Similarity of each row to each landmark, then a column of ones. One product gives all the exponents."""
-    rows = np.column_stack([features, (features**2).sum(axis=1), np.ones(len(features))])
+    return _similarity(_extended(features), gamma * _marks(landmarks))
+
+
+def _extended(features: np.ndarray) -> np.ndarray:
+    return np.column_stack([features, (features**2).sum(axis=1), np.ones(len(features))])
+
+
+def _marks(landmarks: np.ndarray) -> np.ndarray:
+    """An extended row times this is minus its squared distance to each landmark, and then 0."""
     marks = np.column_stack([2 * landmarks, -np.ones(len(landmarks)), -(landmarks**2).sum(axis=1)])
-    exponents = rows @ np.vstack([gamma * marks, np.zeros(marks.shape[1])]).T
+    return np.vstack([marks, np.zeros(marks.shape[1])]).T
+
+
+def _similarity(rows: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    exponents = rows @ marks
     return np.exp(exponents, out=exponents)
 
 
+def _portions(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, max(len(rows), 1), _ROWS_AT_ONCE)]
+
+
 def _spaces(
     examples: DataFrame, shards: Shards, settings: Sequence[KernelSvm], held_out: Sequence[int]
 ) -> list[_Space]:
@@ -211,13 +233,14 @@ def _solve(
     penalties = [np.repeat([settings[no].c for no in space.setting_nos], SIDES.shape[1]) for space in spaces]
     stretch = np.vstack([(1 + np.outer(c, spectrum) / 2) ** -0.5 for c, spectrum in zip(penalties, spectra)])
     c, borders = np.concatenate(penalties), np.cumsum([len(own) for own in penalties])[:-1]
+    hinge_sums = PickledOnce(_hinge_sums)
 
     def coefficients(point: np.ndarray) -> list[np.ndarray]:
         return [space.basis @ weights.T for space, weights in zip(spaces, np.vsplit(point * stretch, borders))]
 
     def evaluate(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        trials = [(s.held_out, Machine(s.landmarks, s.gamma, own)) for s, own in zip(spaces, coefficients(point))]
-        sums = shards.sum(lambda blocks: ([_hinge(block, *trial) for trial in trials] for block in blocks))
+        trials = [(s.held_out, s.landmarks, s.gamma, own) for s, own in zip(spaces, coefficients(point))]
+        sums = shards.sum(hinge_sums, trials)
         loss = np.concatenate([loss for loss, _ in sums])
         slope = np.vstack([gradient @ space.basis for space, (_, gradient) in zip(spaces, sums)])
         weights = point * stretch
@@ -226,11 +249,61 @@ def _solve(
     return coefficients(minimise(evaluate, stretch.shape, _TOLERANCE, max(setting.max_passes for setting in settings)))
 
 
-def _hinge(block: Block, held_out: int, machine: Machine) -> tuple[np.ndarray, np.ndarray]:
-    """Summed smoothed hinge loss of each column of coefficients, and its gradient."""
-    kept = block.fold_no != held_out
-    similarity = _kernel(block.features[kept], machine.landmarks, machine.gamma)
-    sides = np.tile(SIDES, machine.coefficients.shape[1] // SIDES.shape[1])[block.actual[kept]]
-    violation = np.abs(sides) * (1 + _SMOOTHING / 2 - sides * (similarity @ machine.coefficients))
-    pull = (violation / _SMOOTHING).clip(0, 1)
-    return (pull * (violation - pull * _SMOOTHING / 2)).sum(axis=0), -(pull * sides).T @ similarity
+def _hinge_sums(trials: Sequence[tuple], blocks: Iterator[Block]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """Per held-out fold and machine, the summed smoothed hinge loss of each column of coefficients and its gradient."""
+    by_gamma = defaultdict(dict)
+    for no, (held_out, landmarks, gamma, coefficients) in enumerate(trials):
+        by_gamma[gamma][no] = held_out, landmarks, coefficients
+    kernels = [_SharedKernel(*sharing) for sharing in by_gamma.items()]
+    for block in blocks:
+        rows = _extended(block.features)
+        for fold, tier in product(np.unique(block.fold_no), TIERS):
+            alike = rows.compress((block.fold_no == fold) & (block.actual == tier), axis=0)
+            for kernel in kernels:
+                kernel.add(alike, fold, tier)
+    sums = dict(numbered for kernel in kernels for numbered in kernel.sums())
+    yield [sums[no] for no in range(len(trials))]
+
+
+class _SharedKernel:
+    """The hinge sums of machines with one gamma.
+
+    Folds have most of their landmarks in common, so a row's similarity to each is worked out once for all of them.
+    """
+
+    def __init__(self, gamma: float, trials: dict[int, tuple]):
+        places, landmarks, held_out, self._cells = {}, [], [], {}
+        for no, (fold, own, coefficients) in trials.items():
+            # A landmark that one machine has twice needs two places.
+            seen, rows = Counter(), []
+            for landmark, key in zip(own, map(bytes, own)):
+                seen[key] += 1
+                rows.append(places.setdefault((key, seen[key]), len(places)))
+                landmarks += [landmark] * (len(places) - len(landmarks))
+            self._cells[no] = np.ix_(len(held_out) + np.arange(coefficients.shape[1]), [*rows, -1])
+            held_out += [fold] * coefficients.shape[1]
+        self._marks, self._held_out = gamma * _marks(np.array(landmarks)), np.array(held_out)
+        self._coefficients, self._gradient = np.zeros((2, len(held_out), len(landmarks) + 1))
+        self._sides, self._loss = np.tile(SIDES, len(held_out) // SIDES.shape[1]), np.zeros(len(held_out))
+        for no, (_, _, coefficients) in trials.items():
+            self._coefficients[self._cells[no]] = coefficients.T
+
+    def add(self, rows: np.ndarray, fold: int, tier: int) -> None:
+        """Count extended rows of one fold and tier, in the columns that are fitted on them."""
+        columns = np.flatnonzero((self._held_out != fold) & (self._sides[tier] != 0))
+        if not len(columns) or not len(rows):
+            return
+        sides = self._sides[tier, columns, None]
+        signed, loss, gradient = sides * self._coefficients[columns], 0, 0
+        for some in _portions(rows):
+            similarity = _similarity(some, self._marks)
+            violation = 1 + _SMOOTHING / 2 - signed @ similarity.T
+            pull = (violation / _SMOOTHING).clip(0, 1)
+            loss += (pull * (violation - pull * (_SMOOTHING / 2))).sum(axis=1)
+            gradient += pull @ similarity
+        self._loss[columns] += loss
+        self._gradient[columns] -= sides * gradient
+
+    def sums(self) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+        """The number of each trial, with its losses and their gradients."""
+        return ((no, (self._loss[cells[0][:, 0]], self._gradient[cells])) for no, cells in self._cells.items())
