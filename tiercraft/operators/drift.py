@@ -1,16 +1,24 @@
 """How far the features of new rows lie from those that a model was trained on."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercraft.functions.numeric import without_noise
+from tiercraft.functions.numeric import double_array, without_noise
 from tiercraft.functions.statistics import mean, population_deviation
 from tiercraft.operators.reshape import melt, with_every_group
+from tiercraft.schema import SEED
 from tiercraft.storage import materialize
 
 _SIDES = ("train", "new")
+# A feature's values are cut into ordered ranges of about this many rows, by a random draw of a few rows for each.
+_ROWS_PER_RANGE = 1_000_000
+_DRAWS_PER_RANGE = 250
+_ROWS_AT_ONCE = 200_000
 
 
 def feature_drift(train: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -20,35 +28,74 @@ def feature_drift(train: DataFrame, new: DataFrame, features: Sequence[str]) ->
     side is empty, its mean and both measures are null.
     """
     both = [rows.select(F.lit(side).alias("side"), *features) for side, rows in zip(_SIDES, (train, new))]
-    values = melt(materialize(both[0].union(both[1])), features, ["side"])
+    stored = materialize(both[0].union(both[1]))
+    values = melt(stored, features, ["side"])
     on_side = {side: F.when(F.col("side") == side, F.col("value")) for side in _SIDES}
     counts = [F.count(value).alias(f"n_{side}") for side, value in on_side.items()]
     means = [mean(value).alias(f"{side}_mean") for side, value in on_side.items()]
     unit = F.coalesce(F.nullif(population_deviation(on_side["train"]), F.lit(0.0)), F.lit(1.0))
     shift = (mean(on_side["new"]) - mean(on_side["train"])) / unit
     moments = values.groupBy("column_name").agg(*counts, *means, shift.alias("mean_shift"))
-    distances = _ks_distances(values.groupBy("column_name", without_noise(F.col("value")).alias("at")).agg(*counts))
-    report = with_every_group(moments.join(distances, "column_name"), zip(features), "column_name string")
+    distances = _ks_distances(_value_counts(stored, features))
+    report = with_every_group(moments.join(distances, "column_name", "left"), zip(features), "column_name string")
     return report.fillna(0, ["n_train", "n_new"]).withColumnRenamed("column_name", "feature_name")
 
 
-def _ks_distances(counts: DataFrame) -> DataFrame:
-    """The widest gap between the two sides' cumulative shares, from their counts ``at`` each value.
+def _value_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each task's distinct values ``at`` which a feature lies, and their ``counts`` per side, packed by range."""
+    n_rows = max(rows.count(), 1)
+    n_ranges, cuts = math.ceil(n_rows / _ROWS_PER_RANGE), {}
+    if n_ranges > 1:
+        drawn = melt(rows.sample(min(_DRAWS_PER_RANGE * n_ranges / n_rows, 1.0), SEED), features)
+        levels = double_array(no / n_ranges for no in range(1, n_ranges))
+        cuts = dict(drawn.groupBy("column_name").agg(F.percentile_approx("value", levels, 8 * n_ranges)).collect())
 
-    Values are cut into ordered ranges, each with its own running sums. Only the ranges' totals, a row per partition
-    and feature, pass through a window over a whole feature.
+    def pack(table: pa.Table) -> Iterator[tuple]:
+        is_new = table["is_new"].to_numpy()
+        for name, column in zip(features, table.columns):
+            values = column.to_numpy()
+            at, place = np.unique(values[(is_known := np.isfinite(values))], return_inverse=True)
+            counts = np.bincount(2 * place + is_new[is_known], minlength=2 * len(at)).astype(np.int32).reshape(-1, 2)
+            borders = np.searchsorted(at, cuts.get(name) or [])
+            for part, (own, own_counts) in enumerate(zip(np.split(at, borders), np.split(counts, borders))):
+                if len(own):
+                    yield name, part, *own_counts.sum(axis=0).tolist(), own.tobytes(), own_counts.tobytes()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < _ROWS_AT_ONCE and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            if packed := list(pack(pa.Table.from_batches(held))):
+                yield pa.record_batch(list(map(list, zip(*packed))), ["column_name", "part", *_SIDES, "at", "counts"])
+
+    columns = [without_noise(F.col(name).cast("double")).alias(f"at_{no}") for no, name in enumerate(features)]
+    schema = "column_name string, part long, train long, new long, at binary, counts binary"
+    return materialize(rows.select(*columns, F.expr("side = 'new' AS is_new")).mapInArrow(count, schema))
+
+
+def _ks_distances(packed: DataFrame) -> DataFrame:
+    """The widest gap between the two sides' cumulative shares, from ``_value_counts``.
+
+    Each range has its own running sums. Only the ranges' totals pass through a window over a whole feature.
     """
-    ranged = materialize(counts.repartitionByRange("column_name", "at").withColumn("part", F.spark_partition_id()))
     feature, key = Window.partitionBy("column_name"), ["column_name", "part"]
-    totals = ranged.groupBy(*key).agg(*(F.sum(f"n_{side}").alias(side) for side in _SIDES))
+    totals = packed.groupBy(*key).agg(*(F.sum(side).alias(side) for side in _SIDES))
     offsets = totals.select(
         *key,
         *((F.sum(side).over(feature.orderBy("part")) - F.col(side)).alias(f"{side}_below") for side in _SIDES),
         *(F.sum(side).over(feature).alias(f"{side}_rows") for side in _SIDES),
     )
-    so_far = Window.partitionBy(*key).orderBy("at")
-    train, new = (
-        F.try_divide(F.col(f"{side}_below") + F.sum(f"n_{side}").over(so_far), f"{side}_rows") for side in _SIDES
-    )
-    gaps = ranged.join(F.broadcast(offsets), key).select("column_name", F.abs(train - new).alias("gap"))
+
+    def widest_gap(own: pa.Table) -> pa.Table:
+        _, place = np.unique(np.frombuffer(b"".join(own["at"].to_pylist())), return_inverse=True)
+        counts = np.frombuffer(b"".join(own["counts"].to_pylist()), np.int32).reshape(-1, 2)
+        train, new = (
+            (own[f"{side}_below"][0].as_py() + np.bincount(place, on_side).cumsum()) / own[f"{side}_rows"][0].as_py()
+            for side, on_side in zip(_SIDES, counts.T)
+        )
+        return pa.table({"column_name": own["column_name"][:1], "gap": [np.abs(train - new).max()]})
+
+    ranges = packed.join(F.broadcast(offsets.where("train_rows > 0 AND new_rows > 0")), key).groupBy(*key)
+    gaps = ranges.applyInArrow(widest_gap, "column_name string, gap double")
     return gaps.groupBy("column_name").agg(F.max("gap").alias("ks_distance"))

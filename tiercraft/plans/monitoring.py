@@ -15,6 +15,7 @@ from tiercraft.operators.features import BASE_FEATURES, EXTENDED_FEATURES, base_
 from tiercraft.plans.activity import DEFAULT_AS_OF, account_matrix
 from tiercraft.session import run_together
 from tiercraft.sources.tables import read_profiles, read_table, read_uploads
+from tiercraft.storage import materialize
 
 
 def feature_drift(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -26,7 +27,7 @@ def feature_drift(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     profiles = read_profiles(spark, data_dir)
     cleaning = Cleaning.of(profiles)
     codes, users = cleaning.codes, read_table(spark, data_dir, "external_users")
-    extended = extended_matrix(profiles, codes)
+    extended = materialize(extended_matrix(profiles, codes, keys=()))
     sources = {
         "uploads": (extended, extended_matrix(read_uploads(spark, data_dir), codes, keys=()), EXTENDED_FEATURES),
         "external": (base_matrix(cleaning.rows()), export_matrix(users, codes), BASE_FEATURES),
