@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from tests.test_models import slope
-from tiercraft.ml.forest import RandomForest, held_out
+from tiercraft.ml.forest import RandomForest, held_out, voting
 from tiercraft.session import small_arrow_batches
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -34,3 +34,12 @@ def test_the_session_keeps_its_own_limit_even_after_a_failure(spark, limit):
         assert limit in (None, session.conf.get(SETTING))
         raise InterruptedError
     assert session.conf.get(SETTING, None) == limit
+
+
+def test_a_forest_too_large_to_broadcast_votes_in_small_batches(spark, monkeypatch):
+    sizes, vote = [], voting._vote_in_crowns
+    forest = RandomForest(n_trees=1, max_depth=3).fit(slope(spark))
+    expected = sorted(forest.transform(slope(spark)).collect())
+    monkeypatch.setattr("tiercraft.ml.forest.model.BROADCAST_BYTES", 0)
+    monkeypatch.setattr(voting, "_vote_in_crowns", lambda *given: sizes.append(largest_batch(spark)) or vote(*given))
+    assert sorted(forest.transform(slope(spark)).collect()) == expected and sizes == [5]
