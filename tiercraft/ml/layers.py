@@ -11,6 +11,10 @@ _NORM_EPSILON = 1e-5
 _NORM_MOMENTUM = 0.1
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
+# The moments of a unit that never fires decay into subnormal floats, on which arithmetic is many times slower. They are
+# set to zero on their way there, at sizes that are far too small to move a weight.
+_NEGLIGIBLE_MOMENTS = {"first": 1e-25, "second": 1e-33}
+_STEPS_PER_CLEARING = 64
 
 
 class Layers(NamedTuple):
@@ -138,6 +142,9 @@ def adam_step(state: dict, gradient: np.ndarray, learning_rate: float) -> None:
     """Move the weights, in place, by one step of Adam (Kingma and Ba, 2015)."""
     state["steps"] += 1
     first, second, steps = state["first"], state["second"], float(state["steps"][0])
+    if steps % _STEPS_PER_CLEARING < 1:
+        for name, negligible in _NEGLIGIBLE_MOMENTS.items():
+            state[name][np.abs(state[name]) < negligible] = 0
     move = gradient - first
     move *= 1 - _ADAM_DECAYS[0]
     first += move
