@@ -1,5 +1,6 @@
 """The arithmetic of a feed-forward network on one mini-batch, as run inside a task."""
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -55,7 +56,8 @@ class Layers(NamedTuple):
         self, state: dict, features: np.ndarray, actual: np.ndarray, shares: np.ndarray, rng: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
         """Log probabilities in training mode, and the gradient of the cross-entropy weighted by ``shares``."""
-        return Backpropagation(self, state).run(features, actual[:, None] == np.arange(self.sizes[-1]), shares, rng)
+        is_actual = actual[:, None] == np.arange(self.sizes[-1])
+        return Backpropagation(self, state).run(features, is_actual, shares, Dropout(rng))
 
     def _unpack(self, flat: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Views of each layer's matrix, bias, and gain and shift after normalisation."""
@@ -69,6 +71,30 @@ class Layers(NamedTuple):
         return np.hsplit(state["norms"], np.cumsum(self.sizes[1:-2], dtype=int))
 
 
+class Dropout:
+    """Takes over a default generator, and keeps the units whose single-precision draw from it would reach the rate.
+
+    Such a draw is the top 24 bits of half a random word, and whole words come several times faster.
+    """
+
+    def __init__(self, rng: np.random.Generator):
+        self._words, self._terms, state = rng.bit_generator.random_raw, {}, rng.bit_generator.state
+        self._spare = np.array([state["uinteger"]] * state["has_uint32"], np.uint32)
+
+    def factors(self, outputs: np.ndarray, rate: float) -> np.ndarray:
+        """Zero for each output that is dropped, and for the others what makes up for that."""
+        halves = self._words((outputs.size - len(self._spare) + 1) // 2).astype("<u8", copy=False).view("<u4")
+        if len(self._spare):
+            halves = np.concatenate([self._spare, halves])
+        draws, self._spare = halves[: outputs.size].reshape(outputs.shape), halves[outputs.size :]
+        if rate not in self._terms:
+            self._terms[rate] = np.uint32(math.ceil(np.float32(rate) * 2**24) << 8), 1 / outputs.dtype.type(1 - rate)
+        lowest_kept, factor = self._terms[rate]
+        kept = _ones_where(draws >= lowest_kept, outputs.dtype)
+        kept *= factor
+        return kept
+
+
 class Backpropagation:
     """``Layers.gradient`` for many mini-batches in a row, with a state whose arrays only change in place.
 
@@ -83,7 +109,7 @@ class Backpropagation:
         self._backward = list(zip(hidden, slots))[::-1]
 
     def run(
-        self, features: np.ndarray, is_actual: np.ndarray, shares: np.ndarray, rng: np.random.Generator
+        self, features: np.ndarray, is_actual: np.ndarray, shares: np.ndarray, dropout: Dropout
     ) -> tuple[np.ndarray, np.ndarray]:
         """Log probabilities, and the gradient, which the next run overwrites. ``is_actual`` has a column per tier."""
         tape, size = [], len(features)
@@ -103,8 +129,7 @@ class Backpropagation:
                 np.multiply(normal, gain, out=output)
                 output += shift
             if rate:
-                kept = _ones_where(rng.random(output.shape, np.float32) >= rate, output.dtype)
-                kept *= 1 / output.dtype.type(1 - rate)
+                kept = dropout.factors(output, rate)
                 output *= kept
             tape.append((features, is_active, normal, spread, kept))
             features = output

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercraft.ml.base import feature_count, map_features, with_probabilities
-from tiercraft.ml.layers import Backpropagation, Layers, adam_step
+from tiercraft.ml.layers import Backpropagation, Dropout, Layers, adam_step
 from tiercraft.ml.shards import VALIDATION_FOLD, Block, Sharding, Shards, sharded, with_validation
 from tiercraft.operators.partials import add
 from tiercraft.operators.sampling import stratified_split
@@ -210,10 +210,10 @@ class _Trainer(NamedTuple):
             order = rng.permutation(np.flatnonzero(~held & (learning_rate is not None)))
             features, actual = block.features.astype(np.float32).take(order, axis=0), block.actual[order]
             weights, is_actual = self.tier_weights[actual], np.equal.outer(actual, TIERS).astype(np.float32)
-            log_p, batches = np.empty_like(is_actual), self._batches(len(order))
+            log_p, batches, dropout = np.empty_like(is_actual), self._batches(len(order)), Dropout(rng)
             for batch in batches:
                 shares = weights[batch] / weights[batch].sum()
-                log_p[batch], gradient = backpropagation.run(features[batch], is_actual[batch], shares, rng)
+                log_p[batch], gradient = backpropagation.run(features[batch], is_actual[batch], shares, dropout)
                 adam_step(state, gradient, learning_rate)
             train = add(train, self._tally(log_p, actual, batches))
         yield {name: values.astype(float) * train["rows"] for name, values in state.items()}, train, validation
