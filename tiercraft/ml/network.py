@@ -109,6 +109,7 @@ class NeuralNetwork:
 
     def _train(self, shards: Shards, layers: Layers) -> NetworkModel:
         counts = shards.tier_counts()
+        shards.update(_set_validation_aside)
         tier_weights = counts.sum() / np.maximum(counts, 1) if self.balance_tiers else np.ones(len(TIERS))
         trainer = _Trainer(layers, tier_weights.astype(np.float32), self.batch_size, self.seed)
         schedule = Schedule(self.learning_rate, self.plateau_epochs, self.stop_on)
@@ -197,18 +198,17 @@ class _Trainer(NamedTuple):
     def train_shard(self, start: dict, epoch_no: int, learning_rate: float | None, blocks: Iterator[Block]) -> Iterator:
         """Yield the shard's new state times its train rows, and the tallies of training and of validation.
 
-        Without a learning rate, no row trains.
+        The blocks are those of ``_set_validation_aside``. Without a learning rate, no row trains.
         """
         state = {name: values.astype(np.float32) for name, values in start.items()}
         backpropagation = Backpropagation(self.layers, state)
         train = validation = {"loss": 0.0, "weight": 0.0, "right": 0, "rows": 0}
         for block_no, block in enumerate(blocks):
             rng = np.random.default_rng([self.seed, epoch_no, block.shard_no, block_no])
-            held = block.fold_no == VALIDATION_FOLD
-            log_p = self.layers.log_probabilities(start, block.features[held])
-            validation = add(validation, self._tally(log_p, block.actual[held]))
-            order = rng.permutation(np.flatnonzero(~held & (learning_rate is not None)))
-            features, actual = block.features.astype(np.float32).take(order, axis=0), block.actual[order]
+            held_features, held_actual = block.state
+            validation = add(validation, self._tally(self.layers.log_probabilities(start, held_features), held_actual))
+            order = rng.permutation(0 if learning_rate is None else len(block.actual))
+            features, actual = block.features.take(order, axis=0), block.actual[order]
             weights, is_actual = self.tier_weights[actual], np.equal.outer(actual, TIERS).astype(np.float32)
             log_p, batches, dropout = np.empty_like(is_actual), self._batches(len(order)), Dropout(rng)
             for batch in batches:
@@ -234,6 +234,13 @@ class _Trainer(NamedTuple):
         }
 
 
+def _set_validation_aside(block: Block) -> Block:
+    """Only what every epoch reads: the train rows in the precision of training, and as ``state`` the other rows."""
+    held, actual = block.fold_no == VALIDATION_FOLD, block.actual.astype(np.uint8)
+    train, validation = block.features[~held].astype(np.float32), (block.features[held], actual[held])
+    return block._replace(features=train, actual=actual[~held], row_id=None, fold_no=None, state=validation)
+
+
 def _run_epoch(shards: Shards, trainer: _Trainer, start: dict, epoch_no: int, learning_rate: float | None) -> _Pass:
     states, train, validation = shards.sum(partial(trainer.train_shard, start, epoch_no, learning_rate))
     state = start if learning_rate is None else {name: total / train["rows"] for name, total in states.items()}
