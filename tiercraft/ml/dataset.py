@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tiercraft.operators.sampling import stratified_folds, stratified_split
 from tiercraft.operators.scaling import Scaler
 from tiercraft.schema import LABEL, ROW_ID, SEED
+from tiercraft.session import compilable_methods
 from tiercraft.storage import materialize
 
 
@@ -23,7 +24,8 @@ class Dataset:
     def prepare(cls, matrix: DataFrame, shares: Mapping[str, int], seed: int = SEED) -> "Dataset":
         """Split the labelled rows of a feature matrix by tier, and scale them by the train rows alone."""
         features = [name for name in matrix.columns if name not in (ROW_ID, LABEL)]
-        stored = materialize(matrix.withColumnRenamed(LABEL, "actual"))
+        with compilable_methods(matrix.sparkSession):
+            stored = materialize(matrix.withColumnRenamed(LABEL, "actual"))
         rows = stratified_split(stored, {"split_name": shares}, "actual", seed)
         scaler = Scaler.fit(rows.where("split_name = 'train'"), features)
         if not scaler.n_rows:

@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercraft.ml.base import feature_count, map_features, with_probabilities
-from tiercraft.ml.layers import Backpropagation, Dropout, Layers, adam_step
+from tiercraft.ml.layers import Backpropagation, Layers, adam_step, aligned, with_ones
 from tiercraft.ml.shards import VALIDATION_FOLD, Block, Sharding, Shards, sharded, with_validation
-from tiercraft.operators.partials import add
+from tiercraft.operators.partials import add, keep_freed_memory
 from tiercraft.operators.sampling import stratified_split
 from tiercraft.schema import SEED, TIERS
 from tiercraft.session import small_frame
@@ -200,21 +200,23 @@ class _Trainer(NamedTuple):
 
         The blocks are those of ``_set_validation_aside``. Without a learning rate, no row trains.
         """
-        state = {name: values.astype(np.float32) for name, values in start.items()}
-        backpropagation = Backpropagation(self.layers, state)
+        keep_freed_memory()
+        state = {name: aligned(values.astype(np.float32)) for name, values in start.items()}
+        backpropagation, room = Backpropagation(self.layers, state), [aligned(state["weights"]) for _ in range(2)]
         train = validation = {"loss": 0.0, "weight": 0.0, "right": 0, "rows": 0}
         for block_no, block in enumerate(blocks):
             rng = np.random.default_rng([self.seed, epoch_no, block.shard_no, block_no])
             held_features, held_actual = block.state
             validation = add(validation, self._tally(self.layers.log_probabilities(start, held_features), held_actual))
             order = rng.permutation(0 if learning_rate is None else len(block.actual))
-            features, actual = block.features.take(order, axis=0), block.actual[order]
-            weights, is_actual = self.tier_weights[actual], np.equal.outer(actual, TIERS).astype(np.float32)
-            log_p, batches, dropout = np.empty_like(is_actual), self._batches(len(order)), Dropout(rng)
-            for batch in batches:
-                shares = weights[batch] / weights[batch].sum()
+            features, actual = with_ones(block.features.take(order, axis=0)), block.actual[order]
+            weights, is_actual = self.tier_weights[actual], np.equal.outer(TIERS, actual).T.astype(np.float32)
+            log_p, batches = np.empty_like(is_actual), self._batches(len(order))
+            batch_shares = [weights[batch] / weights[batch].sum() for batch in batches]
+            dropout = self.layers.dropout_for(list(map(len, batch_shares)), rng)
+            for batch, shares in zip(batches, batch_shares):
                 log_p[batch], gradient = backpropagation.run(features[batch], is_actual[batch], shares, dropout)
-                adam_step(state, gradient, learning_rate)
+                adam_step(state, gradient, learning_rate, room)
             train = add(train, self._tally(log_p, actual, batches))
         yield {name: values.astype(float) * train["rows"] for name, values in state.items()}, train, validation
 

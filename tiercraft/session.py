@@ -4,7 +4,7 @@ import pickle
 import socket
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a larger method. Wide projections run three times faster when split below this size.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    _METHOD_BYTES_SETTING: "8000",
     # Recording a Python call site for every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -62,20 +63,29 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(PickledOnce(value))
 
 
-@contextmanager
-def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Send rows to Python a few megabytes at a time, unless the session has a limit of its own.
 
     Large binary values fill Spark's batches of 64 MB, and finding fresh memory for those takes longer than the work.
     """
-    is_unset = spark.conf.get(_BATCH_BYTES_SETTING, None) is None
+    return _unless_set(spark, _BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+
+
+def compilable_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep generated code small enough for the JVM to compile, unless the session has a limit of its own."""
+    return _unless_set(spark, _METHOD_BYTES_SETTING, DEFAULT_SETTINGS[_METHOD_BYTES_SETTING])
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: int | str) -> Iterator[None]:
+    is_unset = spark.conf.get(setting, None) is None
     if is_unset:
-        spark.conf.set(_BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
         if is_unset:
-            spark.conf.unset(_BATCH_BYTES_SETTING)
+            spark.conf.unset(setting)
 
 
 def run_together(spark: SparkSession, actions: Mapping[object, Callable[[], object]]) -> dict:
